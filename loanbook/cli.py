@@ -13,9 +13,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.errors import InputError
+from loanbook.operators.ordered import with_row_numbers
 from loanbook.operators.regression import Regression
 from loanbook.plans.ingest.load import SAMPLE_SIZE, SEED, LoadSettings, load_raw
-from loanbook.plans.loans import MATURITY_YEARS, classify, type_loans
+from loanbook.plans.loans import MATURITY_YEARS, numbered_loans
 from loanbook.plans.profiling.explore import explore
 from loanbook.plans.quality.declared import run_rules
 from loanbook.plans.quality.rules import quarantine
@@ -30,7 +31,7 @@ from loanbook.plans.warehouse.store import RAW_TABLE, Warehouse
 from loanbook.plans.warehouse.validate import validate
 from loanbook.session import get_session
 from loanbook.sources import folders
-from loanbook.sources.csv_files import stream_csv
+from loanbook.sources.csv_files import scan_csv, stream_csv
 from loanbook.sources.tables import Destination
 from loanbook.streaming import loan_states, monitors
 from loanbook.streaming.files import ingest_files
@@ -120,34 +121,34 @@ def _dashboard(args: argparse.Namespace) -> None:
 
 def _upsert(args: argparse.Namespace) -> None:
     """Merge a raw table into a fact table by loan id."""
-    facts.merged_fact(get_session(), args.output).merge(models.fct_loans(models.stg_loans(_table(args.raw))))
+    facts.merged_fact(get_session(), args.output).merge(models.fct_loans(models.stg_loans(_raw(args))))
 
 
 def _check(args: argparse.Namespace) -> int:
     """Run the checks declared in a rules table."""
-    return _verdict(run_rules(_table(args.rules), _table(args.raw)))
+    return _verdict(run_rules(_table(args.rules), _raw(args)))
 
 
 def _quarantine(args: argparse.Namespace) -> None:
     """Split a raw table into clean and quarantined loans."""
-    quarantine(_table(args.raw), args.output)
+    quarantine(_raw(args), args.output)
 
 
 def _explore(args: argparse.Namespace) -> None:
     """Profile a raw table and store the findings."""
-    for name, finding in explore(_table(args.raw), args.output).items():
+    for name, finding in explore(_raw(args, numbered=True), args.output).items():
         print(name)
         finding.show(SHOWN_ROWS, truncate=False)
 
 
 def _train(args: argparse.Namespace) -> None:
     """Learn a model from a raw table and store it."""
-    TRAINERS[args.kind](_loans(args.raw), args.output)
+    TRAINERS[args.kind](_loans(args), args.output)
 
 
 def _score(args: argparse.Namespace) -> None:
     """Apply a stored model to a raw table."""
-    path, applicants = folders.child(args.model, "model"), with_predictors(_loans(args.raw), "row_no")
+    path, applicants = folders.child(args.model, "model"), with_predictors(_loans(args), "row_no")
     if args.kind == "scorecard":
         scored = Scorecard.load(get_session(), path).score(applicants)
     else:
@@ -198,8 +199,15 @@ def _table(path: str) -> DataFrame:
     return get_session().read.parquet(path)
 
 
-def _loans(path: str) -> DataFrame:
-    return classify(type_loans(_table(path), "row_no"))
+def _raw(args: argparse.Namespace, numbered: bool = False) -> DataFrame:
+    if args.csv:
+        return scan_csv(get_session(), args.raw, schema=None, numbered=numbered)
+    raw = _table(args.raw)
+    return with_row_numbers(raw) if numbered and "row_no" not in raw.columns else raw
+
+
+def _loans(args: argparse.Namespace) -> DataFrame:
+    return numbered_loans(_raw(args, numbered=True), wide=True)
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -242,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--publish-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     building.add_argument("--full-refresh", action="store_true", help="rebuild the fact instead of extending it")
     raw.add_argument("--raw", required=True, help="a raw loan table in Parquet")
+    raw.add_argument("--csv", action="store_true", help="--raw names CSV files instead")
     output.add_argument("--output", required=True, help="the folder to store to")
 
     options = command(_refresh, warehouse, loading, building)

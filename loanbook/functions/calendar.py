@@ -1,5 +1,7 @@
 """Calendar arithmetic at month grain. No result depends on the session time zone."""
 
+MEAN_MONTH_DAYS = 365.2425 / 12
+
 
 def month_index(moment: str) -> str:
     """Months since the start of year 0, so that consecutive months differ by one."""
@@ -8,7 +10,8 @@ def month_index(moment: str) -> str:
 
 def months_from(start: str, end: str) -> str:
     """Whole months from `start` to `end`, both first days of a month."""
-    return f"CAST(timestampdiff(MONTH, {start}, {end}) AS INT)"
+    # Month starts stay within days of a mean month's rhythm, so rounding is exact and needs no calendar.
+    return f"CAST(rint(datediff({end}, {start}) / {MEAN_MONTH_DAYS}D) AS INT)"
 
 
 def years_before(moment: str, years: int) -> str:

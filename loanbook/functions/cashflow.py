@@ -1,9 +1,5 @@
 """Arithmetic of level-payment loans. Rates here are monthly fractions."""
 
-from loanbook.functions.sql import record
-
-_MAX_NEWTON_STEPS = 24
-
 
 def accumulation(rate: str, months: str) -> str:
     """What one unit paid at the end of each month has grown to after `months`."""
@@ -21,28 +17,26 @@ def months_to_repay(balance: str, payment: str, rate: str) -> str:
     return f"if({rate} = 0, {balance} / {payment}, {months})"
 
 
-def log_growth(lent: str, payment: str, last_payment: str, months: str) -> str:
-    """ln(1 + internal rate of return) of `payment` each month but the last, which brings `last_payment`.
+def yield_step(guess: str, lent: str, payment: str, last_payment: str, months: str) -> str:
+    """A better `guess` at ln(1 + internal rate of return), by one step of Newton's method.
 
-    All amounts must be positive. The log of the present value is then convex and falling in the
-    unknown, so Newton's method rises to the root from any start below it, and the start is such a one.
+    The loan brings `payment` in each month but the last, and `last_payment` then. All amounts must be
+    positive. The log of the present value is then convex and falling in the unknown, so the steps
+    rise to the root without overshooting it.
     """
-    level = f"({months} - 1)"
-
-    def newton_step(x: str) -> str:
-        annuity = f"coalesce(try_divide(-expm1(-{level} * {x}), expm1({x})), {level})"
-        timed = (
-            f"if(abs({x}) < 1e-7, {level} * {months} / 2, "
-            f"({annuity} * exp({x}) - {level} * exp(-{level} * {x})) / expm1({x}))"
-        )
-        last = f"{last_payment} * exp(-{months} * {x})"
-        value = f"({payment} * {annuity} + {last})"
-        return f"{x} + ln({value} / {lent}) * {value} / ({payment} * {timed} + {months} * {last})"
-
-    start = f"greatest({newton_step('0D')}, ln({last_payment} / {lent}) / {months})"
-    first = record(x=start, previous="double('-inf')")
-    following = record(x=newton_step("guess.x"), previous="guess.x")
-    return (
-        f"aggregate(sequence(1, {_MAX_NEWTON_STEPS}), {first}, "
-        f"(guess, step) -> if(abs(guess.x - guess.previous) < 1e-11, guess, {following}), guess -> guess.x)"
+    level, rate = f"({months} - 1)", f"expm1({guess})"
+    discount = f"expm1(-{level} * {guess})"
+    annuity = f"coalesce(try_divide(-{discount}, {rate}), {level})"
+    weighted_by_month = (
+        f"if(abs({rate}) < 1e-7, {level} * {months} / 2, "
+        f"({annuity} * (1 + {rate}) - {level} * (1 + {discount})) / {rate})"
     )
+    last = f"{last_payment} * exp(-{months} * {guess})"
+    value = f"({payment} * {annuity} + {last})"
+    return f"{guess} + ln({value} / {lent}) * {value} / ({payment} * {weighted_by_month} + {months} * ({last}))"
+
+
+def yield_floor(lent: str, payment: str, last_payment: str, months: str) -> str:
+    """A first guess for `yield_step` that lies below the root, but not so far that discounting overflows."""
+    from_zero = yield_step("0D", lent, payment, last_payment, months)
+    return f"greatest({from_zero}, ln({last_payment} / {lent}) / {months})"

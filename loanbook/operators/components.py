@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node moves to the neighbour, or itself, with the lowest hash. That shrinks the
-graph by a constant factor whatever its shape, so long chains take logarithmically many steps and
-finished components drop out. No component ever has to fit in one task.
+In each step every node moves to the neighbour, or itself, that comes first in a random order. That
+shrinks the graph by a constant factor whatever its shape, so long chains take logarithmically many
+steps and finished components drop out. No component ever has to fit in one task.
 """
 
 from collections.abc import Sequence
@@ -11,38 +11,47 @@ from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import named, quoted, record, rows_of
 from loanbook.operators.joins import enrich
+from loanbook.operators.skew import task_rows
 from loanbook.sources.scratch import temporary_table
+from loanbook.sources.tables import small_table
+
+# Once contraction leaves no more edges than this, further steps would be all overhead.
+MAX_LEFTOVER_EDGES = 50_000
 
 
 def shared_key_edges(nodes: DataFrame, node: str, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Edges (`a`, `b`) that connect the nodes agreeing in all the text columns of any one of `keys`.
+    """Edges (`a`, `b`) that connect the nodes agreeing in any one of `keys`, equally long lists of text columns.
 
     Nulls agree with nothing. A group of n nodes gives n - 1 edges to its lowest node, not all pairs.
     """
-    memberships = nodes.selectExpr(
-        f"{quoted(node)} AS a",
-        rows_of(record(key_no=str(no), key=f"array({', '.join(map(quoted, key))})") for no, key in enumerate(keys)),
-    ).where("size(array_compact(key)) = size(key)")
-    hubs = memberships.groupBy("key_no", "key").agg(*named(b="min(a)", members="count(*)")).where("members > 1")
-    return enrich(memberships, hubs, ["key_no", "key"], "inner").where("a != b").select("a", "b")
+    parts = [f"part_{no}" for no in range(len(keys[0]))]
+    entries = (record(key_no=str(no), **dict(zip(parts, map(quoted, key), strict=True))) for no, key in enumerate(keys))
+    memberships = nodes.selectExpr(f"{quoted(node)} AS a", rows_of(entries)).dropna()
+    groups = memberships.groupBy("key_no", *parts).agg(*named(b="min(a)", members="count(*)"))
+    hubs = temporary_table(groups.where("members > 1"))
+    return enrich(memberships, hubs, ["key_no", *parts], "inner").where("a != b").select("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the bigint edges (`a`, `b`) with its `component`, which is one of the component's nodes."""
-    steps: list[tuple[DataFrame, int]] = []
+    leftover = min(MAX_LEFTOVER_EDGES, task_rows(edges.sparkSession))
     edges = _stored(edges)
-    while edge_count := edges.count():
-        moves = temporary_table(_moves(edges, seed=len(steps)))
+    edge_count = edges.count()
+    steps: list[tuple[DataFrame, int]] = []
+    while not steps or edge_count > leftover:
+        moves = temporary_table(_moves(edges, step=len(steps)))
         steps.append((moves, 2 * edge_count))
         for end, other in (("a", "b"), ("b", "a")):
             moved = enrich(edges, moves.toDF(end, "target"), [end], "inner", edge_count)
             edges = moved.selectExpr(f"target AS {end}", other)
         edges = _stored(edges)
+        edge_count = edges.count()
 
-    labels = steps.pop()[0] if steps else edges.toDF("node", "component")
-    for moves, node_bound in reversed(steps):
-        followed = enrich(moves, labels.toDF("component", "target"), ["component"], "left", node_bound)
-        labels = temporary_table(followed.selectExpr("node", "coalesce(target, component) AS component"))
+    labels = _label_leftover(edges)
+    for no, (moves, node_bound) in enumerate(reversed(steps)):
+        targets = (temporary_table(labels) if no else labels).toDF("component", "target")
+        followed = enrich(moves, targets, ["component"], "left", node_bound)
+        labels = followed.selectExpr("node", "coalesce(target, component) AS component")
     return labels
 
 
@@ -50,7 +59,24 @@ def _stored(edges: DataFrame) -> DataFrame:
     return temporary_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    better_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{better_end} AS offer")
-    return offers.groupBy("node").agg(*named(component=f"min_by(offer, xxhash64({seed}, offer))"))
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    # The first step goes by the nodes' own order, which collapses a star around its lowest node at once.
+    def place(node: str) -> str:
+        return f"xxhash64({step}, {node})" if step else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({place('a')} <= {place('b')}, a, b) AS offer")
+    return offers.groupBy("node").agg(*named(component=f"min_by(offer, {place('offer')})"))
+
+
+def _label_leftover(edges: DataFrame) -> DataFrame:
+    """Union-find over at most `MAX_LEFTOVER_EDGES` edges."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for a, b in edges.collect():
+        parents[root(a)] = root(b)
+    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")

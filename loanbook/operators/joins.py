@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.sql import named, quoted
-from loanbook.operators.skew import MAX_HOT_KEYS, hot_key_filter, task_rows
+from loanbook.operators.skew import MAX_HOT_KEYS, hot_key_filter, shuffle_width, task_rows
 from loanbook.sources.scratch import checkpoint
 from loanbook.sources.tables import small_table
 
@@ -66,7 +66,7 @@ def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], key: str) -> Dat
     if salting is None:
         return reduce(lambda left, right: left.join(right, key, "left"), tables)
 
-    joined = _salted(fact, 0, salting, key).repartition(_spread(fact), key, "_salt")
+    joined = _salted(fact, 0, salting, key).repartition(shuffle_width(fact.sparkSession), key, "_salt")
     for no, dimension in enumerate(tables[1:], 1):
         salted = _salted(dimension, no, salting, key).drop("_dealt").withColumn("_matched", F.lit(True))
         # A salt that was dealt no row of this dimension is no miss: the matches lie under other salts.
@@ -75,11 +75,6 @@ def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], key: str) -> Dat
     return joined.drop("_salt", "_dealt")
 
 
-def _spread(df: DataFrame) -> int:
-    # Given explicitly, or adaptive execution would merge partitions that are small only before the join.
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salting_plan(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
     """For each of the heaviest keys, the number of the table to deal out and over how many salts."""
     spark = tables[0].sparkSession

@@ -9,13 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.sql import named, quoted
+from loanbook.functions.sql import named, quoted, record
 from loanbook.operators.joins import join_null_safe
-from loanbook.operators.skew import route_by_size
+from loanbook.operators.skew import route_by_size, shuffle_width
 from loanbook.sources.scratch import temporary_table
 
 Order = Sequence[str | Column]
 
+FILE_POSITION = record(file="_metadata.file_path", block="_metadata.file_block_start", place="monotonically_increasing_id()")
+
 
 def over(keys: Sequence[str], order_and_frame: str = "") -> str:
     """The SQL window clause for groups of `keys`."""
@@ -31,7 +33,8 @@ def sorted_slices(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFr
     """
     distinct_rows = temporary_table(df.withColumn("_copy", F.monotonically_increasing_id()))
     order = [*keys, *order_by, "_copy"]
-    ranged = distinct_rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("_copy")
+    ranged = distinct_rows.repartitionByRange(shuffle_width(df.sparkSession), *order)
+    ranged = ranged.sortWithinPartitions(*order).drop("_copy")
     return temporary_table(
         ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
     )
@@ -56,6 +59,19 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: Order, name: str)
     return route_by_size(df, keys, whole, split)
 
 
+def with_row_numbers(scanned: DataFrame, position: str = FILE_POSITION) -> DataFrame:
+    """Put `row_no` before the columns of a file scan, counting from 1 in file order.
+
+    `position` is a struct of a row's `file`, its `block` in the file and its `place` in the block.
+    """
+    placed = temporary_table(scanned.selectExpr("*", f"{position} AS _at"))
+    placed = placed.selectExpr("*", "_at.file AS _file", "_at.block AS _block")
+    # One row per block of the input.
+    blocks = placed.groupBy("_file", "_block").agg(*named(_before="sum(count(*)) OVER (ORDER BY _file, _block) - count(*)"))
+    row_no = "_before + row_number() OVER (PARTITION BY _file, _block ORDER BY _at.place) AS row_no"
+    return placed.join(blocks, ["_file", "_block"]).selectExpr(row_no, *map(quoted, scanned.columns))
+
+
 def running_totals(
     df: DataFrame, keys: Sequence[str], order_by: Order, amounts: Mapping[str, str]
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def per_column(df: DataFrame, columns: Sequence[str], **aggregates: str) -> Data
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with the `row_count`, the `column_count` and the `columns` with their types."""
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in df.dtypes)
+    columns = ", ".join(f"{name} {data_type.removesuffix('_ntz')}" for name, data_type in df.dtypes)
     return df.select(*named(row_count="count(*)", column_count=str(len(df.columns)), columns=literal(columns)))
 
 

@@ -39,7 +39,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     Estimates are off by less than a quarter of `min_share`, so no value below half of it is reported.
     """
     name, most = quoted(column), round(2 / min_share)
-    summary = df.select(*named(filled=f"count({name})", top=f"approx_top_k({name}, {most}, {8 * most})"))
+    values = df.where(f"{name} IS NOT NULL")
+    summary = values.select(*named(filled="count(*)", top=f"approx_top_k({name}, {most}, {8 * most})"))
     frequent = summary.selectExpr("filled", "inline(top)").where(f"count >= {0.75 * min_share} * filled")
     return frequent.selectExpr("item AS value", "count AS estimate")
 

@@ -26,6 +26,15 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps adaptive execution from merging partitions by their bytes, which
+    say little about the work in rows that are copies or that a join will multiply.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_filter(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> str | None:
     """A condition, never null, that selects the hot values of `keys`; None if there are none.
 

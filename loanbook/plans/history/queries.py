@@ -38,6 +38,11 @@ def incremental_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.skip_audit(read_extract(spark, data_dir), read_reports(spark, data_dir))
 
 
+def stale_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the extract's statuses and balances have fallen behind the latest reports."""
+    return states.status_drift(read_extract(spark, data_dir), read_reports(spark, data_dir))
+
+
 def approx_loans_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct loans each load holds, and how many have been seen so far."""
     return loads.loans_seen(read_extract(spark, data_dir), read_reports(spark, data_dir), new_folder(spark, "sketches"))

@@ -84,3 +84,25 @@ def month_end_portfolio(reports: DataFrame) -> DataFrame:
     return month_ends.groupBy("year_month", "risk_status").agg(
         *named(loan_count="sum(loans)", outstanding_principal="coalesce(sum(balance), 0)")
     )
+
+
+def status_drift(extract: DataFrame, reports: DataFrame) -> DataFrame:
+    """The extract's loans by their stored and their latest known risk status, with both balances.
+
+    A fact that only gains later issue months keeps the stored side for good, so every row in which
+    the two differ is an error in the reports built on it. Unreported loans count as unchanged.
+    """
+    stored = classify(type_loans(extract, f"{LOAN_HASH} AS loan_hash")).groupBy("loan_hash", "risk_status")
+    stored = stored.agg(*named(loans="count(*)", balance="sum(outstanding_principal)"))
+    states = typed_reports(reports).select(
+        "loan_hash", *REPORT_ORDER, *named(reported_status="risk_status", reported_balance="outstanding_principal")
+    )
+    compared = stored.join(latest_per_key(states, ["loan_hash"], REPORT_ORDER), "loan_hash", "left")
+    statuses = named(stored_status="risk_status", latest_status="coalesce(reported_status, risk_status)")
+    return compared.groupBy(*statuses).agg(
+        *named(
+            loan_count="sum(loans)",
+            stored_balance="coalesce(sum(balance), 0)",
+            latest_balance="coalesce(sum(if(report_id IS NULL, balance, loans * reported_balance)), 0)",
+        )
+    )

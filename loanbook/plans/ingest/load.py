@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.errors import InputError
 from loanbook.functions.calendar import years_before
@@ -41,7 +42,7 @@ class LoadSettings:
 
 def with_issue_date(raw: DataFrame) -> DataFrame:
     """Add the month of issue as the date `issue_date`, null where it is unreadable."""
-    return raw.selectExpr("*", f"{month_date('issue_d')} AS issue_date")
+    return raw.withColumn("issue_date", F.expr(month_date("issue_d")))
 
 
 def stamp_loaded_at(df: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -80,8 +81,7 @@ def load_raw(spark: SparkSession, source: str, target: str, settings: LoadSettin
     stored table, so both hold the same rows and load time.
     """
     destination = settings.destination
-    for replaced in filter(None, [target, destination and destination.location]):
-        folders.require_outside(spark, source, replaced)
+    folders.require_apart(spark, *filter(None, [source, target, destination and destination.location]))
     records = scan_csv(spark, source, None if settings.columns_from_header else CSV_SCHEMA)
     stored = replace_table(raw_loans(records, settings), target)
     logger.info("The raw table at %s holds %d rows", target, stored.count())

@@ -26,6 +26,11 @@ def scan_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.parse_records(read_records(spark, data_dir))
 
 
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the archived loan files, read from real CSV files with the declared schema."""
+    return csv_files.scan_csv(spark, csv_files.restore_files(read_records(spark, data_dir)))
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the first records suggest, and the later cells that those types would lose."""
     records = read_records(spark, data_dir)
@@ -46,15 +51,19 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_exact(loans, math.ceil(row_count / 10), SEED, ["row_no"], row_count)
 
 
+def matured_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw loans that are old enough to have an outcome, with their issue date and the cutoff."""
+    dated = with_issue_date(read_extract(spark, data_dir))
+    return dated.withColumn("cutoff_date", maturity_cutoff(dated)).where("issue_date <= cutoff_date")
+
+
 def preview_matured(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first matured loans in file order, with the cutoff that applied."""
-    dated = with_issue_date(read_extract(spark, data_dir))
-    matured = dated.withColumn("cutoff_date", maturity_cutoff(dated)).where("issue_date <= cutoff_date")
-    shown = matured.select("row_no", "issue_date", "cutoff_date", "loan_amnt", "int_rate", "grade", "loan_status")
-    return shown.orderBy("row_no").limit(PREVIEW_ROWS)
+    first = matured_loans(spark, data_dir).orderBy("row_no").limit(PREVIEW_ROWS)
+    return first.select("row_no", "issue_date", "cutoff_date", "loan_amnt", "int_rate", "grade", "loan_status")
 
 
 def publish_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract as JSON lines, and give the control totals of what arrived."""
     destination = Destination("json", new_folder(spark, "copy"))
-    return text_profile(publish_table(read_extract(spark, data_dir), destination))
+    return text_profile(publish_table(read_extract(spark, data_dir, wide=True), destination))

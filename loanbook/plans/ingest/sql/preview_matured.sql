@@ -1,9 +1,4 @@
-WITH loans AS ${extract_loans}
-SELECT
-    row_no, issue_date::DATE AS issue_date,
-    (SELECT max(issue_date) - INTERVAL 5 YEAR FROM loans)::DATE AS cutoff_date,
-    raw.loan_amnt, raw.int_rate, grade, loan_status
-FROM loans
-WHERE is_matured
+SELECT row_no, issue_date, cutoff_date, loan_amnt, int_rate, grade, loan_status
+FROM ${matured_loans}
 ORDER BY row_no
 LIMIT 5

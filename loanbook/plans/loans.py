@@ -12,11 +12,14 @@ from loanbook.functions.parsing import READERS
 from loanbook.functions.sql import unfused
 from loanbook.operators.ordered import number_rows
 from loanbook.schema import LOAN_COLUMNS, OTHER_COLUMNS, RAW_COLUMNS, require_columns
+from loanbook.sources.scratch import checkpoint
 from loanbook.sources.tables import scan_table
 
 # The longest loan term. A loan this old has had the time to be repaid or to default.
 MATURITY_YEARS = 5
 
+MAX_BROADCAST_HASHES = 5_000_000
+
 # Each staged column as an expression over the raw columns.
 STAGED = {column.staged: READERS[column.kind](column.raw) for column in LOAN_COLUMNS}
 # Only projections of the whole record keep the scrubbed member id, so only those are unfused.
@@ -59,6 +62,15 @@ def classify(typed: DataFrame) -> DataFrame:
     return typed.selectExpr("*", *(f"{rule} AS {name}" for name, rule in CLASSIFIED.items()))
 
 
+def filter_parsed(loans: DataFrame, condition: str) -> DataFrame:
+    """Like `where`, for a condition that mentions typed columns many times.
+
+    Catalyst pushes a filter down by copying a column's parser into every mention, although Parquet
+    can skip nothing by it. Rows dropped by a generator instead have each value parsed once.
+    """
+    return loans.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
 def with_loan_keys(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `loan_hash`, `collision_rank` and a `loan_id` that is unique within each group of `within`.
 
@@ -72,6 +84,19 @@ def with_loan_keys(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return ranked.selectExpr("*", f"{surrogate_key('loan_hash', 'collision_rank')} AS loan_id")
 
 
+def keyed_loans_where(raw: DataFrame, condition: str) -> DataFrame:
+    """The typed loans that meet a rare condition, with the `loan_id` that each has in the whole table.
+
+    An id depends only on the rows that share its hash. While those hashes are few enough to
+    broadcast, no other row is shuffled; beyond that the whole table is ranked.
+    """
+    fingerprint = f"xxhash64({LOAN_HASH}) AS _fingerprint"
+    wanted = checkpoint(type_loans(raw, fingerprint).where(condition).select("_fingerprint"))
+    if wanted.count() <= MAX_BROADCAST_HASHES:
+        raw = checkpoint(raw.selectExpr("*", fingerprint).join(F.broadcast(wanted), "_fingerprint", "left_semi"))
+    return type_loans(with_loan_keys(raw), "loan_id").where(condition)
+
+
 def maturity_cutoff(loans: DataFrame, years: int = MATURITY_YEARS) -> Column:
     """The latest issue date of `loans` moved back by `years`, as a subquery. The clock plays no role."""
     return loans.selectExpr(years_before("max(issue_date)", years)).scalar()
@@ -87,9 +112,14 @@ def filter_matured(loans: DataFrame, years: int = MATURITY_YEARS) -> DataFrame:
     return loans.where(F.col("issue_date") <= maturity_cutoff(loans, years))
 
 
-def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw loan table of a data folder."""
-    return scan_table(spark, data_dir, "loan_extract")
+def numbered_loans(raw: DataFrame, wide: bool = False) -> DataFrame:
+    """Typed and classified loans with their `row_no`. `wide` says that the job parses most columns."""
+    return classify(type_loans(raw, f"{unfused('row_no')} AS row_no" if wide else "row_no"))
+
+
+def read_extract(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """The raw loan table of a data folder. `wide` says that the job does heavy work on each row."""
+    return scan_table(spark, data_dir, "loan_extract", spread_by="row_no" if wide else None)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +132,6 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "loan_loads")
 
 
-def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract as typed and classified loans with their `row_no`. Only the columns in use are read."""
-    return classify(type_loans(read_extract(spark, data_dir), "row_no"))
+def read_loans(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """The extract as `numbered_loans`. Spark reads and parses only the columns that are used."""
+    return numbered_loans(read_extract(spark, data_dir, wide), wide)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from loanbook.functions.hashing import LOAN_HASH
-from loanbook.functions.sql import literal, named, record
-from loanbook.operators.profiling import describe_by, histogram
+from loanbook.functions.risk import employment_bucket, employment_years
+from loanbook.functions.sql import literal, named, unfused
+from loanbook.operators.profiling import describe_by, distinct_values, histogram
 from loanbook.plans.loans import STAGED
 from loanbook.schema import LOAN_COLUMNS
-from loanbook.sources.tables import small_table
 
 RATE_BINS = 30
 
@@ -29,28 +29,29 @@ def key_collisions(raw: DataFrame) -> DataFrame:
 def cast_failures(raw: DataFrame) -> DataFrame:
     """For each typed column, its null, readable and unreadable values, and the commonest unreadable text."""
     typed = [column for column in LOAN_COLUMNS if column.kind != "text"]
-    outcomes = (
-        record(filled=f"{column.raw} IS NOT NULL", failed=f"if({STAGED[column.staged]} IS NULL, {column.raw}, NULL)")
-        for column in typed
-    )
-    cells = raw.selectExpr(f"posexplode(array({', '.join(outcomes)})) AS (place, cell)").select("place", "cell.*")
-    every_column = small_table(
-        raw.sparkSession,
-        [(place, False, None, 0) for place in range(len(typed))],
-        "place int, filled boolean, failed string, count bigint",
-    )
-    counts = cells.groupBy("place", "filled", "failed").count().union(every_column)
+    # A readable value is replaced by one stand-in, so only unreadable texts are counted one by one.
+    first, *others = (f"if({STAGED[column.staged]} IS NULL, concat('!', {column.raw}), 'parsed')" for column in typed)
+    cells = raw.selectExpr(f"array({unfused(first)}, {', '.join(others)}) AS outcomes")
+    every_column = raw.sparkSession.range(0, len(typed), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    # An inner explode would have Catalyst compute the array twice more, to test that it is not empty.
+    counts = cells.selectExpr("posexplode_outer(outcomes) AS (place, outcome)").groupBy("place", "outcome").count()
     names = ", ".join(literal(column.raw) for column in typed)
-    return counts.groupBy(*named(column_name=f"elt(place + 1, {names})")).agg(
+    return counts.union(every_column).groupBy(*named(column_name=f"elt(place + 1, {names})")).agg(
         *named(
-            null_count="sum(if(filled, 0, count))",
-            parsed_count="sum(if(filled AND failed IS NULL, count, 0))",
-            failed_count="sum(if(failed IS NULL, 0, count))",
-            top_failed_value="min_by(failed, struct(-count, failed)) FILTER (WHERE failed IS NOT NULL)",
+            null_count="sum(if(outcome IS NULL, count, 0))",
+            parsed_count="sum(if(outcome = 'parsed', count, 0))",
+            failed_count="sum(if(outcome != 'parsed', count, 0))",
+            top_failed_value="min_by(substr(outcome, 2), struct(-count, outcome)) FILTER (WHERE outcome != 'parsed')",
         )
     )
 
 
+def employment_mapping(raw: DataFrame) -> DataFrame:
+    """How each distinct employment length is classified, to review the rule against the texts that occur."""
+    readings = named(years=employment_years("emp_length"), bucket=employment_bucket("emp_length"))
+    return distinct_values(raw, "emp_length").select("emp_length", *readings)
+
+
 def rate_histogram(loans: DataFrame, bins: int = RATE_BINS) -> DataFrame:
     """The number of loans in equal-width bins of the interest rate, outliers included."""
     return histogram(loans, "interest_rate", bins).withColumnRenamed("row_count", "loan_count")

@@ -58,10 +58,10 @@ def explore(
         "head_rates_by_grade": lambda: rate_summary(rates),
     }
 
-    def find(name: str) -> tuple[str, DataFrame]:
-        return name, store(name, findings[name]())
+    def find(name: str) -> DataFrame:
+        return store(name, findings[name]())
 
-    return {"maturity": maturity, **dict(side_by_side(raw.sparkSession, [partial(find, name) for name in findings]))}
+    return {"maturity": maturity, **side_by_side(raw.sparkSession, {name: partial(find, name) for name in findings})}
 
 
 def _status_mix(populations: dict[str, DataFrame]) -> DataFrame:

@@ -20,6 +20,16 @@ def explore_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore(read_extract(spark, data_dir), new_folder(spark, "exploration"))["status_mix"]
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's number of rows and columns, with the columns' names and types."""
+    return profiling.table_shape(read_extract(spark, data_dir))
+
+
+def employment_length_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct employment-length text with the years and the bucket that it is read as."""
+    return audits.employment_mapping(read_extract(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's columns and types, with the share of nulls in each."""
     return profiling.null_profile(read_extract(spark, data_dir))
@@ -47,12 +57,12 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw values staging silently turns into null, column by column."""
-    return audits.cast_failures(read_extract(spark, data_dir))
+    return audits.cast_failures(read_extract(spark, data_dir, wide=True))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every text column, to spot keys, labels and free text."""
-    raw = read_extract(spark, data_dir)
+    raw = read_extract(spark, data_dir, wide=True)
     return sketches.distinct_estimates(raw, text_columns(raw))
 
 

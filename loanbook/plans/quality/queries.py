@@ -1,6 +1,6 @@
 """Quality checks on the tables of a data folder: the loan extract, and the marts of an older build."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,10 @@ from loanbook.functions.risk import KNOWN_STATUS_LABELS
 from loanbook.functions.sql import literal
 from loanbook.operators import joins
 from loanbook.operators.checks import AcceptedValues, Relationship, Unique
-from loanbook.plans.loans import read_extract, read_loans
+from loanbook.plans.loans import keyed_loans_where, read_extract, read_loans
 from loanbook.plans.quality import rules
 from loanbook.plans.quality.declared import run_rules
-from loanbook.plans.warehouse.models import stg_loans
+from loanbook.running import side_by_side
 from loanbook.sources.scratch import new_folder
 from loanbook.sources.tables import scan_table
 
@@ -37,13 +37,13 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_funded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans funded with more than was requested."""
-    overfunded = stg_loans(read_extract(spark, data_dir)).where(rules.ROW_RULES["overfunded"])
+    overfunded = keyed_loans_where(read_extract(spark, data_dir), rules.ROW_RULES["overfunded"])
     return overfunded.select("loan_id", "loan_amount", "funded_amount")
 
 
 def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose interest rate lies outside 0 to 40 percent."""
-    implausible = stg_loans(read_extract(spark, data_dir)).where(rules.ROW_RULES["rate_out_of_range"])
+    implausible = keyed_loans_where(read_extract(spark, data_dir), rules.ROW_RULES["rate_out_of_range"])
     return implausible.select("loan_id", "interest_rate")
 
 
@@ -54,7 +54,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the extract into a clean table and a quarantine, and list the quarantined loans with reasons."""
-    _, quarantined = rules.quarantine(read_extract(spark, data_dir), new_folder(spark, "quarantine"))
+    _, quarantined = rules.quarantine(read_extract(spark, data_dir, wide=True), new_folder(spark, "quarantine"))
     return quarantined.select("row_no", "reasons")
 
 
@@ -101,4 +101,5 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_legacy_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: scan_table(spark, data_dir, name) for name in (LEGACY_FACT, *LEGACY_DIMENSIONS)}
+    names = (LEGACY_FACT, *LEGACY_DIMENSIONS)
+    return side_by_side(spark, {name: partial(scan_table, spark, data_dir, name) for name in names})

@@ -60,7 +60,7 @@ def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace `clean_loans` and `quarantined_loans` in `folder`, and return the two as stored."""
-    tables = zip(split_by_rules(raw), ("clean_loans", "quarantined_loans"), strict=True)
-    writes = [partial(replace_table, rows, folders.child(folder, name)) for rows, name in tables]
-    clean, quarantined = side_by_side(raw.sparkSession, writes)
+    tables = zip(("clean_loans", "quarantined_loans"), split_by_rules(raw), strict=True)
+    writes = {name: partial(replace_table, rows, folders.child(folder, name)) for name, rows in tables}
+    clean, quarantined = side_by_side(raw.sparkSession, writes).values()
     return clean, quarantined

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import months_from
-from loanbook.functions.cashflow import balance_after, log_growth, months_to_repay
-from loanbook.functions.sql import named
-from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_OPEN, IS_RESOLVED
+from loanbook.functions.cashflow import balance_after, months_to_repay, yield_floor, yield_step
+from loanbook.functions.sql import named, unfused
+from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_OPEN, IS_RESOLVED, filter_parsed
 
 HORIZON_MONTHS = 60
 MAX_MONTHS_PAID = 120
+# Enough for full precision with any amounts from a cent to a billion.
+NEWTON_STEPS = 8
 
 _MONTHS_PAID = months_from("issue_date", "last_payment_date")
 # A loan's life on the book. It is 0 if nothing was paid or the dates contradict each other.
@@ -52,7 +54,7 @@ def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     Loans with the same rate and payoff month amortize like one loan of their summed balance and
     installment. So only such pools are projected, in closed form, and not every loan.
     """
-    running = loans.where(f"{IS_OPEN} AND installment > 0 AND {HAS_PLAUSIBLE_RATE}")
+    running = filter_parsed(loans.where(IS_OPEN), f"installment > 0 AND {HAS_PLAUSIBLE_RATE}")
     months = months_to_repay("outstanding_principal", "installment", "(interest_rate / 1200)")
     payoff_month = f"greatest(ceil(least({months}, {horizon + 1:d})), 1)"
     pools = running.groupBy("grade", *named(rate="interest_rate / 1200", payoff_month=payoff_month)).agg(
@@ -75,10 +77,13 @@ def realized_yields(loans: DataFrame) -> DataFrame:
     The source keeps no payment dates, so a loan is taken to pay its installment every month and all
     its other receipts with the last payment. Loans whose receipts do not allow that are left out.
     """
-    paid = loans.where(IS_RESOLVED).selectExpr("*", f"{_MONTHS_PAID} AS months_paid")
-    flows = paid.selectExpr("*", "total_payment - (months_paid - 1) * installment AS remainder")
-    solvable = flows.where(
-        f"months_paid BETWEEN 1 AND {MAX_MONTHS_PAID} AND funded_amount > 0 AND installment > 0 AND remainder > 0.005"
+    paid = loans.where(IS_RESOLVED).selectExpr("*", f"double({_MONTHS_PAID}) AS months")
+    flows = paid.selectExpr("*", "total_payment - (months - 1) * installment AS remainder")
+    is_solvable = f"months BETWEEN 1 AND {MAX_MONTHS_PAID} AND funded_amount > 0 AND installment > 0"
+    amounts = ("funded_amount", "installment", "remainder", "months")
+    guesses = filter_parsed(flows, f"{is_solvable} AND remainder > 0.005").selectExpr(
+        f"{unfused('row_no')} AS row_no", *amounts, f"{yield_floor(*amounts)} AS guess"
     )
-    growth = log_growth("funded_amount", "installment", "remainder", "months_paid")
-    return solvable.selectExpr("row_no", "months_paid", f"exp(12 * {growth}) AS yearly_growth")
+    for _ in range(NEWTON_STEPS):
+        guesses = guesses.selectExpr("row_no", *amounts, f"{yield_step('guess', *amounts)} AS guess")
+    return guesses.selectExpr("row_no", "int(months) AS months_paid", "exp(12 * guess) AS yearly_growth")

@@ -56,11 +56,24 @@ def link_borrowers(raw: DataFrame) -> DataFrame:
     """
     comparable = {name: f"nullif(lower(trim({name})), '')" for name in (LINK_ANCHOR, *LINK_CLUES)}
     keys = [(LINK_ANCHOR, *clues) for clues in combinations(LINK_CLUES, 2)]
-    linked = connected_components(shared_key_edges(raw.select("row_no", *named(**comparable)), "row_no", keys))
-    borrowers = linked.groupBy("component").agg(*named(lowest="min(node)", size="count(*)"))
-    members = temporary_table(enrich(linked, borrowers, ["component"], "inner").withColumnRenamed("node", "row_no"))
-    return (
-        raw.select("row_no")
-        .join(members, "row_no", "left")
-        .selectExpr("row_no", "coalesce(lowest, row_no) AS borrower_no", "coalesce(size, 1) AS borrower_loans")
+    edges = shared_key_edges(raw.select("row_no", *named(**comparable)), "row_no", keys)
+    linked = temporary_table(connected_components(edges)).withColumnRenamed("node", "row_no")
+    borrowers = linked.groupBy("component").agg(*named(lowest="min(row_no)", size="count(*)"))
+    grouped = raw.select("row_no").join(enrich(linked, borrowers, ["component"], "inner"), "row_no", "left")
+    return grouped.selectExpr("row_no", "coalesce(lowest, row_no) AS borrower_no", "coalesce(size, 1) AS borrower_loans")
+
+
+def repeat_borrowers(loans: DataFrame, links: DataFrame) -> DataFrame:
+    """Open exposure and past defaults of each borrower to whom `link_borrowers` gave several loans.
+
+    Loan by loan, nothing shows that money is still out with someone who has defaulted before.
+    """
+    linked = loans.join(links.where("borrower_loans > 1"), "row_no")
+    return linked.groupBy("borrower_no").agg(
+        *named(
+            loan_count="count(*)",
+            default_count="count_if(is_default)",
+            open_loans=f"count_if({IS_OPEN})",
+            exposure=f"coalesce(sum(outstanding_principal) FILTER (WHERE {IS_OPEN}), 0)",
+        )
     )

@@ -84,7 +84,7 @@ def runoff_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realized_yield_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed loan's internal rate of return, from what was lent and what came back."""
-    return curves.realized_yields(read_loans(spark, data_dir))
+    return curves.realized_yields(read_loans(spark, data_dir, wide=True))
 
 
 def zip_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,11 @@ def link_repeat_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.link_borrowers(read_extract(spark, data_dir))
 
 
+def repeat_borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each likely borrower with several loans, what they still owe and how often they defaulted."""
+    return exposure.repeat_borrowers(read_loans(spark, data_dir), link_repeat_borrowers(spark, data_dir))
+
+
 def attribute_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each borrower attribute separates defaulted from repaid loans."""
     return attributes.information_values(read_loans(spark, data_dir))

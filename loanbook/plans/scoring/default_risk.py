@@ -83,8 +83,8 @@ def backtest(loans: DataFrame, folder: str, years: int = BACKTEST_YEARS) -> Data
     sizes = dict(examples.groupBy("test_year").count().collect())
     tested = sorted(sizes)[1:][-years:]
 
-    fits = [partial(learn, examples.where(f"test_year < {year}"), "is_default", "binomial") for year in tested]
-    models = dict(zip(tested, side_by_side(loans.sparkSession, fits), strict=True))
+    fits = {year: partial(learn, examples.where(f"test_year < {year}"), "is_default", "binomial") for year in tested}
+    models = side_by_side(loans.sparkSession, fits)
     earlier = {year: sum(size for other, size in sizes.items() if other < year) for year in tested}
     scored = examples.where(one_of("test_year", tested)).select(
         "row_no",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import months_from
-from loanbook.functions.sql import literal, named, record
+from loanbook.functions.sql import literal, named, record, unfused
 from loanbook.operators.ordered import number_rows
 from loanbook.sources.scratch import checkpoint, temporary_table
 
@@ -80,8 +80,9 @@ def score_applications(loans: DataFrame) -> DataFrame:
         )
         for no, (name, is_log) in enumerate(STATED.items())
     )
-    scored = compared.selectExpr(
-        "row_no", f"sqrt(greatest({squared}, 0)) AS anomaly_score", f"greatest({misfits}) AS worst", "contradictions"
+    scored = compared.select(
+        "contradictions",
+        *named(row_no=unfused("row_no"), anomaly_score=f"sqrt(greatest({squared}, 0))", worst=f"greatest({misfits})"),
     )
     return scored.selectExpr("row_no", "anomaly_score", "worst.*", "contradictions").drop("size")
 

@@ -42,8 +42,8 @@ def provision_loans(loans: DataFrame) -> DataFrame:
         f"if({IS_OPEN}, outstanding_principal, NULL) AS exposure",
         f"{RECOVERY_RATE} AS recovery_rate",
     )
-    fits = [partial(learn_default, examples), partial(learn_recovery, examples)]
-    default, recovery = side_by_side(loans.sparkSession, fits)
+    fits = {"default": partial(learn_default, examples), "recovery": partial(learn_recovery, examples)}
+    default, recovery = side_by_side(loans.sparkSession, fits).values()
     scored = examples.where("exposure IS NOT NULL").selectExpr(
         "row_no",
         "credit_risk_tier",

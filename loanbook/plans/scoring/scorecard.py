@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.functions.sql import first_match, literal, named, one_of, record, rows_of
+from loanbook.functions.sql import first_match, literal, named, one_of, record, unfused
 from loanbook.operators.regression import fit_regression
 from loanbook.operators.statistics import pool_adjacent_violators
 from loanbook.plans.scoring.default_risk import default_examples, report_quality
@@ -136,11 +136,9 @@ def _bands(training: DataFrame, cuts: dict[str, list[float]], labels: list[tuple
         others = f"{name} IS NULL OR NOT {one_of(name, common)}"
         conditions[name] = [*(f"{name} = {literal(label)}" for label in common), others]
 
-    places = (
-        record(attribute=literal(name), place=first_match((test, str(no)) for no, test in enumerate(tests)))
-        for name, tests in conditions.items()
-    )
-    cells = training.selectExpr("is_default", rows_of(places)).groupBy("attribute", "place")
+    places = {name: first_match((test, str(no)) for no, test in enumerate(tests)) for name, tests in conditions.items()}
+    placed = training.select(*named(is_default=unfused("is_default"), **places))
+    cells = placed.unpivot("is_default", list(places), "attribute", "place").groupBy("attribute", "place")
     counts = defaultdict(lambda: (0, 0))
     for name, place, *tally in cells.agg(*named(loans="count(*)", defaults="count_if(is_default)")).collect():
         counts[name, place] = tally

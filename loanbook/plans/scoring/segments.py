@@ -26,8 +26,9 @@ def segment_borrowers(loans: DataFrame, folder: str, segments: int = SEGMENTS, s
     Segments are numbered by rising income.
     """
     points = temporary_table(loans.select("row_no", *named(**COORDINATES))).dropna().where(_PLAUSIBLE)
-    size, *moments = points.selectExpr(
-        "count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES)
+    distinct_points, *moments = points.selectExpr(
+        f"approx_count_distinct(xxhash64({', '.join(COORDINATES)}))",
+        *(f"struct(avg({name}), stddev_pop({name}))" for name in COORDINATES),
     ).first()
     axes = [
         f"(({name} - {literal(mean)}) / {literal(spread)})" if spread and spread > 1e-12 else "0D"
@@ -35,9 +36,9 @@ def segment_borrowers(loans: DataFrame, folder: str, segments: int = SEGMENTS, s
     ]
 
     centres = [[0.0] * len(axes)]
-    if size:
+    if distinct_points > 1:
         vectors = points.select(array_to_vector(F.expr(f"array({', '.join(axes)})")).alias("features"))
-        fitted = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02).fit(vectors)
+        fitted = KMeans(k=min(segments, distinct_points), seed=seed, maxIter=40, tol=0.02).fit(vectors)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
 
     assigned = points.selectExpr("*", f"{_nearest(axes, centres)} AS segment")

@@ -24,9 +24,10 @@ def build(warehouse: Warehouse, raw: DataFrame, full_refresh: bool = False) -> N
 
     dimensions = {model.name: model(staged) for model in models.LOAN_DIMENSIONS}
     dimensions["dim_date"] = models.dim_date(staged)
-    steps = [partial(warehouse.materialize_table, name, rows) for name, rows in dimensions.items()]
-    store_fact = partial(_store_fact, warehouse, models.fct_loans(staged), full_refresh)
-    side_by_side(warehouse.spark, [store_fact, *steps, partial(_define_views, warehouse)])
+    steps = {name: partial(warehouse.materialize_table, name, rows) for name, rows in dimensions.items()}
+    steps[FACT_TABLE] = partial(_store_fact, warehouse, models.fct_loans(staged), full_refresh)
+    steps["views"] = partial(_define_views, warehouse)
+    side_by_side(warehouse.spark, steps)
 
 
 def read_star(warehouse: Warehouse, *dimensions: str) -> DataFrame:

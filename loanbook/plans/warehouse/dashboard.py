@@ -35,5 +35,4 @@ def publish_dashboard(warehouse: Warehouse, folder: str | None = None) -> dict[s
     def publish(name: str) -> DataFrame:
         return replace_table(DASHBOARD_TABLES[name](summary), folders.child(folder, name))
 
-    stored = side_by_side(warehouse.spark, [partial(publish, name) for name in DASHBOARD_TABLES])
-    return dict(zip(DASHBOARD_TABLES, stored, strict=True))
+    return side_by_side(warehouse.spark, {name: partial(publish, name) for name in DASHBOARD_TABLES})

@@ -1,5 +1,7 @@
 """The standard checks on a built warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from loanbook.functions.risk import KNOWN_STATUS_LABELS
@@ -15,6 +17,7 @@ from loanbook.operators.checks import (
 from loanbook.plans.quality.rules import REQUIRED_COLUMNS, ROW_RULES
 from loanbook.plans.warehouse.models import DIMENSION_KEYS
 from loanbook.plans.warehouse.store import FACT_TABLE, STAGED_TABLE, Warehouse
+from loanbook.running import side_by_side
 from loanbook.sources.tables import replace_table
 
 REPORT_TABLE = "check_report"
@@ -43,7 +46,8 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """The outcome of every standard check on the stored tables."""
     stored_as = {"stg_loans": STAGED_TABLE, "fct_loans": FACT_TABLE, **{name: name for name in DIMENSION_KEYS}}
-    return quality_report({model: warehouse.read(table) for model, table in stored_as.items()}, WAREHOUSE_CHECKS)
+    reads = {model: partial(warehouse.read, table) for model, table in stored_as.items()}
+    return quality_report(side_by_side(warehouse.spark, reads), WAREHOUSE_CHECKS)
 
 
 def validate(warehouse: Warehouse, report_path: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -22,11 +22,12 @@ def with_retries[T](name: str, step: Callable[[], T], retries: int, delay_second
     return step()
 
 
-def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+def side_by_side[K, T](spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark jobs at once, so that one's last tasks do not leave the cluster idle.
 
-    All steps end before the first failure is raised, which makes it safe to start them again.
+    Returns each step's result under its key. All steps end before the first failure is raised, which
+    makes it safe to start them again.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+        futures = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
+    return {key: future.result() for key, future in futures.items()}

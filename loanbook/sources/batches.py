@@ -143,7 +143,7 @@ class KeyedTable:
 
     def _needs_compaction(self) -> bool:
         def size(table: BatchedTable, batches: list[int]) -> int:
-            return sum(folders.size_in_bytes(self.spark, table.folder(batch)) for batch in batches)
+            return sum(folders.usage(self.spark, table.folder(batch)).bytes for batch in batches)
 
         snapshot, pending = self._live_batches()
         if len(pending) >= self.COMPACT_AT_BATCHES:

@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from loanbook.errors import InputError
 from loanbook.functions.sql import literal
+from loanbook.operators.ordered import with_row_numbers
 from loanbook.schema import CSV_COLUMNS, CSV_SCHEMA, text_schema
 from loanbook.sources import folders
+from loanbook.sources.csv_records import split_records
 from loanbook.sources.scratch import new_folder
 
 DIALECT = {
@@ -23,6 +25,10 @@ DIALECT = {
 # Checking each header against the schema turns a file with another layout into an error.
 FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "multiLine": "true"}
 
+# Files up to this size are each parsed by one task, which is cheaper than splitting them.
+LARGE_FILE_SETTING = "spark.loanbook.maxCsvBytesPerTask"
+DEFAULT_LARGE_FILE_BYTES = 512 * 2**20
+
 RECORDS_PER_PIECE = 250_000
 PIECE_COLUMNS = ("file_name", "piece")
 
@@ -30,11 +36,28 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = CSV_SCHEMA) -> DataFrame:
-    """Read a CSV file, folder or glob. With `schema=None` the header names the columns, all text."""
-    if not folders.matching(spark, path):
-        raise InputError(f"there are no loan files at {path}")
-    return spark.read.options(**FILE_OPTIONS, recursiveFileLookup="true").csv(path, schema=schema)
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = CSV_SCHEMA, numbered: bool = False
+) -> DataFrame:
+    """Read a CSV file, folder or glob. Files of any size are read in parallel.
+
+    With `schema=None` the header names the columns. `numbered` adds `row_no`, in file order.
+    """
+    rows = _read_by_file(spark, path, schema)
+    if not _has_large_file(spark, path):
+        return with_row_numbers(rows) if numbered else rows
+
+    is_expected = f"lower(translate(record_text, '\"\ufeff', '')) = {literal(','.join(rows.columns).lower())}"
+    complaint = "raise_error(concat('Unexpected CSV header in ', position.file))"
+    records = split_records(spark, path).where(f"if(is_header, if({is_expected}, false, {complaint}), record_text != '')")
+    fields = F.from_csv("record_text", rows.schema.toDDL(), DIALECT).alias("fields")
+    rows = records.select(F.col("position").alias("_position_in_files"), fields).select("_position_in_files", "fields.*")
+    return (with_row_numbers(rows, "_position_in_files") if numbered else rows).drop("_position_in_files")
+
+
+def scan_csv_head(spark: SparkSession, path: str, n: int, schema: StructType | None = CSV_SCHEMA) -> DataFrame:
+    """The first `n` records of a file, without reading the rest. Of several files, the start of any."""
+    return _read_by_file(spark, path, schema).limit(n)
 
 
 def stream_csv(spark: SparkSession, folder: str, files_per_batch: int, in_pieces: bool = False) -> DataFrame:
@@ -70,7 +93,7 @@ def restore_files(records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE
     """
     lines = data_records(records).select(
         "file_name",
-        F.expr(f"record_no DIV {records_per_piece} AS piece"),
+        F.expr(f"lpad(record_no DIV {records_per_piece}, 14, '0') AS piece"),
         "record_no",
         _self_contained("record_text").alias("line"),
     )
@@ -87,3 +110,15 @@ def _self_contained(record: str) -> Column:
     """The record as it is, or quoted afresh if its broken quoting would run into the next record."""
     requoted = F.to_csv(F.from_csv(record, CSV_SCHEMA.simpleString(), DIALECT), DIALECT)
     return F.when(F.col(record).rlike(_WELL_FORMED), F.col(record)).otherwise(requoted)
+
+
+def _read_by_file(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    if not folders.matching(spark, path):
+        raise InputError(f"there are no loan files at {path}")
+    return spark.read.options(**FILE_OPTIONS, recursiveFileLookup="true").csv(path, schema=schema)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return bool(listing.selectExpr(f"bool_or(length > {limit})").first()[0])

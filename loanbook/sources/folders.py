@@ -1,10 +1,20 @@
 """The few file-system calls that the jobs need, on any store that Spark can reach."""
 
+from itertools import permutations
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 from loanbook.errors import InputError
 
 
+class Usage(NamedTuple):
+    """What a table takes up in storage."""
+
+    files: int
+    bytes: int
+
+
 def child(folder: str, *names: str) -> str:
     """A path below `folder`. Unlike `pathlib`, this leaves URI schemes intact."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -21,10 +31,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below `folder`."""
-    store, location = _resolve(spark, folder)
-    return store.getContentSummary(location).getLength()
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The number and total size of the files at or below `path`."""
+    store, location = _resolve(spark, path)
+    summary = store.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -47,7 +58,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
-def require_outside(spark: SparkSession, path: str, folder: str) -> None:
-    """Raise an `InputError` if `path` is `folder` or lies below it."""
-    if child(qualified(spark, path), "").startswith(child(qualified(spark, folder), "")):
-        raise InputError(f"replacing {folder} would destroy {path}")
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise an `InputError` if any of the paths equals another or lies below it."""
+    for inner, outer in permutations(paths, 2):
+        if child(qualified(spark, inner), "").startswith(child(qualified(spark, outer), "")):
+            raise InputError(f"{inner} lies within {outer}: writing one would destroy or pollute the other")

@@ -13,15 +13,34 @@ from loanbook.sources import folders
 
 logger = logging.getLogger(__name__)
 
+SPREAD_BYTES_PER_CORE = 16 * 2**20
+
+# By default Spark's text formats cut timestamps off after the millisecond.
+_FULL_PRECISION = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`: a Parquet file, or a folder of them."""
     return folders.child(data_dir, f"{name}.parquet")
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table `name` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def scan_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read the table `name` of a data folder.
+
+    Parquet splits only between row groups, so a table of a few small files keeps only a few cores
+    busy. Ahead of heavy work on each row, `spread_by` names a unique column by which to deal such a
+    table out over all cores. A table of many or large files is never shuffled for this.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    if spread_by:
+        cores, usage = spark.sparkContext.defaultParallelism, folders.usage(spark, path)
+        if 2 * usage.files <= cores and usage.bytes <= cores * SPREAD_BYTES_PER_CORE:
+            return table.repartition(cores, spread_by)
+    return table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -72,7 +91,7 @@ def publish_table(df: DataFrame, destination: Destination | None) -> DataFrame |
     if destination is None:
         logger.warning("No destination is configured, so no copy is published")
         return None
-    writer = df.write.format(destination.format).options(**destination.options)
-    writer.mode("overwrite").save(destination.location)
-    reader = df.sparkSession.read.format(destination.format).options(**destination.options)
+    options = {**(_FULL_PRECISION if destination.format in ("json", "csv") else {}), **destination.options}
+    df.write.format(destination.format).options(**options).mode("overwrite").save(destination.location)
+    reader = df.sparkSession.read.format(destination.format).options(**options)
     return reader.schema(df.schema).load(destination.location) if destination.location else reader.load()
