@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import literal, named, one_of, quoted, record, rows_of
-from loanbook.operators.joins import enrich, key_counts
+from loanbook.operators.joins import enrich
 
 Tables = Mapping[str, DataFrame]
 
@@ -74,8 +74,7 @@ class Relationship:
         """The rows whose key has no parent."""
         children = tables[self.table].where(f"{quoted(self.column)} IS NOT NULL")
         parents = tables[self.parent].selectExpr(f"{quoted(self.field)} AS {quoted(self.column)}")
-        counts = key_counts({"_children": children, "_parents": parents}, self.column)
-        return enrich(children, counts.where("_parents = 0").select(self.column), [self.column], "left_semi")
+        return enrich(children, parents.distinct(), [self.column], "left_anti")
 
 
 Check = RowCheck | Unique | AcceptedValues | Relationship

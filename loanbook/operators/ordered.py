@@ -16,7 +16,9 @@ from loanbook.sources.scratch import temporary_table
 
 Order = Sequence[str | Column]
 
-FILE_POSITION = record(file="_metadata.file_path", block="_metadata.file_block_start", place="monotonically_increasing_id()")
+FILE_POSITION = record(
+    file="_metadata.file_path", block="_metadata.file_block_start", place="monotonically_increasing_id()"
+)
 
 
 def over(keys: Sequence[str], order_and_frame: str = "") -> str:
@@ -66,8 +68,9 @@ def with_row_numbers(scanned: DataFrame, position: str = FILE_POSITION) -> DataF
     """
     placed = temporary_table(scanned.selectExpr("*", f"{position} AS _at"))
     placed = placed.selectExpr("*", "_at.file AS _file", "_at.block AS _block")
-    # One row per block of the input.
-    blocks = placed.groupBy("_file", "_block").agg(*named(_before="sum(count(*)) OVER (ORDER BY _file, _block) - count(*)"))
+    # This window runs on one row per block of the input.
+    rows_before = "sum(count(*)) OVER (ORDER BY _file, _block) - count(*)"
+    blocks = placed.groupBy("_file", "_block").agg(*named(_before=rows_before))
     row_no = "_before + row_number() OVER (PARTITION BY _file, _block ORDER BY _at.place) AS row_no"
     return placed.join(blocks, ["_file", "_block"]).selectExpr(row_no, *map(quoted, scanned.columns))
 

@@ -58,7 +58,9 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def text_profile(df: DataFrame) -> DataFrame:
     """Nulls, empty strings and total length of each text column: control totals for a copy."""
-    profile = per_column(df, text_columns(df), filled="count({0})", empty="count_if({0} = '')", chars="sum(length({0}))")
+    profile = per_column(
+        df, text_columns(df), filled="count({0})", empty="count_if({0} = '')", chars="sum(length({0}))"
+    )
     return profile.selectExpr(
         "column_name",
         "row_count",

@@ -21,13 +21,14 @@ def ranking_power(df: DataFrame, keys: Sequence[str], score: str, outcome: str)
     )
     scores = checkpoint(per_score).dropna()
     ladder = running_totals(scores, keys, [score], {"positives": "positives", "negatives": "negatives"})
+    ordered_pairs = "positives * (running_negatives - negatives / 2)"
     gap = "try_divide(running_positives, total_positives) - try_divide(running_negatives, total_negatives)"
     return ladder.groupBy(*keys).agg(
         *named(
             negatives="sum(negatives)",
             positives="sum(positives)",
             mean_score=f"try_divide(sum({quoted(score)} * (positives + negatives)), sum(positives + negatives))",
-            auc="sum(try_divide(positives * (running_negatives - negatives / 2), 1D * total_positives * total_negatives))",
+            auc=f"sum(try_divide({ordered_pairs}, 1D * total_positives * total_negatives))",
             ks=f"max(abs({gap}))",
         )
     )

@@ -30,7 +30,8 @@ def information_values(loans: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
 
     Nothing is smoothed: a value without paid or without defaulted loans has no weight.
     """
-    values = filter_matured(loans).where(IS_RESOLVED).unpivot("is_default", list(attributes), "attribute", "attribute_value")
+    resolved = filter_matured(loans).where(IS_RESOLVED)
+    values = resolved.unpivot("is_default", list(attributes), "attribute", "attribute_value")
     outcomes = named(paid_count="count_if(NOT is_default)", default_count="count_if(is_default)")
     counts = checkpoint(values.groupBy("attribute", "attribute_value").agg(*outcomes))
 
@@ -62,7 +63,9 @@ def population_stability(loans: DataFrame, attributes: Sequence[str] = ATTRIBUTE
     per_value = counts.groupBy("attribute", "value").agg(
         *named(by_cohort="map_from_entries(collect_list(struct(cohort, count)))")
     )
-    per_year = per_value.selectExpr("*", f"explode(CAST(map({recent}) AS MAP<INT, BIGINT>)) AS (issue_year, loan_count)")
+    per_year = per_value.selectExpr(
+        "*", f"explode(CAST(map({recent}) AS MAP<INT, BIGINT>)) AS (issue_year, loan_count)"
+    )
     actual = f"greatest(by_cohort[issue_year] / loan_count, {literal(MIN_SHARE)})"
     expected = f"greatest(by_cohort[{_BASELINE}] / {baseline_size}, {literal(MIN_SHARE)})"
     return per_year.groupBy("attribute", "issue_year", "loan_count").agg(

@@ -42,7 +42,7 @@ def survival_curves(loans: DataFrame, by: str = "grade") -> DataFrame:
 
     # From here on a group has one row per month of age.
     by_age = Window.partitionBy(by).orderBy("months_on_book")
-    this_and_older = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    this_and_older = Window.partitionBy(by).orderBy(F.desc("months_on_book"))
     at_risk = F.expr("sum(default_count + censored_count)").over(this_and_older).alias("at_risk")
     table = counts.select(by, "months_on_book", at_risk, "default_count", "censored_count")
     return table.withColumn("survival", F.product(F.expr("1 - default_count / at_risk")).over(by_age))
@@ -67,7 +67,9 @@ def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     months_ahead = pools.selectExpr("*", f"explode(sequence(1, {horizon:d})) AS month_no")
     schedule = months_ahead.select("*", *named(opening=owed_after("month_no - 1"), closing=owed_after("month_no")))
     return schedule.groupBy("grade", "month_no").agg(
-        *named(interest_due="sum(opening * rate)", principal_due="sum(opening - closing)", closing_balance="sum(closing)")
+        *named(
+            interest_due="sum(opening * rate)", principal_due="sum(opening - closing)", closing_balance="sum(closing)"
+        )
     )
 
 

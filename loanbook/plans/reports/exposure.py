@@ -60,7 +60,7 @@ def link_borrowers(raw: DataFrame) -> DataFrame:
     linked = temporary_table(connected_components(edges)).withColumnRenamed("node", "row_no")
     borrowers = linked.groupBy("component").agg(*named(lowest="min(row_no)", size="count(*)"))
     grouped = raw.select("row_no").join(enrich(linked, borrowers, ["component"], "inner"), "row_no", "left")
-    return grouped.selectExpr("row_no", "coalesce(lowest, row_no) AS borrower_no", "coalesce(size, 1) AS borrower_loans")
+    return grouped.select("row_no", *named(borrower_no="coalesce(lowest, row_no)", borrower_loans="coalesce(size, 1)"))
 
 
 def repeat_borrowers(loans: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanbook.functions.sql import first_match, named, one_of
+from loanbook.functions.sql import first_match, one_of, unfused
 from loanbook.operators.regression import Regression, fit_regression
 from loanbook.operators.statistics import ranking_power
-from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_RESOLVED, filter_matured, with_maturity
+from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_RESOLVED, filter_matured, filter_parsed, with_maturity
 from loanbook.plans.scoring.predictors import learn, with_predictors
 from loanbook.running import side_by_side
 from loanbook.sources import folders
@@ -85,15 +85,14 @@ def backtest(loans: DataFrame, folder: str, years: int = BACKTEST_YEARS) -> Data
 
     fits = {year: partial(learn, examples.where(f"test_year < {year}"), "is_default", "binomial") for year in tested}
     models = side_by_side(loans.sparkSession, fits)
-    earlier = {year: sum(size for other, size in sizes.items() if other < year) for year in tested}
-    scored = examples.where(one_of("test_year", tested)).select(
+    trained_on = first_match((f"test_year = {year}", str(model.examples)) for year, model in models.items())
+    prediction = first_match((f"test_year = {year}", model.prediction) for year, model in models.items())
+    scored = examples.where(one_of("test_year", tested)).selectExpr(
         "row_no",
         "test_year",
-        *named(
-            training_loans=first_match(((f"test_year = {year}", f"{earlier[year]}L") for year in tested), "0L"),
-            is_default="is_default",
-            default_probability=first_match(((f"test_year = {year}", models[year].prediction) for year in tested), "0D"),
-        ),
+        f"bigint({trained_on}) AS training_loans",
+        f"{unfused('is_default')} AS is_default",
+        f"double({prediction}) AS default_probability",
     )
     report_quality(scored, "test_year", folder)
     return scored
@@ -105,7 +104,8 @@ def odds_ratios(loans: DataFrame) -> DataFrame:
     This is the plain maximum-likelihood fit. The ratios are null when all loans share one outcome.
     """
     usable = f"{HAS_PLAUSIBLE_RATE} AND dti BETWEEN 0 AND 100 AND term_months IS NOT NULL AND annual_income > 0"
-    model = fit_regression(filter_matured(loans).where(f"{IS_RESOLVED} AND {usable}"), "is_default", ODDS_FACTORS, "binomial")
+    examples = filter_parsed(filter_matured(loans).where(IS_RESOLVED), usable)
+    model = fit_regression(examples, "is_default", ODDS_FACTORS, "binomial")
     ratios = {term.name: math.exp(min(term.coefficient, 700)) for term in model.terms if len(model.terms) > 1}
     rows = [(factor, ratios.get(factor), model.examples) for factor in ("intercept", *ODDS_FACTORS)]
     return small_table(loans.sparkSession, rows, "factor string, odds_ratio double, loans_used bigint")

@@ -44,8 +44,9 @@ _NORMAL_5_TO_95 = 3.29
 def score_applications(loans: DataFrame) -> DataFrame:
     """Each loan's `anomaly_score` and `contradictions`, and the stated value that fits the others least.
 
-    That value is given as `main_attribute` and `stated_value`, next to the `expected_value` that the
-    loan's other values suggest. A missing value is taken to be as expected, and so adds nothing.
+    `has_extreme_value` tells a likely typing error, wild even on its own, from an odd combination.
+    The worst-fitting value is given as `main_attribute` and `stated_value`, next to the `expected_value`
+    that the loan's other values suggest. A missing value is taken to be as expected, and so adds nothing.
     """
     broken = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in CONTRADICTIONS.items())
     history = months_from("earliest_credit_line_date", "issue_date")
@@ -80,11 +81,17 @@ def score_applications(loans: DataFrame) -> DataFrame:
         )
         for no, (name, is_log) in enumerate(STATED.items())
     )
+    limits = (TRIM_AT * np.sqrt(np.linalg.inv(precision).diagonal())).tolist()
     scored = compared.select(
-        "contradictions",
-        *named(row_no=unfused("row_no"), anomaly_score=f"sqrt(greatest({squared}, 0))", worst=f"greatest({misfits})"),
+        *named(
+            row_no=unfused("row_no"),
+            anomaly_score=f"sqrt(greatest({squared}, 0))",
+            has_extreme_value=f"({' OR '.join(f'abs(known_{no}) > {literal(limits[no])}' for no in numbers)}) IS TRUE",
+            worst=f"greatest({misfits})",
+            contradictions="contradictions",
+        )
     )
-    return scored.selectExpr("row_no", "anomaly_score", "worst.*", "contradictions").drop("size")
+    return scored.selectExpr("* EXCEPT (worst)", "worst.*").drop("size")
 
 
 def review_queue(scored: DataFrame, min_distance: float = REVIEW_DISTANCE) -> DataFrame:

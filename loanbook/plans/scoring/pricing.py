@@ -18,5 +18,6 @@ def train_rate_model(loans: DataFrame, folder: str) -> DataFrame:
     priced = examples.where(HAS_PLAUSIBLE_RATE)
     model = learn(priced.where("in_training"), "interest_rate", "gaussian", APPLICATION_MEASURES)
     model.save(folders.child(folder, "model"))
-    newer = priced.where("NOT in_training").selectExpr("row_no", "interest_rate", f"{model.prediction} AS predicted_rate")
-    return newer.selectExpr("*", "interest_rate - predicted_rate AS rate_gap")
+    newer = priced.where("NOT in_training")
+    scored = newer.selectExpr("row_no", "interest_rate", f"{model.prediction} AS predicted_rate")
+    return scored.selectExpr("*", "interest_rate - predicted_rate AS rate_gap")

@@ -54,17 +54,19 @@ class Scorecard:
     def score(self, applicants: DataFrame) -> DataFrame:
         """Add to rows from `with_predictors` their `score`, its `default_probability`, and the reasons.
 
-        `reason_1` and so on name the attributes on which a loan fell furthest short of the best band.
+        `reason_1` and so on name the attributes on which a loan fell furthest below the average
+        loan's points. They are null where it has no such weakness.
         """
         points, shortfalls = {}, []
         for attribute, group in groupby(self.bands, key=lambda band: band.attribute):
             bands = list(group)
             points[f"{attribute}_points"] = first_match(((band.condition, str(band.points)) for band in bands), "0")
-            best = max(band.points for band in bands)
-            shortfalls.append(record(gap=f"{attribute}_points - {best}", attribute=literal(attribute)))
+            average = sum(band.points * band.loan_count for band in bands) / max(self.bands[0].loan_count, 1)
+            shortfalls.append(record(gap=f"{attribute}_points - {literal(average)}", attribute=literal(attribute)))
 
         reasons = f"filter(sort_array(array({', '.join(shortfalls)})), reason -> reason.gap < 0)"
-        totalled = applicants.select("*", *named(**points)).select("*", *named(score=" + ".join(points), reasons=reasons))
+        banded = applicants.select("*", *named(**points))
+        totalled = banded.select("*", *named(score=" + ".join(points), reasons=reasons))
         odds = f"{ANCHOR_ODDS} * exp((score - {ANCHOR_POINTS}) / {literal(POINTS_PER_LOG_ODDS)})"
         codes = {f"reason_{no + 1}": f"get(reasons, {no}).attribute" for no in range(REASON_CODES)}
         return totalled.select(*applicants.columns, "score", *named(default_probability=f"1 / (1 + {odds})", **codes))
@@ -143,12 +145,11 @@ def _bands(training: DataFrame, cuts: dict[str, list[float]], labels: list[tuple
     for name, place, *tally in cells.agg(*named(loans="count(*)", defaults="count_if(is_default)")).collect():
         counts[name, place] = tally
 
-    fine = {
-        name: [Band(name, test, *counts[name, no]) for no, test in enumerate(tests)] for name, tests in conditions.items()
-    }
-    return {
-        name: [*_monotone(bands[:-1], edges[name]), bands[-1]] if name in edges else bands for name, bands in fine.items()
-    }
+    banded = {}
+    for name, tests in conditions.items():
+        *known, rest = (Band(name, test, *counts[name, no]) for no, test in enumerate(tests))
+        banded[name] = [*(_monotone(known, edges[name]) if name in edges else known), rest]
+    return banded
 
 
 def _monotone(bands: list[Band], edges: list[tuple[float | None, float | None]]) -> list[Band]:

@@ -52,6 +52,5 @@ def _store_fact(warehouse: Warehouse, facts: DataFrame, full_refresh: bool) -> N
 
 
 def _define_views(warehouse: Warehouse) -> None:
-    warehouse.materialize_view("stg_loans", ["*"], STAGED_TABLE)
-    for model in models.INTERMEDIATE_MODELS:
+    for model in (models.STAGING, *models.INTERMEDIATE_MODELS):
         warehouse.materialize_view(model.name, model.expressions, STAGED_TABLE)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions.sql import named
 from loanbook.operators.incremental import latest_value, rows_after
 from loanbook.plans.loans import type_loans, with_loan_keys
-from loanbook.plans.warehouse.models import FACT_SCHEMA, fct_loans
+from loanbook.plans.warehouse.models import fct_loans
 from loanbook.sources.batches import BatchedTable, KeyedTable
 from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import replace_table
 
 # Fact rows together with the load that wrote them.
-LOADED_FACT_SCHEMA = f"{FACT_SCHEMA}, load_no int"
+LOADED_FACT_SCHEMA = f"{fct_loans.schema}, load_no int"
 
 _PARTITION_BY, _SORT_BY = ("issue_year",), ("issue_date",)
 
@@ -43,12 +43,12 @@ def yearly_contents(stored: DataFrame) -> DataFrame:
     )
 
 
-def appended_fact(spark: SparkSession, path: str, schema: str = FACT_SCHEMA) -> BatchedTable:
+def appended_fact(spark: SparkSession, path: str, schema: str = fct_loans.schema) -> BatchedTable:
     """A fact table that only grows, through `extend_fact`."""
     return BatchedTable(spark, path, f"{schema}, issue_year int", _PARTITION_BY, _SORT_BY)
 
 
-def merged_fact(spark: SparkSession, path: str, schema: str = FACT_SCHEMA) -> KeyedTable:
+def merged_fact(spark: SparkSession, path: str, schema: str = fct_loans.schema) -> KeyedTable:
     """A fact table into which loads are merged by `loan_id`, so restatements and late loans arrive too."""
     return KeyedTable(spark, path, schema, "loan_id")
 

@@ -12,6 +12,7 @@ from loanbook.functions.calendar import date_labels, date_parts
 from loanbook.functions.hashing import surrogate_key
 from loanbook.functions.sql import named
 from loanbook.plans.loans import CLASSIFIED, type_loans, with_loan_keys
+from loanbook.schema import STAGED_TYPES
 
 # The per-loan dimensions and their keys.
 DIMENSION_KEYS = {
@@ -31,17 +32,15 @@ FACT_MEASURES = (
     "recoveries",
 )
 FACT_FLAGS = ("is_default", "is_fully_paid", "is_late", "is_current")
-FACT_TYPES = {
-    "loan_id": "string",
-    **dict.fromkeys(DIMENSION_KEYS.values(), "string"),
-    "issue_date": "timestamp_ntz",
-    **dict.fromkeys(FACT_MEASURES, "double"),
-    **dict.fromkeys(FACT_FLAGS, "boolean"),
-    "risk_status": "string",
-}
-FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_TYPES.items())
 
+# The columns that the models derive from staging, and the type of every column that is not text.
 _DERIVED = {**CLASSIFIED, **dict.fromkeys(DIMENSION_KEYS.values(), surrogate_key("loan_id"))}
+_TYPES = {
+    **STAGED_TYPES,
+    **{name: "boolean" for name in CLASSIFIED if name.startswith("is_")},
+    "employment_length_years": "int",
+    "_loaded_at": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
@@ -56,6 +55,11 @@ class Model:
         """The select list, in SQL over the staged columns."""
         return [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in self.columns]
 
+    @property
+    def schema(self) -> str:
+        """The columns and their types, as DDL."""
+        return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in self.columns)
+
     def __call__(self, staged: DataFrame, *extra: str) -> DataFrame:
         return staged.selectExpr(*self.expressions, *extra)
 
@@ -118,8 +122,12 @@ dim_credit_profile = Model(
 dim_loan_product = Model(
     "dim_loan_product", ("product_id", "loan_id", "term_months", "purpose", "title", "application_type")
 )
-fct_loans = Model("fct_loans", tuple(FACT_TYPES))
+fct_loans = Model(
+    "fct_loans",
+    ("loan_id", *DIMENSION_KEYS.values(), "issue_date", *FACT_MEASURES, *FACT_FLAGS, "risk_status"),
+)
 
+STAGING = Model("stg_loans", ("loan_id", *STAGED_TYPES, "_loaded_at"))
 INTERMEDIATE_MODELS = (int_loan_status_flags, int_borrower_employment, int_borrower_risk_metrics)
 LOAN_DIMENSIONS = (dim_borrowers, dim_credit_profile, dim_loan_product)
 

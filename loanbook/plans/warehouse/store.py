@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.errors import InputError
 from loanbook.functions.sql import literal, quoted
 from loanbook.plans.warehouse.facts import appended_fact
+from loanbook.plans.warehouse.models import LOAN_DIMENSIONS, STAGING
 from loanbook.sources import folders, scratch
 from loanbook.sources.batches import BatchedTable
 
@@ -15,6 +16,8 @@ RAW_TABLE = "raw_loans"
 STAGED_TABLE = "staged_loans"
 FACT_TABLE = "fct_loans"
 
+_SCHEMAS = {STAGED_TABLE: STAGING.schema, **{model.name: model.schema for model in LOAN_DIMENSIONS}}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -47,8 +50,8 @@ class Warehouse:
         if table == FACT_TABLE:
             if batches := self.fact.batches():
                 return self.fact.read(batches)
-        elif folders.matching(self.spark, self.path(table)):
-            return self.spark.read.parquet(self.path(table))
+        elif folders.matching(self.spark, path := self.path(table)):
+            return self.spark.read.load(path, "parquet", _SCHEMAS.get(table))
         raise InputError(f"the warehouse at {self.root} has no table {table}")
 
     def create_database(self) -> None:

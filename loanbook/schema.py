@@ -60,6 +60,16 @@ LOAN_COLUMNS = (
     LoanColumn("last_pymnt_amnt", "last_payment_amount", "number"),
 )
 
+_KIND_TYPES = {
+    "text": "string",
+    "number": "double",
+    "percent": "double",
+    "count": "int",
+    "term": "int",
+    "month": "timestamp_ntz",
+}
+STAGED_TYPES = {column.staged: _KIND_TYPES[column.kind] for column in LOAN_COLUMNS}
+
 RAW_COLUMNS = tuple(column.raw for column in LOAN_COLUMNS)
 CSV_COLUMNS = (*RAW_COLUMNS, "loan_note")
 

@@ -32,6 +32,7 @@ DEFAULT_LARGE_FILE_BYTES = 512 * 2**20
 RECORDS_PER_PIECE = 250_000
 PIECE_COLUMNS = ("file_name", "piece")
 
+_NOT_PART_OF_A_NAME = '"\N{BYTE ORDER MARK}'
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -46,13 +47,8 @@ def scan_csv(
     rows = _read_by_file(spark, path, schema)
     if not _has_large_file(spark, path):
         return with_row_numbers(rows) if numbered else rows
-
-    is_expected = f"lower(translate(record_text, '\"\ufeff', '')) = {literal(','.join(rows.columns).lower())}"
-    complaint = "raise_error(concat('Unexpected CSV header in ', position.file))"
-    records = split_records(spark, path).where(f"if(is_header, if({is_expected}, false, {complaint}), record_text != '')")
-    fields = F.from_csv("record_text", rows.schema.toDDL(), DIALECT).alias("fields")
-    rows = records.select(F.col("position").alias("_position_in_files"), fields).select("_position_in_files", "fields.*")
-    return (with_row_numbers(rows, "_position_in_files") if numbered else rows).drop("_position_in_files")
+    rows = _read_by_block(spark, path, rows.schema)
+    return (with_row_numbers(rows, "_position") if numbered else rows).drop("_position")
 
 
 def scan_csv_head(spark: SparkSession, path: str, n: int, schema: StructType | None = CSV_SCHEMA) -> DataFrame:
@@ -118,6 +114,15 @@ def _read_by_file(spark: SparkSession, path: str, schema: StructType | None) ->
     return spark.read.options(**FILE_OPTIONS, recursiveFileLookup="true").csv(path, schema=schema)
 
 
+def _read_by_block(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    header = f"lower(translate(record_text, {literal(_NOT_PART_OF_A_NAME)}, ''))"
+    complaint = "raise_error(concat('Unexpected CSV header in ', position.file))"
+    checked_header = f"if({header} = {literal(','.join(schema.names).lower())}, false, {complaint})"
+    records = split_records(spark, path).where(f"if(is_header, {checked_header}, record_text != '')")
+    parsed = records.withColumn("fields", F.from_csv("record_text", schema.toDDL(), DIALECT))
+    return parsed.selectExpr("position AS _position", "fields.*")
+
+
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

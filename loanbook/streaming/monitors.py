@@ -42,7 +42,8 @@ def issuance_trend(reports: DataFrame, folder: str) -> StreamJob:
         add_to_totals(trend, ["year_month"], typed.where("issue_date IS NOT NULL").select(*amounts), batch)
 
     def result() -> DataFrame:
-        return trend.read_last().selectExpr("year_month", "loan_count", "funded_volume", f"{AVERAGE_RATE} AS average_rate")
+        months = trend.read_last()
+        return months.selectExpr("year_month", "loan_count", "funded_volume", f"{AVERAGE_RATE} AS average_rate")
 
     return StreamJob(folder, first_sightings(reports.select(*NATURAL_KEY)), trend, apply, result)
 

@@ -7,7 +7,8 @@ from loanbook import cli
 from tests import books
 from tests.books import loan
 
-CLEAN = [loan(dti=str(no), loan_status="Charged Off" if no % 3 else "Fully Paid") for no in range(12)] + [loan(issue_d="Dec-2024")]
+CLEAN = [loan(dti=str(no), loan_status="Charged Off" if no % 3 else "Fully Paid") for no in range(12)]
+CLEAN.append(loan(issue_d="Dec-2024"))
 
 
 @pytest.fixture

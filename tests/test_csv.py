@@ -40,9 +40,15 @@ def test_files_round_trip_in_order(spark, tmp_path, either_reader, line_end):
 
 def test_ragged_records_and_stray_quotes(spark, tmp_path, either_reader):
     records = [",".join(CSV_COLUMNS), "", "1,2", '6 ft 2" tall,"a\nb"', ",".join("x" * 45), '"",#', "End of extract"]
-    (tmp_path / "loans.csv").write_text("﻿" + "\n".join(records))
+    (tmp_path / "loans.csv").write_text("\N{BYTE ORDER MARK}" + "\n".join(records))
     rows = csv_files.scan_csv(spark, str(tmp_path)).select("member_id", "loan_amnt", "loan_note")
-    expected = [("1", "2", None), ('6 ft 2" tall', "a\nb", None), "xxx", (None, "#", None), ("End of extract", None, None)]
+    expected = [
+        ("1", "2", None),
+        ('6 ft 2" tall', "a\nb", None),
+        ("x", "x", "x"),
+        (None, "#", None),
+        ("End of extract", None, None),
+    ]
     assert_same_rows(rows, expected)
 
 

@@ -80,7 +80,8 @@ def test_later_totals_need_only_the_stored_sketches(spark, data_dir, tmp_path):
 
 
 def test_sampled_default_rates(spark, data_dir):
-    exact = {grade: rest for grade, *rest in select_from("default_rate_by_grade", "grade, loan_count, default_rate", data_dir)}
+    grades = select_from("default_rate_by_grade", "grade, loan_count, default_rate", data_dir)
+    exact = {grade: rest for grade, *rest in grades}
     estimates = QUERIES["approx_default_rate_by_grade"](spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for grade, size, sampled, rate, error in estimates:

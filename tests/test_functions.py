@@ -46,7 +46,8 @@ def test_terms_and_percents(check):
 
 def test_months(check, any_ansi_mode):
     readable = dict.fromkeys(["Dec-2018", "DEC-2018", "  dec-2018 "], date(2018, 12, 1))
-    junk = [None, "", "2018-12", "Dec-18", "December-2018", "Dec 2018", "Dec-20188", "Foo-2018", "Déc-201", "\tDec-2018"]
+    junk = [None, "", "2018-12", "Dec-18", "December-2018", "Dec 2018", "Dec-20188"]
+    junk += ["Foo-2018", "Déc-201", "\tDec-2018"]
     odd_years = ["Dec-0000", "Dec-+201", "Dec--201", "Dec- 201", "Dec-201\t", "Dec-201\x7f", "Dec-2.01", "Dec-2e01"]
     check(parsing.month_date("x"), {**readable, "May-0987": date(987, 5, 1), **dict.fromkeys(junk + odd_years)})
 
@@ -108,8 +109,8 @@ def test_employment(check):
 
 
 def test_tiers_and_buckets(check):
-    tiers = {"B": "low_risk", "C": "moderate_risk", "G": "high_risk", **dict.fromkeys(["a", "A ", "H", None], "unknown")}
-    check(risk.credit_risk_tier("x"), tiers)
+    tiers = {"B": "low_risk", "C": "moderate_risk", "G": "high_risk"}
+    check(risk.credit_risk_tier("x"), tiers | dict.fromkeys(["a", "A ", "H", None], "unknown"))
     dti = {-1.0: "low", 14.99: "low", 15.0: "moderate", 30.0: "high", 40.0: "very_high", None: "unknown"}
     check(risk.bucket("x", risk.DTI_BUCKETS), dti, "double")
     use = {29.9: "low", 30.0: "moderate", 60.0: "high", 150.0: "high", None: "unknown"}
@@ -117,7 +118,8 @@ def test_tiers_and_buckets(check):
 
 
 def test_values_and_names_survive_quoting(spark, check):
-    values = ["it's", "back\\", "${env:HOME}", "\\u0024", "a\nb", "🙂", 0.1, float("inf"), -7, True, date(2020, 2, 29), None]
+    values = ["it's", "back\\", "${env:HOME}", "\\u0024", "a\nb", "🙂"]
+    values += [0.1, float("inf"), -7, True, date(2020, 2, 29), None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(1).selectExpr(f"1 AS {quoted('a `b`.c')}").columns == ["a `b`.c"]
     check(one_of("x", []), {"a": False, None: False})

@@ -159,7 +159,8 @@ def test_sample_sizes_that_keep_everything(spark):
 
 
 def test_picking_and_upserting_by_key(spark):
-    rows = small_table(spark, [("a", 1, "old"), ("a", 2, None), ("b", 1, "x"), ("b", 1, "x")], "k string, t int, v string")
+    versions = [("a", 1, "old"), ("a", 2, None), ("b", 1, "x"), ("b", 1, "x")]
+    rows = small_table(spark, versions, "k string, t int, v string")
     latest = latest_per_key(rows, ["k"], ["t"])
     assert_same_rows(latest, [("a", 2, None), ("b", 1, "x")])
     assert_same_rows(earliest_per_key(rows, ["k"], ["t"]), [("a", 1, "old"), ("b", 1, "x")])
@@ -171,7 +172,8 @@ def test_picking_and_upserting_by_key(spark):
 def test_histogram_equals_numpy(spark, values):
     counts, edges = np.histogram(values, 30)
     table = small_table(spark, [(value,) for value in [*values, None]], "x double")
-    assert_same_rows(profiling.histogram(table, "x"), zip(range(1, 31), edges.tolist(), edges[1:].tolist(), counts.tolist()))
+    expected = zip(range(1, 31), edges.tolist(), edges[1:].tolist(), counts.tolist())
+    assert_same_rows(profiling.histogram(table, "x"), expected)
 
 
 def test_describe_equals_numpy(spark, either_route):
@@ -179,7 +181,8 @@ def test_describe_equals_numpy(spark, either_route):
     expected = [("void", 0, *[None] * 7)]
     for key, values in by_key(row for row in rows if None not in row):
         spread = float(np.std(values, ddof=1)) if len(values) > 1 else None
-        expected.append((key, len(values), float(np.mean(values)), spread, *np.quantile(values, np.arange(5) / 4).tolist()))
+        quartiles = np.quantile(values, np.arange(5) / 4).tolist()
+        expected.append((key, len(values), float(np.mean(values)), spread, *quartiles))
     assert_same_rows(profiling.describe_by(small_table(spark, rows, "key string, x double"), "key", "x"), expected)
 
 

@@ -1,6 +1,6 @@
 """The learned models: held-out accuracy, freedom from leaks, storage and odd input."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -153,13 +153,13 @@ def test_the_scorecard_ranks_held_out_loans_and_explains_itself(spark, loans, tr
 
     card = scorecard.Scorecard.load(spark, str(tmp_path / "model"))
     bands = pd.DataFrame(card.bands)
-    applicants = with_predictors(loans, "row_no")
+    average = (bands.points * bands.loan_count).groupby(bands.attribute).sum() / len(trained)
     tests = (f"({band.condition}) IS TRUE" for band in card.bands)
-    for row_no, *holds in applicants.selectExpr("row_no", *tests).where("row_no % 40 = 0").collect():
+    for row_no, *holds in with_predictors(loans, "row_no").selectExpr("row_no", *tests).take(300):
         earned = bands[holds].set_index("attribute", verify_integrity=True).points
-        gaps = (earned - bands.groupby("attribute").points.max()).sort_values()
+        gaps = (earned - average).sort_values()
         assert gaps.notna().all() and earned.sum() == scores.score[row_no]
-        assert gaps[scores.reason_1[row_no]] == gaps.min()
+        assert list(scores.loc[row_no, "reason_1":"reason_3"].dropna()) == list(gaps[gaps < 0].index[:3])
 
 
 def test_a_misfit_of_ordinary_values_leads_the_review_queue(spark):
@@ -176,7 +176,7 @@ def test_a_misfit_of_ordinary_values_leads_the_review_queue(spark):
     queue = outliers.review_queue(outliers.score_applications(numbered_loans(books.extract(spark, planted + usual))))
     misfit, contradictory = sorted(queue.collect())
     assert (misfit.review_rank, misfit.row_no) == (1, 1) and misfit.main_attribute in ("annual_income", "loan_amount")
-    assert not 1 / 5 < misfit.stated_value / misfit.expected_value < 5
+    assert not misfit.has_extreme_value and not 1 / 5 < misfit.stated_value / misfit.expected_value < 5
     assert (contradictory.row_no, contradictory.contradictions) == (2, "more_bankruptcies_than_public_records")
 
 
@@ -184,15 +184,23 @@ def test_a_misfit_of_ordinary_values_leads_the_review_queue(spark):
 def test_lifetime_default_equals_stepping_month_by_month(spark, data_dir, tmp_path, tables):
     folder = data_dir if tables == "sample" else books.write_tables(tmp_path, books.odd_tables())
     kept = f"from_status IN {OPEN_STATUSES} AND to_status <> 'unknown'"
-    moves = Counter(select_from("monthly_moves", "credit_risk_tier, from_status, to_status", folder, kept))
+    tiers = defaultdict(lambda: {status: Counter() for status in OPEN_STATUSES})
+    for tier, origin, target in select_from("monthly_moves", "credit_risk_tier, from_status, to_status", folder, kept):
+        tiers[tier][origin][target] += 1
+
+    def one_month_more(chances, moves):
+        return chances | {
+            origin: sum(count * chances[target] for target, count in targets.items()) / targets.total()
+            for origin, targets in moves.items()
+            if targets
+        }
+
     expected = []
-    for tier in {tier for tier, _, _ in moves}:
-        targets = {origin: {to: n for (t, o, to), n in moves.items() if (t, o) == (tier, origin)} for origin in OPEN_STATUSES}
-        chances = [{**dict.fromkeys([*OPEN_STATUSES, "paid"], 0.0), "default": 1.0}]
+    for tier, moves in tiers.items():
+        after = [{**dict.fromkeys([*OPEN_STATUSES, "paid"], 0.0), "default": 1.0}]
         for _ in range(20_000):
-            moved = {o: sum(n * chances[-1][s] for s, n in to.items()) / sum(to.values()) for o, to in targets.items() if to}
-            chances.append(chances[-1] | moved)
-        expected += [(tier, o, sum(targets[o].values()), chances[12][o], chances[-1][o]) for o in OPEN_STATUSES]
+            after.append(one_month_more(after[-1], moves))
+        expected += [(tier, status, moves[status].total(), after[12][status], after[-1][status]) for status in moves]
     assert_same_rows(QUERIES["lifetime_default_probability"](spark, folder), expected)
 
 

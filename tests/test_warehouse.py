@@ -23,7 +23,8 @@ from tests import books
 from tests.books import loan
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
-MATURED = [loan(issue_d=month, dti=str(no)) for no, month in enumerate(["Nov-2012", "Dec-2013"] * 20)] + [loan(issue_d="Dec-2013")] * 3
+MATURED = [loan(issue_d=month, dti=str(no)) for no, month in enumerate(["Nov-2012", "Dec-2013"] * 20)]
+MATURED += [loan(issue_d="Dec-2013")] * 3
 FILE = [*MATURED, loan(issue_d="Jan-2014"), loan(issue_d="Dec-2018"), loan(issue_d="2013-01")]
 
 
@@ -48,7 +49,8 @@ def failures(report):
 
 def test_ids_are_unique_and_survive_reordering(spark, either_route):
     book = [loan()] * 56 + [loan(grade=grade) for grade in (None, "", "a", "Z")]
-    ids = [models.stg_loans(books.extract(spark, rows).drop("row_no")).select("loan_id", "grade") for rows in (book, book[::-1])]
+    tables = (books.extract(spark, rows).drop("row_no") for rows in (book, book[::-1]))
+    ids = [models.stg_loans(raw).select("loan_id", "grade") for raw in tables]
     assert ids[0].select("loan_id").distinct().count() == 60
     assert_same_rows(*ids)
 
@@ -68,6 +70,12 @@ def test_marts_take_one_shuffle_and_no_join(spark, data_root):
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_declared_schemas_are_those_of_the_models(spark):
+    staged = models.stg_loans(books.extract(spark, [loan()]))
+    for model in (models.STAGING, *models.INTERMEDIATE_MODELS, *models.LOAN_DIMENSIONS, models.fct_loans):
+        assert ", ".join(map(" ".join, model(staged).dtypes)) == model.schema
+
+
 def test_a_load_keeps_the_cutoff_month_and_publishes_what_it_stored(spark, source, tmp_path):
     destination = Destination("json", str(tmp_path / "copy"))
     before = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
@@ -133,12 +141,14 @@ def test_the_fact_gains_only_later_months_unless_fully_refreshed(spark, warehous
 
     build(warehouse, books.extract(spark, [loan(issue_d="Nov-2013"), loan(issue_d=None)]))
     first_files = file_versions(Path(warehouse.root, FACT_TABLE))
-    second = books.extract(spark, [loan(issue_d=month, dti="1") for month in ("Oct-2013", "Nov-2013", "Dec-2013", None)])
+    months = ("Oct-2013", "Nov-2013", "Dec-2013", None)
+    second = books.extract(spark, [loan(issue_d=month, dti="1") for month in months])
     for _ in range(2):
         build(warehouse, second)
         assert stored_months() == ["2013-11", "2013-12", "None"]
     assert first_files.items() < file_versions(Path(warehouse.root, FACT_TABLE)).items()
-    assert failures(validate(warehouse)) == {f"relationships_fct_loans_{key}": 2 for key in models.DIMENSION_KEYS.values()}
+    orphaned = {f"relationships_fct_loans_{key}": 2 for key in models.DIMENSION_KEYS.values()}
+    assert failures(validate(warehouse)) == orphaned
 
     build(warehouse, second, full_refresh=True)
     assert stored_months() == ["2013-10", "2013-11", "2013-12", "None"]
@@ -223,8 +233,8 @@ def test_every_loan_is_either_clean_or_quarantined(spark, tmp_path):
 def test_exploration_profiles_only_the_head(spark, tmp_path, either_route):
     book = [loan(issue_d="Dec-2024", loan_status="Current", emp_length="1 year")] * 30 + [loan()] * 70
     findings = explore(books.extract(spark, book), str(tmp_path), head_rows=25, sample_size=40)
-    expected = [("head", "Current", 25, 1.0, 1), ("matured", "Fully Paid", 70, 1.0, 1), ("sample", "Fully Paid", 40, 1.0, 1)]
-    assert_same_rows(findings["status_mix"], expected)
+    expected = [("head", "Current", 25), ("matured", "Fully Paid", 70), ("sample", "Fully Paid", 40)]
+    assert_same_rows(findings["status_mix"], [(*counted, 1.0, 1) for counted in expected])
     assert_same_rows(findings["head_employment_lengths"], [("1 year",)])
     assert findings["head_shape"].first()[:2] == (25, 42)
     assert str(findings["maturity"].first().cutoff) == "2019-12-01"
