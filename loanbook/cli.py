@@ -194,7 +194,7 @@ def _verdict(report: DataFrame) -> int:
 
 
 def _table(path: str) -> DataFrame:
-    if not folders.matching(get_session(), path):
+    if not folders.exists(get_session(), path):
         raise InputError(f"there is no table at {path}")
     return get_session().read.parquet(path)
 

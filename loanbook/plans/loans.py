@@ -10,7 +10,7 @@ from loanbook.functions.calendar import years_before
 from loanbook.functions.hashing import LOAN_HASH, surrogate_key
 from loanbook.functions.parsing import READERS
 from loanbook.functions.sql import unfused
-from loanbook.operators.ordered import number_rows
+from loanbook.operators.ordered import number_rows, top_per_group
 from loanbook.schema import LOAN_COLUMNS, OTHER_COLUMNS, RAW_COLUMNS, require_columns
 from loanbook.sources.scratch import checkpoint
 from loanbook.sources.tables import scan_table
@@ -18,7 +18,7 @@ from loanbook.sources.tables import scan_table
 # The longest loan term. A loan this old has had the time to be repaid or to default.
 MATURITY_YEARS = 5
 
-MAX_BROADCAST_HASHES = 5_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 # Each staged column as an expression over the raw columns.
 STAGED = {column.staged: READERS[column.kind](column.raw) for column in LOAN_COLUMNS}
@@ -97,6 +97,11 @@ def keyed_loans_where(raw: DataFrame, condition: str) -> DataFrame:
     return type_loans(with_loan_keys(raw), "loan_id").where(condition)
 
 
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Each report once, however often it was delivered."""
+    return top_per_group(reports, ["report_id"], ["load_no"], 1, "_delivery").drop("_delivery")
+
+
 def maturity_cutoff(loans: DataFrame, years: int = MATURITY_YEARS) -> Column:
     """The latest issue date of `loans` moved back by `years`, as a subquery. The clock plays no role."""
     return loans.selectExpr(years_before("max(issue_date)", years)).scalar()

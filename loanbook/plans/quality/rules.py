@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from loanbook.functions.risk import KNOWN_STATUS_LABELS, MAX_RATE, MIN_RATE
 from loanbook.functions.sql import literal, one_of, record, rows_of
 from loanbook.operators.checks import is_greater, is_missing, is_outside
-from loanbook.plans.loans import STAGED, staged_columns, type_loans
+from loanbook.plans.loans import STAGED, filter_parsed, staged_columns, type_loans
 from loanbook.running import side_by_side
 from loanbook.schema import LOAN_COLUMNS
 from loanbook.sources import folders
@@ -55,7 +55,7 @@ def split_by_rules(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = raw.selectExpr("struct(*) AS raw", *staged_columns(*RULE_COLUMNS))
     judged = checked.selectExpr("raw.*", f"{REASONS} AS reasons")
     identifiers = [name for name in ("row_no", "report_id") if name in raw.columns]
-    return type_loans(judged.where("reasons = ''"), *identifiers), judged.where("reasons != ''")
+    return type_loans(filter_parsed(judged, "reasons = ''"), *identifiers), filter_parsed(judged, "reasons != ''")
 
 
 def quarantine(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

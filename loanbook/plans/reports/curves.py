@@ -83,9 +83,9 @@ def realized_yields(loans: DataFrame) -> DataFrame:
     flows = paid.selectExpr("*", "total_payment - (months - 1) * installment AS remainder")
     is_solvable = f"months BETWEEN 1 AND {MAX_MONTHS_PAID} AND funded_amount > 0 AND installment > 0"
     amounts = ("funded_amount", "installment", "remainder", "months")
-    guesses = filter_parsed(flows, f"{is_solvable} AND remainder > 0.005").selectExpr(
-        f"{unfused('row_no')} AS row_no", *amounts, f"{yield_floor(*amounts)} AS guess"
-    )
-    for _ in range(NEWTON_STEPS):
-        guesses = guesses.selectExpr("row_no", *amounts, f"{yield_step('guess', *amounts)} AS guess")
+    guesses = filter_parsed(flows, f"{is_solvable} AND remainder > 0.005")
+    for step, guess in enumerate([yield_floor(*amounts), *[yield_step("guess", *amounts)] * NEWTON_STEPS]):
+        # The steps are fused in two halves, each short enough for the JVM to compile.
+        row_no = unfused("row_no") if step == NEWTON_STEPS // 2 - 1 else "row_no"
+        guesses = guesses.selectExpr(f"{row_no} AS row_no", *amounts, f"{guess} AS guess")
     return guesses.selectExpr("row_no", "int(months) AS months_paid", "exp(12 * guess) AS yearly_growth")

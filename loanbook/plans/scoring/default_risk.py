@@ -27,15 +27,16 @@ ODDS_FACTORS = {
 }
 
 
-def default_examples(loans: DataFrame, *keep: str) -> DataFrame:
-    """All loans with their predictors and outcome, parsed once. `in_training` marks those to learn from."""
+def default_examples(loans: DataFrame, *keep: str, to_score: str = "true") -> DataFrame:
+    """Predictors and outcome, parsed once, of the loans `in_training` and those that meet `to_score`."""
+    in_training = f"{IS_RESOLVED} AND coalesce(is_matured, false)"
     return temporary_table(
         with_predictors(
-            with_maturity(loans),
+            with_maturity(loans).where(f"({to_score}) OR ({in_training})"),
             "row_no",
             "is_default",
             f"{IS_RESOLVED} AS is_resolved",
-            f"coalesce(is_matured, false) AND {IS_RESOLVED} AS in_training",
+            f"{in_training} AS in_training",
             *keep,
         )
     )

@@ -10,7 +10,6 @@ from loanbook.functions.risk import SUB_GRADES
 from loanbook.functions.sql import literal, named
 from loanbook.operators.regression import Family, Regression, fit_regression
 from loanbook.plans.loans import HAS_PLAUSIBLE_RATE
-from loanbook.sources.scratch import cached
 
 
 class Measure(NamedTuple):
@@ -71,20 +70,19 @@ def common_labels(examples: DataFrame, size: int, categories: Sequence[str] = CA
 def learn(
     examples: DataFrame, label: str, family: Family, measures: Mapping[str, Measure] = ALL_MEASURES
 ) -> Regression:
-    """Regress the column `label` on the predictors of `examples`, which come from `with_predictors`.
+    """Regress the column `label` on the predictors of `examples`, stored rows from `with_predictors`.
 
     An unknown measure counts as average, and a null, rare or unseen label as no label, so the model
     scores any loan. Measures are scaled to two standard deviations, about the spread of a label's
     0 or 1, so that the ridge holds both back alike.
     """
-    with cached(examples.select(label, *measures, *CATEGORIES)) as training:
-        spreads = {name: f"struct(avg({name}), stddev_pop({name}))" for name in measures}
-        size, *moments = training.select(*named(size="count(*)", **spreads)).first()
-        terms = {
-            name: f"coalesce(({name} - {literal(mean)}) / {literal(2 * spread)}, 0)"
-            for name, (mean, spread) in zip(measures, moments, strict=True)
-            if spread and spread > 1e-9
-        }
-        for category, text in common_labels(training, size):
-            terms[f"{category} = {text}"] = f"int({category} <=> {literal(text)})"
-        return fit_regression(training, label, terms, family, RIDGE)
+    spreads = {name: f"struct(avg({name}), stddev_pop({name}))" for name in measures}
+    size, *moments = examples.select(*named(size="count(*)", **spreads)).first()
+    terms = {
+        name: f"coalesce(({name} - {literal(mean)}) / {literal(2 * spread)}, 0)"
+        for name, (mean, spread) in zip(measures, moments, strict=True)
+        if spread and spread > 1e-9
+    }
+    for category, text in common_labels(examples, size):
+        terms[f"{category} = {text}"] = f"int({category} <=> {literal(text)})"
+    return fit_regression(examples, label, terms, family, RIDGE)

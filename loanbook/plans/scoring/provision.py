@@ -41,6 +41,7 @@ def provision_loans(loans: DataFrame) -> DataFrame:
         "credit_risk_tier",
         f"if({IS_OPEN}, outstanding_principal, NULL) AS exposure",
         f"{RECOVERY_RATE} AS recovery_rate",
+        to_score=IS_OPEN,
     )
     fits = {"default": partial(learn_default, examples), "recovery": partial(learn_recovery, examples)}
     default, recovery = side_by_side(loans.sparkSession, fits).values()

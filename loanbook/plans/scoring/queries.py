@@ -49,8 +49,8 @@ def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard itself: each attribute's bands with their loans, defaults and points."""
-    examples = default_risk.default_examples(read_loans(spark, data_dir, wide=True))
-    return scorecard.learn_scorecard(examples.where("in_training")).table(spark)
+    examples = default_risk.default_examples(read_loans(spark, data_dir, wide=True), to_score="false")
+    return scorecard.learn_scorecard(examples).table(spark)
 
 
 def unusual_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.sql import named
 from loanbook.operators.incremental import latest_value, rows_after
-from loanbook.plans.loans import type_loans, with_loan_keys
+from loanbook.plans.loans import distinct_reports, type_loans, with_loan_keys
 from loanbook.plans.warehouse.models import fct_loans
 from loanbook.sources.batches import BatchedTable, KeyedTable
 from loanbook.sources.scratch import temporary_table
@@ -70,7 +70,7 @@ def facts_by_load(reports: DataFrame) -> Iterator[DataFrame]:
 
     All loads are staged in one pass and stored by load, so that applying one reads only its rows.
     """
-    keyed = with_loan_keys(reports.dropDuplicates(["report_id"]), within=["load_no"])
+    keyed = with_loan_keys(distinct_reports(reports), within=["load_no"])
     facts = temporary_table(fct_loans(type_loans(keyed, "loan_id", "load_no"), "load_no"), ["load_no"])
     for (load_no,) in sorted(facts.select("load_no").distinct().collect()):
         yield facts.where(f"load_no = {load_no}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.plans.loans import read_extract, read_loans, read_records, read_reports, with_loan_keys
+from loanbook.plans.loans import distinct_reports, read_extract, read_loans, read_records, read_reports, with_loan_keys
 from loanbook.plans.warehouse import facts, models
 from loanbook.plans.warehouse.build import build, read_star
 from loanbook.plans.warehouse.dashboard import publish_dashboard
@@ -99,7 +99,7 @@ def rerun_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _built_from_extract(spark, data_dir)
     reports = read_reports(spark, data_dir)
     latest_load = reports.where(reports.load_no == reports.selectExpr("max(load_no)").scalar())
-    build(warehouse, replace_table(latest_load.dropDuplicates(["report_id"]), warehouse.path(RAW_TABLE)))
+    build(warehouse, replace_table(distinct_reports(latest_load), warehouse.path(RAW_TABLE)))
     return validate(warehouse)
 
 

@@ -1,5 +1,7 @@
 """A warehouse: a folder of Parquet tables, and the catalog database that names them for SQL."""
 
+import atexit
+import uuid
 from dataclasses import dataclass
 from typing import Self
 
@@ -29,8 +31,16 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"), "loanbook_scratch")
+        """An empty warehouse with a database of its own. Both last until the application ends."""
+        warehouse = cls(spark, scratch.new_folder(spark, "warehouse"), f"loanbook_{uuid.uuid4().hex}")
+
+        @atexit.register
+        def forget() -> None:
+            active = SparkSession.getActiveSession()
+            if active and active.sparkContext is spark.sparkContext:
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+        return warehouse
 
     @property
     def fact(self) -> BatchedTable:
@@ -46,12 +56,12 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(table)}"
 
     def read(self, table: str) -> DataFrame:
-        """A stored table. It is an error if the table was never written."""
+        """A stored table. It is an error if the table was never written to the end."""
         if table == FACT_TABLE:
             if batches := self.fact.batches():
                 return self.fact.read(batches)
-        elif folders.matching(self.spark, path := self.path(table)):
-            return self.spark.read.load(path, "parquet", _SCHEMAS.get(table))
+        elif folders.exists(self.spark, self.path(table, "*.parquet")):
+            return self.spark.read.load(self.path(table), "parquet", _SCHEMAS.get(table))
         raise InputError(f"the warehouse at {self.root} has no table {table}")
 
     def create_database(self) -> None:

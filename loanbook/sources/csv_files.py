@@ -109,7 +109,7 @@ def _self_contained(record: str) -> Column:
 
 
 def _read_by_file(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    if not folders.matching(spark, path):
+    if not folders.exists(spark, path):
         raise InputError(f"there are no loan files at {path}")
     return spark.read.options(**FILE_OPTIONS, recursiveFileLookup="true").csv(path, schema=schema)
 

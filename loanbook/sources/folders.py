@@ -25,6 +25,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    store, location = _resolve(spark, pattern)
+    return bool(store.globStatus(location))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     store, location = _resolve(spark, pattern)

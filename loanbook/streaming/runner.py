@@ -1,6 +1,7 @@
 """What the streaming jobs share: their source, their restartable runner and two kinds of state."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Starting a stream borrows session-wide settings, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def stream_reports(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -50,8 +53,8 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval like `1 minute`; without one, stop once all that has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(self._apply_once)
-        with _defaults(self.updates.sparkSession, STATE_SETTINGS):
+        with _STARTING, _defaults(self.updates.sparkSession, STATE_SETTINGS):
+            writer = self.updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(self._apply_once)
             return writer.option("checkpointLocation", folders.child(self.folder, "checkpoint")).start()
 
     def catch_up(self) -> DataFrame:

@@ -1,16 +1,18 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from loanbook.operators.skew import TASK_ROWS_SETTING
 from loanbook.session import get_session
+from tests.support import SMALL_TASKS, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -27,31 +29,13 @@ def data_root():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of a test."""
-    earlier = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def small_tasks(configure):
-    """Make a few dozen rows count as too many for one task, and keep them spread over several."""
-    configure(
-        {
-            TASK_ROWS_SETTING: "20",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(SMALL_TASKS)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

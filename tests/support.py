@@ -1,6 +1,8 @@
-"""Finding the library's queries, and comparing results."""
+"""Running the library's queries, and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from loanbook import plain_sql
 from loanbook.cli import available_queries
+from loanbook.operators.skew import TASK_ROWS_SETTING
 
 QUERIES = available_queries()
 TABLES = (
@@ -21,6 +24,38 @@ TABLES = (
     "quality_rules",
 )
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+# A few dozen rows count as too many for one task, and stay spread over several.
+SMALL_TASKS = {
+    TASK_ROWS_SETTING: "20",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def configured(spark, settings):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_ahead(request, check):
+    """Run `check(name)` for every selected test that uses the calling fixture, and return the futures.
+
+    On tiny tables a query is nearly all planning on one core, so running several at once is much faster.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
 
 
 def run_sql(sql, data_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from loanbook.errors import InputError
 from tests import books
-from tests.support import QUERIES
+from tests.support import QUERIES, run_ahead
 
 # The queries that report on a fixed list of columns, checks or totals. All others return no rows.
 FIXED_ROWS = {
@@ -25,15 +25,16 @@ NEED_A_DATED_LOAN = ("load_raw_loans", "refresh_warehouse")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_results(request, spark, tmp_path_factory):
     tables = {name: table.slice(0, 0) for name, table in books.odd_tables().items()}
-    return books.write_tables(tmp_path_factory.mktemp("empty"), tables)
+    data_dir = books.write_tables(tmp_path_factory.mktemp("empty"), tables)
+    return run_ahead(request, lambda name: QUERIES[name](spark, data_dir).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_results, name):
     if name in NEED_A_DATED_LOAN:
         with pytest.raises(InputError, match="issue month"):
-            QUERIES[name](spark, empty_dir)
+            empty_results[name].result()
     else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+        assert len(empty_results[name].result()) == FIXED_ROWS.get(name, 0)

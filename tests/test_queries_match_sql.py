@@ -1,28 +1,55 @@
 """Every query with an exact result returns what its plain-SQL statement says."""
 
+from functools import partial
+
 import pytest
 
 from loanbook import plain_sql
 from tests import books
-from tests.support import QUERIES, assert_matches_sql, physical_plan
+from tests.support import QUERIES, SMALL_TASKS, assert_matches_sql, configured, physical_plan, run_ahead
 
 EXACT_QUERIES = [name for name in QUERIES if plain_sql.has_statement(name)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def compare(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+    assert_matches_sql(result, name, data_dir)
+
+
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return books.write_tables(tmp_path_factory.mktemp("odd"), books.odd_tables())
+def sample_comparisons(request, spark, data_root):
+    return run_ahead(request, partial(compare, spark, str(data_root / "sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, tmp_path_factory):
+    data_dir = books.write_tables(tmp_path_factory.mktemp("odd"), books.odd_tables())
+    with configured(spark, SMALL_TASKS):
+        return run_ahead(request, partial(compare, spark, data_dir))
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    assert_matches_sql(result, name, data_dir)
+def test_on_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_odd_rows_with_hot_groups_split(spark, odd_dir, small_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+def test_on_odd_rows_with_hot_groups_split(odd_comparisons, name):
+    odd_comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rates: rates.where("grade IS DISTINCT FROM 'G'"),
+        lambda rates: rates.withColumn("default_rate", rates.default_rate * 1.000001),
+        lambda rates: rates.withColumn("loan_count", rates.loan_count.cast("int")),
+    ],
+    ids=["lost row", "wrong value", "wrong type"],
+)
+def test_the_comparison_notices_a_wrong_result(spark, data_root, damage):
+    data_dir = str(data_root / "sf0.001")
+    with pytest.raises(AssertionError):
+        assert_matches_sql(damage(QUERIES["default_rate_by_grade"](spark, data_dir)), "default_rate_by_grade", data_dir)

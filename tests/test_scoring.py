@@ -15,7 +15,7 @@ from loanbook.plans.loans import numbered_loans, read_extract, read_loans
 from loanbook.plans.scoring import default_risk, outliers, pricing, provision, scorecard, segments
 from loanbook.plans.scoring.predictors import with_predictors
 from tests import books
-from tests.support import QUERIES, assert_same_rows, select_from
+from tests.support import QUERIES, assert_same_rows, run_ahead, select_from
 
 FACTS = (
     "row_no, year(issue_date) AS year, is_matured IS TRUE AS is_matured, is_resolved, is_default, "
@@ -210,24 +210,37 @@ def test_states_that_only_lead_to_each_other_never_default():
     assert absorption(transition_matrix(counts), 4).tolist() == [0, 0, 0.5, 0, 1]
 
 
-@pytest.mark.parametrize("book", ["odd rows", "one loan"])
-@pytest.mark.parametrize(
-    ("name", "sane"),
-    [
-        ("default_probability_model", "default_probability BETWEEN 0 AND 1"),
-        ("default_model_backtest", "default_probability BETWEEN 0 AND 1"),
-        ("default_odds_ratios", "odds_ratio > 0 OR loans_used = 0"),
-        ("recovery_rate_model", "predicted_rate BETWEEN 0 AND 1"),
-        ("modeled_loss_provision", "provision BETWEEN 0 AND exposure"),
-        ("interest_rate_model", "abs(predicted_rate) < 100"),
-        ("borrower_segments", "segment BETWEEN 0 AND 5"),
-        ("credit_scorecard", "score BETWEEN 0 AND 1200"),
-        ("scorecard_points", "default_count <= loan_count"),
-        ("unusual_applications", "anomaly_score BETWEEN 0 AND 1e12"),
-    ],
-)
-def test_models_cope_with_any_book(spark, tmp_path, name, sane, book):
+SANE_ROWS = {
+    "default_probability_model": "default_probability BETWEEN 0 AND 1",
+    "default_model_backtest": "default_probability BETWEEN 0 AND 1",
+    "default_odds_ratios": "odds_ratio > 0 OR loans_used = 0",
+    "recovery_rate_model": "predicted_rate BETWEEN 0 AND 1",
+    "modeled_loss_provision": "provision BETWEEN 0 AND exposure",
+    "interest_rate_model": "abs(predicted_rate) < 100",
+    "borrower_segments": "segment BETWEEN 0 AND 5",
+    "credit_scorecard": "score BETWEEN 0 AND 1200",
+    "scorecard_points": "default_count <= loan_count",
+    "unusual_applications": "anomaly_score BETWEEN 0 AND 1e12",
+}
+
+
+@pytest.fixture(scope="module", params=["odd rows", "one loan"])
+def book(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def sane_counts(request, spark, tmp_path_factory, book):
     tables = books.odd_tables() if book == "odd rows" else {"loan_extract": books.extract_table([books.loan()])}
-    result = QUERIES[name](spark, books.write_tables(tmp_path, tables))
-    size, sane_rows = result.selectExpr("count(*)", f"count_if({sane})").first()
+    folder = books.write_tables(tmp_path_factory.mktemp("book"), tables)
+
+    def count(name):
+        return QUERIES[name](spark, folder).selectExpr("count(*)", f"count_if({SANE_ROWS[name]})").first()
+
+    return run_ahead(request, count)
+
+
+@pytest.mark.parametrize("name", SANE_ROWS)
+def test_models_cope_with_any_book(sane_counts, book, name):
+    size, sane_rows = sane_counts[name].result()
     assert sane_rows == size and (size > 0 or book == "one loan")
