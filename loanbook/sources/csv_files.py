@@ -27,7 +27,7 @@ FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "multiLin
 
 # Files up to this size are each parsed by one task, which is cheaper than splitting them.
 LARGE_FILE_SETTING = "spark.loanbook.maxCsvBytesPerTask"
-DEFAULT_LARGE_FILE_BYTES = 512 * 2**20
+DEFAULT_LARGE_FILE_BYTES = 256 * 2**20
 
 RECORDS_PER_PIECE = 250_000
 PIECE_COLUMNS = ("file_name", "piece")

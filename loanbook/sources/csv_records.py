@@ -2,83 +2,101 @@
 
 Spark reads a file whose fields may hold line breaks in a single task, because a task that starts
 in the middle cannot tell whether it is inside quotes. Here the file is read as plain lines, block
-by block. A first pass works out how each block would end for either start, which settles how all
-blocks start. A second pass then joins the lines that belong together.
+by block. Working out how each block would end for either start settles how all blocks start. That
+reveals the few records that span several lines, and only those need to be put together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.parsing import matches
-from loanbook.functions.sql import named, record
+from loanbook.functions.sql import named
+from loanbook.sources.scratch import temporary_table
 
+_QUOTE = """'"'"""
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = f'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}'
 
+_BLOCK = ["file", "block"]
 _LINES = "OVER (PARTITION BY file, block ORDER BY place)"
 _BLOCKS = "OVER (PARTITION BY file ORDER BY block)"
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame:
     """Each record of the files as `record_text`, with `is_header` and its `position` in file order."""
-    text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path)
-    where_from = named(file="_metadata.file_path", block="_metadata.file_block_start")
-    lines = text.select(
-        *where_from,
-        *named(
-            place="monotonically_increasing_id()",
-            line="value",
-            opens=f"""contains(value, '"') AND {matches("value", _ENDS_IN_QUOTES)}""",
-            stays_open=f"""NOT contains(value, '"') OR {matches("concat(chr(34), value)", _ENDS_IN_QUOTES)}""",
-        ),
+    lines = _read_lines(spark, path)
+    turns = _composed(lines.where("opens OR NOT stays_open").drop("line"), _LINES)
+    blocks = temporary_table(_block_starts(lines, turns))
+    fragments = temporary_table(_fragments(turns.join(blocks, _BLOCK)))
+
+    numbered = lines.join(blocks, _BLOCK).selectExpr(
+        "file", "place + shift AS line_no", "struct(file, block, place) AS position", "line"
     )
-    traced = _with_open_after(lines.join(_block_starts(lines), ["file", "block"]), _LINES, "starts_open")
-    placed = traced.selectExpr(
-        "*",
-        "struct(file, block, place) AS position",
-        f"block = 0 AND row_number() {_LINES} = 1 AS is_header",
-        f"coalesce(lag(open_after) {_LINES}, starts_open) AS open_before",
-    ).selectExpr("*", f"spans_before + count_if(open_after AND NOT open_before) {_LINES} AS span")
-
-    whole = placed.where("NOT (open_before OR open_after)").select("position", "is_header", "line")
-    joined = placed.where("open_before OR open_after").groupBy("file", "span")
+    whole = numbered.join(fragments, ["file", "line_no"], "left_anti")
+    joined = numbered.join(fragments, ["file", "line_no"]).groupBy("file", "first_line")
     joined = joined.agg(
-        *named(
-            position="min(position)",
-            is_header="bool_or(is_header)",
-            line=r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')",
-        )
+        *named(position="min(position)", line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')")
     )
-    return whole.unionByName(joined.drop("file", "span")).selectExpr(
-        "position", "is_header", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
+    return whole.unionByName(joined.withColumnRenamed("first_line", "line_no")).selectExpr(
+        "position",
+        "line_no = 1 AS is_header",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text",
     )
 
 
-def _with_open_after(steps: DataFrame, window: str, starts_open: str) -> DataFrame:
-    """Add whether the text is inside quotes after each line or block of the window.
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with whether it ends inside quotes if it starts outside (`opens`) or inside (`stays_open`).
 
-    A step ends inside quotes if it `opens` them from outside, or `stays_open` from inside. So it
-    either forces the state, flips it or keeps it, and the state is the last forced one, flipped
-    as often as has happened since.
+    They are stored, because another scan might cut the files into different blocks.
     """
-    flips = steps.selectExpr("*", f"count_if(opens AND NOT stays_open) {window} % 2 = 1 AS flipped")
-    forced = f"last(if(opens = stays_open, opens != flipped, NULL), true) {window}"
-    return flips.selectExpr("*", f"coalesce({forced}, {starts_open}) != flipped AS open_after")
+    text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path)
+    has_quote = f"contains(value, {_QUOTE})"
+    columns = named(
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+        line="value",
+        opens=f"{has_quote} AND {matches('value', _ENDS_IN_QUOTES)}",
+        stays_open=f"NOT {has_quote} OR {matches(f'concat({_QUOTE}, value)', _ENDS_IN_QUOTES)}",
+    )
+    return temporary_table(text.select(*columns))
+
 
+def _composed(steps: DataFrame, window: str) -> DataFrame:
+    """Replace each step's `opens` and `stays_open` by those of all the window's steps up to it.
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block, whether it `starts_open` and how many multi-line records begin before it."""
+    A step forces the state, flips it or keeps it. So the state is the last forced one, or else the
+    starting one, flipped as often as has happened since.
+    """
+    flips = steps.selectExpr("*", f"count_if(opens AND NOT stays_open) {window} % 2 = 1 AS flipped")
+    forced = flips.selectExpr("*", f"last(if(opens = stays_open, opens != flipped, NULL), true) {window} AS forced")
+    return forced.selectExpr(
+        "* EXCEPT (opens, stays_open, flipped, forced)",
+        "coalesce(forced, false) != flipped AS opens",
+        "coalesce(forced, true) != flipped AS stays_open",
+    )
 
-    def replay(starts_open: str) -> str:
-        following = record(
-            open="if(state.open, step.stays_open, step.opens)", spans="state.spans + int(step.opens AND NOT state.open)"
-        )
-        return f"aggregate(steps, {record(open=starts_open, spans='0')}, (state, step) -> {following})"
 
-    telling = "sort_array(collect_list(struct(place, opens, stays_open)) FILTER (WHERE opens OR NOT stays_open))"
-    blocks = lines.groupBy("file", "block").agg(*named(steps=telling))
-    blocks = blocks.select("*", *named(opens=f"{replay('false')}.open", stays_open=f"{replay('true')}.open"))
-    starts = _with_open_after(blocks, _BLOCKS, "false").selectExpr(
-        "*", f"lag(open_after, 1, false) {_BLOCKS} AS starts_open"
+def _block_starts(lines: DataFrame, turns: DataFrame) -> DataFrame:
+    """For each block, whether it `starts_open` and the `shift` from a line's place to its number in the file."""
+    sizes = lines.groupBy(*_BLOCK).agg(*named(size="count(*)", last_place="max(place)"))
+    ends = turns.groupBy(*_BLOCK).agg(*named(opens="max_by(opens, place)", stays_open="max_by(stays_open, place)"))
+    blocks = sizes.join(ends, _BLOCK, "left").fillna({"opens": False, "stays_open": True})
+    return _composed(blocks, _BLOCKS).select(
+        *_BLOCK, *named(starts_open=f"lag(opens, 1, false) {_BLOCKS}", shift=f"sum(size) {_BLOCKS} - last_place")
     )
-    counted = starts.selectExpr("*", f"{replay('starts_open')}.spans AS spans")
-    return counted.selectExpr("file", "block", "starts_open", f"sum(spans) {_BLOCKS} - spans AS spans_before")
+
+
+def _fragments(turns: DataFrame) -> DataFrame:
+    """The `line_no` of each line of a multi-line record, with the record's `first_line`.
+
+    A quote that is never closed ends with its line, instead of swallowing the rest of the file.
+    """
+    states = turns.selectExpr("*", "if(starts_open, stays_open, opens) AS is_open")
+    changed = f"is_open != coalesce(lag(is_open) {_LINES}, starts_open) AS changed"
+    borders = states.selectExpr("*", "place + shift AS line_no", changed).where("changed")
+
+    # Openings and closings alternate, so the nth of each in a file belong together.
+    earlier = borders.groupBy(*_BLOCK).agg(*named(before=f"sum(count(*)) {_BLOCKS} - count(*)"))
+    paired = borders.join(earlier, _BLOCK).selectExpr("*", f"(before + row_number() {_LINES} - 1) DIV 2 AS pair")
+    spans = paired.groupBy("file", "pair").agg(*named(first_line="min(line_no)", last_line="max(line_no)"))
+    return spans.selectExpr("file", "first_line", "explode(sequence(first_line, last_line)) AS line_no")

@@ -1,5 +1,7 @@
 """Reading loan files. The files are made up, with deliberately awkward and broken quoting."""
 
+import csv
+import io
 import random
 
 import pytest
@@ -59,6 +61,14 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert sum(row["count"] for row in per_block) == 201 and len(per_block) > 8
 
 
+def test_split_records_equal_a_sequential_read_of_random_text(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    text = "".join(random.Random(9).choices('a,""\n', k=4_000)) + 'x"x,last\n'
+    (tmp_path / "noise.csv").write_text(text)
+    records = [row.record_text for row in sorted(split_records(spark, str(tmp_path)).collect())]
+    assert [next(csv.reader([record])) for record in records] == list(csv.reader(io.StringIO(text)))
+
+
 def test_another_layout_needs_its_header(spark, tmp_path, either_reader):
     columns = ["bureau score", *reversed(CSV_COLUMNS)]
     books.write_loan_file(tmp_path / "loans.csv", [books.loan()], columns)
