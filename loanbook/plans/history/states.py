@@ -16,14 +16,15 @@ from loanbook.plans.loans import classify, type_loans
 from loanbook.sources.scratch import checkpoint
 
 REPORT_ORDER = ("reported_at", "report_id")
+STATE_COLUMNS = ("grade", "loan_status", "outstanding_principal", "total_payment")
 
 # A loan has one row per calendar month in these windows, however often it was reported.
 _BY_MONTH = "OVER (PARTITION BY loan_hash ORDER BY month)"
 
 
 def typed_reports(reports: DataFrame) -> DataFrame:
-    """Raw reports as classified loans, with their `loan_hash`. Works on streams too."""
-    return classify(type_loans(reports, f"{LOAN_HASH} AS loan_hash", "load_no", *REPORT_ORDER))
+    """The classified state that each raw report gives, with its `loan_hash`. Works on streams too."""
+    return classify(type_loans(reports, f"{LOAN_HASH} AS loan_hash", "load_no", *REPORT_ORDER, only=STATE_COLUMNS))
 
 
 def status_history(reports: DataFrame) -> DataFrame:

@@ -25,20 +25,27 @@ STAGED = {column.staged: READERS[column.kind](column.raw) for column in LOAN_COL
 # Only projections of the whole record keep the scrubbed member id, so only those are unfused.
 STAGED["member_id"] = unfused("member_id")
 
-# Each classification as an expression over the staged columns.
-CLASSIFIED = {
-    "is_fully_paid": risk.has_status("loan_status", "paid"),
-    "is_default": risk.has_status("loan_status", "default"),
-    "is_late": risk.has_status("loan_status", "late"),
-    "is_in_grace_period": risk.has_status("loan_status", "grace_period"),
-    "is_current": risk.has_status("loan_status", "current"),
-    "risk_status": risk.risk_status("loan_status"),
-    "employment_length_years": risk.employment_years("employment_length_raw"),
-    "employment_length_bucket": risk.employment_bucket("employment_length_raw"),
-    "credit_risk_tier": risk.credit_risk_tier("grade"),
-    "dti_bucket": risk.bucket("dti", risk.DTI_BUCKETS),
-    "revolving_utilization_bucket": risk.bucket("revolving_utilization", risk.UTILIZATION_BUCKETS),
+# The classifications that each staged column gives rise to, as expressions over it.
+_CLASSIFIED_FROM = {
+    "loan_status": {
+        "is_fully_paid": risk.has_status("loan_status", "paid"),
+        "is_default": risk.has_status("loan_status", "default"),
+        "is_late": risk.has_status("loan_status", "late"),
+        "is_in_grace_period": risk.has_status("loan_status", "grace_period"),
+        "is_current": risk.has_status("loan_status", "current"),
+        "risk_status": risk.risk_status("loan_status"),
+    },
+    "employment_length_raw": {
+        "employment_length_years": risk.employment_years("employment_length_raw"),
+        "employment_length_bucket": risk.employment_bucket("employment_length_raw"),
+    },
+    "grade": {"credit_risk_tier": risk.credit_risk_tier("grade")},
+    "dti": {"dti_bucket": risk.bucket("dti", risk.DTI_BUCKETS)},
+    "revolving_utilization": {
+        "revolving_utilization_bucket": risk.bucket("revolving_utilization", risk.UTILIZATION_BUCKETS)
+    },
 }
+CLASSIFIED = {name: rule for rules in _CLASSIFIED_FROM.values() for name, rule in rules.items()}
 
 # Conditions on staged loans.
 IS_OPEN = f"{risk.has_status('loan_status', *risk.OPEN_STATUSES)} AND outstanding_principal > 0"
@@ -51,15 +58,19 @@ def staged_columns(*names: str) -> list[str]:
     return [f"{STAGED[name]} AS {name}" for name in names or STAGED]
 
 
-def type_loans(raw: DataFrame, *keep: str) -> DataFrame:
-    """The loan columns typed and renamed, after the expressions in `keep`. Unreadable text becomes null."""
+def type_loans(raw: DataFrame, *keep: str, only: Sequence[str] = ()) -> DataFrame:
+    """The loan columns typed and renamed, after the expressions in `keep`. Unreadable text becomes null.
+
+    Spark never reads or parses an unused column. Naming the `only` ones needed just shortens planning.
+    """
     require_columns(raw, RAW_COLUMNS, "the raw loan table")
-    return raw.selectExpr(*keep, *staged_columns())
+    return raw.selectExpr(*keep, *staged_columns(*only))
 
 
 def classify(typed: DataFrame) -> DataFrame:
-    """Add the status flags, the risk tier and the buckets."""
-    return typed.selectExpr("*", *(f"{rule} AS {name}" for name, rule in CLASSIFIED.items()))
+    """Add the status flags, the risk tier and the buckets, as far as `typed` has the columns for them."""
+    rules = (rule for column in typed.columns for rule in _CLASSIFIED_FROM.get(column, {}).items())
+    return typed.selectExpr("*", *(f"{expression} AS {name}" for name, expression in rules))
 
 
 def filter_parsed(loans: DataFrame, condition: str) -> DataFrame:
@@ -117,9 +128,9 @@ def filter_matured(loans: DataFrame, years: int = MATURITY_YEARS) -> DataFrame:
     return loans.where(F.col("issue_date") <= maturity_cutoff(loans, years))
 
 
-def numbered_loans(raw: DataFrame, wide: bool = False) -> DataFrame:
+def numbered_loans(raw: DataFrame, *only: str, wide: bool = False) -> DataFrame:
     """Typed and classified loans with their `row_no`. `wide` says that the job parses most columns."""
-    return classify(type_loans(raw, f"{unfused('row_no')} AS row_no" if wide else "row_no"))
+    return classify(type_loans(raw, f"{unfused('row_no')} AS row_no" if wide else "row_no", only=only))
 
 
 def read_extract(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
@@ -137,6 +148,6 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "loan_loads")
 
 
-def read_loans(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
-    """The extract as `numbered_loans`. Spark reads and parses only the columns that are used."""
-    return numbered_loans(read_extract(spark, data_dir, wide), wide)
+def read_loans(spark: SparkSession, data_dir: str, *only: str, wide: bool = False) -> DataFrame:
+    """The extract as `numbered_loans`, with all staged columns or `only` some."""
+    return numbered_loans(read_extract(spark, data_dir, wide), *only, wide=wide)

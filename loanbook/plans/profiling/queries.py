@@ -42,12 +42,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of interest rates in 30 equal-width bins."""
-    return audits.rate_histogram(read_loans(spark, data_dir))
+    return audits.rate_histogram(read_loans(spark, data_dir, "interest_rate"))
 
 
 def rate_summary_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the interest rate for each grade."""
-    return audits.rate_summary(read_loans(spark, data_dir))
+    return audits.rate_summary(read_loans(spark, data_dir, "grade", "interest_rate"))
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantiles_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of loan amount, income, debt-to-income and revolving balance for each grade."""
-    return sketches.quantile_estimates(read_loans(spark, data_dir), "grade", SIZE_MEASURES, PERCENTILES)
+    loans = read_loans(spark, data_dir, "grade", *SIZE_MEASURES)
+    return sketches.quantile_estimates(loans, "grade", SIZE_MEASURES, PERCENTILES)
 
 
 def approx_frequent_employers(spark: SparkSession, data_dir: str) -> DataFrame:

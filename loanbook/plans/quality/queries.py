@@ -49,7 +49,7 @@ def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose total receipts differ from principal, interest, late fees and recoveries together."""
-    return rules.payment_mismatches(read_loans(spark, data_dir))
+    return rules.payment_mismatches(read_loans(spark, data_dir, "total_payment", *rules.PAYMENT_COMPONENTS))
 
 
 def quarantine_bad_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reports on the book: volume, defaults, losses, curves, concentration and risk drivers."""
+"""Reports on the book: volume, defaults, losses, curves, concentration and risk factors."""

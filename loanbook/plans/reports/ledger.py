@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import named
 
+# Each measure's expression for one loan, and the loan columns that it needs.
 MEASURES = {
-    "loan_count": "1L",
-    "default_count": "bigint(is_default)",
-    "current_count": "bigint(is_current)",
-    "rated_count": "bigint(interest_rate IS NOT NULL)",
-    "rate_sum": "interest_rate",
-    "requested_volume": "loan_amount",
-    "funded_volume": "funded_amount",
-    "exposure": "outstanding_principal",
-    "interest_received": "total_received_interest",
-    "gross_loss": "if(is_default, funded_amount - total_received_principal, NULL)",
-    "recovered": "if(is_default, recoveries, NULL)",
+    "loan_count": ("1L", []),
+    "default_count": ("bigint(is_default)", ["is_default"]),
+    "current_count": ("bigint(is_current)", ["is_current"]),
+    "rated_count": ("bigint(interest_rate IS NOT NULL)", ["interest_rate"]),
+    "rate_sum": ("interest_rate", ["interest_rate"]),
+    "requested_volume": ("loan_amount", ["loan_amount"]),
+    "funded_volume": ("funded_amount", ["funded_amount"]),
+    "exposure": ("outstanding_principal", ["outstanding_principal"]),
+    "interest_received": ("total_received_interest", ["total_received_interest"]),
+    "recovered": ("if(is_default, recoveries, NULL)", ["is_default", "recoveries"]),
+    "gross_loss": (
+        "if(is_default, funded_amount - total_received_principal, NULL)",
+        ["is_default", "funded_amount", "total_received_principal"],
+    ),
 }
 
 # Ratios of summed measures.
@@ -28,8 +32,15 @@ AVERAGE_RATE = "try_divide(rate_sum, rated_count)"
 
 
 def ledger(loans: DataFrame) -> DataFrame:
-    """Add the measures to classified loans or to fact rows."""
-    return loans.select("*", *named(**MEASURES))
+    """Add to classified loans, or to fact rows, every measure that they have the columns for."""
+    present = set(loans.columns)
+    measures = (f"{value} AS {name}" for name, (value, needs) in MEASURES.items() if present.issuperset(needs))
+    return loans.selectExpr("*", *measures)
+
+
+def measures_of(measured: DataFrame) -> list[str]:
+    """The names of the measures in a ledger."""
+    return [name for name in measured.columns if name in MEASURES]
 
 
 def total(measure: str, where: str | None = None) -> str:
@@ -38,5 +49,5 @@ def total(measure: str, where: str | None = None) -> str:
 
 
 def totals(measured: DataFrame, *keys: str) -> DataFrame:
-    """Every measure summed by `keys`. Spark computes only those that are used afterwards."""
-    return measured.groupBy(*keys).agg(*named(**{measure: total(measure) for measure in MEASURES}))
+    """Every measure summed by `keys`."""
+    return measured.groupBy(*keys).agg(*named(**{measure: total(measure) for measure in measures_of(measured)}))

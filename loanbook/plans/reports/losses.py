@@ -8,7 +8,19 @@ from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import named
 from loanbook.plans.loans import with_maturity
-from loanbook.plans.reports.ledger import AVERAGE_RATE, MEASURES, total
+from loanbook.plans.reports.ledger import AVERAGE_RATE, measures_of, total
+
+# The staged columns that the ledger must have been made from.
+LOSS_COLUMNS = (
+    "grade",
+    "issue_date",
+    "loan_status",
+    "funded_amount",
+    "outstanding_principal",
+    "total_received_principal",
+    "total_received_interest",
+    "recoveries",
+)
 
 
 def loss_provision(measured: DataFrame) -> DataFrame:
@@ -44,8 +56,8 @@ def loss_and_return(measured: DataFrame) -> DataFrame:
 
 
 def _by_grade(measured: DataFrame) -> DataFrame:
-    overall = {measure: total(measure) for measure in MEASURES}
-    matured = {f"matured_{measure}": total(measure, "is_matured") for measure in MEASURES}
+    overall = {measure: total(measure) for measure in measures_of(measured)}
+    matured = {f"matured_{measure}": total(measure, "is_matured") for measure in measures_of(measured)}
     grades = with_maturity(measured).groupBy("grade").agg(*named(**overall, **matured))
     factors = grades.selectExpr(
         "*",

@@ -6,80 +6,84 @@ from loanbook.plans.loans import read_extract, read_loans
 from loanbook.plans.reports import attributes, curves, defaults, exposure, losses, portfolio
 from loanbook.plans.reports.ledger import ledger
 
+_OUTCOME = ("issue_date", "loan_status")
+_VOLUME = ("issue_date", "loan_amount", "funded_amount", "interest_rate")
+_BALANCE = ("loan_status", "outstanding_principal")
+
 
 def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline report: loan count and default rate of matured loans for each credit grade."""
-    return defaults.default_rates(_read_ledger(spark, data_dir), ["grade"])
+    return defaults.default_rates(_read_outcomes(spark, data_dir, "grade"), ["grade"])
 
 
 def default_rate_by_sub_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan count and default rate of matured loans for each grade and sub-grade."""
-    return defaults.default_rates(_read_ledger(spark, data_dir), ["grade", "sub_grade"])
+    return defaults.default_rates(_read_outcomes(spark, data_dir, "grade", "sub_grade"), ["grade", "sub_grade"])
 
 
 def default_rate_by_dti(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan count and default rate of matured loans for each debt-to-income bucket."""
-    return defaults.default_rates(_read_ledger(spark, data_dir), ["dti_bucket"])
+    return defaults.default_rates(_read_outcomes(spark, data_dir, "dti"), ["dti_bucket"])
 
 
 def default_rate_by_local_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate by how a borrower's income ranks within their own postal area."""
-    return defaults.by_local_income(_read_ledger(spark, data_dir))
+    return defaults.by_local_income(_read_outcomes(spark, data_dir, "zip_code", "annual_income"))
 
 
 def approx_default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by grade, with error bars, from a random tenth of the matured loans."""
-    return defaults.sampled_default_rates(read_loans(spark, data_dir), ["grade"])
+    return defaults.sampled_default_rates(read_loans(spark, data_dir, *_OUTCOME, "grade"), ["grade"])
 
 
 def maturity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far recent loans understate the default rate of matured ones."""
-    return defaults.maturity_bias(_read_ledger(spark, data_dir))
+    return defaults.maturity_bias(_read_outcomes(spark, data_dir))
 
 
 def risk_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates for every combination of credit, borrower and product attributes, with all subtotals."""
-    return defaults.segment_totals(_read_ledger(spark, data_dir))
+    return defaults.segment_totals(ledger(read_loans(spark, data_dir)))
 
 
 def monotone_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-grade default rates smoothed into a scale that never falls as credit quality worsens."""
-    return defaults.monotone_curve(_read_ledger(spark, data_dir))
+    return defaults.monotone_curve(_read_outcomes(spark, data_dir, "sub_grade"))
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the whole book: loan count, requested and funded volume, and average rate."""
-    return portfolio.overview(_read_ledger(spark, data_dir))
+    return portfolio.overview(ledger(read_loans(spark, data_dir, *_VOLUME)))
 
 
 def issuance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan count, volume and average rate for each issue month."""
-    return portfolio.issuance_trend(_read_ledger(spark, data_dir))
+    return portfolio.issuance_trend(ledger(read_loans(spark, data_dir, *_VOLUME)))
 
 
 def loss_provision_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grade's loan loss provision: default probability times loss given default times exposure."""
-    return losses.loss_provision(_read_ledger(spark, data_dir))
+    return losses.loss_provision(ledger(read_loans(spark, data_dir, *losses.LOSS_COLUMNS)))
 
 
 def risk_adjusted_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime return after credit losses for each grade of matured loans."""
-    return losses.risk_adjusted_return(_read_ledger(spark, data_dir))
+    return losses.risk_adjusted_return(ledger(read_loans(spark, data_dir, *losses.LOSS_COLUMNS)))
 
 
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative default rate by months on book for each issue year, to compare vintages at equal age."""
-    return curves.vintage_curves(read_loans(spark, data_dir))
+    return curves.vintage_curves(read_loans(spark, data_dir, *_OUTCOME, "last_payment_date"))
 
 
 def default_survival_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival curves by grade that use recent loans too."""
-    return curves.survival_curves(read_loans(spark, data_dir))
+    return curves.survival_curves(read_loans(spark, data_dir, *_OUTCOME, "last_payment_date", "grade"))
 
 
 def runoff_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled interest, principal and balance of open loans over the next 60 months, by grade."""
-    return curves.runoff(read_loans(spark, data_dir))
+    return curves.runoff(read_loans(spark, data_dir, *_BALANCE, "grade", "installment", "interest_rate"))
 
 
 def realized_yield_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +93,12 @@ def realized_yield_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postal areas ranked by open exposure, showing how concentrated the book is."""
-    return exposure.concentration(read_loans(spark, data_dir))
+    return exposure.concentration(read_loans(spark, data_dir, *_BALANCE, "zip_code"))
 
 
 def top_exposures_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list: the five largest open loans in every postal area."""
-    return exposure.watch_list(read_loans(spark, data_dir))
+    return exposure.watch_list(read_loans(spark, data_dir, *_BALANCE, "zip_code"))
 
 
 def link_repeat_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def link_repeat_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each likely borrower with several loans, what they still owe and how often they defaulted."""
-    return exposure.repeat_borrowers(read_loans(spark, data_dir), link_repeat_borrowers(spark, data_dir))
+    return exposure.repeat_borrowers(read_loans(spark, data_dir, *_BALANCE), link_repeat_borrowers(spark, data_dir))
 
 
 def attribute_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +123,8 @@ def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vintage, how well the interest rate charged ranks defaulted loans above repaid ones."""
-    return attributes.rate_ranking_power(read_loans(spark, data_dir))
+    return attributes.rate_ranking_power(read_loans(spark, data_dir, *_OUTCOME, "interest_rate"))
 
 
-def _read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger(read_loans(spark, data_dir))
+def _read_outcomes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return ledger(read_loans(spark, data_dir, *_OUTCOME, *columns))

@@ -56,7 +56,7 @@ def dim_loan_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: calendar parts and labels of every issue month that has loans."""
-    return models.dim_date(read_loans(spark, data_dir))
+    return models.dim_date(read_loans(spark, data_dir, "issue_date"))
 
 
 def fct_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,10 @@ FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "multiLin
 LARGE_FILE_SETTING = "spark.loanbook.maxCsvBytesPerTask"
 DEFAULT_LARGE_FILE_BYTES = 256 * 2**20
 
-RECORDS_PER_PIECE = 250_000
-PIECE_COLUMNS = ("file_name", "piece")
+RECORDS_PER_PIECE = 100_000
 
+# The low 33 bits of this id count the rows of a task.
+_IS_FIRST_IN_TASK = f"monotonically_increasing_id() % {2**33} = 0"
 _NOT_PART_OF_A_NAME = '"\N{BYTE ORDER MARK}'
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
@@ -61,7 +62,7 @@ def stream_csv(spark: SparkSession, folder: str, files_per_batch: int, in_pieces
 
     `in_pieces` says that files are delivered as `restore_files` lays them out.
     """
-    schema = text_schema([*CSV_COLUMNS, *PIECE_COLUMNS]) if in_pieces else CSV_SCHEMA
+    schema = text_schema([*CSV_COLUMNS, "file_name"]) if in_pieces else CSV_SCHEMA
     file_name = "coalesce(file_name, '')" if in_pieces else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     reader = spark.readStream.options(**FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return reader.csv(folder, schema=schema).selectExpr(f"{file_name} AS file_name", *CSV_COLUMNS)
@@ -83,22 +84,20 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def restore_files(records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> str:
-    """Write archived records out as CSV, under `file_name=<name>/piece=<n>/` in the temporary folder returned.
+    """Write archived records out as CSV, under `file_name=<name>/` in the temporary folder returned.
 
     A long file is cut into pieces that each repeat the header, so many tasks can write and read it.
     """
-    lines = data_records(records).select(
-        "file_name",
-        F.expr(f"lpad(record_no DIV {records_per_piece}, 14, '0') AS piece"),
-        "record_no",
-        _self_contained("record_text").alias("line"),
+    header, order = literal(",".join(CSV_COLUMNS)), ["file_name", "record_no", "record_id"]
+    lines = data_records(records).select(*order, "record_text")
+    headers = lines.select("file_name").distinct().selectExpr("file_name", "NULL", "NULL", header)
+    ordered = lines.union(headers).repartitionByRange(records.count() // records_per_piece + 1, *order)
+    placed = ordered.sortWithinPartitions(*order).withColumns(
+        {"line": _self_contained("record_text"), "is_first": F.expr(_IS_FIRST_IN_TASK)}
     )
-    pieces = lines.select(*PIECE_COLUMNS).distinct()
-    headers = pieces.selectExpr("*", "NULL AS record_no", f"{literal(','.join(CSV_COLUMNS))} AS line")
-    ordered = headers.unionByName(lines).repartition(*PIECE_COLUMNS)
-    ordered = ordered.sortWithinPartitions(*PIECE_COLUMNS, "record_no").drop("record_no")
+    with_header = rf"if(is_first AND record_no IS NOT NULL, concat({header}, '\n', line), line) AS line"
     folder = folders.child(new_folder(records.sparkSession, "files"), "loans")
-    ordered.write.partitionBy(*PIECE_COLUMNS).text(folder)
+    placed.selectExpr("file_name", with_header).write.partitionBy("file_name").text(folder)
     return folder
 
 
