@@ -8,12 +8,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.errors import InputError
 from loanbook.operators.ordered import with_row_numbers
+from loanbook.operators.profiling import text_profile
 from loanbook.operators.regression import Regression
 from loanbook.plans.ingest.load import SAMPLE_SIZE, SEED, LoadSettings, load_raw
 from loanbook.plans.loans import MATURITY_YEARS, numbered_loans
@@ -32,7 +34,7 @@ from loanbook.plans.warehouse.validate import validate
 from loanbook.session import get_session
 from loanbook.sources import folders
 from loanbook.sources.csv_files import scan_csv, stream_csv
-from loanbook.sources.tables import Destination
+from loanbook.sources.tables import Destination, publish_table
 from loanbook.streaming import loan_states, monitors
 from loanbook.streaming.files import ingest_files
 from loanbook.streaming.runner import FILES_PER_BATCH, stream_reports
@@ -103,6 +105,18 @@ def _load(args: argparse.Namespace) -> None:
     load_raw(get_session(), args.source, _warehouse(args).path(RAW_TABLE), _load_settings(args))
 
 
+def _publish(args: argparse.Namespace) -> int:
+    """Replace the destination's copy of a raw table, and compare the copy's control totals with its own."""
+    raw, destination = _raw(args), _destination(args)
+    if destination and destination.location:
+        folders.require_apart(get_session(), args.raw, destination.location)
+    copy = publish_table(raw, destination)
+    if copy is not None and text_profile(copy).collect() != text_profile(raw).collect():
+        logger.error("The copy differs from the table; check the destination's options")
+        return CHECK_FAILED
+    return OK
+
+
 def _build(args: argparse.Namespace) -> None:
     """Build the star schema from a raw table."""
     warehouse = _warehouse(args)
@@ -214,15 +228,19 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), args.warehouse, args.database)
 
 
-def _load_settings(args: argparse.Namespace) -> LoadSettings:
-    destination = None
+def _destination(args: argparse.Namespace) -> Destination | None:
     if args.publish_to or args.publish_option:
-        destination = Destination(args.publish_format, args.publish_to, dict(args.publish_option))
+        return Destination(args.publish_format, args.publish_to, dict(args.publish_option))
+    return Destination.from_settings(get_session())
+
+
+def _load_settings(args: argparse.Namespace) -> LoadSettings:
     return LoadSettings(
         maturity_years=args.maturity_years,
         sample_size=args.sample_size,
         seed=args.seed,
-        destination=destination,
+        loaded_at=args.loaded_at,
+        destination=_destination(args),
         columns_from_header=args.columns_from_header,
     )
 
@@ -237,26 +255,28 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    warehouse, loading, building, raw, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, loading, copying, building, raw, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
     warehouse.add_argument("--database", default=Warehouse.database, help="its name in the Spark catalog")
     loading.add_argument("--source", required=True, help="a CSV file, folder or glob")
     loading.add_argument("--maturity-years", type=int, default=MATURITY_YEARS)
     loading.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="0 keeps all matured loans")
     loading.add_argument("--seed", type=int, default=SEED)
+    loading.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time to stamp; by default now")
     loading.add_argument("--columns-from-header", action="store_true", help="accept extra or reordered columns")
-    loading.add_argument("--publish-to", help="where a copy of the raw table goes")
-    loading.add_argument("--publish-format", default="json", help="the copy's Spark data source")
-    loading.add_argument("--publish-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    copying.add_argument("--publish-to", help="where a copy of the raw table goes")
+    copying.add_argument("--publish-format", default="json", help="the copy's Spark data source")
+    copying.add_argument("--publish-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     building.add_argument("--full-refresh", action="store_true", help="rebuild the fact instead of extending it")
     raw.add_argument("--raw", required=True, help="a raw loan table in Parquet")
     raw.add_argument("--csv", action="store_true", help="--raw names CSV files instead")
     output.add_argument("--output", required=True, help="the folder to store to")
 
-    options = command(_refresh, warehouse, loading, building)
+    options = command(_refresh, warehouse, loading, copying, building)
     options.add_argument("--retries", type=int, default=RETRIES)
     options.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
-    command(_load, warehouse, loading)
+    command(_load, warehouse, loading, copying)
+    command(_publish, raw, copying)
     command(_build, warehouse, building).add_argument("--raw", help="by default the warehouse's own raw table")
     command(_validate, warehouse).add_argument("--report", help="by default check_report in the warehouse")
     command(_dashboard, warehouse).add_argument("--output", help="by default dashboard in the warehouse")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import NUMERAL, matches
 from loanbook.functions.sql import first_match, literal, named, quoted
@@ -13,6 +14,7 @@ INFERENCE_ROWS = 100_000
 # From narrow to wide: each type holds all values of those before it.
 _TYPES = ("bigint", "double", "string")
 _NULL, _BIGINT, _DOUBLE, _STRING = range(4)
+_PATTERNS = {"bigint": "[+-]?+[0-9]{1,18}+", "double": NUMERAL}
 
 
 def head_boundary(records: DataFrame, order: str, n: int = INFERENCE_ROWS) -> int | None:
@@ -28,8 +30,8 @@ def infer_types(records: DataFrame, columns: Sequence[str], in_head: str) -> Dat
     width = first_match(
         [
             ("cell IS NULL", str(_NULL)),
-            (matches("cell", "[+-]?+[0-9]{1,18}+"), str(_BIGINT)),
-            (matches("cell", NUMERAL), str(_DOUBLE)),
+            (matches("cell", _PATTERNS["bigint"]), str(_BIGINT)),
+            (matches("cell", _PATTERNS["double"]), str(_DOUBLE)),
         ],
         str(_STRING),
     )
@@ -57,3 +59,13 @@ def infer_types(records: DataFrame, columns: Sequence[str], in_head: str) -> Dat
         "null_cells",
         "element_at(array(beyond_bigint, beyond_double, 0L), inferred) AS lost_cells",
     )
+
+
+def with_inferred_types(records: DataFrame, types: DataFrame) -> DataFrame:
+    """Give the columns of `records` the types that `infer_types` found. A cell that does not fit becomes null."""
+    casts = {
+        name: F.expr(f"CAST(if({matches(quoted(name), _PATTERNS[data_type])}, {quoted(name)}, NULL) AS {data_type})")
+        for name, data_type in types.select("column_name", "inferred_type").collect()
+        if data_type in _PATTERNS
+    }
+    return records.withColumns(casts)

@@ -17,7 +17,7 @@ from loanbook.sources.scratch import new_folder
 from loanbook.sources.tables import Destination, publish_table
 
 # A fixed load time makes the loaded table repeatable.
-LOAD_TIME = datetime(2025, 7, 1)
+REPEATABLE_LOAD = LoadSettings(loaded_at=datetime(2025, 7, 1))
 PREVIEW_ROWS = 5
 
 
@@ -41,7 +41,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table loaded from the archived files: a repeatable sample of the matured loans."""
     source = csv_files.restore_files(read_records(spark, data_dir))
-    return load_raw(spark, source, new_folder(spark, "raw"), LoadSettings(loaded_at=LOAD_TIME))
+    return load_raw(spark, source, new_folder(spark, "raw"), REPEATABLE_LOAD)
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:

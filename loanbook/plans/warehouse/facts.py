@@ -1,7 +1,5 @@
 """The stored fact table: its layout, and the two ways in which later loads reach it."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.sql import named
@@ -56,21 +54,22 @@ def merged_fact(spark: SparkSession, path: str, schema: str = fct_loans.schema)
 def extend_fact(table: BatchedTable, facts: DataFrame) -> None:
     """Create the table from all of `facts`, or add those issued after its latest issue date.
 
-    Late loans and restatements of stored months are skipped, so repeating a run adds nothing.
+    Late loans and restatements of stored months are skipped, so repeating a run writes nothing.
     """
-    if batches := table.batches():
-        # Dates rise from batch to batch, so the newest batch that has any holds the latest.
-        marks = (latest_value(table.read([batch]), "issue_date") for batch in reversed(batches))
-        facts = rows_after(facts, "issue_date", next(filter(None, marks), None))
+    if table.batches():
+        # Dates rise from batch to batch, so the newest batch holds the latest.
+        facts = rows_after(facts, "issue_date", latest_value(table.read_last(), "issue_date"))
+        if facts.isEmpty():
+            return
     table.append(with_issue_year(facts))
 
 
-def facts_by_load(reports: DataFrame) -> Iterator[DataFrame]:
+def facts_by_load(reports: DataFrame) -> list[DataFrame]:
     """The fact rows of each load, oldest first. Colliding keys are ranked within their load.
 
     All loads are staged in one pass and stored by load, so that applying one reads only its rows.
     """
     keyed = with_loan_keys(distinct_reports(reports), within=["load_no"])
     facts = temporary_table(fct_loans(type_loans(keyed, "loan_id", "load_no"), "load_no"), ["load_no"])
-    for (load_no,) in sorted(facts.select("load_no").distinct().collect()):
-        yield facts.where(f"load_no = {load_no}")
+    load_numbers = sorted(row.load_no for row in facts.select("load_no").distinct().collect())
+    return [facts.where(f"load_no = {load_no}") for load_no in load_numbers]

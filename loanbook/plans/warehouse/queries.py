@@ -1,7 +1,11 @@
 """Warehouse jobs run on the tables of a data folder. What they store goes to a temporary folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.plans.ingest.queries import REPEATABLE_LOAD
 from loanbook.plans.loans import distinct_reports, read_extract, read_loans, read_records, read_reports, with_loan_keys
 from loanbook.plans.warehouse import facts, models
 from loanbook.plans.warehouse.build import build, read_star
@@ -9,6 +13,7 @@ from loanbook.plans.warehouse.dashboard import publish_dashboard
 from loanbook.plans.warehouse.refresh import refresh
 from loanbook.plans.warehouse.store import RAW_TABLE, Warehouse
 from loanbook.plans.warehouse.validate import validate
+from loanbook.running import side_by_side
 from loanbook.sources.csv_files import restore_files
 from loanbook.sources.scratch import new_folder
 from loanbook.sources.tables import replace_table
@@ -91,7 +96,7 @@ def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run on the archived loan files: load, build, and the report of the checks."""
     source = restore_files(read_records(spark, data_dir))
-    return refresh(Warehouse.temporary(spark), source, retry_delay_seconds=1)
+    return refresh(Warehouse.temporary(spark), source, REPEATABLE_LOAD, retry_delay_seconds=1)
 
 
 def rerun_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,23 +121,25 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after each load has added only its loans issued after the latest stored month."""
     table = facts.appended_fact(spark, new_folder(spark, "fact"), facts.LOADED_FACT_SCHEMA)
-    facts.extend_fact(table, _extract_facts(spark, data_dir))
-    for load in facts.facts_by_load(read_reports(spark, data_dir)):
-        facts.extend_fact(table, load)
+    _apply_each_load(spark, data_dir, partial(facts.extend_fact, table))
     return table.read().drop("issue_year")
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after each load has been merged in by `loan_id`, status changes and late loans included."""
     table = facts.merged_fact(spark, new_folder(spark, "fact"), facts.LOADED_FACT_SCHEMA)
-    table.merge(_extract_facts(spark, data_dir))
-    for load in facts.facts_by_load(read_reports(spark, data_dir)):
-        table.merge(load)
+    _apply_each_load(spark, data_dir, table.merge)
     return table.read()
 
 
-def _extract_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.fct_loans(stg_loans(spark, data_dir), "0 AS load_no")
+def _apply_each_load(spark: SparkSession, data_dir: str, apply: Callable[[DataFrame], None]) -> None:
+    """Apply the extract's fact rows and then each load's. The loads are staged while the extract is stored."""
+    steps = {
+        "extract": lambda: apply(models.fct_loans(stg_loans(spark, data_dir), "0 AS load_no")),
+        "loads": lambda: facts.facts_by_load(read_reports(spark, data_dir)),
+    }
+    for load in side_by_side(spark, steps)["loads"]:
+        apply(load)
 
 
 def _built_from_extract(spark: SparkSession, data_dir: str) -> Warehouse:

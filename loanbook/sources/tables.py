@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from loanbook.sources import folders
 
 logger = logging.getLogger(__name__)
 
+PUBLISH_SETTINGS = "spark.loanbook.publish"
 SPREAD_BYTES_PER_CORE = 16 * 2**20
 
 # By default Spark's text formats cut timestamps off after the millisecond.
@@ -85,6 +87,16 @@ class Destination:
     location: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> Self | None:
+        """The destination set by `spark.loanbook.publish.format`, `.location` and `.option.<name>`, if any."""
+        settings, prefix = spark.conf.getAll, f"{PUBLISH_SETTINGS}.option."
+        options = {name.removeprefix(prefix): value for name, value in settings.items() if name.startswith(prefix)}
+        location = settings.get(f"{PUBLISH_SETTINGS}.location")
+        if not location and not options:
+            return None
+        return cls(settings.get(f"{PUBLISH_SETTINGS}.format", "json"), location, options)
+
 
 def publish_table(df: DataFrame, destination: Destination | None) -> DataFrame | None:
     """Replace the destination's content with `df` and return the copy; warn and skip if there is none."""

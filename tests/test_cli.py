@@ -34,6 +34,17 @@ def test_the_stages_run_one_by_one(run, spark, tmp_path):
     assert spark.read.json(str(tmp_path / "copy" / "*.gz")).count() == 12
 
 
+def test_publishing_follows_the_session_settings_and_verifies_the_copy(run, tmp_path, configure):
+    books.write_tables(tmp_path / "data", books.odd_tables())
+    assert run("publish --raw @data/loan_extract.parquet") == cli.OK
+    configure({"spark.loanbook.publish.location": str(tmp_path / "copy")})
+    configure({"spark.loanbook.publish.option.compression": "gzip"})
+    assert run("publish --raw @data/loan_extract.parquet") == cli.OK
+    assert list(tmp_path.glob("copy/*.json.gz"))
+    assert run("publish --raw @data/loan_extract.parquet --publish-to @lossy --publish-format csv") == cli.CHECK_FAILED
+    assert run("publish --raw @data/loan_extract.parquet --publish-to @data") == cli.BAD_INPUT
+
+
 @pytest.mark.parametrize("kind", ["default", "scorecard"])
 def test_a_stored_model_scores_later_files(run, spark, tmp_path, kind):
     assert run(f"train {kind} --raw @clean.csv --csv --output @model") == cli.OK

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from loanbook.errors import InputError
+from loanbook.plans.ingest import inference
 from loanbook.schema import CSV_COLUMNS
 from loanbook.sources import csv_files
 from loanbook.sources.csv_records import split_records
@@ -78,6 +79,15 @@ def test_another_layout_needs_its_header(spark, tmp_path, either_reader):
         csv_files.scan_csv(spark, str(tmp_path)).collect()
 
 
+def test_types_inferred_from_the_head_lose_later_cells(spark):
+    rows = [(1, "7", "7", None), (2, "-8", "1e1", None), (3, "2.5", " 3", "4"), (4, None, "4", "5")]
+    records = small_table(spark, rows, "no bigint, a string, b string, c string")
+    types = inference.infer_types(records, "abc", f"no <= {inference.head_boundary(records, 'no', n=2)}")
+    assert_same_rows(types, [("a", 1, "bigint", 4, 1, 1), ("b", 2, "double", 4, 0, 1), ("c", 3, "string", 4, 2, 0)])
+    expected = [(1, 7, 7.0, None), (2, -8, 10.0, None), (3, None, None, "4"), (4, None, 4.0, "5")]
+    assert_same_rows(inference.with_inferred_types(records, types), expected)
+
+
 def test_a_missing_source_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError):
         csv_files.scan_csv(spark, str(tmp_path / "nothing"))

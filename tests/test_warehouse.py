@@ -1,5 +1,6 @@
 """Loading, building, extending and checking a stored warehouse. All loans are made up."""
 
+import re
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from loanbook.plans import loans
 from loanbook.plans.ingest.load import LoadSettings, load_raw, stamp_loaded_at
 from loanbook.plans.profiling.explore import explore
 from loanbook.plans.quality.rules import quarantine
+from loanbook.plans.reports.defaults import default_rates
+from loanbook.plans.reports.ledger import ledger
 from loanbook.plans.warehouse import facts, models
 from loanbook.plans.warehouse import refresh as refreshing
 from loanbook.plans.warehouse.build import build
@@ -70,6 +73,12 @@ def test_marts_take_one_shuffle_and_no_join(spark, data_root):
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_a_report_reads_only_its_columns(spark, data_root):
+    report = default_rates(ledger(loans.read_loans(spark, str(data_root / "sf0.001"))), by=["state"])
+    scans = set(re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(report)))
+    assert scans == {"addr_state:string,loan_status:string,issue_d:string", "issue_d:string"}
+
+
 def test_declared_schemas_are_those_of_the_models(spark):
     staged = models.stg_loans(books.extract(spark, [loan()]))
     for model in (models.STAGING, *models.INTERMEDIATE_MODELS, *models.LOAN_DIMENSIONS, models.fct_loans):
@@ -146,6 +155,7 @@ def test_the_fact_gains_only_later_months_unless_fully_refreshed(spark, warehous
     for _ in range(2):
         build(warehouse, second)
         assert stored_months() == ["2013-11", "2013-12", "None"]
+    assert warehouse.fact.batches() == [0, 1]
     assert first_files.items() < file_versions(Path(warehouse.root, FACT_TABLE)).items()
     orphaned = {f"relationships_fct_loans_{key}": 2 for key in models.DIMENSION_KEYS.values()}
     assert failures(validate(warehouse)) == orphaned
