@@ -92,6 +92,7 @@ def _salting_plan(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
 
 
 def _salted(table: DataFrame, no: int, salting: DataFrame, key: str) -> DataFrame:
+    # The plan has at most `MAX_HOT_KEYS` rows.
     planned = table.join(F.broadcast(salting), key, "left")
     # Copies of a row differ only by position, which a repeated task may not reproduce: store the deal.
     dealt = checkpoint(

@@ -22,7 +22,8 @@ _TICKET_HEX_DIGITS = 15
 
 def smallest_rows(df: DataFrame, n: int, key: str, then_by: Sequence[str] = ()) -> DataFrame:
     """The `n` rows with the smallest `key`, a non-null integer column, with ties ordered by `then_by`."""
-    column, limit = quoted(key), task_rows(df.sparkSession)
+    # The rows around the cutoff stay in one task through all later steps, so they must be few.
+    column, limit = quoted(key), task_rows(df.sparkSession) // 10
     extent = named(low=f"min({column})", high=f"max({column})", size="count(*)")
     low, high, size = df.select(*extent).first()
     if n >= size:

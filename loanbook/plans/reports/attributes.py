@@ -43,6 +43,7 @@ def information_values(loans: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     per_attribute = weighed.groupBy("attribute").agg(
         *named(information_value=f"coalesce(sum(({paid} - {defaulted}) * weight_of_evidence), 0)")
     )
+    # One row per attribute.
     return weighed.join(F.broadcast(per_attribute), "attribute")
 
 

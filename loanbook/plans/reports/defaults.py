@@ -62,6 +62,7 @@ def by_local_income(measured: DataFrame) -> DataFrame:
 def monotone_curve(measured: DataFrame) -> DataFrame:
     """Observed default rates by sub-grade, and the closest scale that never falls from A1 to G5."""
     rates = default_rates(measured, ["sub_grade"]).where(one_of("sub_grade", SUB_GRADES))
+    # At most one row per sub-grade.
     scale = sorted(rates.collect())
     smoothed = pool_adjacent_violators([(step.default_count, step.loan_count) for step in scale])
     return small_table(

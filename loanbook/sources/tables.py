@@ -55,7 +55,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a partitioned write of few, ordered files.
 
-    A rebalance, unlike a repartition, spreads an oversized partition over several tasks.
+    A rebalance, unlike a repartition, lets adaptive execution split a partition value that exceeds
+    the advisory partition size over as many tasks as it needs.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)

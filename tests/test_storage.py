@@ -37,6 +37,13 @@ def test_replacing_leaves_no_earlier_partition(rows, tmp_path, configure):
     assert replace_table(rows(), str(tmp_path), ["label"]).isEmpty()
 
 
+def test_an_oversized_partition_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    skewed = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 100 = 0, 'rare', 'hot') AS label")
+    replace_table(skewed, str(tmp_path), ["label"])
+    assert len(list(tmp_path.glob("label=hot/*.parquet"))) >= 4
+
+
 @pytest.mark.parametrize("data_source", ["json", "orc", "parquet"])
 def test_publishing_replaces_the_copy(rows, tmp_path, data_source):
     destination = Destination(data_source, str(tmp_path), {"compression": "none"})
@@ -55,7 +62,7 @@ def test_only_tables_of_few_small_files_are_spread(spark, tmp_path):
     for name, files in (("one", 1), ("many", cores)):
         spark.range(0, 1_000, numPartitions=files).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert "Exchange" not in physical_plan(scan_table(spark, str(tmp_path), "many", spread_by="id"))
-    assert scan_table(spark, str(tmp_path), "one", spread_by="id").rdd.getNumPartitions() in (1, cores)
+    assert scan_table(spark, str(tmp_path), "one", spread_by="id").rdd.getNumPartitions() == cores
 
 
 def test_a_stopped_append_is_invisible_and_repeatable(spark, rows, tmp_path, monkeypatch):
