@@ -5,7 +5,7 @@ shrinks the graph by a constant factor whatever its shape, so long chains take l
 steps and finished components drop out. No component ever has to fit in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +32,11 @@ def shared_key_edges(nodes: DataFrame, node: str, keys: Sequence[Sequence[str]])
     return enrich(memberships, hubs, ["key_no", *parts], "inner").where("a != b").select("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the bigint edges (`a`, `b`) with its `component`, which is one of the component's nodes."""
+def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Each `node` of the bigint edges (`a`, `b`) with its `component`, which is one of the component's nodes.
+
+    `finish` does the same for the few edges that contraction leaves. By default they are collected.
+    """
     leftover = min(MAX_LEFTOVER_EDGES, task_rows(edges.sparkSession))
     edges = _stored(edges)
     edge_count = edges.count()
@@ -47,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _stored(edges)
         edge_count = edges.count()
 
-    labels = _label_leftover(edges)
+    labels = (finish or _label_leftover)(edges)
     for no, (moves, node_bound) in enumerate(reversed(steps)):
         targets = (temporary_table(labels) if no else labels).toDF("component", "target")
         followed = enrich(moves, targets, ["component"], "left", node_bound)
@@ -69,7 +72,11 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _label_leftover(edges: DataFrame) -> DataFrame:
-    """Union-find over at most `MAX_LEFTOVER_EDGES` edges."""
+    return small_table(edges.sparkSession, union_find(edges.collect()), "node bigint, component bigint")
+
+
+def union_find(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Each node of a few edges, such as the at most `MAX_LEFTOVER_EDGES` left over, with its component."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -77,6 +84,7 @@ def _label_leftover(edges: DataFrame) -> DataFrame:
             parents[node], node = parents[parent], parent
         return node
 
-    for a, b in edges.collect():
-        parents[root(a)] = root(b)
-    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")
+    for a, b in edges:
+        low, high = sorted((root(a), root(b)))
+        parents[high] = low
+    return [(node, root(node)) for node in parents]

@@ -76,7 +76,7 @@ class BatchedTable:
         return clustered(self._conformed(rows), self.partition_by, self.sort_by)
 
     def _commit(self, batch: int) -> None:
-        folders.touch(self.spark, folders.child(self.folder(batch), MARKER))
+        folders.create_file(self.spark, folders.child(self.folder(batch), MARKER))
 
 
 class KeyedTable:

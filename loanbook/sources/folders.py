@@ -1,5 +1,6 @@
 """The few file-system calls that the jobs need, on any store that Spark can reach."""
 
+from contextlib import closing
 from itertools import permutations
 from typing import NamedTuple
 
@@ -44,10 +45,11 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file. It is an error if the file exists."""
     store, location = _resolve(spark, path)
-    store.create(location, False).close()
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
 
 
 def make_temporary(spark: SparkSession, folder: str) -> None:

@@ -40,10 +40,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def temporary_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def temporary_table(df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute `df` once into Parquet, so that later reads can prune it and know its true size."""
     path = folders.child(new_folder(df.sparkSession, "table"), "rows")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,7 +26,7 @@ def stop_before_commit(monkeypatch, write):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(folders, "touch", die)
+        patch.setattr(folders, "create_file", die)
         write()
 
 

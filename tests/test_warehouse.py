@@ -186,7 +186,7 @@ def test_a_refresh_stopped_while_writing_the_fact_can_be_started_again(warehouse
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(folders, "touch", die)
+        patch.setattr(folders, "create_file", die)
         refreshing.refresh(warehouse, source, retries=0)
     for _ in range(2):
         report = refreshing.refresh(warehouse, source)
