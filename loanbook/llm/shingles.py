@@ -128,10 +128,11 @@ def _order(block: pa.Table, answers: pa.Table, words: int, buckets: int, thresho
     places = np.flatnonzero(classes)
     tokens = classes[places].astype(np.int64) << _HASH_BITS | shingles[places]
 
-    sizes, fingerprints, shared = np.diff(bounds).tolist(), [], []
-    for size, (start, stop) in zip(sizes, pairwise(np.searchsorted(places, bounds).tolist()), strict=True):
-        may_link = size and (stop - start) * threshold.denominator >= size * threshold.numerator
-        shared.append(np.sort(tokens[start:stop]) if may_link else None)
-        fingerprints.append(hashlib.sha256(np.append(shared[-1], size)).digest()[:16] if may_link else None)
-    columns = [doc_ids, sizes, pa.array(fingerprints, pa.binary()), pa.array(shared, pa.list_(pa.int64()))]
+    fingerprints, shared = [], []
+    pairs = zip(np.split(shingles, bounds[1:-1]), np.split(tokens, np.searchsorted(places, bounds[1:-1])), strict=True)
+    for whole, common in pairs:
+        may_link = len(whole) and len(common) * threshold.denominator >= len(whole) * threshold.numerator
+        fingerprints.append(hashlib.sha256(whole).digest()[:16] if may_link else None)
+        shared.append(np.sort(common) if may_link else None)
+    columns = [doc_ids, np.diff(bounds), pa.array(fingerprints, pa.binary()), pa.array(shared, pa.list_(pa.int64()))]
     return pa.table(columns, ["doc_id", "n_shingles", "fingerprint", "shared"])
