@@ -72,7 +72,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     scanned = with_secrets(scan_table(spark, sf_dir, "documents"))
     scanned = scanned.selectExpr("doc_id", "secrets", "filter(secrets, found -> size(found.encodings) = 0) AS plain")
-    counts = {f"n_{kind}": f"bigint(size(filter(plain, found -> found.kind = '{kind}')))" for kind, _ in RULES}
+    counts = {f"n_{kind}": f"bigint(size(filter(plain, found -> found.kind = '{kind}')))" for kind, *_ in RULES}
     digests = named(base_sha256=f"sha2({listed('plain')}, 256)", spans=listed("secrets"))
     return scanned.select("doc_id", *named(**counts), *digests)
 

@@ -24,10 +24,14 @@ from loanbook.llm.tasks import batch_udf, text_of
 
 
 class Rule(NamedTuple):
-    """A kind of secret and its pattern, in the syntax that Python and RE2 share."""
+    """A kind of secret. Its pattern is in the syntax that Python and RE2 share, with one group for the value.
+
+    A match counts if that value has at least `min_length` characters.
+    """
 
     kind: str
     pattern: str
+    min_length: int
 
 
 class Finding(NamedTuple):
@@ -41,15 +45,15 @@ class Finding(NamedTuple):
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal key.
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{6,}"""),
-    Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", r"[0-9a-f]{24,}"),
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Rule("access", r"(AKIA[A-Z0-9]+)", 20),
+    Rule("hex", r"([0-9a-f]{24,})", 24),
 )
 FINDINGS_TYPE = "array<struct<kind: string, start: int, end: int, encodings: array<string>>>"
 REDACTED = "[REDACTED]"
 
-# A text may unfold to this many characters, plus this many times its own length. What would go beyond,
-# as a decompression bomb does, is reported as a finding of the kind `UNSCANNED` rather than trusted.
+# A text may unfold to this many characters plus this many times its own length, and a layer may take half
+# of what is left. A larger one, such as a decompression bomb, is reported as `UNSCANNED` rather than trusted.
 UNFOLDED_CHARS, UNFOLDED_FACTOR = 2**24, 64
 UNSCANNED = "unscanned"
 
@@ -92,15 +96,16 @@ def find_secrets(text: str, rules: Sequence[Rule] = RULES) -> list[Finding]:
         layer = worklist.popleft()
         for no, rule in enumerate(rules):
             for match in re.finditer(rule.pattern, layer.text, re.ASCII):
-                start, end = layer.span(*match.span())
-                found.setdefault((start, no, end), Finding(rule.kind, start, end, layer.encodings))
-        for inner in inner_layers(layer, lambda: max(allowance, 0) + 1):
+                if len(match[1]) >= rule.min_length:
+                    start, end = layer.span(*match.span())
+                    found.setdefault((start, no, end), Finding(rule.kind, start, end, layer.encodings))
+        for inner in inner_layers(layer, lambda: allowance // 2 + 1):
             start, end = inner.span(0, len(inner.text))
             if (identity := (start, end, hash(inner.text))) in seen:
                 continue
             seen.add(identity)
-            allowance -= len(inner.text)
-            if allowance >= 0:
+            fits, allowance = len(inner.text) <= allowance // 2, max(allowance - len(inner.text), 0)
+            if fits:
                 worklist.append(inner)
             else:
                 found.setdefault((start, len(rules), end), Finding(UNSCANNED, start, end, inner.encodings))
