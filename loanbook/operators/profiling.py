@@ -70,6 +70,33 @@ def text_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(df: DataFrame) -> DataFrame:
+    """Each column's `stored_type`, row, null and exact distinct counts, and the range and mean of numbers."""
+    cells = (
+        record(
+            place=str(no),
+            text=f"string({quoted(name)}{'' if data_type == 'string' else ' + 0'})",
+            number="double(NULL)" if data_type == "string" else f"double({quoted(name)})",
+        )
+        for no, (name, data_type) in enumerate(df.dtypes, 1)
+    )
+    values = df.selectExpr(rows_of(cells)).groupBy("place", "text", "number").count()
+    every_column = df.sparkSession.range(1, len(df.columns) + 1, numPartitions=1)
+    names, types = (", ".join(map(literal, each)) for each in zip(*df.dtypes, strict=True))
+    summary = named(
+        column_name=f"elt(place, {names})",
+        stored_type=f"elt(place, {types})",
+        row_count="sum(count)",
+        null_count="sum(if(text IS NULL, count, 0))",
+        distinct_count="count(text)",
+        min_value="min(number)",
+        max_value="max(number)",
+        mean_value="sum(number * count) / sum(count) FILTER (WHERE number IS NOT NULL)",
+    )
+    values = values.union(every_column.selectExpr("int(id)", "NULL", "NULL", "0L"))
+    return values.groupBy("place").agg(*summary).drop("place")
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column, null included."""
     return df.select(column).distinct()
@@ -140,3 +167,11 @@ def describe_by(df: DataFrame, key: str, column: str, quantiles: Mapping[str, fl
             max="max(value)",
         )
     )
+
+
+def exact_quantiles(df: DataFrame, values: Mapping[str, str], shares: Sequence[float]) -> dict[str, list[float]]:
+    """The quantiles of each named SQL value that has any. Unlike a sketch's, they ignore the partitioning."""
+    cells = df.selectExpr(rows_of(record(name=literal(name), x=f"double({value})") for name, value in values.items()))
+    places = {f"q{no}": share for no, share in enumerate(shares)}
+    described = describe_by(cells.where("x IS NOT NULL"), "name", "x", places)
+    return {name: quantiles for name, *quantiles in described.select("name", *places).collect()}

@@ -1,13 +1,14 @@
-"""What inferring column types from the start of a file would cost."""
+"""Column types inferred from the start of a file: reading with them, and what they cost."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import NUMERAL, matches
 from loanbook.functions.sql import first_match, literal, named, quoted
 from loanbook.operators.sampling import smallest_rows
+from loanbook.sources.csv_files import scan_csv, scan_csv_head
 
 INFERENCE_ROWS = 100_000
 
@@ -17,6 +18,12 @@ _NULL, _BIGINT, _DOUBLE, _STRING = range(4)
 _PATTERNS = {"bigint": "[+-]?+[0-9]{1,18}+", "double": NUMERAL}
 
 
+def scan_typed_csv(spark: SparkSession, path: str, inference_rows: int = INFERENCE_ROWS) -> DataFrame:
+    """All records of CSV files, named by the header and typed by the first `inference_rows` of them."""
+    head = scan_csv_head(spark, path, inference_rows, schema=None)
+    return with_inferred_types(scan_csv(spark, path, head.schema), infer_types(head, head.columns, "true"))
+
+
 def head_boundary(records: DataFrame, order: str, n: int = INFERENCE_ROWS) -> int | None:
     """The value of the unique column `order` on the last of the first `n` records."""
     return smallest_rows(records.select(order), n, order).selectExpr(f"max({quoted(order)})").first()[0]
@@ -62,10 +69,11 @@ def infer_types(records: DataFrame, columns: Sequence[str], in_head: str) -> Dat
 
 
 def with_inferred_types(records: DataFrame, types: DataFrame) -> DataFrame:
-    """Give the columns of `records` the types that `infer_types` found. A cell that does not fit becomes null."""
-    casts = {
-        name: F.expr(f"CAST(if({matches(quoted(name), _PATTERNS[data_type])}, {quoted(name)}, NULL) AS {data_type})")
-        for name, data_type in types.select("column_name", "inferred_type").collect()
-        if data_type in _PATTERNS
-    }
-    return records.withColumns(casts)
+    """Give `records` the types that `infer_types` found. A cell that does not fit, or is not finite, becomes null."""
+
+    def typed(name: str, data_type: str) -> str:
+        is_finite = f"abs(try_cast({name} AS DOUBLE)) < double('inf')"
+        return f"CAST(if({matches(name, _PATTERNS[data_type])} AND {is_finite}, {name}, NULL) AS {data_type})"
+
+    found = types.select("column_name", "inferred_type").collect()
+    return records.withColumns({name: F.expr(typed(quoted(name), kind)) for name, kind in found if kind in _PATTERNS})

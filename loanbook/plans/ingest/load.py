@@ -16,6 +16,7 @@ from loanbook.plans.loans import MATURITY_YEARS
 from loanbook.schema import CSV_SCHEMA, RAW_COLUMNS, require_columns
 from loanbook.sources import folders
 from loanbook.sources.csv_files import scan_csv
+from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import Destination, publish_table, replace_table
 
 logger = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ class LoadSettings:
     """What a load keeps, and where a copy goes.
 
     A `sample_size` of None or 0 keeps all matured loans. `loaded_at` is in UTC and defaults to the
-    time of the load. `columns_from_header` accepts files with more columns or in another order.
+    time of the load. `destination` defaults to the one in the session's settings, if any.
+    `columns_from_header` accepts files with more columns or in another order.
     """
 
     maturity_years: int = MATURITY_YEARS
@@ -80,9 +82,10 @@ def load_raw(spark: SparkSession, source: str, target: str, settings: LoadSettin
     An unusable source is an error before anything is replaced. The published copy is made from the
     stored table, so both hold the same rows and load time.
     """
-    destination = settings.destination
+    destination = settings.destination or Destination.from_settings(spark)
     folders.require_apart(spark, *filter(None, [source, target, destination and destination.location]))
-    records = scan_csv(spark, source, None if settings.columns_from_header else CSV_SCHEMA)
+    # The cutoff needs all records before any can be chosen. Stored, they are parsed only once.
+    records = temporary_table(scan_csv(spark, source, None if settings.columns_from_header else CSV_SCHEMA))
     stored = replace_table(raw_loans(records, settings), target)
     logger.info("The raw table at %s holds %d rows", target, stored.count())
     publish_table(stored, destination)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.sql import literal
 from loanbook.operators import sampling
-from loanbook.operators.profiling import text_profile
-from loanbook.plans.ingest.inference import head_boundary, infer_types
+from loanbook.operators.profiling import column_summary, text_profile
+from loanbook.plans.ingest.inference import head_boundary, infer_types, scan_typed_csv
 from loanbook.plans.ingest.load import SEED, LoadSettings, load_raw, with_issue_date
 from loanbook.plans.loans import maturity_cutoff, read_extract, read_records
 from loanbook.schema import CSV_COLUMNS
-from loanbook.sources import csv_files
+from loanbook.sources import csv_files, folders
 from loanbook.sources.scratch import new_folder
-from loanbook.sources.tables import Destination, publish_table
+from loanbook.sources.tables import Destination, publish_table, replace_table, table_path
 
 # A fixed load time makes the loaded table repeatable.
 REPEATABLE_LOAD = LoadSettings(loaded_at=datetime(2025, 7, 1))
@@ -31,6 +31,12 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.scan_csv(spark, csv_files.restore_files(read_records(spark, data_dir)))
 
 
+def scan_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archived loan files under inferred column types, and summarise each stored column."""
+    typed = scan_typed_csv(spark, csv_files.restore_files(read_records(spark, data_dir)))
+    return column_summary(replace_table(typed, new_folder(spark, "typed")))
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the first records suggest, and the later cells that those types would lose."""
     records = read_records(spark, data_dir)
@@ -64,6 +70,8 @@ def preview_matured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the extract as JSON lines, and give the control totals of what arrived."""
-    destination = Destination("json", new_folder(spark, "copy"))
-    return text_profile(publish_table(read_extract(spark, data_dir, wide=True), destination))
+    """Publish the extract where the session's settings say, or else as JSON lines, and total what arrived."""
+    destination = Destination.from_settings(spark) or Destination("json", new_folder(spark, "copy"))
+    if destination.location:
+        folders.require_apart(spark, table_path(data_dir, "loan_extract"), destination.location)
+    return text_profile(publish_table(read_extract(spark, data_dir), destination))

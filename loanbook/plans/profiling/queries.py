@@ -1,14 +1,20 @@
-"""Profiles of the loan extract of a data folder."""
+"""Profiles of the loan extract and the loan files of a data folder."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import profiling, sketches
-from loanbook.plans.loans import read_extract, read_loans
+from loanbook.plans.loans import read_extract, read_loans, read_records
 from loanbook.plans.profiling import audits
 from loanbook.plans.profiling.explore import explore
+from loanbook.plans.profiling.files import profile_files
 from loanbook.schema import text_columns
+from loanbook.sources.csv_files import restore_files
 from loanbook.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 LABEL_COLUMNS = ("loan_status", "emp_length", "grade", "term", "purpose", "home_ownership", "zip_code", "emp_title")
 SIZE_MEASURES = ("loan_amount", "annual_income", "dti", "revolving_balance")
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -20,6 +26,13 @@ def explore_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore(read_extract(spark, data_dir), new_folder(spark, "exploration"))["status_mix"]
 
 
+def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, nulls, status mix, employment lengths and rates of the archived loan files, in one report."""
+    profile = profile_files(spark, restore_files(read_records(spark, data_dir)))
+    logger.info("Inferred types: %s", dict(profile["column_types"].select("column_name", "inferred_type").collect()))
+    return profile["report"]
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's number of rows and columns, with the columns' names and types."""
     return profiling.table_shape(read_extract(spark, data_dir))
@@ -57,12 +70,12 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw values staging silently turns into null, column by column."""
-    return audits.cast_failures(read_extract(spark, data_dir, wide=True))
+    return audits.cast_failures(read_extract(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in every text column, to spot keys, labels and free text."""
-    raw = read_extract(spark, data_dir, wide=True)
+    raw = read_extract(spark, data_dir)
     return sketches.distinct_estimates(raw, text_columns(raw))
 
 

@@ -1,19 +1,27 @@
-"""Loan files in CSV: scanning them, streaming them, and handling records archived in a table.
+"""Loan files in CSV: scanning them, watching for new ones, and handling records archived in a table.
 
-Fields may be in double quotes, with inner quotes doubled. Every field is read as text. Empty
-fields are null, missing trailing fields are null and surplus fields are dropped.
+`csv_records` says where a record ends. Every field is read as text. Empty fields are null, missing
+trailing fields are null and surplus fields are dropped. A record with broken quoting still gives one row.
 """
 
+import csv
+import re
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanbook.errors import InputError
+from loanbook.functions.parsing import matches
 from loanbook.functions.sql import literal
-from loanbook.operators.ordered import with_row_numbers
 from loanbook.schema import CSV_COLUMNS, CSV_SCHEMA, text_schema
 from loanbook.sources import folders
-from loanbook.sources.csv_records import split_records
+from loanbook.sources.csv_records import QUOTED_FIELD, WELL_FORMED, CsvFile, first_records, split_records
 from loanbook.sources.scratch import new_folder
 
 DIALECT = {
@@ -22,50 +30,71 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-# Checking each header against the schema turns a file with another layout into an error.
-FILE_OPTIONS = {**DIALECT, "header": "true", "enforceSchema": "false", "multiLine": "true"}
-
-# Files up to this size are each parsed by one task, which is cheaper than splitting them.
-LARGE_FILE_SETTING = "spark.loanbook.maxCsvBytesPerTask"
-DEFAULT_LARGE_FILE_BYTES = 256 * 2**20
-
 RECORDS_PER_PIECE = 100_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_HEADER_BYTES, _HEADER_READERS = 2**16, 32
+_HEADER = re.compile(r"[\r\n]*([^\r\n]+)(\r(?!\n))?")
 # The low 33 bits of this id count the rows of a task.
 _IS_FIRST_IN_TASK = f"monotonically_increasing_id() % {2**33} = 0"
-_NOT_PART_OF_A_NAME = '"\N{BYTE ORDER MARK}'
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | None = CSV_SCHEMA, numbered: bool = False
 ) -> DataFrame:
-    """Read a CSV file, folder or glob. Files of any size are read in parallel.
+    """Read a CSV file, folder or glob. Files of any size are read in parallel, and by the same rules.
 
     With `schema=None` the header names the columns. `numbered` adds `row_no`, in file order.
     """
-    rows = _read_by_file(spark, path, schema)
-    if not _has_large_file(spark, path):
-        return with_row_numbers(rows) if numbered else rows
-    rows = _read_by_block(spark, path, rows.schema)
-    return (with_row_numbers(rows, "_position") if numbered else rows).drop("_position")
+    records, schema = scan_records(spark, list_files(spark, path), schema)
+    return split_fields(records, schema, *["row_no"] * numbered)
+
 
+def scan_csv_head(
+    spark: SparkSession, path: str, n: int, schema: StructType | None = CSV_SCHEMA, numbered: bool = False
+) -> DataFrame:
+    """The first `n` rows of `scan_csv`, without reading the rest."""
+    found = filter(None, map(partial(_inspect, spark), list_files(spark, path)))
+    first = [entry for entry in [next(found, None)] if entry]
+    schema = schema or _schema_of_header(first)
+    records = first_records(spark, _checked(chain(first, found), schema), n)
+    return split_fields(records, schema, *["row_no"] * numbered)
 
-def scan_csv_head(spark: SparkSession, path: str, n: int, schema: StructType | None = CSV_SCHEMA) -> DataFrame:
-    """The first `n` records of a file, without reading the rest. Of several files, the start of any."""
-    return _read_by_file(spark, path, schema).limit(n)
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or below a path or glob, in order of their names."""
+    if not folders.exists(spark, path):
+        raise InputError(f"there are no loan files at {path}")
+    paths = map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    return sorted(paths, key=lambda found: list(map(unquote, found.split("/"))))
 
-def stream_csv(spark: SparkSession, folder: str, files_per_batch: int, in_pieces: bool = False) -> DataFrame:
-    """The records of the loan files that arrive in `folder`, each with its `file_name`.
 
-    `in_pieces` says that files are delivered as `restore_files` lays them out.
-    """
-    schema = text_schema([*CSV_COLUMNS, "file_name"]) if in_pieces else CSV_SCHEMA
-    file_name = "coalesce(file_name, '')" if in_pieces else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    reader = spark.readStream.options(**FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return reader.csv(folder, schema=schema).selectExpr(f"{file_name} AS file_name", *CSV_COLUMNS)
+def scan_records(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | None = CSV_SCHEMA
+) -> tuple[DataFrame, StructType]:
+    """The unparsed records of some files, and their schema. A header that differs from it is an error."""
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        found = list(filter(None, pool.map(partial(_inspect, spark), paths)))
+    schema = schema or _schema_of_header(found)
+    return split_records(spark, list(_checked(found, schema))), schema
+
+
+def split_fields(records: DataFrame, schema: StructType, *keep: str) -> DataFrame:
+    """The columns `keep`, and then the fields of each `record_text`."""
+    parsed = records.select(*keep, F.from_csv("record_text", schema.toDDL(), DIALECT).alias("fields"))
+    return parsed.select(*keep, "fields.*")
+
+
+def field_count(record: str) -> str:
+    """The SQL for a record's number of fields; null if its quoting is broken."""
+    unquoted = f"regexp_replace({record}, {literal(QUOTED_FIELD)}, '')"
+    return f"if({matches(record, WELL_FORMED)}, regexp_count({unquoted}, ',') + 1, NULL)"
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the `path` of each file that arrives below `folder`. It does not open them."""
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.load(folder, schema=_FILE_LISTING).select("path")
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -86,7 +115,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 def restore_files(records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> str:
     """Write archived records out as CSV, under `file_name=<name>/` in the temporary folder returned.
 
-    A long file is cut into pieces that each repeat the header, so many tasks can write and read it.
+    A long file is cut into pieces that each repeat the header, so many tasks can write it.
     """
     header, order = literal(",".join(CSV_COLUMNS)), ["file_name", "record_no", "record_id"]
     lines = data_records(records).select(*order, "record_text")
@@ -102,27 +131,30 @@ def restore_files(records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE
 
 
 def _self_contained(record: str) -> Column:
-    """The record as it is, or quoted afresh if its broken quoting would run into the next record."""
+    """The record as it is, or quoted afresh if a file could not show where its broken quoting ends."""
     requoted = F.to_csv(F.from_csv(record, CSV_SCHEMA.simpleString(), DIALECT), DIALECT)
-    return F.when(F.col(record).rlike(_WELL_FORMED), F.col(record)).otherwise(requoted)
+    return F.when(F.expr(matches(record, WELL_FORMED)), F.col(record)).otherwise(requoted)
 
 
-def _read_by_file(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    if not folders.exists(spark, path):
-        raise InputError(f"there are no loan files at {path}")
-    return spark.read.options(**FILE_OPTIONS, recursiveFileLookup="true").csv(path, schema=schema)
+def _inspect(spark: SparkSession, path: str) -> tuple[CsvFile, list[str]] | None:
+    """A file with the names in its header; None if it is blank. A piece takes its name from its folder."""
+    start = folders.first_bytes(spark, path, _HEADER_BYTES)
+    header = _HEADER.match(start.decode("utf-8-sig", "replace"))
+    if len(start) == _HEADER_BYTES and (not header or header.end() == header.endpos):
+        raise InputError(f"no CSV header ends within the first {_HEADER_BYTES} bytes of {path}")
+    if not header:
+        return None
+    folder, name = path.split("/")[-2:]
+    name = unquote(folder.removeprefix("file_name=")) if folder.startswith("file_name=") else name
+    return CsvFile(path, name, header[2] or "\n"), next(csv.reader([header[1]]))
 
 
-def _read_by_block(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    header = f"lower(translate(record_text, {literal(_NOT_PART_OF_A_NAME)}, ''))"
-    complaint = "raise_error(concat('Unexpected CSV header in ', position.file))"
-    checked_header = f"if({header} = {literal(','.join(schema.names).lower())}, false, {complaint})"
-    records = split_records(spark, path).where(f"if(is_header, {checked_header}, record_text != '')")
-    parsed = records.withColumn("fields", F.from_csv("record_text", schema.toDDL(), DIALECT))
-    return parsed.selectExpr("position AS _position", "fields.*")
+def _schema_of_header(found: Sequence[tuple[CsvFile, list[str]]]) -> StructType:
+    return text_schema(found[0][1]) if found else CSV_SCHEMA
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return bool(listing.selectExpr(f"bool_or(length > {limit})").first()[0])
+def _checked(found: Iterable[tuple[CsvFile, list[str]]], schema: StructType) -> Iterable[CsvFile]:
+    for file, names in found:
+        if list(map(str.lower, names)) != list(map(str.lower, schema.names)):
+            raise InputError(f"unexpected CSV header in {file.path}")
+        yield file

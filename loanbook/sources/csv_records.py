@@ -1,102 +1,225 @@
-"""Cutting very large CSV files into records with many tasks.
+"""Cutting CSV files into records, in the same way whatever their size.
 
-Spark reads a file whose fields may hold line breaks in a single task, because a task that starts
-in the middle cannot tell whether it is inside quotes. Here the file is read as plain lines, block
-by block. Working out how each block would end for either start settles how all blocks start. That
-reveals the few records that span several lines, and only those need to be put together.
+A record is well formed if each field is either free of quotes and line breaks, or wholly quoted with
+inner quotes doubled. Where no well-formed record starts, that line alone is a broken record, and reading
+goes on with the next. So a stray quote damages one record, and never swallows those after it.
+
+Spark reads the files as lines, one block per task. A task cannot tell whether its block starts inside
+quotes, so a first pass reports how each block would end either way, which settles all of them. Records
+are then put together within their block. Only those that cross a border are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.functions.parsing import matches
-from loanbook.functions.sql import named
-from loanbook.sources.scratch import temporary_table
+from loanbook.functions.sql import first_match, named
+from loanbook.shipping import map_batches
+from loanbook.sources import folders
+from loanbook.sources.tables import small_table
 
 _QUOTE = """'"'"""
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = f'(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}'
-
-_BLOCK = ["file", "block"]
-_LINES = "OVER (PARTITION BY file, block ORDER BY place)"
-_BLOCKS = "OVER (PARTITION BY file ORDER BY block)"
-
-
-def split_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each record of the files as `record_text`, with `is_header` and its `position` in file order."""
-    lines = _read_lines(spark, path)
-    turns = _composed(lines.where("opens OR NOT stays_open").drop("line"), _LINES)
-    blocks = temporary_table(_block_starts(lines, turns))
-    fragments = temporary_table(_fragments(turns.join(blocks, _BLOCK)))
-
-    numbered = lines.join(blocks, _BLOCK).selectExpr(
-        "file", "place + shift AS line_no", "struct(file, block, place) AS position", "line"
-    )
-    whole = numbered.join(fragments, ["file", "line_no"], "left_anti")
-    joined = numbered.join(fragments, ["file", "line_no"]).groupBy("file", "first_line")
-    joined = joined.agg(
-        *named(position="min(position)", line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')")
-    )
-    return whole.unionByName(joined.withColumnRenamed("first_line", "line_no")).selectExpr(
-        "position",
-        "line_no = 1 AS is_header",
-        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text",
-    )
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, with whether it ends inside quotes if it starts outside (`opens`) or inside (`stays_open`).
-
-    They are stored, because another scan might cut the files into different blocks.
-    """
-    text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(path)
-    has_quote = f"contains(value, {_QUOTE})"
-    columns = named(
-        file="_metadata.file_path",
-        block="_metadata.file_block_start",
-        place="monotonically_increasing_id()",
-        line="value",
-        opens=f"{has_quote} AND {matches('value', _ENDS_IN_QUOTES)}",
-        stays_open=f"NOT {has_quote} OR {matches(f'concat({_QUOTE}, value)', _ENDS_IN_QUOTES)}",
-    )
-    return temporary_table(text.select(*columns))
-
-
-def _composed(steps: DataFrame, window: str) -> DataFrame:
-    """Replace each step's `opens` and `stays_open` by those of all the window's steps up to it.
-
-    A step forces the state, flips it or keeps it. So the state is the last forced one, or else the
-    starting one, flipped as often as has happened since.
-    """
-    flips = steps.selectExpr("*", f"count_if(opens AND NOT stays_open) {window} % 2 = 1 AS flipped")
-    forced = flips.selectExpr("*", f"last(if(opens = stays_open, opens != flipped, NULL), true) {window} AS forced")
-    return forced.selectExpr(
-        "* EXCEPT (opens, stays_open, flipped, forced)",
-        "coalesce(forced, false) != flipped AS opens",
-        "coalesce(forced, true) != flipped AS stays_open",
-    )
+_INSIDE = '(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"|[^",\n]*+)'
+WELL_FORMED = f"{_FIELD}(?:,{_FIELD})*+"
+QUOTED_FIELD = f'"{_INSIDE}"'
+
+# What a line can be to a record of several lines: its first, its last, both, or neither. Any of these is
+# an event that decides about an open quote. A line that could lie in the middle of a record is none.
+_OPENS, _CLOSES, _EVENT = 1, 2, 4
+_OPENING = f'(?:{_FIELD},)*+"{_INSIDE}'
+_CLOSING = rf'{_INSIDE}"(?:,{_FIELD})*+\r?'
+_MIDDLE = f'{_INSIDE}(?:",{_OPENING})?'
+
+_PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
+_OUTCOME = "struct<is_open: boolean, records: bigint, records_after_opening: bigint>"
+_SURVEY = f"block bigint, file string, start bigint, lines bigint, closes boolean, outcomes array<{_OUTCOME}>"
+RECORD_SCHEMA = "file_name string, line_no bigint, row_no bigint, record_text string"
+
+
+class CsvFile(NamedTuple):
+    """A file, the name to report it under, and the character that ends its lines."""
+
+    path: str
+    name: str
+    line_end: str
 
 
-def _block_starts(lines: DataFrame, turns: DataFrame) -> DataFrame:
-    """For each block, whether it `starts_open` and the `shift` from a line's place to its number in the file."""
-    sizes = lines.groupBy(*_BLOCK).agg(*named(size="count(*)", last_place="max(place)"))
-    ends = turns.groupBy(*_BLOCK).agg(*named(opens="max_by(opens, place)", stays_open="max_by(stays_open, place)"))
-    blocks = sizes.join(ends, _BLOCK, "left").fillna({"opens": False, "stays_open": True})
-    return _composed(blocks, _BLOCKS).select(
-        *_BLOCK, *named(starts_open=f"lag(opens, 1, false) {_BLOCKS}", shift=f"sum(size) {_BLOCKS} - last_place")
-    )
+class _Block(NamedTuple):
+    file: CsvFile
+    rows_before_file: int
+    first_line: int = 1
+    records_before: int = 0
+    starts_inside: bool = False
+    ends_inside: bool = False
 
 
-def _fragments(turns: DataFrame) -> DataFrame:
-    """The `line_no` of each line of a multi-line record, with the record's `first_line`.
+def split_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The records of `files`, except empty ones and each file's header, as `RECORD_SCHEMA`.
 
-    A quote that is never closed ends with its line, instead of swallowing the rest of the file.
+    `line_no` is a record's first line in its file, and `row_no` its place among all. Both count from 1.
     """
-    states = turns.selectExpr("*", "if(starts_open, stays_open, opens) AS is_open")
-    changed = f"is_open != coalesce(lag(is_open) {_LINES}, starts_open) AS changed"
-    borders = states.selectExpr("*", "place + shift AS line_no", changed).where("changed")
-
-    # Openings and closings alternate, so the nth of each in a file belong together.
-    earlier = borders.groupBy(*_BLOCK).agg(*named(before=f"sum(count(*)) {_BLOCKS} - count(*)"))
-    paired = borders.join(earlier, _BLOCK).selectExpr("*", f"(before + row_number() {_LINES} - 1) DIV 2 AS pair")
-    spans = paired.groupBy("file", "pair").agg(*named(first_line="min(line_no)", last_line="max(line_no)"))
-    return spans.selectExpr("file", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+    if not files:
+        return small_table(spark, [], RECORD_SCHEMA)
+    # Both passes must see the same blocks, even if the number of executors changes in between.
+    if spark.conf.get(_PARALLELISM_SETTING, None) is None:
+        spark.conf.set(_PARALLELISM_SETTING, spark.sparkContext.defaultParallelism)
+    lines = _read_lines(spark, files)
+    # One entry for each input split, of which Spark keeps a list anyway.
+    surveys = map_batches(lines.drop("line"), _survey, _SURVEY).collect()
+    blocks = dict(_settle(files, surveys))
+    assemble = partial(_assemble_blocks, spark.sparkContext.broadcast(blocks))
+
+    def assembled(rows: DataFrame) -> DataFrame:
+        return map_batches(rows.drop("file", "start"), assemble, f"{RECORD_SCHEMA}, is_piece boolean")
+
+    records = assembled(lines).where("NOT is_piece").drop("is_piece")
+    if crossed := [(key,) for key, block in blocks.items() if block.starts_inside or block.ends_inside]:
+        at_borders = lines.join(F.broadcast(small_table(spark, crossed, "block bigint")), "block", "left_semi")
+        joined = "array_join(sort_array(collect_list(struct(line_no, record_text))).record_text, '')"
+        pieces = assembled(at_borders).where("is_piece").groupBy("file_name", "row_no")
+        records = records.unionByName(pieces.agg(*named(line_no="min(line_no)", record_text=joined)))
+    return _without_line_ends(records)
+
+
+def first_records(spark: SparkSession, files: Iterable[CsvFile], n: int) -> DataFrame:
+    """The first `n` rows of `split_records`. Only the lines that it takes to find them are read, and collected."""
+    found: list[pa.RecordBatch] = []
+    for file in files:
+        before, lines = sum(map(len, found)), _read_lines(spark, [file]).select("kind", "is_filled", "line")
+        wanted = n - before + n // 10 + 2
+        while True:
+            taken = lines.take(wanted)
+            batch = pa.record_batch(list(map(list, zip(*taken, strict=True))), lines.columns)
+            records = list(_assemble(_Block(file, before), [batch], is_complete=len(taken) < wanted))
+            if len(taken) < wanted or before + sum(map(len, records)) >= n:
+                break
+            wanted *= 2
+        found += records
+        if sum(map(len, found)) >= n:
+            break
+    if not found:
+        return small_table(spark, [], RECORD_SCHEMA)
+    return _without_line_ends(spark.createDataFrame(pa.Table.from_batches(found)[:n]).drop("is_piece"))
+
+
+def _read_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    def text(line_end: str) -> DataFrame:
+        paths = [folders.as_pattern(file.path) for file in files if file.line_end == line_end]
+        source = ("_metadata.file_path AS file", "_metadata.file_block_start AS start")
+        block = "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block"
+        return spark.read.text(paths, lineSep=line_end).selectExpr(*source, block, "value AS line")
+
+    event = f"{_EVENT} + if({matches('line', _OPENING)}, {_OPENS}, 0) + if({matches('line', _CLOSING)}, {_CLOSES}, 0)"
+    kind = first_match([(f"NOT contains(line, {_QUOTE}) OR {matches('line', _MIDDLE)}", "0")], event)
+    lines = reduce(DataFrame.union, map(text, sorted({file.line_end for file in files})))
+    return lines.selectExpr("*", f"tinyint({kind}) AS kind", r"line NOT IN ('', '\r') AS is_filled")
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    trimmed = r"if(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text)"
+    return records.withColumn("record_text", F.expr(trimmed))
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+        return (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]) if stop > start)
+
+    return groupby(chain.from_iterable(map(parts, batches)), lambda part: part["block"][0].as_py())
+
+
+def _continuations(kinds: np.ndarray, inside: bool) -> tuple[np.ndarray, int | None]:
+    """Which lines continue a record, and the line whose quote is still open at the end: -1 if an earlier one's."""
+    continues, opening = np.zeros(len(kinds), bool), -1 if inside else None
+    for place, kind in zip(np.flatnonzero(kinds).tolist(), kinds[kinds > 0].tolist(), strict=True):
+        if opening is not None and kind & _CLOSES:
+            continues[opening + 1 : place + 1], opening = True, None
+        else:
+            opening = place if kind & _OPENS else None
+    return continues, opening
+
+
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, whether its first event closes a quote, and its outcome from outside and inside one."""
+    for _, parts in _by_block(batches):
+        first = next(parts)
+        columns = [(np.array(part["kind"]), np.array(part["is_filled"])) for part in chain([first], parts)]
+        kinds, filled = map(np.concatenate, zip(*columns, strict=True))
+        outcomes = []
+        for inside in (False, True):
+            continues, opening = _continuations(kinds, inside)
+            later = 0 if opening is None else filled[opening + 1 :].sum()
+            outcomes.append(
+                {"is_open": opening is not None, "records": (filled & ~continues).sum(), "records_after_opening": later}
+            )
+        closes = pa.array([bool(kinds[kinds > 0][0] & _CLOSES) if kinds.any() else None], pa.bool_())
+        place = {name: first[name][:1] for name in ("block", "file", "start")}
+        yield pa.record_batch({**place, "lines": [len(kinds)], "closes": closes, "outcomes": [outcomes]})
+
+
+def _settle(files: Sequence[CsvFile], surveys: Sequence[Row]) -> Iterator[tuple[int, _Block]]:
+    by_file = defaultdict(list)
+    for survey in sorted(surveys, key=lambda survey: survey.start):
+        by_file[folders.normalised(unquote(survey.file))].append(survey)
+    rows = 0
+    for file in files:
+        own = by_file[folders.normalised(file.path)]
+        is_closed_later = [False]
+        for survey in reversed(own[1:]):
+            is_closed_later.append(is_closed_later[-1] if survey.closes is None else survey.closes)
+        line_no, records, inside = 1, 0, False
+        for survey, is_closed in zip(own, reversed(is_closed_later), strict=True):
+            outcome = survey.outcomes[inside]
+            block = _Block(file, rows, line_no, records, inside, outcome.is_open and is_closed)
+            yield survey.block, block
+            line_no, inside = line_no + survey.lines, block.ends_inside
+            records += outcome.records - inside * outcome.records_after_opening
+        rows += records - 1
+
+
+def _assemble_blocks(blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, parts in _by_block(batches):
+        yield from _assemble(blocks.value[key], parts)
+
+
+def _assemble(block: _Block, batches: Iterable[pa.RecordBatch], is_complete: bool = True) -> Iterator[pa.RecordBatch]:
+    """A block's records, and its pieces of those that cross its borders. Lines after an open quote are held back."""
+    inside, line_no, records, held = block.starts_inside, block.first_line, block.records_before, []
+    for batch in chain(batches, [None] * is_complete):
+        is_end = batch is None
+        lines = pa.concat_batches(held if is_end else [*held, batch])
+        continues, opening = _continuations(np.array(lines["kind"]), inside)
+        stop = len(lines) if is_end or opening is None else max(opening, 0)
+        held = [lines[stop:]]
+        if not stop:
+            continue
+        texts, goes_on = lines["line"][:stop], is_end and block.ends_inside
+        if goes_on:
+            # An empty line more leaves the line break at the end of the piece.
+            continues[opening + 1 :], texts = True, pa.concat_arrays([texts, pa.array([""], texts.type)])
+        starts = np.append(0, np.flatnonzero(~continues[1:stop]) + 1)
+        is_new = ~continues[starts] & np.array(lines["is_filled"])[starts]
+        is_piece = continues[starts] | (starts == starts[-1]) & goes_on
+        record_no = records + np.cumsum(is_new) - 1
+        grouped = pa.ListArray.from_arrays(np.append(starts, len(texts)), texts)
+        columns = {
+            "file_name": pa.repeat(block.file.name, len(starts)),
+            "line_no": line_no + starts,
+            "row_no": block.rows_before_file + record_no,
+            "record_text": pc.binary_join(grouped, pa.scalar(block.file.line_end, texts.type)),
+            "is_piece": is_piece,
+        }
+        yield pa.record_batch(columns).filter((is_new | is_piece) & (record_no > 0))
+        inside, line_no, records = False, line_no + stop, records + is_new.sum()

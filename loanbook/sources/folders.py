@@ -1,5 +1,6 @@
 """The few file-system calls that the jobs need, on any store that Spark can reach."""
 
+import re
 from contextlib import closing
 from itertools import permutations
 from typing import NamedTuple
@@ -21,6 +22,16 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def normalised(uri: str) -> str:
+    """One spelling of a URI that has no host: Spark writes both `file:/a` and `file:///a`."""
+    return uri.replace(":///", ":/", 1)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -45,6 +56,15 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name says that it is compressed."""
+    store, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(store.getConf())
+    codec, stream = codecs.getCodec(location), store.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file. It is an error if the file exists."""
     store, location = _resolve(spark, path)

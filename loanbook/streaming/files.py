@@ -8,23 +8,29 @@ from loanbook.plans.ingest.load import with_issue_date
 from loanbook.schema import CSV_COLUMNS
 from loanbook.sources import folders
 from loanbook.sources.batches import BatchedTable
-from loanbook.streaming.runner import StreamJob
+from loanbook.sources.csv_files import scan_records, split_fields
+from loanbook.streaming.runner import StreamJob, computed
 
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in ("file_name", *CSV_COLUMNS))
 
 
-def ingest_files(records: DataFrame, folder: str) -> StreamJob:
-    """Append arriving records to `raw_loans`, or to `rejected_records` if their issue month is unreadable.
+def ingest_files(arrivals: DataFrame, folder: str) -> StreamJob:
+    """Append the records of `arriving_files` to `raw_loans`, or to `rejected_records` if they have no issue month.
 
-    The result accounts for every file, from the two stored tables.
+    Each batch of files goes through the batch reader, so a large file is read by many tasks and by the
+    same rules. The result accounts for every file, from the two stored tables.
     """
-    spark = records.sparkSession
+    spark = arrivals.sparkSession
     loaded = BatchedTable(spark, folders.child(folder, "raw_loans"), f"{_RECORD_SCHEMA}, issue_date date")
     rejected = BatchedTable(spark, folders.child(folder, "rejected_records"), _RECORD_SCHEMA)
 
-    def apply(arrivals: DataFrame, batch: int) -> None:
-        rejected.append(arrivals.where("issue_date IS NULL"), batch)
-        loaded.append(arrivals.where("issue_date IS NOT NULL"), batch)
+    def apply(files: DataFrame, batch: int) -> None:
+        # The stream limits the number of files in a batch.
+        paths = sorted(row.path for row in files.collect())
+        records = with_issue_date(split_fields(*scan_records(spark, paths), "file_name"))
+        with computed(records):
+            rejected.append(records.where("issue_date IS NULL"), batch)
+            loaded.append(records.where("issue_date IS NOT NULL"), batch)
 
     def per_file() -> DataFrame:
         stored = loaded.read().unionByName(rejected.read().select("file_name"), allowMissingColumns=True)
@@ -37,4 +43,4 @@ def ingest_files(records: DataFrame, folder: str) -> StreamJob:
             )
         )
 
-    return StreamJob(folder, with_issue_date(records), loaded, apply, per_file)
+    return StreamJob(folder, arrivals, loaded, apply, per_file)

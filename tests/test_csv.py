@@ -1,35 +1,37 @@
 """Reading loan files. The files are made up, with deliberately awkward and broken quoting."""
 
-import csv
-import io
+import gzip
 import random
+import re
 
 import pytest
 
 from loanbook.errors import InputError
 from loanbook.plans.ingest import inference
+from loanbook.plans.ingest.rejects import quarantine_records
+from loanbook.plans.profiling.files import profile_files
 from loanbook.schema import CSV_COLUMNS
 from loanbook.sources import csv_files
-from loanbook.sources.csv_records import split_records
 from loanbook.sources.tables import small_table
+from loanbook.streaming.files import ingest_files
 from tests import books
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
-NOTES = [None, "plain", "a, b", 'say "hi"', "\n", 'x\n"\n"y', "\n\nend,\n", '",\n,"', "back\\", "NULL", "line\n" * 900]
+NOTES = [None, "plain", "a, b", 'say "hi"', "\n", 'x\n"\n"y', "\n\nend,\n", '",\n,"', "back\\", "NULL", "a\r\nb", "line\n" * 900]
 RECORDS = "record_id bigint, file_name string, record_no bigint, record_text string"
 
 
 @pytest.fixture(params=["one task per file", "split files"])
 def either_reader(request, configure):
     if request.param == "split files":
-        configure({csv_files.LARGE_FILE_SETTING: "100", "spark.sql.files.maxPartitionBytes": "1500"})
+        configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
 
 def as_rows(loans):
     return [[fields[name] for name in CSV_COLUMNS] for fields in loans]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_files_round_trip_in_order(spark, tmp_path, either_reader, line_end):
     rng = random.Random(5)
     loans = [books.loan(member_id=rng.choice(NOTES[:-1]), loan_note=rng.choice(NOTES), dti=str(no)) for no in range(60)]
@@ -41,33 +43,95 @@ def test_files_round_trip_in_order(spark, tmp_path, either_reader, line_end):
     assert_same_rows(csv_files.scan_csv_head(spark, str(tmp_path / "a.csv"), 7), as_rows(loans[:7]))
 
 
+def sequential_records(text):
+    """Each non-empty record with its first line, by reading from the top."""
+    field = '(?:"(?:[^"]|"")*+"|[^",\n]*+)'
+    found = re.finditer(f"({field}(?:,{field})*+|[^\n]*)\n", text)
+    return [(text.count("\n", 0, match.start()) + 1, match[1]) for match in found if match[1]]
+
+
+def records_of(spark, path):
+    return csv_files.scan_records(spark, csv_files.list_files(spark, str(path)), schema=None)[0]
+
+
 def test_ragged_records_and_stray_quotes(spark, tmp_path, either_reader):
-    records = [",".join(CSV_COLUMNS), "", "1,2", '6 ft 2" tall,"a\nb"', ",".join("x" * 45), '"",#', "End of extract"]
-    (tmp_path / "loans.csv").write_text("\N{BYTE ORDER MARK}" + "\n".join(records))
+    records = ["", ",".join(CSV_COLUMNS), "", "1,2", '6 ft 2" tall,a', ",".join("x" * 45), '"",#', "End of extract"]
+    (tmp_path / "loans [1].csv").write_text("\N{BYTE ORDER MARK}" + "\n".join(records))
+    (tmp_path / "blank.csv").write_text("\n")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f'{records[1]}\n"a\nb",c'.encode()))
     rows = csv_files.scan_csv(spark, str(tmp_path)).select("member_id", "loan_amnt", "loan_note")
     expected = [
         ("1", "2", None),
-        ('6 ft 2" tall', "a\nb", None),
+        ('6 ft 2" tall', "a", None),
         ("x", "x", "x"),
         (None, "#", None),
         ("End of extract", None, None),
+        ("a\nb", "c", None),
     ]
     assert_same_rows(rows, expected)
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "5000"})
-    books.write_loan_file(tmp_path / "loans.csv", [books.loan(loan_note="two\nlines")] * 200)
-    per_block = split_records(spark, str(tmp_path)).groupBy("position.block").count().collect()
-    assert sum(row["count"] for row in per_block) == 201 and len(per_block) > 8
+@pytest.mark.parametrize("block_bytes", ["128m", "40k"])
+def test_an_unclosed_quote_costs_no_other_record_in_batch_or_stream(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    landing = tmp_path / "landing"
+    for name, title, line_end in (("plain", "x", "\n"), ("quoted", "a, b", "\r"), ("two lines", "a\r\nb", "\r\n")):
+        loans = [books.loan(dti=str(no), title={10: "UNCLOSED", 500: title}.get(no, "x")) for no in range(1_000)]
+        books.write_loan_file(landing / name, loans, line_end=line_end)
+        (landing / name).write_bytes(line_end.encode() + (landing / name).read_bytes().replace(b"UNCLOSED", b'"oops'))
+    rows = csv_files.scan_csv(spark, str(landing))
+    titles = rows.groupBy(rows.issue_d.isNull(), "title").count().collect()
+    assert {title: count for broken, title, count in titles if not broken} == {"x": 2_995, "a, b": 1, "a\r\nb": 1}
+    assert sum(row["count"] for row in titles) == 3_000
+    job = ingest_files(csv_files.arriving_files(spark, str(landing), 2), str(tmp_path / "job"))
+    assert_same_rows(job.catch_up().select("loaded_count", "rejected_count"), [(999, 1)] * 3)
+    assert_same_rows(job.table.read().select(*CSV_COLUMNS), rows.where("issue_d IS NOT NULL"))
+
+
+def test_a_large_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    books.write_loan_file(tmp_path / "loans.csv", [books.loan(loan_note="a, b")] * 200)
+    records = records_of(spark, tmp_path)
+    per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(row["count"] for row in per_task) == 200 and len(per_task) > 8
+    assert "Exchange" not in physical_plan(records)
+
+
+def test_records_equal_a_sequential_read_of_random_text(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "60", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    text = "header\n" + "".join(random.Random(9).choices(["a", ",", '"', ',"', '"\n', "\n", "\n"], k=3_000)) + "\n"
+    (tmp_path / "noise.csv").write_text(text)
+    expected = [("noise.csv", line_no, no, record) for no, (line_no, record) in enumerate(sequential_records(text))]
+    assert_same_rows(records_of(spark, tmp_path), expected[1:])
+
 
+def test_rejects_are_reported_with_line_and_reason(spark, tmp_path, either_reader):
+    sound = books.csv_record(as_rows([books.loan(loan_note='two\n"lines", quoted')])[0])
+    lines = [",".join(CSV_COLUMNS), sound, '1,"open', "", sound, "1,2", sound + ",", sound]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        tables = quarantine_records(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    rejects = [(4, lines[2], None, "broken_quoting"), (8, "1,2", 2, "too_few_fields"), (9, lines[6], 41, "too_many_fields")]
+    assert_same_rows(tables["rejected_records"], [("in.csv", *reject) for reject in rejects])
+    assert_same_rows(tables["accepted_records"].select("line_no", "grade"), [(2, "B"), (6, "B"), (11, "B")])
+    assert_same_rows(tables["record_counts"], [("in.csv", 3, 3)])
 
-def test_split_records_equal_a_sequential_read_of_random_text(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "150"})
-    text = "".join(random.Random(9).choices('a,""\n', k=4_000)) + 'x"x,last\n'
-    (tmp_path / "noise.csv").write_text(text)
-    records = [row.record_text for row in sorted(split_records(spark, str(tmp_path)).collect())]
-    assert [next(csv.reader([record])) for record in records] == list(csv.reader(io.StringIO(text)))
+
+def test_a_typed_scan_takes_its_types_from_the_first_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,x,s\n1,2.5,3\n")
+    (tmp_path / "b.csv").write_text("n,x,s\n-2,1e999,b\n1.5,4,\n")
+    typed = inference.scan_typed_csv(spark, str(tmp_path), inference_rows=2)
+    assert typed.dtypes == [("n", "bigint"), ("x", "double"), ("s", "string")]
+    assert_same_rows(typed, [(1, 2.5, "3"), (-2, None, "b"), (None, 4.0, None)])
+
+
+def test_a_profile_of_the_head_never_opens_the_later_files(spark, tmp_path):
+    books.write_loan_file(tmp_path / "a.csv", [books.loan(loan_status="Current")] * 3 + [books.loan()] * 50)
+    (tmp_path / "b.csv").write_text("not a loan file\n")
+    profile = profile_files(spark, str(tmp_path), limit=5)
+    counts = profile["report"].where("section = 'loan_status'").select("item", "value")
+    assert_same_rows(counts, [("Current", 3.0), ("Fully Paid", 2.0)])
+    assert profile["column_types"].where("column_name = 'loan_amnt'").first().inferred_type == "bigint"
 
 
 def test_another_layout_needs_its_header(spark, tmp_path, either_reader):
@@ -75,7 +139,7 @@ def test_another_layout_needs_its_header(spark, tmp_path, either_reader):
     books.write_loan_file(tmp_path / "loans.csv", [books.loan()], columns)
     by_header = csv_files.scan_csv(spark, str(tmp_path), schema=None)
     assert by_header.columns == columns and by_header.first().grade == "B"
-    with pytest.raises(Exception, match="CSV header"):
+    with pytest.raises(InputError, match="CSV header"):
         csv_files.scan_csv(spark, str(tmp_path)).collect()
 
 
