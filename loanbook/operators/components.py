@@ -35,13 +35,14 @@ def shared_key_edges(nodes: DataFrame, node: str, keys: Sequence[Sequence[str]])
 def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Each `node` of the bigint edges (`a`, `b`) with its `component`, which is one of the component's nodes.
 
-    `finish` does the same for the few edges that contraction leaves. By default they are collected.
+    `finish` does the same for the few edges that contraction leaves. Without it they are collected, which
+    is never done to the graph as it was given.
     """
     leftover = min(MAX_LEFTOVER_EDGES, task_rows(edges.sparkSession))
     edges = _stored(edges)
     edge_count = edges.count()
     steps: list[tuple[DataFrame, int]] = []
-    while not steps or edge_count > leftover:
+    while edge_count > leftover or not (steps or finish):
         moves = temporary_table(_moves(edges, step=len(steps)))
         steps.append((moves, 2 * edge_count))
         for end, other in (("a", "b"), ("b", "a")):

@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.sql import named, quoted
-from loanbook.operators.skew import MAX_HOT_KEYS, hot_key_filter, shuffle_width, task_rows
+from loanbook.operators.skew import by_heat, hot_keys, shuffle_width, stored_keys, task_rows
 from loanbook.sources.scratch import checkpoint
-from loanbook.sources.tables import small_table
-
-MAX_SALTS = 4_096
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,15 +23,16 @@ def enrich(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key.
 
-    Rows with a hot key are not shuffled at all. They meet a broadcast of just their lookup rows,
-    of which there are at most `MAX_HOT_KEYS`.
+    Rows with a hot key meet just their own lookup rows, which are few enough to broadcast, and so are
+    not shuffled at all.
     """
     keys = list(keys)
-    hot = hot_key_filter(rows, keys, max_rows)
+    hot = hot_keys(rows, keys, max_rows)
     if hot is None:
         return rows.join(lookup, keys, how)
-    in_place = rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
-    return rows.where(f"NOT {hot}").join(lookup, keys, how).unionByName(in_place)
+    ordinary_rows, hot_rows = by_heat(rows, keys, hot)
+    hot_lookup = stored_keys(by_heat(lookup, keys, hot)[1]) or lookup.limit(0)
+    return ordinary_rows.join(lookup, keys, how).unionByName(hot_rows.join(hot_lookup, keys, how))
 
 
 def key_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -58,49 +56,47 @@ def join_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 def star_join(fact: DataFrame, dimensions: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join `fact` to each dimension on `key`, which may repeat in any of the tables.
 
-    Each table is shuffled once. For a key whose joined rows are too many for one task, the table
-    with the most rows of it is dealt out over salts, and the other tables are copied to every salt.
+    Each table is shuffled once. A key whose joined rows are too many for one task gets a grid with an
+    axis for each table. A row picks its place on its own table's axis and is copied along the others,
+    so every combination of rows meets in exactly one cell, and no cell is too large.
     """
     tables = [fact, *(dimension.where(f"{quoted(key)} IS NOT NULL") for dimension in dimensions)]
-    salting = _salting_plan(tables, key)
-    if salting is None:
+    grids = _grids(tables, key)
+    if grids is None:
         return reduce(lambda left, right: left.join(right, key, "left"), tables)
 
-    joined = _salted(fact, 0, salting, key).repartition(shuffle_width(fact.sparkSession), key, "_salt")
+    joined = _in_cells(fact, 0, grids, key).repartition(shuffle_width(fact.sparkSession), key, "_cell")
     for no, dimension in enumerate(tables[1:], 1):
-        salted = _salted(dimension, no, salting, key).drop("_dealt").withColumn("_matched", F.lit(True))
-        # A salt that was dealt no row of this dimension is no miss: the matches lie under other salts.
-        kept = f"_matched OR _dealt IS DISTINCT FROM {no}"
-        joined = joined.join(salted, [key, "_salt"], "left").where(kept).drop("_matched")
-    return joined.drop("_salt", "_dealt")
-
-
-def _salting_plan(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
-    """For each of the heaviest keys, the number of the table to deal out and over how many salts."""
-    spark = tables[0].sparkSession
-    limit = task_rows(spark)
-    sizes = join_sizes({f"_rows_{no}": table for no, table in enumerate(tables)}, key)
-    heaviest = sizes.where(f"joined_rows > {limit}").orderBy(F.desc("joined_rows")).take(MAX_HOT_KEYS)
-    if not heaviest:
-        return None
-    plan = [
-        (value, counts.index(max(counts)), min(max(counts), 4 * joined_rows // limit, MAX_SALTS))
-        for value, *counts, joined_rows in heaviest
-    ]
-    key_type = sizes.schema[key].dataType.simpleString()
-    return small_table(spark, plan, f"{quoted(key)} {key_type}, _dealt int, _salts int")
-
-
-def _salted(table: DataFrame, no: int, salting: DataFrame, key: str) -> DataFrame:
-    # The plan has at most `MAX_HOT_KEYS` rows.
-    planned = table.join(F.broadcast(salting), key, "left")
+        placed = _in_cells(dimension, no, grids, key).drop("_sides").withColumn("_matched", F.lit(True))
+        # A cell that was dealt no row of this dimension is no miss: the matches lie in other cells.
+        kept = f"_matched OR coalesce(_sides[{no}], 1) = 1"
+        joined = joined.join(placed, [key, "_cell"], "left").where(kept).drop("_matched")
+    return joined.drop("_cell", "_sides")
+
+
+def _grids(tables: Sequence[DataFrame], key: str) -> DataFrame | None:
+    """For every heavy key, the `_sides` of its grid: into how many parts each table's rows are dealt."""
+    limit, names = task_rows(tables[0].sparkSession), [f"_rows_{no}" for no in range(len(tables))]
+    heavy = join_sizes(dict(zip(names, tables, strict=True)), key).where(f"joined_rows > {limit}")
+    sized = heavy.selectExpr(quoted(key), f"transform(array({', '.join(names)}), n -> greatest(n, 1D)) AS _rows")
+    # The smallest tables stay whole, and the others get equal parts that fill a cell to a quarter of the limit.
+    room = [" / ".join([str(limit / 4), *(f"sort_array(_rows)[{i}]" for i in range(no))]) for no in range(len(tables))]
+    part = f"greatest(1, {', '.join(f'pow({left}, 1D / {len(tables) - no})' for no, left in enumerate(room))})"
+    return stored_keys(sized.selectExpr(quoted(key), f"transform(_rows, n -> ceil(n / {part})) AS _sides"))
+
+
+def _in_cells(table: DataFrame, no: int, grids: DataFrame, key: str) -> DataFrame:
+    planned = join_null_safe(table, grids, [key], "left")
     # Copies of a row differ only by position, which a repeated task may not reproduce: store the deal.
-    dealt = checkpoint(
-        planned.where(f"_dealt = {no}").withColumn(
-            "_salt", F.expr("CAST(pmod(xxhash64(monotonically_increasing_id()), _salts) AS INT)")
-        )
-    )
-    copied = planned.where(f"_dealt IS DISTINCT FROM {no}").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    return copied.unionByName(dealt).drop("_salts")
+    own = f"pmod(xxhash64(monotonically_increasing_id()), _sides[{no}]) AS _own"
+    dealt = checkpoint(planned.where("_sides IS NOT NULL").selectExpr("*", own))
+
+    # Cells are numbered with the first axis varying fastest.
+    def cells_of(axes: str) -> str:
+        return f"aggregate({axes}, 1L, (cells, side) -> cells * side)"
+
+    before, after = cells_of(f"slice(_sides, 1, {no})"), cells_of(f"slice(_sides, {no + 2}, size(_sides))")
+    copied = dealt.selectExpr("*", f"{before} AS _stride", f"explode(sequence(0, {after} - 1)) AS _high")
+    copied = copied.selectExpr("*", "explode(sequence(0, _stride - 1)) AS _low")
+    placed = copied.select(*planned.columns, *named(_cell=f"(_high * _sides[{no}] + _own) * _stride + _low"))
+    return placed.union(planned.where("_sides IS NULL").selectExpr("*", "0L"))

@@ -42,8 +42,13 @@ def sorted_slices(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFr
     )
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order_by: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1, as the bigint column `name`. Nulls sort first."""
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order_by: Order, name: str, max_rows: int | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1, as the bigint column `name`. Nulls sort first.
+
+    `max_rows` is the size of the largest group, if that is known.
+    """
 
     def whole(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order_by)
@@ -58,7 +63,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order_by: Order, name: str)
         numbered = _join_slices(sliced, shifts, keys).withColumn(name, F.expr("_position + _shift"))
         return numbered.drop("_slice", "_position", "_shift")
 
-    return route_by_size(df, keys, whole, split)
+    return route_by_size(df, keys, whole, split, max_rows)
 
 
 def with_row_numbers(scanned: DataFrame, position: str = FILE_POSITION) -> DataFrame:
@@ -125,4 +130,5 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Order, k: int, n
 
 def _join_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Slices are ranges, so `per_slice` has at most one row per hot key plus one per shuffle partition.
-    return join_null_safe(sliced, F.broadcast(per_slice), [*keys, "_slice"])
+    # Stored, its true size is known, and Spark broadcasts it when that allows.
+    return join_null_safe(sliced, temporary_table(per_slice), [*keys, "_slice"])

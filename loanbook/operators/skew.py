@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.sql import one_of, quoted
+from loanbook.functions.sql import quoted
+from loanbook.sources.scratch import checkpoint
 
 TASK_ROWS_SETTING = "spark.loanbook.maxGroupRowsPerTask"
 DEFAULT_TASK_ROWS = 200_000
 
-# Only the heaviest keys are split. Any other key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# A table of keys or their hashes is broadcast up to this many rows, and joined like any other beyond.
+MAX_BROADCAST_KEYS = 2_000_000
 # How often a key that is just at the limit appears in the sample.
 _SAMPLED_AT_LIMIT = 100
 
@@ -35,19 +36,35 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_filter(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> str | None:
-    """A condition, never null, that selects the hot values of `keys`; None if there are none.
+def sampled_share(spark: SparkSession) -> float:
+    """The share of rows that a sample needs in order to show the hot keys."""
+    return min(1.0, _SAMPLED_AT_LIMIT / task_rows(spark))
 
-    `max_rows` is a known bound on the size of `df`. A small one saves the sampling job.
+
+def stored_keys(keys: DataFrame) -> DataFrame | None:
+    """A narrow table of keys, computed once and broadcast if its size allows; None if it is empty."""
+    if keys.isEmpty():
+        return None
+    stored = checkpoint(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame | None:
+    """The hashes of all hot values of `keys`, for `by_heat`; None if there are none.
+
+    `max_rows` is a known bound on the size of any group. A small one saves the sampling job.
     """
-    limit = task_rows(df.sparkSession)
+    limit, share = task_rows(df.sparkSession), sampled_share(df.sparkSession)
     if max_rows is not None and max_rows <= limit:
         return None
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    counts = df.sample(fraction, seed=0).groupBy(F.expr(f"{fingerprint} AS fingerprint")).count()
-    heaviest = counts.where(f"count > {limit * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return one_of(fingerprint, [row.fingerprint for row in heaviest]) if heaviest else None
+    counts = df.sample(share, seed=0).groupBy(F.expr(f"{_fingerprint(keys)} AS _hot")).count()
+    return stored_keys(counts.where(f"count > {limit * share}").select("_hot"))
+
+
+def by_heat(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among `hot_keys`, and those whose key is."""
+    is_hot = F.expr(f"{_fingerprint(keys)} = _hot")
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
 
 
 def route_by_size(
@@ -55,9 +72,17 @@ def route_by_size(
     keys: Sequence[str],
     whole: Callable[[DataFrame], DataFrame],
     split: Callable[[DataFrame], DataFrame],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Apply `whole` to the groups that fit in a task and `split` to the others."""
-    hot = hot_key_filter(df, keys)
+    hot = hot_keys(df, keys, max_rows)
     if hot is None:
         return whole(df)
-    return whole(df.where(f"NOT {hot}")).unionByName(split(df.where(hot)))
+    if not keys:
+        return split(df)
+    ordinary_rows, hot_rows = by_heat(df, keys, hot)
+    return whole(ordinary_rows).unionByName(split(hot_rows))
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"

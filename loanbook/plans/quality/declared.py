@@ -1,15 +1,18 @@
 """Checks that analysts declare in a table instead of in code."""
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from loanbook.errors import InputError
 from loanbook.functions.parsing import percent
 from loanbook.functions.sql import quoted
 from loanbook.operators import checks
+from loanbook.sources.scratch import checkpoint
 from loanbook.sources.tables import small_table
 
-MAX_RULES = 10_000
+# Each group of so many rules is one scan of the table.
+RULES_PER_PASS = 100
 
 _TABLE = "checked"
 
@@ -22,18 +25,12 @@ def run_rules(rules: DataFrame, table: DataFrame) -> DataFrame:
     (with `other_column`). A rule of another kind or on a missing column gets the status `error`,
     and the others still run.
     """
-    declared = rules.take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise InputError(f"more than {MAX_RULES} rules are declared; run them in several sets")
-    runnable = [check for rule in declared if (check := _as_check(rule, table.columns))]
-
-    spark = rules.sparkSession
-    if runnable:
-        report = checks.quality_report({_TABLE: table}, runnable)
-    else:
-        report = small_table(spark, [], "check_name string, failures bigint, status string")
-    outcomes = report.selectExpr("bigint(check_name) AS rule_id", "failures", "status")
-    return rules.join(F.broadcast(outcomes), "rule_id", "left").selectExpr(
+    runnable = filter(None, (_as_check(rule, table.columns) for rule in rules.toLocalIterator()))
+    outcomes = [small_table(rules.sparkSession, [], "rule_id bigint, failures bigint, status string")]
+    for group in batched(runnable, RULES_PER_PASS):
+        report = checks.quality_report({_TABLE: table}, group)
+        outcomes.append(checkpoint(report.selectExpr("bigint(check_name)", "failures", "status")))
+    return rules.join(reduce(DataFrame.union, outcomes), "rule_id", "left").selectExpr(
         "rule_id", "rule_kind", "checked_column", "failures", "coalesce(status, 'error') AS status"
     )
 

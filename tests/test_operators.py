@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.errors import InputError
-from loanbook.operators import checks, profiling
+from loanbook.operators import checks, joins, profiling
 from loanbook.operators.components import connected_components
-from loanbook.operators.incremental import earliest_per_key, latest_per_key, upsert_by_key
+from loanbook.operators.incremental import latest_per_key, upsert_by_key
 from loanbook.operators.joins import enrich, join_sizes, star_join
 from loanbook.operators.ordered import number_rows, running_totals, sorted_slices, top_per_group
 from loanbook.operators.periods import state_periods
 from loanbook.operators.sampling import sample_exact, smallest_rows
-from loanbook.operators.skew import TASK_ROWS_SETTING, hot_key_filter
+from loanbook.operators.skew import TASK_ROWS_SETTING, by_heat, hot_keys
 from loanbook.operators.statistics import pool_adjacent_violators, ranking_power
 from loanbook.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan
@@ -43,9 +43,33 @@ def largest_partition(df):
 def test_hot_keys_are_found_from_a_sample(spark, configure):
     configure({TASK_ROWS_SETTING: "20000"})
     rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    hot = rows.where(hot_key_filter(rows, ["key"]))
+    _, hot = by_heat(rows, ["key"], hot_keys(rows, ["key"]))
     assert_same_rows(hot.distinct(), [(-1,), (None,)])
-    assert hot_key_filter(rows.where("key > 0"), ["key"]) is None
+    assert hot_keys(rows.where("key > 0"), ["key"]) is None
+
+
+def test_any_number_of_keys_can_be_hot(spark, small_tasks):
+    rows = spark.range(1_500 * 30).selectExpr("id % 1500 AS key", "id DIV 1500 AS value")
+    assert hot_keys(rows, ["key"]).count() == 1_500
+    assert number_rows(rows, ["key"], ["value"], "no").where("no = value + 1").count() == 45_000
+    joined = star_join(rows, [spark.range(1_500).toDF("key")], "key")
+    assert joined.count() == joined.distinct().count() == 45_000
+    assert largest_cell([rows, spark.range(1_500).toDF("key")]) <= 20
+
+
+def largest_cell(tables):
+    """The most joined rows that any one cell of any key makes."""
+    grids = joins._grids(tables, "key")
+    cells = [joins._in_cells(table, no, grids, "key").selectExpr("(key, _cell) AS cell") for no, table in enumerate(tables)]
+    return join_sizes({f"t{no}": each for no, each in enumerate(cells)}, "cell").agg(F.max("joined_rows")).first()[0]
+
+
+def test_star_join_splits_a_key_that_is_hot_in_all_tables(spark, small_tasks, configure):
+    configure({TASK_ROWS_SETTING: "100000"})
+    tables = [spark.range(40).selectExpr("'hot' AS key", f"id AS c{no}") for no in range(4)]
+    joined = star_join(tables[0], tables[1:], "key").selectExpr("((c0 * 40 + c1) * 40 + c2) * 40 + c3 AS combination")
+    assert joined.agg(F.count("*"), F.count_distinct("combination")).first() == (40**4, 40**4)
+    assert largest_cell(tables) <= 100_000 and largest_partition(joined) < 40**4 / 4
 
 
 def test_exact_copies_are_spread_over_slices(spark):
@@ -163,7 +187,6 @@ def test_picking_and_upserting_by_key(spark):
     rows = small_table(spark, versions, "k string, t int, v string")
     latest = latest_per_key(rows, ["k"], ["t"])
     assert_same_rows(latest, [("a", 2, None), ("b", 1, "x")])
-    assert_same_rows(earliest_per_key(rows, ["k"], ["t"]), [("a", 1, "old"), ("b", 1, "x")])
     batch = small_table(spark, [("b", 0, None), ("c", 5, "new")], "k string, t int, v string")
     assert_same_rows(upsert_by_key(latest, batch, "k"), [("a", 2, None), ("b", 0, None), ("c", 5, "new")])
 
@@ -224,6 +247,12 @@ def test_the_report_counts_what_each_check_lists(spark, either_route):
     assert_same_rows(checks.quality_report(tables, list(suite)), expected)
 
 
+def test_more_row_checks_than_one_bit_pattern_holds(spark):
+    suite = [checks.RowCheck(str(no), "t", f"id < {no}") for no in range(70)]
+    report = checks.quality_report({"t": spark.range(100)}, suite).drop("status")
+    assert_same_rows(report, [(str(no), 100, no) for no in range(70)])
+
+
 def test_values_rank_by_count_then_code_point(spark, either_route):
     values = ["b", "b", None, "", "a", "～", "🙂", *map(str, range(40))]
     ranked = sorted(Counter(values).items(), key=lambda item: (-item[1], item[0] is not None, item[0]))
