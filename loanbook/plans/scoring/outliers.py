@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.calendar import months_from
 from loanbook.functions.sql import literal, named, record, unfused
 from loanbook.operators.ordered import number_rows
+from loanbook.operators.profiling import exact_quantiles
 from loanbook.sources.scratch import checkpoint, temporary_table
 
 # Each stated value, and whether it is compared on a logarithmic scale.
@@ -39,6 +40,7 @@ REVIEW_DISTANCE = 5.11
 TRIM_AT = 4
 
 _NORMAL_5_TO_95 = 3.29
+_STEPS = 2**16
 
 
 def score_applications(loans: DataFrame) -> DataFrame:
@@ -95,16 +97,16 @@ def score_applications(loans: DataFrame) -> DataFrame:
 
 
 def review_queue(scored: DataFrame, min_distance: float = REVIEW_DISTANCE) -> DataFrame:
-    """The scored loans that are far out or contradict themselves, with a `review_rank`, oddest first."""
-    suspects = checkpoint(scored).where(f"anomaly_score >= {literal(min_distance)} OR contradictions != ''")
-    ranked = number_rows(suspects, [], [F.desc("anomaly_score"), "row_no"], "review_rank")
-    return ranked.select("review_rank", *scored.columns)
+    """Every scored loan with its `review_rank`, oddest first. It `needs_review` if far out or contradictory."""
+    ranked = number_rows(checkpoint(scored), [], [F.desc("anomaly_score"), "row_no"], "review_rank")
+    needs_review = f"anomaly_score >= {literal(min_distance)} OR contradictions != ''"
+    return ranked.select("review_rank", *named(needs_review=needs_review), *scored.columns)
 
 
 def _usual(applications: DataFrame, axes: list[str]) -> tuple[list[float], np.ndarray]:
     """The mean and inverse covariance of the applications that are complete and not extreme on any axis."""
-    ranges = applications.selectExpr(*(f"percentile_approx({axis}, array(0.05, 0.5, 0.95), 1000)" for axis in axes))
-    low, median, high = np.array([values or [0.0] * 3 for values in ranges.first()]).T
+    ranges = exact_quantiles(applications, {axis: f"rint({axis} * 1000) / 1000" for axis in axes}, (0.05, 0.5, 0.95))
+    low, median, high = np.array([ranges.get(axis, [0.0] * 3) for axis in axes]).T
     spread = np.where(high > low, (high - low) / _NORMAL_5_TO_95, 1.0)
 
     numbers = range(len(axes))
@@ -113,11 +115,12 @@ def _usual(applications: DataFrame, axes: list[str]) -> tuple[list[float], np.nd
     )
     bulk = scaled.where(" AND ".join(f"abs(z{no}) <= {TRIM_AT}" for no in numbers))
     pairs = list(combinations_with_replacement(numbers, 2))
-    sums = {f"s{no}": f"sum(z{no})" for no in numbers} | {f"s{i}_{j}": f"sum(z{i} * z{j})" for i, j in pairs}
-    size, *totals = bulk.select(*named(size="count(*)", **sums)).first()
+    # Sums of whole numbers come out the same in any order, so no rank depends on the partitioning.
+    terms = [*(f"z{no}" for no in numbers), *(f"z{i} * z{j}" for i, j in pairs)]
+    size, *totals = bulk.selectExpr("count(*)", *(f"sum(bigint(rint({term} * {_STEPS})))" for term in terms)).first()
 
     # One made-up uncorrelated observation keeps the matrix invertible, whatever the data.
-    averages = np.array([total or 0.0 for total in totals]) / (size + 1)
+    averages = np.array([total or 0.0 for total in totals]) / _STEPS / (size + 1)
     mean, moments = averages[: len(axes)], np.zeros((len(axes), len(axes)))
     for (i, j), average in zip(pairs, averages[len(axes) :], strict=True):
         moments[i, j] = moments[j, i] = average

@@ -54,5 +54,5 @@ def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans whose stated income, debts and credit history fit together least, ranked for review."""
+    """All loans ranked by how badly their stated income, debts and credit history fit together."""
     return outliers.review_queue(outliers.score_applications(read_loans(spark, data_dir, wide=True)))

@@ -14,6 +14,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.sql import first_match, literal, named, one_of, record, unfused
+from loanbook.operators.profiling import exact_quantiles
 from loanbook.operators.regression import fit_regression
 from loanbook.operators.statistics import pool_adjacent_violators
 from loanbook.plans.scoring.default_risk import default_examples, report_quality
@@ -97,15 +98,12 @@ def train_scorecard(loans: DataFrame, folder: str) -> DataFrame:
 
 def learn_scorecard(training: DataFrame) -> Scorecard:
     """Learn a card from resolved loans with their predictors and `is_default`."""
-    shares = ", ".join(f"{step / FINE_BANDS}D" for step in range(1, FINE_BANDS))
-    deciles = (f"percentile_approx({name}, array({shares}), 1000)" for name in APPLICATION_MEASURES)
-    size, defaults, *quantiles = training.selectExpr("count(*)", "count_if(is_default)", *deciles).first()
+    size, defaults = training.selectExpr("count(*)", "count_if(is_default)").first()
     book = Band(_BASE, "true", size, defaults)
 
-    cuts = {
-        name: sorted({round(value, 2) for value in values or ()})
-        for name, values in zip(APPLICATION_MEASURES, quantiles, strict=True)
-    }
+    shares = [step / FINE_BANDS for step in range(1, FINE_BANDS)]
+    deciles = exact_quantiles(training, {name: f"round({name}, 2)" for name in APPLICATION_MEASURES}, shares)
+    cuts = {name: sorted({round(value, 2) for value in deciles.get(name, ())}) for name in APPLICATION_MEASURES}
     banded = _bands(training, cuts, common_labels(training, size)) if 0 < defaults < size else {}
     kept = {name: bands for name, bands in banded.items() if _information_value(bands, book) >= MIN_INFORMATION_VALUE}
 

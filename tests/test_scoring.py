@@ -144,7 +144,7 @@ def test_segments_are_tight_and_settled(spark, loans, truth, tmp_path):
     assert_same_rows(stored, Counter(assigned.segment.tolist()).items())
 
 
-def test_the_scorecard_ranks_held_out_loans_and_explains_itself(spark, loans, truth, tmp_path):
+def test_the_scorecard_ranks_held_out_loans_and_explains_itself(spark, data_dir, loans, truth, tmp_path):
     result = scorecard.train_scorecard(loans, str(tmp_path))
     scores = with_truth(result, truth)
     trained, held_out = scores[scores.in_training], scores[~scores.in_training & scores.resolved]
@@ -152,6 +152,7 @@ def test_the_scorecard_ranks_held_out_loans_and_explains_itself(spark, loans, tr
     assert trained.default_probability.mean() == pytest.approx(trained.bad.mean(), abs=0.01)
 
     card = scorecard.Scorecard.load(spark, str(tmp_path / "model"))
+    assert_same_rows(QUERIES["scorecard_points"](spark, data_dir), card.table(spark))
     bands = pd.DataFrame(card.bands)
     average = (bands.points * bands.loan_count).groupby(bands.attribute).sum() / len(trained)
     tests = (f"({band.condition}) IS TRUE" for band in card.bands)
@@ -162,6 +163,16 @@ def test_the_scorecard_ranks_held_out_loans_and_explains_itself(spark, loans, tr
         assert list(scores.loc[row_no, "reason_1":"reason_3"].dropna()) == list(gaps[gaps < 0].index[:3])
 
 
+def test_scores_and_ranks_do_not_depend_on_the_partitioning(spark, loans, tmp_path):
+    def results(partitions):
+        dealt, folder = loans.repartition(partitions, "row_no"), tmp_path / str(partitions)
+        scores = sorted(scorecard.train_scorecard(dealt, str(folder)).collect())
+        queue = sorted(outliers.review_queue(outliers.score_applications(dealt)).collect())
+        return scores, scorecard.Scorecard.load(spark, str(folder / "model")), queue
+
+    assert results(1) == results(4) == results(17)
+
+
 def test_a_misfit_of_ordinary_values_leads_the_review_queue(spark):
     rng = np.random.default_rng(8)
 
@@ -174,7 +185,8 @@ def test_a_misfit_of_ordinary_values_leads_the_review_queue(spark):
     usual = [applicant(income, income // rng.uniform(4, 6)) for income in rng.integers(20_000, 200_000, 500)]
     planted = [applicant(21_000, 38_000), applicant(90_000, 18_000, pub_rec_bankruptcies="2"), applicant("n/a", 38_000)]
     queue = outliers.review_queue(outliers.score_applications(numbered_loans(books.extract(spark, planted + usual))))
-    misfit, contradictory = sorted(queue.collect())
+    assert sorted(row.review_rank for row in queue.collect()) == list(range(1, 504))
+    misfit, contradictory = sorted(queue.where("needs_review").collect())
     assert (misfit.review_rank, misfit.row_no) == (1, 1) and misfit.main_attribute in ("annual_income", "loan_amount")
     assert not misfit.has_extreme_value and not 1 / 5 < misfit.stated_value / misfit.expected_value < 5
     assert (contradictory.row_no, contradictory.contradictions) == (2, "more_bankruptcies_than_public_records")
