@@ -7,10 +7,15 @@ SEPARATOR = "-"
 NULL_TEXT = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*parts: str) -> str:
-    """The lower-case hex MD5 of `parts` as joined text. Null and the empty string hash differently."""
+def key_text(*parts: str) -> str:
+    """`parts` as one joined text, in which null and the empty string differ."""
     texts = ", ".join(f"coalesce(CAST({part} AS STRING), '{NULL_TEXT}')" for part in parts)
-    return f"md5(concat_ws('{SEPARATOR}', {texts}))"
+    return f"concat_ws('{SEPARATOR}', {texts})"
+
+
+def surrogate_key(*parts: str) -> str:
+    """The lower-case hex MD5 of the `key_text` of `parts`."""
+    return f"md5({key_text(*parts)})"
 
 
 # Identifies a loan across tables and loads by its raw natural key. Look-alike loans share it.

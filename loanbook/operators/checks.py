@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,8 @@ from loanbook.operators.joins import enrich
 
 Tables = Mapping[str, DataFrame]
 
+_PATTERN_BITS = 63
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -72,9 +75,8 @@ class Relationship:
 
     def violations(self, tables: Tables) -> DataFrame:
         """The rows whose key has no parent."""
-        children = tables[self.table].where(f"{quoted(self.column)} IS NOT NULL")
-        parents = tables[self.parent].selectExpr(f"{quoted(self.field)} AS {quoted(self.column)}")
-        return enrich(children, parents.distinct(), [self.column], "left_anti")
+        columns = tables[self.table].columns
+        return orphans(tables, [self], *columns).select(*columns)
 
 
 Check = RowCheck | Unique | AcceptedValues | Relationship
@@ -95,63 +97,66 @@ def is_outside(value: str, low: float | None, high: float | None) -> str:
     return f"({value} < {literal(low)} OR {value} > {literal(high)})"
 
 
-def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `check_name`, its table's `model_rows`, its `failures` and `status`.
+def orphans(tables: Tables, checks: Sequence[Relationship], *keep: str) -> DataFrame:
+    """The failures of relationship checks on one table, from one join: `check_name`, `from_field` and `keep`."""
 
-    However many checks there are, this is one query: an aggregate per table for the row checks, and
-    one shuffle of pre-aggregated values for all the checks that compare rows with each other.
-    """
-    numbered = list(enumerate(checks))
-    counts = [
-        _row_failures(tables[name], [(no, check) for no, check in numbered if check.table == name])
-        for name in dict.fromkeys(check.table for check in checks)
-    ]
-    if not all(isinstance(check, RowCheck) for check in checks):
-        counts.append(_value_failures(tables, numbered))
-
-    names = f"array({', '.join(literal(check.name) for check in checks)})"
-    per_check = reduce(DataFrame.union, counts).groupBy("check_no")
-    totals = per_check.agg(*named(model_rows="sum(model_rows)", failures="sum(failures)"))
-    return totals.selectExpr(
-        f"{names}[check_no] AS check_name", "model_rows", "failures", "if(failures = 0, 'pass', 'fail') AS status"
-    )
+    def keyed(check: Relationship, column: str) -> dict[str, str]:
+        return {"check_name": literal(check.name), "from_field": f"CAST({quoted(column)} AS STRING)"}
 
+    keys = rows_of(record(**keyed(check, check.column)) for check in checks)
+    children = tables[checks[0].table].selectExpr(keys, *map(quoted, keep)).where("from_field IS NOT NULL")
+    parents = reduce(DataFrame.union, (tables[each.parent].select(*named(**keyed(each, each.field))) for each in checks))
+    return enrich(children, parents.distinct(), ["check_name", "from_field"], "left_anti")
 
-def _row_failures(table: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
-    """A row for every check of one table, with the table's size and the failures of its row checks."""
-    failures = {
-        f"failures_{no}": f"count_if({check.failing})" if isinstance(check, RowCheck) else "0L"
-        for no, check in checks
-    }
-    totals = table.select(*named(model_rows="count(*)", **failures))
-    return totals.selectExpr(
-        rows_of(record(check_no=str(no), model_rows="model_rows", failures=f"failures_{no}") for no, _ in checks)
-    )
 
+def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """One row per check: `check_name`, its table's `model_rows`, its `failures` and `status`.
 
-def _value_failures(tables: Tables, checks: Sequence[tuple[int, Check]]) -> DataFrame:
-    """A row for every value that fails a check, with the number of failures that it accounts for."""
+    However many checks there are, each table is scanned once, into sightings that are counted by value
+    before the one shuffle. A row is sighted with each value that must be compared with other rows, and
+    with a bit pattern of the row checks that it fails. Equal values combine, whichever check wants them.
+    """
     sightings: dict[str, list[str]] = {}
-
-    def watch(table: str, no: int, value: str, is_parent: bool = False) -> None:
-        sighting = record(check_no=str(no), value=f"CAST({value} AS STRING)", is_parent=literal(is_parent))
-        sightings.setdefault(table, []).append(sighting)
-
-    outcomes = []
-    for no, check in checks:
+    counters: dict[str, str] = {}
+
+    def sight(table: str, value: str = "NULL", counter: int = -1, source: int = -1, failed: str = "0L") -> None:
+        seen = record(value=f"CAST({value} AS STRING)", counter=str(counter), source=str(source), failed=failed)
+        sightings.setdefault(table, []).append(seen)
+
+    def count_of(table: str, value: str) -> str:
+        no = len(counters)
+        sight(table, value, counter=no)
+        counters[f"seen_{no}"] = f"count_if(counter = {no})"
+        return f"seen_{no}"
+
+    sizes, failures, sources = {}, {}, 0
+    for table in dict.fromkeys(check.table for check in checks):
+        row_checks = [no for no, check in enumerate(checks) if check.table == table and isinstance(check, RowCheck)]
+        for group in list(batched(row_checks, _PATTERN_BITS)) or [()]:
+            bits = (f"if({checks[no].failing}, {1 << bit}L, 0L)" for bit, no in enumerate(group))
+            sight(table, source=sources, failed=" + ".join(["0L", *bits]))
+            sizes[table] = f"if(source = {sources}, size, 0)"
+            failures |= {no: f"{sizes[table]} * getbit(failed, {bit})" for bit, no in enumerate(group)}
+            sources += 1
+    for no, check in enumerate(checks):
         match check:
             case Unique():
-                watch(check.table, no, quoted(check.column))
-                outcomes.append(f"WHEN {no} THEN if(count(*) > 1, 1, 0)")
+                failures[no] = f"int({count_of(check.table, quoted(check.column))} > 1)"
             case AcceptedValues():
-                watch(check.table, no, f"if({check.rejected}, {quoted(check.column)}, NULL)")
-                outcomes.append(f"WHEN {no} THEN 1")
+                failures[no] = f"int({count_of(check.table, f'if({check.rejected}, {quoted(check.column)}, NULL)')} > 0)"
             case Relationship():
-                watch(check.table, no, quoted(check.column))
-                watch(check.parent, no, quoted(check.field), is_parent=True)
-                outcomes.append(f"WHEN {no} THEN if(bool_or(is_parent), 0, count(*))")
-
-    values = reduce(DataFrame.union, (tables[name].selectExpr(rows_of(seen)) for name, seen in sightings.items()))
-    per_value = values.where("value IS NOT NULL").groupBy("check_no", "value")
-    failed = per_value.agg(*named(failures=f"CASE check_no {' '.join(outcomes)} END")).where("failures > 0")
-    return failed.selectExpr("check_no", "0L AS model_rows", "failures")
+                parents = count_of(check.parent, quoted(check.field))
+                failures[no] = f"if({parents} = 0, {count_of(check.table, quoted(check.column))}, 0)"
+
+    seen = reduce(DataFrame.union, (tables[name].selectExpr(rows_of(records)) for name, records in sightings.items()))
+    counted = seen.where("value IS NOT NULL OR source >= 0").groupBy("value", "source", "failed")
+    outcomes = (
+        record(
+            check_name=literal(check.name),
+            model_rows=f"coalesce(sum({sizes[check.table]}), 0)",
+            failures=f"coalesce(sum({failures[no]}), 0)",
+        )
+        for no, check in enumerate(checks)
+    )
+    report = counted.agg(*named(size="count(*)", **counters)).selectExpr(rows_of(outcomes))
+    return report.selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from loanbook.functions import risk
 from loanbook.functions.calendar import years_before
-from loanbook.functions.hashing import LOAN_HASH, surrogate_key
+from loanbook.functions.hashing import LOAN_HASH, key_text, surrogate_key
 from loanbook.functions.parsing import READERS
-from loanbook.functions.sql import unfused
+from loanbook.functions.sql import named, unfused
 from loanbook.operators.ordered import number_rows, top_per_group
-from loanbook.schema import LOAN_COLUMNS, OTHER_COLUMNS, RAW_COLUMNS, require_columns
-from loanbook.sources.scratch import checkpoint
-from loanbook.sources.tables import scan_table
+from loanbook.operators.skew import sampled_share
+from loanbook.schema import LOAN_COLUMNS, NATURAL_KEY, OTHER_COLUMNS, RAW_COLUMNS, require_columns
+from loanbook.sources.tables import scan_table, small_table
 
 # The longest loan term. A loan this old has had the time to be repaid or to default.
 MATURITY_YEARS = 5
@@ -82,30 +82,41 @@ def filter_parsed(loans: DataFrame, condition: str) -> DataFrame:
     return loans.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
-def with_loan_keys(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_loan_keys(raw: DataFrame, within: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
     """Add `loan_hash`, `collision_rank` and a `loan_id` that is unique within each group of `within`.
 
     Look-alike loans share a hash, so they are ranked by their other columns and then by `row_no`,
     if there is one. No row is removed, and only exact copies can swap ids when the input is reordered.
+    Knowing the size of the `largest_group` of look-alikes saves a scan.
     """
     require_columns(raw, RAW_COLUMNS, "the raw loan table")
     order = [*OTHER_COLUMNS, *(["row_no"] if "row_no" in raw.columns else [])]
     hashed = raw.selectExpr("*", f"{LOAN_HASH} AS loan_hash")
-    ranked = number_rows(hashed, [*within, "loan_hash"], order, "collision_rank")
+    ranked = number_rows(hashed, [*within, "loan_hash"], order, "collision_rank", largest_group)
     return ranked.selectExpr("*", f"{surrogate_key('loan_hash', 'collision_rank')} AS loan_id")
 
 
-def keyed_loans_where(raw: DataFrame, condition: str) -> DataFrame:
-    """The typed loans that meet a rare condition, with the `loan_id` that each has in the whole table.
+def keyed_loans_where(raw: DataFrame, condition: str, *columns: str) -> DataFrame:
+    """The staged `columns` of the loans that meet a rare condition on them, after each one's `loan_id`.
 
-    An id depends only on the rows that share its hash. While those hashes are few enough to
-    broadcast, no other row is shuffled; beyond that the whole table is ranked.
+    An id depends only on the rows that share its hash. One narrow scan finds those hashes and, from a
+    sample, the size of their groups. While they are few enough to broadcast, no other row is shuffled;
+    beyond that the whole table is ranked.
     """
-    fingerprint = f"xxhash64({LOAN_HASH}) AS _fingerprint"
-    wanted = checkpoint(type_loans(raw, fingerprint).where(condition).select("_fingerprint"))
-    if wanted.count() <= MAX_BROADCAST_HASHES:
-        raw = checkpoint(raw.selectExpr("*", fingerprint).join(F.broadcast(wanted), "_fingerprint", "left_semi"))
-    return type_loans(with_loan_keys(raw), "loan_id").where(condition)
+    spark, fingerprint = raw.sparkSession, f"xxhash64({key_text(*NATURAL_KEY)})"
+    share = sampled_share(spark)
+    judged = raw.selectExpr(f"struct({', '.join(NATURAL_KEY)}) AS _key", *staged_columns(*columns))
+    judged = judged.selectExpr("_key.*", f"({condition}) IS TRUE AS wanted").where(f"wanted OR rand(0) < {share}")
+    groups = judged.groupBy(F.expr(f"{fingerprint} AS _wanted")).agg(
+        *named(size=f"if(bool_or(wanted), sum(if(wanted, 1, {1 / share}D)), NULL)")
+    )
+    found = groups.where("size IS NOT NULL").take(MAX_BROADCAST_HASHES + 1)
+    largest = None
+    if len(found) <= MAX_BROADCAST_HASHES:
+        hashes = small_table(spark, (row[:1] for row in found), "_wanted bigint")
+        raw = raw.join(F.broadcast(hashes), F.expr(f"{fingerprint} = _wanted"), "left_semi")
+        largest = int(max((row.size for row in found), default=0))
+    return type_loans(with_loan_keys(raw, largest_group=largest), "loan_id", only=columns).where(condition)
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
@@ -133,9 +144,9 @@ def numbered_loans(raw: DataFrame, *only: str, wide: bool = False) -> DataFrame:
     return classify(type_loans(raw, f"{unfused('row_no')} AS row_no" if wide else "row_no", only=only))
 
 
-def read_extract(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
-    """The raw loan table of a data folder. `wide` says that the job does heavy work on each row."""
-    return scan_table(spark, data_dir, "loan_extract", spread_by="row_no" if wide else None)
+def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw loan table of a data folder."""
+    return scan_table(spark, data_dir, "loan_extract")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,4 +161,4 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_loans(spark: SparkSession, data_dir: str, *only: str, wide: bool = False) -> DataFrame:
     """The extract as `numbered_loans`, with all staged columns or `only` some."""
-    return numbered_loans(read_extract(spark, data_dir, wide), *only, wide=wide)
+    return numbered_loans(read_extract(spark, data_dir), *only, wide=wide)

@@ -12,7 +12,7 @@ from loanbook.plans.warehouse.build import build, read_star
 from loanbook.plans.warehouse.dashboard import publish_dashboard
 from loanbook.plans.warehouse.refresh import refresh
 from loanbook.plans.warehouse.store import RAW_TABLE, Warehouse
-from loanbook.plans.warehouse.validate import validate
+from loanbook.plans.warehouse.validate import list_violations, validate
 from loanbook.running import side_by_side
 from loanbook.sources.csv_files import restore_files
 from loanbook.sources.scratch import new_folder
@@ -101,11 +101,12 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks after the latest load replaced the raw table: old fact rows have lost their dimensions."""
-    warehouse = _built_from_extract(spark, data_dir)
-    reports = read_reports(spark, data_dir)
-    latest_load = reports.where(reports.load_no == reports.selectExpr("max(load_no)").scalar())
-    build(warehouse, replace_table(distinct_reports(latest_load), warehouse.path(RAW_TABLE)))
-    return validate(warehouse)
+    return validate(_rebuilt_from_latest_load(spark, data_dir))
+
+
+def warehouse_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and values behind every failure that `rerun_warehouse` counts."""
+    return list_violations(_rebuilt_from_latest_load(spark, data_dir))
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +147,11 @@ def _built_from_extract(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     build(warehouse, read_extract(spark, data_dir))
     return warehouse
+
+
+def _rebuilt_from_latest_load(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _built_from_extract(spark, data_dir)
+    reports = read_reports(spark, data_dir)
+    latest_load = reports.where(reports.load_no == reports.selectExpr("max(load_no)").scalar())
+    build(warehouse, replace_table(distinct_reports(latest_load), warehouse.path(RAW_TABLE)))
+    return warehouse

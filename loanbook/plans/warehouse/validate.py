@@ -1,8 +1,11 @@
 """The standard checks on a built warehouse."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from loanbook.functions.risk import KNOWN_STATUS_LABELS
+from loanbook.functions.sql import literal, record, rows_of
 from loanbook.operators.checks import (
     AcceptedValues,
     Check,
@@ -10,14 +13,20 @@ from loanbook.operators.checks import (
     RowCheck,
     Unique,
     is_missing,
+    orphans,
     quality_report,
 )
 from loanbook.plans.quality.rules import REQUIRED_COLUMNS, ROW_RULES
 from loanbook.plans.warehouse.models import DIMENSION_KEYS
 from loanbook.plans.warehouse.store import FACT_TABLE, STAGED_TABLE, Warehouse
-from loanbook.sources.tables import replace_table
+from loanbook.sources.tables import replace_table, small_table
 
 REPORT_TABLE = "check_report"
+VIOLATIONS_TABLE = "check_violations"
+VIOLATIONS_SCHEMA = (
+    "check_name string, loan_id string, failed_value string, n_records bigint,"
+    " loan_amount double, funded_amount double, interest_rate double"
+)
 
 _NEVER_NULL = {
     "stg_loans": ("loan_id", *REQUIRED_COLUMNS),
@@ -38,14 +47,57 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
     RowCheck("assert_funded_not_exceeds_loan_amount", "stg_loans", ROW_RULES["overfunded"]),
     RowCheck("assert_interest_rate_in_valid_range", "stg_loans", ROW_RULES["rate_out_of_range"]),
 )
+# The values that explain why a row fails a check.
+_EVIDENCE = {
+    "loan_amount": "assert_funded_not_exceeds_loan_amount",
+    "funded_amount": "assert_funded_not_exceeds_loan_amount",
+    "interest_rate": "assert_interest_rate_in_valid_range",
+}
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """The outcome of every standard check on the stored tables."""
-    stored_as = {"stg_loans": STAGED_TABLE, "fct_loans": FACT_TABLE, **{name: name for name in DIMENSION_KEYS}}
-    return quality_report({model: warehouse.read(table) for model, table in stored_as.items()}, WAREHOUSE_CHECKS)
+    return quality_report(_checked_tables(warehouse), WAREHOUSE_CHECKS)
 
 
 def validate(warehouse: Warehouse, report_path: str | None = None) -> DataFrame:
     """Run the checks, store their report and return it. The checked tables stay as they are."""
     return replace_table(check_warehouse(warehouse), report_path or warehouse.path(REPORT_TABLE))
+
+
+def list_violations(warehouse: Warehouse, path: str | None = None) -> DataFrame:
+    """Store and return one row for each failure that `validate` counts. The checked tables stay as they are.
+
+    A repeated or unknown value is one row, with its `n_records`. Any other failure is one row of a model.
+    """
+    tables = _checked_tables(warehouse)
+    relationships = [check for check in WAREHOUSE_CHECKS if isinstance(check, Relationship)]
+    unrelated = orphans(tables, relationships, "loan_id").withColumnRenamed("from_field", "failed_value")
+    rows = [unrelated, *(_failing_rows(tables[model], model) for model in _NEVER_NULL)]
+    found = [each.selectExpr("*", "1L AS n_records") for each in rows] + [
+        check.violations(tables).toDF("failed_value", "n_records").selectExpr("*", f"{literal(check.name)} AS check_name")
+        for check in WAREHOUSE_CHECKS
+        if isinstance(check, Unique | AcceptedValues)
+    ]
+    none = small_table(warehouse.spark, [], VIOLATIONS_SCHEMA)
+    violations = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found, none)
+    return replace_table(violations, path or warehouse.path(VIOLATIONS_TABLE))
+
+
+def _checked_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    stored_as = {"stg_loans": STAGED_TABLE, "fct_loans": FACT_TABLE, **{name: name for name in DIMENSION_KEYS}}
+    return {model: warehouse.read(table) for model, table in stored_as.items()}
+
+
+def _failing_rows(table: DataFrame, model: str) -> DataFrame:
+    """The failures of all row checks of one model, from one scan."""
+    checks = [check for check in WAREHOUSE_CHECKS if isinstance(check, RowCheck) and check.table == model]
+    verdicts = (
+        record(
+            check_name=f"if({check.failing}, {literal(check.name)}, NULL)",
+            **{column: column if name == check.name else "double(NULL)" for column, name in _EVIDENCE.items()},
+        )
+        for check in checks
+    )
+    failing = table.where(" OR ".join(check.failing for check in checks))
+    return failing.selectExpr("loan_id", rows_of(verdicts)).where("check_name IS NOT NULL")
