@@ -38,8 +38,8 @@ def read_star(warehouse: Warehouse, *dimensions: str) -> DataFrame:
             # One row per calendar month at most.
             loans = loans.join(F.broadcast(warehouse.read(name)), F.expr("issue_date = date_day"), "left")
         else:
-            # These keys are hashes that are unique on both sides, so none can be hot.
-            loans = loans.join(warehouse.read(name).drop("loan_id"), models.DIMENSION_KEYS[name], "left")
+            # Every dimension's key is a hash of the unique `loan_id`. Joined on that, the fact is shuffled once.
+            loans = loans.join(warehouse.read(name).drop(models.DIMENSION_KEYS[name]), "loan_id", "left")
     return loans
 
 

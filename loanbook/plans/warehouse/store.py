@@ -2,15 +2,16 @@
 
 import atexit
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.errors import InputError
-from loanbook.functions.sql import literal, quoted
+from loanbook.functions.sql import literal, one_of, quoted
 from loanbook.plans.warehouse.facts import appended_fact
-from loanbook.plans.warehouse.models import LOAN_DIMENSIONS, STAGING
+from loanbook.plans.warehouse.models import LOAN_DIMENSIONS, STAGING, fct_loans
 from loanbook.sources import folders, scratch
 from loanbook.sources.batches import BatchedTable
 
@@ -18,6 +19,7 @@ RAW_TABLE = "raw_loans"
 STAGED_TABLE = "staged_loans"
 FACT_TABLE = "fct_loans"
 
+_FACT_FILES = "fct_loans_files"
 _SCHEMAS = {STAGED_TABLE: STAGING.schema, **{model.name: model.schema for model in LOAN_DIMENSIONS}}
 
 
@@ -73,17 +75,18 @@ class Warehouse:
         rows.write.saveAsTable(self.sql_name(table), "parquet", "overwrite", path=self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def materialize_view(self, view: str, expressions: list[str], table: str) -> None:
+    def materialize_view(self, view: str, expressions: Sequence[str], table: str, where: str = "true") -> None:
         """Define a named view that selects `expressions` from a named table."""
-        select = f"SELECT {', '.join(expressions)} FROM {self.sql_name(table)}"
+        select = f"SELECT {', '.join(expressions)} FROM {self.sql_name(table)} WHERE {where}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {select}")
 
     def register_fact(self) -> None:
-        """Name the fact in the catalog. SQL sees a new batch only once this is called after its commit."""
-        fact, name = self.fact, self.sql_name(FACT_TABLE)
+        """Name the fact in the catalog, as a view of just the batches that are committed by now."""
+        fact, name = self.fact, self.sql_name(_FACT_FILES)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({fact.schema}, batch bigint) USING parquet "
             f"PARTITIONED BY (batch, {', '.join(fact.partition_by)}) LOCATION {literal(fact.path)}"
         )
         self.spark.catalog.recoverPartitions(name)
+        self.materialize_view(FACT_TABLE, fct_loans.columns, _FACT_FILES, one_of("batch", fact.batches()))

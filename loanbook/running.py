@@ -8,14 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from loanbook.errors import InputError
+
 logger = logging.getLogger(__name__)
 
 
 def with_retries[T](name: str, step: Callable[[], T], retries: int, delay_seconds: float) -> T:
-    """Run a repeatable step, and after a failure up to `retries` more times."""
+    """Run a repeatable step, and after a failure up to `retries` more times. Unusable input stays unusable."""
     for attempt in range(1, retries + 1):
         try:
             return step()
+        except InputError:
+            raise
         except Exception:
             logger.exception("%s failed; retry %d of %d in %g s", name, attempt, retries, delay_seconds)
             time.sleep(delay_seconds)

@@ -18,6 +18,8 @@ from loanbook.sources import folders
 from loanbook.sources.tables import clustered, overwrite, small_table
 
 MARKER = "_COMMITTED"
+# Commits a batch and retires all before it, in one step.
+FRESH_START_MARKER = f"{MARKER}_AFRESH"
 
 
 @dataclass(frozen=True)
@@ -35,25 +37,22 @@ class BatchedTable:
         return folders.child(self.path, f"batch={batch}")
 
     def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        markers = folders.matching(self.spark, folders.child(self.folder("*"), MARKER))
-        return sorted(int(re.search(rf"batch=([0-9]+)/{MARKER}$", path)[1]) for path in markers)
+        """The numbers of the committed batches since the table last started over, ascending."""
+        markers = self._markers()
+        first = max((batch for batch, marker in markers.items() if marker == FRESH_START_MARKER), default=0)
+        return sorted(batch for batch in markers if batch >= first)
+
+    def superseded(self) -> list[str]:
+        """The folders of the batches before that, which the table no longer needs."""
+        return [self.folder(batch) for batch in sorted(self._markers().keys() - self.batches())]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Commit `rows` as the next batch, or as `batch` unless that is committed already."""
-        committed = self.batches()
-        if batch is None:
-            batch = max(committed, default=-1) + 1
-        if batch not in committed:
-            overwrite(self._arranged(rows), self.folder(batch), self.partition_by)
-            self._commit(batch)
+        self._write(rows, batch, MARKER)
 
     def replace(self, rows: DataFrame) -> None:
-        """Start the table over, with `rows` as its only batch."""
-        first = self._conformed(rows).selectExpr("*", "0L AS batch")
-        partition_by = ["batch", *self.partition_by]
-        overwrite(clustered(first, partition_by, self.sort_by), self.path, partition_by)
-        self._commit(0)
+        """Start the table over, with `rows` as its only batch. Until that is committed, the old rows stand."""
+        self._write(rows, None, FRESH_START_MARKER)
 
     def read(self, batches: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """The rows of the given batches, by default of all committed ones."""
@@ -72,11 +71,19 @@ class BatchedTable:
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names, *extra)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return clustered(self._conformed(rows), self.partition_by, self.sort_by)
+    def _markers(self) -> dict[int, str]:
+        paths = folders.matching(self.spark, folders.child(self.folder("*"), f"{MARKER}*"))
+        found = (re.search(r"batch=([0-9]+)/(\w+)$", path) for path in paths)
+        return {int(match[1]): match[2] for match in found}
 
-    def _commit(self, batch: int) -> None:
-        folders.create_file(self.spark, folders.child(self.folder(batch), MARKER))
+    def _write(self, rows: DataFrame, batch: int | None, marker: str) -> None:
+        committed = self._markers()
+        if batch is None:
+            batch = max(committed, default=-1) + 1
+        if batch not in committed:
+            arranged = clustered(self._conformed(rows), self.partition_by, self.sort_by)
+            overwrite(arranged, self.folder(batch), self.partition_by)
+            folders.create_file(self.spark, folders.child(self.folder(batch), marker))
 
 
 class KeyedTable:

@@ -57,12 +57,9 @@ def test_publishing_without_a_destination_warns(rows, caplog):
     assert "No destination" in caplog.text
 
 
-def test_only_tables_of_few_small_files_are_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for name, files in (("one", 1), ("many", cores)):
-        spark.range(0, 1_000, numPartitions=files).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert "Exchange" not in physical_plan(scan_table(spark, str(tmp_path), "many", spread_by="id"))
-    assert scan_table(spark, str(tmp_path), "one", spread_by="id").rdd.getNumPartitions() == cores
+def test_no_table_is_shuffled_for_being_small(spark, tmp_path):
+    spark.range(0, 1_000, numPartitions=1).write.parquet(str(tmp_path / "one.parquet"))
+    assert "Exchange" not in physical_plan(scan_table(spark, str(tmp_path), "one"))
 
 
 def test_a_stopped_append_is_invisible_and_repeatable(spark, rows, tmp_path, monkeypatch):
@@ -76,8 +73,11 @@ def test_a_stopped_append_is_invisible_and_repeatable(spark, rows, tmp_path, mon
     table.append(rows())
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
     assert table.read_last().isEmpty()
+    stop_before_commit(monkeypatch, lambda: table.replace(rows((3, "lost"))))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b")])
     table.replace(rows((3, "c")))
-    assert_same_rows(table.read(with_batch=True), [(3, "c", 0)])
+    assert_same_rows(table.read(with_batch=True), [(3, "c", 3)])
+    assert table.superseded() == [table.folder(batch) for batch in range(3)]
 
 
 def test_merges_write_only_their_rows_until_compaction(spark, rows, tmp_path, monkeypatch):

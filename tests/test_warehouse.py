@@ -1,6 +1,7 @@
 """Loading, building, extending and checking a stored warehouse. All loans are made up."""
 
 import re
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,19 +13,21 @@ from loanbook.plans import loans
 from loanbook.plans.ingest.load import LoadSettings, load_raw, stamp_loaded_at
 from loanbook.plans.profiling.explore import explore
 from loanbook.plans.quality.rules import quarantine
+from loanbook.plans.reports import ledger as ledgers
 from loanbook.plans.reports.defaults import default_rates
 from loanbook.plans.reports.ledger import ledger
 from loanbook.plans.warehouse import facts, models
 from loanbook.plans.warehouse import refresh as refreshing
-from loanbook.plans.warehouse.build import build
+from loanbook.plans.warehouse.build import build, read_star
 from loanbook.plans.warehouse.dashboard import publish_dashboard
 from loanbook.plans.warehouse.store import FACT_TABLE, RAW_TABLE, Warehouse
-from loanbook.plans.warehouse.validate import validate
+from loanbook.plans.warehouse.validate import list_violations, validate
 from loanbook.sources import folders
+from loanbook.sources.batches import MARKER
 from loanbook.sources.tables import Destination
 from tests import books
 from tests.books import loan
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import QUERIES, assert_matches_sql, assert_same_rows, physical_plan
 
 MATURED = [loan(issue_d=month, dti=str(no)) for no, month in enumerate(["Nov-2012", "Dec-2013"] * 20)]
 MATURED += [loan(issue_d="Dec-2013")] * 3
@@ -60,8 +63,8 @@ def test_ids_are_unique_and_survive_reordering(spark, either_route):
 
 def test_a_subset_keeps_its_ids_when_it_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(loans, "MAX_BROADCAST_HASHES", 1)
-    raw = books.extract(spark, [loan(grade=grade) for grade in "ABCC"])
-    subset = loans.keyed_loans_where(raw, "grade = 'C'").select("loan_id")
+    raw = books.extract(spark, [loan(grade=grade, dti=dti) for grade in "ABCC" for dti in "12"])
+    subset = loans.keyed_loans_where(raw, "grade = 'C'", "grade").select("loan_id")
     assert "Broadcast" not in physical_plan(subset)
     assert_same_rows(subset, models.stg_loans(raw).where("grade = 'C'").select("loan_id"))
 
@@ -73,10 +76,18 @@ def test_marts_take_one_shuffle_and_no_join(spark, data_root):
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_a_report_reads_only_its_columns(spark, data_root):
+def test_a_report_reads_only_its_columns_and_those_once(spark, data_root, monkeypatch):
+    plans, store = [], ledgers.checkpoint
+    monkeypatch.setattr(ledgers, "checkpoint", lambda totals: plans.append(physical_plan(totals)) or store(totals))
     report = default_rates(ledger(loans.read_loans(spark, str(data_root / "sf0.001"))), by=["state"])
-    scans = set(re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(report)))
-    assert scans == {"addr_state:string,loan_status:string,issue_d:string", "issue_d:string"}
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", "".join([*plans, physical_plan(report)]))
+    assert scans == ["addr_state:string,loan_status:string,issue_d:string"]
+
+
+def test_the_star_shuffles_each_table_once(spark, warehouse, configure):
+    build(warehouse, books.extract(spark, FILE))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert physical_plan(read_star(warehouse, *models.DIMENSION_KEYS)).count("Exchange") == 4
 
 
 def test_declared_schemas_are_those_of_the_models(spark):
@@ -134,7 +145,7 @@ def test_a_build_names_its_tables_and_views(spark, warehouse):
     assert_same_rows(spark.table("tested.stg_loans"), staged)
     assert_same_rows(spark.table("tested.dim_date"), models.dim_date(staged))
     for model in (*models.INTERMEDIATE_MODELS, *models.LOAN_DIMENSIONS, models.fct_loans):
-        assert_same_rows(spark.table(f"tested.{model.name}").select(*model.columns), model(staged))
+        assert_same_rows(spark.table(f"tested.{model.name}"), model(staged))
 
 
 def test_a_build_names_the_missing_columns(spark, warehouse):
@@ -181,12 +192,64 @@ def test_validation_changes_no_table(spark, warehouse, tmp_path):
     assert report.count() == 17 and file_versions(warehouse.root) == stored
 
 
-def test_a_refresh_stopped_while_writing_the_fact_can_be_started_again(warehouse, source, monkeypatch):
-    def die(*_):
-        raise OSError("stopped")
+def test_violations_are_the_rows_behind_the_failures(spark, warehouse):
+    build(warehouse, books.extract(spark, [loan(dti="1")]))
+    planted = [loan(int_rate="61%", funded_amnt="10001"), loan(loan_status="Issued"), loan(loan_status="Issued")]
+    build(warehouse, books.extract(spark, planted))
+    expected = [
+        *((f"relationships_fct_loans_{key}", "md5", 1, None, None) for key in models.DIMENSION_KEYS.values()),
+        ("accepted_values_stg_loans_loan_status", "Issued", 2, None, None),
+        ("assert_funded_not_exceeds_loan_amount", None, 1, 10_001.0, None),
+        ("assert_interest_rate_in_valid_range", None, 1, None, 61.0),
+    ]
+    value = "if(failed_value = md5(loan_id), 'md5', failed_value)"
+    listed = list_violations(warehouse).selectExpr("check_name", value, "n_records", "funded_amount", "interest_rate")
+    assert_same_rows(listed, expected)
+    assert failures(validate(warehouse)) == {name: 1 for name, *_ in expected}
+
+
+@contextmanager
+def stopped_before_the_commit(monkeypatch):
+    create_file = folders.create_file
+
+    def die(spark, path, *content):
+        if MARKER in path:
+            raise OSError("stopped")
+        create_file(spark, path, *content)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(folders, "create_file", die)
+        yield
+
+
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_a_stopped_fact_write_is_invisible_to_the_library_and_to_sql(spark, warehouse, monkeypatch, full_refresh):
+    raw = books.extract(spark, MATURED)
+    build(warehouse, raw)
+    before = warehouse.read(FACT_TABLE).drop("issue_year").collect()
+    with stopped_before_the_commit(monkeypatch):
+        build(warehouse, books.extract(spark, FILE), full_refresh)
+    assert_same_rows(spark.table("tested.fct_loans"), before)
+    build(warehouse, raw)
+    assert_same_rows(spark.table("tested.fct_loans"), before)
+    assert_same_rows(warehouse.read(FACT_TABLE).drop("issue_year"), before)
+
+
+@pytest.mark.parametrize("name", ["publish_raw_table", "load_raw_loans", "refresh_warehouse"])
+def test_jobs_publish_where_the_session_says(spark, data_root, tmp_path, configure, name):
+    configure({"spark.loanbook.publish.location": str(tmp_path / "copy"), "spark.loanbook.publish.format": "orc"})
+    QUERIES[name](spark, str(data_root / "sf0.001"))
+    assert spark.read.orc(str(tmp_path / "copy")).count() > 50
+
+
+def test_unusable_input_is_not_retried(warehouse, tmp_path, caplog):
+    with pytest.raises(InputError):
+        refreshing.refresh(warehouse, str(tmp_path / "mistyped"), retry_delay_seconds=0)
+    assert "retry" not in caplog.text
+
+
+def test_a_refresh_stopped_while_writing_the_fact_can_be_started_again(warehouse, source, monkeypatch):
+    with stopped_before_the_commit(monkeypatch):
         refreshing.refresh(warehouse, source, retries=0)
     for _ in range(2):
         report = refreshing.refresh(warehouse, source)
