@@ -23,6 +23,11 @@ def month_end_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.month_end_portfolio(read_reports(spark, data_dir))
 
 
+def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly close: each month's change in balance by new loans, repayments, charge-offs and adjustments."""
+    return states.balance_rollforward(read_reports(spark, data_dir))
+
+
 def lifetime_default_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a current or delinquent loan ends in default, by risk tier."""
     return lifetime_default_probabilities(read_reports(spark, data_dir))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import month_index, year_month
-from loanbook.functions.hashing import LOAN_HASH
-from loanbook.functions.sql import named
+from loanbook.functions.hashing import LOAN_HASH, surrogate_key
+from loanbook.functions.risk import RESOLVED_STATUSES
+from loanbook.functions.sql import first_match, named, one_of
 from loanbook.operators.incremental import latest_per_key
 from loanbook.operators.periods import state_periods
 from loanbook.plans.loans import classify, type_loans
+from loanbook.schema import ISSUE_COLUMNS
 from loanbook.sources.scratch import checkpoint
 
 REPORT_ORDER = ("reported_at", "report_id")
-STATE_COLUMNS = ("grade", "loan_status", "outstanding_principal", "total_payment")
+STATE_COLUMNS = ("grade", "loan_status", "outstanding_principal", "total_payment", "total_received_interest")
 
 # A loan has one row per calendar month in these windows, however often it was reported.
 _BY_MONTH = "OVER (PARTITION BY loan_hash ORDER BY month)"
@@ -87,23 +89,66 @@ def month_end_portfolio(reports: DataFrame) -> DataFrame:
     )
 
 
+def balance_rollforward(reports: DataFrame) -> DataFrame:
+    """Each reported month's change in balance, explained by new loans, adjustments, charge-offs and repayments.
+
+    A loan that is silent in a month changes nothing, so only reported states are compared, and the balances
+    are the running total of the changes. A null balance counts as 0, and a change to or from it is an adjustment.
+    """
+    states = monthly_states(reports, "outstanding_principal AS balance", "total_received_interest AS interest")
+    earlier = f"lag(balance) {_BY_MONTH}"
+    causes = [
+        (f"lag(month) {_BY_MONTH} IS NULL", "'added'"),
+        (f"(balance <= {earlier}) IS NOT TRUE", "'adjusted'"),
+        ("risk_status = 'default'", "'charged_off'"),
+    ]
+    changes = states.select(
+        *named(
+            year_month=year_month("reported_at"),
+            cause=first_match(causes, "'repaid'"),
+            change=f"coalesce(balance, 0) - coalesce({earlier}, 0)",
+            collected=f"interest - lag(interest) {_BY_MONTH}",
+        )
+    )
+    # These windows run on one row per month.
+    so_far = "sum(sum(change)) OVER (ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    signs = {"added": 1, "adjusted": 1, "charged_off": -1, "repaid": -1}
+    amounts = {
+        "opening_balance": so_far.format("1 PRECEDING"),
+        **{cause: f"sum(if(cause = '{cause}', {sign} * change, 0))" for cause, sign in signs.items()},
+        "closing_balance": so_far.format("CURRENT ROW"),
+        "interest_collected": "sum(collected)",
+    }
+    in_cents = {name: f"round(coalesce({amount}, 0), 2)" for name, amount in amounts.items()}
+    return changes.groupBy("year_month").agg(*named(**in_cents))
+
+
 def status_drift(extract: DataFrame, reports: DataFrame) -> DataFrame:
     """The extract's loans by their stored and their latest known risk status, with both balances.
 
     A fact that only gains later issue months keeps the stored side for good, so every row in which
     the two differ is an error in the reports built on it. Unreported loans count as unchanged.
+
+    A report restates one loan: the one that agrees with it in every column fixed at issue and is not
+    yet paid or charged off. Where several do, they keep their balance and their status is `ambiguous`.
     """
-    stored = classify(type_loans(extract, f"{LOAN_HASH} AS loan_hash")).groupBy("loan_hash", "risk_status")
+    identity = f"{surrogate_key(*ISSUE_COLUMNS)} AS identity"
+    stored = classify(type_loans(extract, identity, only=STATE_COLUMNS)).groupBy("identity", "risk_status")
     stored = stored.agg(*named(loans="count(*)", balance="sum(outstanding_principal)"))
-    states = typed_reports(reports).select(
-        "loan_hash", *REPORT_ORDER, *named(reported_status="risk_status", reported_balance="outstanding_principal")
+    # A window here holds one row per status at most.
+    is_running = f"NOT {one_of('risk_status', RESOLVED_STATUSES)}"
+    stored = stored.selectExpr("*", f"sum(if({is_running}, loans, 0)) OVER (PARTITION BY identity) AS candidates")
+
+    states = classify(type_loans(reports, identity, *REPORT_ORDER, only=STATE_COLUMNS)).select(
+        "identity", *REPORT_ORDER, *named(reported_status="risk_status", reported_balance="outstanding_principal")
     )
-    compared = stored.join(latest_per_key(states, ["loan_hash"], REPORT_ORDER), "loan_hash", "left")
-    statuses = named(stored_status="risk_status", latest_status="coalesce(reported_status, risk_status)")
-    return compared.groupBy(*statuses).agg(
+    compared = stored.join(latest_per_key(states, ["identity"], REPORT_ORDER), "identity", "left")
+    is_restated = f"report_id IS NOT NULL AND {is_running}"
+    latest_status = f"if({is_restated}, if(candidates = 1, reported_status, 'ambiguous'), risk_status)"
+    return compared.groupBy(*named(stored_status="risk_status", latest_status=latest_status)).agg(
         *named(
             loan_count="sum(loans)",
             stored_balance="coalesce(sum(balance), 0)",
-            latest_balance="coalesce(sum(if(report_id IS NULL, balance, loans * reported_balance)), 0)",
+            latest_balance=f"coalesce(sum(if({is_restated} AND candidates = 1, reported_balance, balance)), 0)",
         )
     )

@@ -89,6 +89,8 @@ NATURAL_KEY = (
     "revol_bal",
 )
 OTHER_COLUMNS = tuple(name for name in RAW_COLUMNS if name not in NATURAL_KEY)
+# The status and the last eight columns change during a loan's life. All others are fixed at issue.
+ISSUE_COLUMNS = tuple(name for name in RAW_COLUMNS[:-8] if name != "loan_status")
 
 
 def text_schema(names: Iterable[str]) -> StructType:
