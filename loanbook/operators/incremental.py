@@ -26,16 +26,7 @@ def upsert_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row with the highest `order_by` for each key. Works on streams too."""
-    return _pick_per_key(df, keys, order_by, "max")
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row with the lowest `order_by` for each key. Works on streams too."""
-    return _pick_per_key(df, keys, order_by, "min")
-
-
-def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str) -> DataFrame:
     # An aggregate, unlike a window, shuffles one candidate per key and task however hot the key is.
     fields = [*order_by, *(name for name in df.columns if name not in (*keys, *order_by))]
-    picked = df.groupBy(*keys).agg(F.expr(f"{pick}(struct({', '.join(map(quoted, fields))})) AS _row"))
+    picked = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(map(quoted, fields))})) AS _row"))
     return picked.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))

@@ -5,17 +5,21 @@ the loans that it mentions, and the order of arrival does not matter.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanbook.functions.hashing import LOAN_HASH
 from loanbook.functions.sql import named
-from loanbook.operators.incremental import earliest_per_key, latest_per_key
+from loanbook.operators.incremental import latest_per_key
+from loanbook.operators.regression import Regression
 from loanbook.plans.history.states import REPORT_ORDER, typed_reports
 from loanbook.plans.loans import classify, type_loans
 from loanbook.plans.reports.ledger import DEFAULT_RATE
+from loanbook.plans.scoring.predictors import with_predictors
 from loanbook.sources import folders
 from loanbook.sources.batches import BatchedTable, KeyedTable
-from loanbook.sources.scratch import temporary_table
-from loanbook.streaming.runner import StreamJob, computed
+from loanbook.streaming.changes import signed_changes
+from loanbook.streaming.runner import StreamJob, add_to_totals, state_seed
 
 _REPORT = "loan_hash string, report_id bigint, reported_at timestamp_ntz"
 
@@ -24,62 +28,78 @@ def latest_states(reports: DataFrame, folder: str) -> StreamJob:
     """Keep `loan_states`: each loan's status, balance and receipts as of its latest report."""
     schema = f"{_REPORT}, risk_status string, outstanding_principal double, total_payment double"
     states = KeyedTable(reports.sparkSession, folders.child(folder, "loan_states"), schema, "loan_hash")
-    updates = _latest(reports, "risk_status", "outstanding_principal", "total_payment")
+    stated = typed_reports(reports).select(*StructType.fromDDL(schema).names)
+    updates = latest_per_key(stated, ["loan_hash"], REPORT_ORDER)
     return StreamJob(folder, updates, states, states.merge, states.read)
 
 
 def default_rates(reports: DataFrame, folder: str) -> StreamJob:
-    """Keep `default_rate_by_grade`, in which each loan counts once, under its latest grade and status."""
-    spark = reports.sparkSession
-    loans = KeyedTable(
-        spark, folders.child(folder, "loan_grades"), "loan_hash string, grade string, risk_status string", "loan_hash"
-    )
+    """Keep `default_rate_by_grade`, in which each loan counts once, under its latest grade and status.
+
+    A loan that changes is taken out of its old totals and put into its new ones, so none is counted again.
+    """
     summary = BatchedTable(
-        spark,
+        reports.sparkSession,
         folders.child(folder, "default_rate_by_grade"),
-        "grade string, loan_count bigint, default_count bigint, late_count bigint, default_rate double",
+        "grade string, loan_count bigint, default_count bigint, late_count bigint",
     )
 
-    def apply(updates: DataFrame, batch: int) -> None:
-        with computed(updates):
-            loans.merge(updates, batch)
-        counts = named(
-            loan_count="count(*)",
-            default_count="count_if(risk_status = 'default')",
-            late_count="count_if(risk_status = 'late')",
+    def apply(changes: DataFrame, batch: int) -> None:
+        amounts = named(
+            loan_count="sign",
+            default_count="if(risk_status = 'default', sign, 0)",
+            late_count="if(risk_status = 'late', sign, 0)",
         )
-        grades = loans.read().groupBy("grade").agg(*counts)
-        summary.append(grades.selectExpr("*", f"{DEFAULT_RATE} AS default_rate"), batch)
+        add_to_totals(summary, ["grade"], changes.select("grade", *amounts), batch)
+
+    def result() -> DataFrame:
+        return summary.read_last().where("loan_count > 0").selectExpr("*", f"{DEFAULT_RATE} AS default_rate")
 
-    return StreamJob(folder, _latest(reports, "grade", "risk_status"), summary, apply, summary.read_last)
+    changes = signed_changes(typed_reports(reports), "loan_hash", *REPORT_ORDER, ["grade", "risk_status"])
+    return StreamJob(folder, changes, summary, apply, result)
 
 
 def new_default_alerts(reports: DataFrame, book: DataFrame, folder: str) -> StreamJob:
     """Keep `alerts`: one per loan of the raw `book` that was not in default there and is reported so now.
 
-    An alert names the earliest such report. A later cure does not withdraw it.
+    An alert names the earliest such report. A later cure does not withdraw it. The book is read only
+    when the job first starts: it enters the state store with the first batch.
     """
-    schema = f"{_REPORT}, book_loans bigint, book_exposure double"
-    alerts = KeyedTable(reports.sparkSession, folders.child(folder, "alerts"), schema, "loan_hash")
-    per_loan = classify(type_loans(book, f"{LOAN_HASH} AS loan_hash")).groupBy("loan_hash")
-    totals = per_loan.agg(
-        *named(
+    spark, totals = reports.sparkSession, "book_loans bigint, book_exposure double"
+    alerts = KeyedTable(spark, folders.child(folder, "alerts"), f"{_REPORT}, {totals}", "loan_hash")
+    watched = BatchedTable(spark, folders.child(folder, "watched_loans"), f"loan_hash string, {totals}")
+
+    def summarise_book() -> DataFrame:
+        per_loan = classify(type_loans(book, f"{LOAN_HASH} AS loan_hash")).groupBy("loan_hash")
+        summed = named(
             book_loans="count(*)",
             book_exposure="coalesce(sum(outstanding_principal), 0)",
             has_default="bool_or(is_default)",
         )
-    )
-    # Stored once, so that no batch hashes and groups the book again.
-    watched = temporary_table(totals.where("NOT has_default").drop("has_default"))
+        return per_loan.agg(*summed).where("NOT has_default")
 
-    def apply(updates: DataFrame, batch: int) -> None:
-        with computed(updates):
-            alerts.merge(updates.join(watched, "loan_hash"), batch)
+    seed = state_seed(watched, summarise_book)
+    defaults = typed_reports(reports).where("is_default").select("loan_hash", F.struct(*REPORT_ORDER).alias("report"))
+    known = defaults.unionByName(seed, allowMissingColumns=True).groupBy("loan_hash")
+    known = known.agg(*named(report="min(report)", book_loans="max(book_loans)", book_exposure="max(book_exposure)"))
+    raised = known.where("report IS NOT NULL AND book_loans IS NOT NULL").select("*", "report.*")
+    return StreamJob(folder, raised, alerts, alerts.merge, alerts.read)
 
-    defaults = typed_reports(reports).where("is_default").select("loan_hash", *REPORT_ORDER)
-    return StreamJob(folder, earliest_per_key(defaults, ["loan_hash"], REPORT_ORDER), alerts, apply, alerts.read)
 
+def new_loan_scores(reports: DataFrame, book: DataFrame, model: Regression, folder: str) -> StreamJob:
+    """Keep `new_loan_scores`: the default probability of each reported loan that the raw `book` lacks.
 
-def _latest(reports: DataFrame, *columns: str) -> DataFrame:
-    states = typed_reports(reports).select("loan_hash", *REPORT_ORDER, *columns)
-    return latest_per_key(states, ["loan_hash"], REPORT_ORDER)
+    A loan is scored from its earliest report, also if that arrives late. As for alerts, the book is read once.
+    """
+    spark, scored = reports.sparkSession, "credit_risk_tier string, default_probability double"
+    scores = KeyedTable(spark, folders.child(folder, "new_loan_scores"), f"{_REPORT}, {scored}", "loan_hash")
+    standing = BatchedTable(spark, folders.child(folder, "standing_loans"), "loan_hash string")
+    seed = state_seed(standing, lambda: book.selectExpr(f"{LOAN_HASH} AS loan_hash").distinct())
+
+    loans = classify(type_loans(reports, f"{LOAN_HASH} AS loan_hash", *REPORT_ORDER))
+    applicants = with_predictors(loans, "loan_hash", *REPORT_ORDER, "credit_risk_tier")
+    report = F.struct(*REPORT_ORDER, "credit_risk_tier", *named(default_probability=model.prediction))
+    seen = applicants.select("loan_hash", report.alias("report")).unionByName(seed, allowMissingColumns=True)
+    known = seen.groupBy("loan_hash").agg(*named(earliest="min(report)", is_new="bool_and(report IS NOT NULL)"))
+    updates = known.where("is_new").select("loan_hash", "earliest.*")
+    return StreamJob(folder, updates, scores, scores.merge, lambda: scores.read().drop("reported_at"))

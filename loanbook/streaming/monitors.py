@@ -10,7 +10,7 @@ from loanbook.plans.reports.ledger import AVERAGE_RATE
 from loanbook.schema import NATURAL_KEY
 from loanbook.sources import folders
 from loanbook.sources.batches import BatchedTable
-from loanbook.streaming.runner import StreamJob, add_to_totals, first_sightings
+from loanbook.streaming.runner import StreamJob, add_to_totals, first_sightings, sightings
 
 # The rules behind each count of the quality monitor.
 MONITORED_RULES = {
@@ -30,8 +30,8 @@ def issuance_trend(reports: DataFrame, folder: str) -> StreamJob:
         "year_month string, loan_count bigint, funded_volume double, rate_sum double, rated_count bigint",
     )
 
-    def apply(new_loans: DataFrame, batch: int) -> None:
-        typed = new_loans.selectExpr(*staged_columns("issue_date", "funded_amount", "interest_rate"))
+    def apply(loans: DataFrame, batch: int) -> None:
+        typed = first_sightings(loans).selectExpr(*staged_columns("issue_date", "funded_amount", "interest_rate"))
         amounts = named(
             year_month=year_month("issue_date"),
             loan_count="1L",
@@ -45,7 +45,7 @@ def issuance_trend(reports: DataFrame, folder: str) -> StreamJob:
         months = trend.read_last()
         return months.selectExpr("year_month", "loan_count", "funded_volume", f"{AVERAGE_RATE} AS average_rate")
 
-    return StreamJob(folder, first_sightings(reports.select(*NATURAL_KEY)), trend, apply, result)
+    return StreamJob(folder, sightings(reports.select(*NATURAL_KEY)), trend, apply, result)
 
 
 def quality_monitor(reports: DataFrame, folder: str) -> StreamJob:
@@ -59,7 +59,8 @@ def quality_monitor(reports: DataFrame, folder: str) -> StreamJob:
         "report_id", *named(report_day="CAST(reported_at AS DATE)", **breaches)
     )
 
-    def apply(new_reports: DataFrame, batch: int) -> None:
-        add_to_totals(daily, ["report_day"], new_reports.selectExpr("* EXCEPT (report_id)", "1 AS report_count"), batch)
+    def apply(seen: DataFrame, batch: int) -> None:
+        amounts = first_sightings(seen).selectExpr("* EXCEPT (report_id)", "1 AS report_count")
+        add_to_totals(daily, ["report_day"], amounts, batch)
 
-    return StreamJob(folder, first_sightings(judged), daily, apply, daily.read_last)
+    return StreamJob(folder, sightings(judged), daily, apply, daily.read_last)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.plans.loans import read_extract, read_records
-from loanbook.sources.csv_files import restore_files, stream_csv
+from loanbook.operators.regression import Regression
+from loanbook.plans.loans import read_extract, read_loans, read_records
+from loanbook.plans.scoring.default_risk import default_examples, learn_default
+from loanbook.sources.csv_files import arriving_files, restore_files
 from loanbook.sources.scratch import new_folder
 from loanbook.sources.tables import table_path
 from loanbook.streaming import loan_states, monitors
@@ -14,8 +16,7 @@ from loanbook.streaming.runner import FILES_PER_BATCH, stream_reports
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each archived loan file exactly once, and account for its loaded and rejected records."""
     landing = restore_files(read_records(spark, data_dir))
-    records = stream_csv(spark, landing, FILES_PER_BATCH, in_pieces=True)
-    return ingest_files(records, new_folder(spark, "stream")).catch_up()
+    return ingest_files(arriving_files(spark, landing, FILES_PER_BATCH), new_folder(spark, "stream")).catch_up()
 
 
 def stream_latest_loan_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,14 @@ def stream_new_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_states.new_default_alerts(_reports(spark, data_dir), book, new_folder(spark, "stream")).catch_up()
 
 
+def stream_score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan that the extract lacks, scored as its reports arrive by the default model stored beforehand."""
+    path = new_folder(spark, "model")
+    learn_default(default_examples(read_loans(spark, data_dir, wide=True), to_score="false")).save(path)
+    book, model = read_extract(spark, data_dir), Regression.load(spark, path)
+    return loan_states.new_loan_scores(_reports(spark, data_dir), book, model, new_folder(spark, "stream")).catch_up()
+
+
 def stream_issuance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live loan count and funded volume by issue month, counting each loan once."""
     return monitors.issuance_trend(_reports(spark, data_dir), new_folder(spark, "stream")).catch_up()

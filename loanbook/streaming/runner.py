@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source, their restartable runner and two kinds of state."""
+"""What the streaming jobs share: their source, their restartable runner and their kinds of state."""
 
 import re
 import threading
@@ -81,16 +81,27 @@ def computed(updates: DataFrame) -> Iterator[None]:
         yield
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first appears.
+def state_seed(table: BatchedTable, rows: Callable[[], DataFrame]) -> DataFrame:
+    """A stream that brings all of `rows()` in a job's first batch, and nothing later. They are computed only once."""
+    if not table.batches():
+        table.append(rows())
+    return table.spark.readStream.schema(table.schema).parquet(table.folder(0))
 
-    Unlike `dropDuplicates`, an aggregate combines copies before the shuffle, so a much repeated row
-    does not swamp one task. In a stream, `current_timestamp` is the same throughout a batch, even
-    when the batch is replayed, and so tells batches apart.
+
+def sightings(stream: DataFrame) -> DataFrame:
+    """A stream's rows, together with how often each of them has been seen so far. See `first_sightings`."""
+    totals = stream.groupBy(*stream.columns).agg(*named(_earlier="count(*)"))
+    return totals.union(stream.selectExpr("*", "-1L"))
+
+
+def first_sightings(batch: DataFrame) -> DataFrame:
+    """Each distinct row of a batch of `sightings` that no earlier batch held.
+
+    Those are the rows whose count in the state store is just their count in this batch. Unlike
+    `dropDuplicates`, counting combines copies before the shuffle, so a much repeated row swamps no task.
     """
-    stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
-    return seen.where("_is_new").drop("_is_new")
+    counted = batch.groupBy(*batch.columns[:-1]).agg(*named(_earlier="sum(_earlier)"))
+    return counted.where("_earlier = 0").drop("_earlier")
 
 
 def add_to_totals(table: BatchedTable, keys: Sequence[str], amounts: DataFrame, batch: int) -> None:

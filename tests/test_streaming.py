@@ -2,19 +2,22 @@
 
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanbook.plans.loans import read_extract
-from loanbook.sources.csv_files import stream_csv
+from loanbook.plans.loans import classify, read_extract, read_loans, read_reports, type_loans
+from loanbook.plans.scoring.default_risk import default_examples, learn_default
+from loanbook.plans.scoring.predictors import with_predictors
+from loanbook.sources.csv_files import arriving_files
 from loanbook.streaming import loan_states, monitors
 from loanbook.streaming.files import ingest_files
 from loanbook.streaming.runner import STATE_SETTINGS, stream_reports
 from tests import books
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import QUERIES, assert_matches_sql, assert_same_rows, select_from
 
 JOBS = {
     "stream_latest_loan_state": lambda reports, book, folder: loan_states.latest_states(reports, folder),
@@ -65,12 +68,59 @@ def test_shuffled_arrivals_and_stops_do_not_change_the_result(spark, tmp_path, c
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize("name", ["stream_default_rate_by_grade", "stream_new_defaults"])
+def test_a_small_batch_after_a_large_one_touches_only_its_own_loans(spark, tmp_path, configure, name):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    book = [books.loan(dti=str(no), loan_status="Current") for no in range(500)]
+
+    def deliver(load_no, loans, standing):
+        stamp = {"load_no": load_no, "reported_at": datetime(2025, load_no, 1)}
+        rows = [{"report_id": 1_000 * load_no + no, **stamp, **fields} for no, fields in enumerate(loans)]
+        books.write_tables(tmp_path / "landing", {load_no: pa.Table.from_pylist(rows, books.REPORTS_SCHEMA)})
+        job = JOBS[name](stream_reports(spark, str(tmp_path / "landing")), standing, str(tmp_path / "job"))
+        query = job.start()
+        query.awaitTermination()
+        return query.lastProgress, job.result().collect()
+
+    deliver(1, book, books.extract(spark, book))
+    # Whatever is stored loan by loan is made unreadable on purpose.
+    for path in (tmp_path / "job").rglob("*.parquet"):
+        if pq.read_metadata(path).num_rows > 10:
+            path.write_bytes(b"")
+    progress, (row,) = deliver(2, [book[7] | {"loan_status": "Charged Off"}], None)
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 1
+    assert row.report_id == 2_000 if name == "stream_new_defaults" else row[:3] == ("B", 500, 1)
+
+
+def test_new_loans_are_scored_as_in_a_batch_from_their_earliest_report(spark, data_root, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    data_dir = str(data_root / "sf0.01")
+    model = learn_default(default_examples(read_loans(spark, data_dir)))
+    is_first = "row_number() OVER (PARTITION BY loan_hash ORDER BY reported_at, report_id) = 1"
+    standing = {row[0] for row in select_from("extract_loans", "loan_hash", data_dir)}
+    firsts = select_from("loan_reports", "loan_hash, report_id, credit_risk_tier", data_dir, f"true QUALIFY {is_first}")
+    applicants = with_predictors(classify(type_loans(read_reports(spark, data_dir), "report_id")), "report_id")
+    in_batch = dict(applicants.selectExpr("report_id", model.prediction).collect())
+    expected = [(*first, in_batch[first[1]]) for first in firsts if first[0] not in standing]
+    assert_same_rows(QUERIES["stream_score_new_loans"](spark, data_dir), expected, 1e-7)
+
+    def job():
+        stream = stream_reports(spark, str(tmp_path / "landing"))
+        return loan_states.new_loan_scores(stream, read_extract(spark, data_dir), model, str(tmp_path / "job"))
+
+    newest_first = pq.read_table(f"{data_dir}/loan_loads.parquet").sort_by([("reported_at", "descending")])
+    books.write_tables(tmp_path / "landing", {"new": newest_first[:1_000]})
+    stop_in_next_batch(job(), after_storing=True)
+    books.write_tables(tmp_path / "landing", {"late": newest_first[900:]})
+    assert_same_rows(job().catch_up(), expected)
+
+
 def test_each_loan_file_is_ingested_once(spark, tmp_path):
     landing = tmp_path / "landing"
     books.write_loan_file(landing / "first.csv", [books.loan(), books.loan(), books.loan(issue_d="unknown")])
 
     def job():
-        return ingest_files(stream_csv(spark, str(landing), files_per_batch=1), str(tmp_path / "job"))
+        return ingest_files(arriving_files(spark, str(landing), files_per_batch=1), str(tmp_path / "job"))
 
     stop_in_next_batch(job(), after_storing=True)
     books.write_loan_file(landing / "a+b 100%.csv", [books.loan(issue_d=None, loan_note="two\nlines")])
