@@ -1,12 +1,13 @@
-"""Measures of how well a score or an attribute separates bad outcomes from good ones."""
+"""Measures of how well a score or an attribute separates bad outcomes from good ones, and of correlation."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from loanbook.functions.sql import named, quoted
+from loanbook.functions.sql import literal, named, quoted, record, rows_of
 from loanbook.operators.ordered import running_totals
-from loanbook.sources.scratch import checkpoint
+from loanbook.sources.scratch import checkpoint, temporary_table
 
 
 def ranking_power(df: DataFrame, keys: Sequence[str], score: str, outcome: str) -> DataFrame:
@@ -44,3 +45,34 @@ def pool_adjacent_violators(groups: Sequence[tuple[int, int]]) -> list[float]:
             events, size, members = events + earlier_events, size + earlier_size, members + earlier_members
         pools.append((events, size, members))
     return [events / size for events, size, members in pools for _ in range(members)]
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`pearson` and `spearman` correlation of each pair of columns, `a` before `b`, over the `n` complete rows.
+
+    Ranks are exact, and equal values share the mean of theirs. They come from the distinct values, so no
+    column is sorted row by row. A constant column has no correlation.
+    """
+    numbers = range(len(columns))
+    rows = temporary_table(df.selectExpr(*(f"double({quoted(columns[no])}) AS x{no}" for no in numbers))).dropna()
+    counts = rows.unpivot([], None, "name", "x").groupBy("name", "x").count()
+    ladder = running_totals(checkpoint(counts), ["name"], ["x"], {"n": "count"})
+    # Each column's ranks are stored apart, so that those of a column with few values are broadcast.
+    ranks = temporary_table(ladder.selectExpr("x", "running_n - (count - 1) / 2 AS rank", "name"), ["name"])
+    for no in numbers:
+        rows = rows.join(ranks.where(f"name = 'x{no}'").selectExpr(f"x AS x{no}", f"rank AS rank{no}"), f"x{no}")
+
+    def coefficient(a: str, b: str) -> str:
+        return f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+
+    pairs = (
+        record(
+            a=literal(columns[i]),
+            b=literal(columns[j]),
+            n="count(*)",
+            pearson=coefficient(f"x{i}", f"x{j}"),
+            spearman=coefficient(f"rank{i}", f"rank{j}"),
+        )
+        for i, j in combinations(numbers, 2)
+    )
+    return rows.selectExpr(rows_of(pairs))

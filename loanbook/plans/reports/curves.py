@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.calendar import months_from
+from loanbook.functions.calendar import months_from, year_month
 from loanbook.functions.cashflow import balance_after, months_to_repay, yield_floor, yield_step
 from loanbook.functions.sql import named, unfused
 from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_OPEN, IS_RESOLVED, filter_parsed
@@ -15,12 +15,12 @@ NEWTON_STEPS = 8
 
 _MONTHS_PAID = months_from("issue_date", "last_payment_date")
 # A loan's life on the book. It is 0 if nothing was paid or the dates contradict each other.
-_LIFE = f"greatest({_MONTHS_PAID}, 0)"
+LIFE = f"greatest({_MONTHS_PAID}, 0)"
 
 
 def vintage_curves(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """For each issue year, the cumulative default rate at every age from 0 to `horizon` months."""
-    by_life = loans.groupBy(*named(issue_year="year(issue_date)", life=f"if(is_default, {_LIFE}, NULL)")).count()
+    by_life = loans.groupBy(*named(issue_year="year(issue_date)", life=f"if(is_default, {LIFE}, NULL)")).count()
     vintages = by_life.groupBy("issue_year").agg(
         *named(
             loan_count="sum(count)",
@@ -37,7 +37,7 @@ def vintage_curves(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame
 
 def survival_curves(loans: DataFrame, by: str = "grade") -> DataFrame:
     """Kaplan-Meier curves of staying out of default. Loans that did not default count as cut short."""
-    exits = loans.where("issue_date IS NOT NULL").groupBy(by, *named(months_on_book=_LIFE))
+    exits = loans.where("issue_date IS NOT NULL").groupBy(by, *named(months_on_book=LIFE))
     counts = exits.agg(*named(default_count="count_if(is_default)", censored_count="count_if(NOT is_default)"))
 
     # From here on a group has one row per month of age.
@@ -48,24 +48,14 @@ def survival_curves(loans: DataFrame, by: str = "grade") -> DataFrame:
     return table.withColumn("survival", F.product(F.expr("1 - default_count / at_risk")).over(by_age))
 
 
-def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """Scheduled interest, principal and closing balance of the open loans, by grade and future month.
+def amortizing_loans(loans: DataFrame) -> DataFrame:
+    """The open loans whose installment and rate allow a schedule."""
+    return filter_parsed(loans.where(IS_OPEN), f"installment > 0 AND {HAS_PLAUSIBLE_RATE}")
 
-    Loans with the same rate and payoff month amortize like one loan of their summed balance and
-    installment. So only such pools are projected, in closed form, and not every loan.
-    """
-    running = filter_parsed(loans.where(IS_OPEN), f"installment > 0 AND {HAS_PLAUSIBLE_RATE}")
-    months = months_to_repay("outstanding_principal", "installment", "(interest_rate / 1200)")
-    payoff_month = f"greatest(ceil(least({months}, {horizon + 1:d})), 1)"
-    pools = running.groupBy("grade", *named(rate="interest_rate / 1200", payoff_month=payoff_month)).agg(
-        *named(balance="sum(outstanding_principal)", payment="sum(installment)")
-    )
 
-    def owed_after(month: str) -> str:
-        return f"if({month} < payoff_month, greatest({balance_after('balance', 'payment', 'rate', month)}, 0), 0)"
-
-    months_ahead = pools.selectExpr("*", f"explode(sequence(1, {horizon:d})) AS month_no")
-    schedule = months_ahead.select("*", *named(opening=owed_after("month_no - 1"), closing=owed_after("month_no")))
+def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Scheduled interest, principal and closing balance of the open loans, by grade and future month."""
+    schedule = _pooled_schedules(amortizing_loans(loans), "outstanding_principal", f"int({horizon:d})", "grade")
     return schedule.groupBy("grade", "month_no").agg(
         *named(
             interest_due="sum(opening * rate)", principal_due="sum(opening - closing)", closing_balance="sum(closing)"
@@ -73,6 +63,29 @@ def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     )
 
 
+def prepayment_speeds(loans: DataFrame) -> DataFrame:
+    """By calendar month and grade: the loans that were repaid early, and their share of the balance as a yearly rate.
+
+    A loan is active from the month after its issue to that of its last payment, with its scheduled balance.
+    """
+    lived = loans.selectExpr("*", f"{_MONTHS_PAID} AS life")
+    has_schedule = f"funded_amount > 0 AND installment > 0 AND {HAS_PLAUSIBLE_RATE} AND term_months IS NOT NULL"
+    usable = filter_parsed(lived, f"{has_schedule} AND life BETWEEN 1 AND {MAX_MONTHS_PAID}")
+    usable = usable.selectExpr("*", "is_fully_paid AND life < term_months AS is_early")
+    schedule = _pooled_schedules(usable, "funded_amount", "life", "grade", "issue_date", "is_early")
+    prepays = "is_early AND month_no = months"
+    monthly = schedule.groupBy(*named(year_month=year_month("add_months(issue_date, month_no)")), "grade").agg(
+        *named(
+            active_loans="sum(loans)",
+            scheduled_balance="sum(closing)",
+            prepaid_loans=f"sum(if({prepays}, loans, 0))",
+            prepaid_balance=f"sum(if({prepays}, closing, 0))",
+        )
+    )
+    rate = "1 - pow(1 - try_divide(prepaid_balance, scheduled_balance), 12)"
+    return monthly.selectExpr("*", f"{rate} AS yearly_prepayment_rate")
+
+
 def realized_yields(loans: DataFrame) -> DataFrame:
     """Each resolved loan's `yearly_growth` of the money lent: 1.08 is 8% a year, and below 1 a loss.
 
@@ -89,3 +102,21 @@ def realized_yields(loans: DataFrame) -> DataFrame:
         row_no = unfused("row_no") if step == NEWTON_STEPS // 2 - 1 else "row_no"
         guesses = guesses.selectExpr(f"{row_no} AS row_no", *amounts, f"{guess} AS guess")
     return guesses.selectExpr("row_no", "int(months) AS months_paid", "exp(12 * guess) AS yearly_growth")
+
+
+def _pooled_schedules(loans: DataFrame, balance: str, months: str, *keys: str) -> DataFrame:
+    """The `opening` and `closing` balance of so many `loans` in each `month_no` up to `months`, by `keys`.
+
+    Loans with the same rate and payoff month amortize like one loan of their summed balance and
+    installment. So only such pools are projected, in closed form, and not every loan.
+    """
+    to_repay = months_to_repay(balance, "installment", "(interest_rate / 1200)")
+    payoff_month = f"greatest(ceil(least({to_repay}, {months} + 1)), 1)"
+    pools = loans.groupBy(*keys, *named(rate="interest_rate / 1200", payoff_month=payoff_month, months=months))
+    pools = pools.agg(*named(loans="count(*)", balance=f"sum({balance})", payment="sum(installment)"))
+
+    def owed_after(month: str) -> str:
+        return f"if({month} < payoff_month, greatest({balance_after('balance', 'payment', 'rate', month)}, 0), 0)"
+
+    months_ahead = pools.selectExpr("*", "explode(sequence(1, months)) AS month_no")
+    return months_ahead.select("*", *named(opening=owed_after("month_no - 1"), closing=owed_after("month_no")))

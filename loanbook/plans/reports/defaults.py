@@ -9,23 +9,25 @@ from loanbook.functions.sql import literal, named, one_of
 from loanbook.operators.ordered import running_totals
 from loanbook.operators.statistics import pool_adjacent_violators
 from loanbook.plans.loans import filter_matured, with_maturity
-from loanbook.plans.reports.ledger import DEFAULT_RATE, total, totals
+from loanbook.plans.reports.ledger import DEFAULT_RATE, monthly_totals, total, totals
 from loanbook.sources.scratch import checkpoint
 from loanbook.sources.tables import small_table
 
 SEGMENT_ATTRIBUTES = ("credit_risk_tier", "dti_bucket", "employment_length_bucket", "term_months", "purpose")
 
-_RATES = ("loan_count", "default_count", f"{DEFAULT_RATE} AS default_rate")
+_COUNTS = ("loan_count", "default_count")
+_RATES = (*_COUNTS, f"{DEFAULT_RATE} AS default_rate")
 
 
 def default_rates(measured: DataFrame, by: Sequence[str]) -> DataFrame:
     """Loan count, default count and default rate of the matured loans in each group."""
-    return totals(filter_matured(measured), *by).selectExpr(*by, *_RATES)
+    return totals(filter_matured(monthly_totals(measured, by, _COUNTS)), *by).selectExpr(*by, *_RATES)
 
 
 def maturity_bias(measured: DataFrame) -> DataFrame:
     """Matured against recent loans: the recent ones are mostly still current and understate defaults."""
-    cohorts = totals(with_maturity(measured), "is_matured").where("is_matured IS NOT NULL")
+    months = monthly_totals(measured, [], [*_COUNTS, "current_count"])
+    cohorts = totals(with_maturity(months), "is_matured").where("is_matured IS NOT NULL")
     return cohorts.selectExpr(
         "if(is_matured, 'matured', 'recent') AS cohort", *_RATES, "current_count / loan_count AS current_share"
     )
@@ -38,7 +40,7 @@ def segment_totals(measured: DataFrame, attributes: Sequence[str] = SEGMENT_ATTR
     """
     names = ", ".join(f"if(grouping({name}) = 0, {literal(name)}, NULL)" for name in attributes)
     sums = {measure: total(measure) for measure in ("loan_count", "default_count", "funded_volume")}
-    finest = totals(filter_matured(measured), *attributes)
+    finest = totals(filter_matured(monthly_totals(measured, attributes, list(sums))), *attributes)
     cube = finest.cube(*attributes).agg(*named(subset=f"concat_ws(',', {names})", **sums))
     return cube.selectExpr("if(subset = '', 'all', subset) AS grouped_by", *attributes, *_RATES, "funded_volume")
 

@@ -5,11 +5,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.hashing import surrogate_key
 from loanbook.functions.sql import named
 from loanbook.operators.components import connected_components, shared_key_edges
 from loanbook.operators.joins import enrich, join_null_safe
 from loanbook.operators.ordered import running_totals, top_per_group
-from loanbook.plans.loans import IS_OPEN
+from loanbook.plans.loans import IS_OPEN, classify, type_loans
+from loanbook.schema import RAW_COLUMNS
 from loanbook.sources.scratch import checkpoint, temporary_table
 
 WATCH_LIST_SIZE = 5
@@ -63,15 +65,19 @@ def link_borrowers(raw: DataFrame) -> DataFrame:
     return grouped.select("row_no", *named(borrower_no="coalesce(lowest, row_no)", borrower_loans="coalesce(size, 1)"))
 
 
-def repeat_borrowers(loans: DataFrame, links: DataFrame) -> DataFrame:
-    """Open exposure and past defaults of each borrower to whom `link_borrowers` gave several loans.
+def repeat_borrowers(raw: DataFrame, links: DataFrame) -> DataFrame:
+    """Open exposure and past defaults of each borrower to whom `link_borrowers` gave several raw loans.
 
     Loan by loan, nothing shows that money is still out with someone who has defaulted before.
+    `distinct_loans` counts exact copies once: where it is 1, the borrower may be just a repeated row.
     """
+    content = f"{surrogate_key(*RAW_COLUMNS)} AS content"
+    loans = classify(type_loans(raw, "row_no", content, only=("loan_status", "outstanding_principal")))
     linked = loans.join(links.where("borrower_loans > 1"), "row_no")
     return linked.groupBy("borrower_no").agg(
         *named(
             loan_count="count(*)",
+            distinct_loans="count(DISTINCT content)",
             default_count="count_if(is_default)",
             open_loans=f"count_if({IS_OPEN})",
             exposure=f"coalesce(sum(outstanding_principal) FILTER (WHERE {IS_OPEN}), 0)",

@@ -4,9 +4,12 @@ Reports only ever sum these, so they give the same answer from single loans as f
 grain that keeps `issue_date` and the columns they group by.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import named
+from loanbook.sources.scratch import checkpoint
 
 # Each measure's expression for one loan, and the loan columns that it needs.
 MEASURES = {
@@ -51,3 +54,9 @@ def total(measure: str, where: str | None = None) -> str:
 def totals(measured: DataFrame, *keys: str) -> DataFrame:
     """Every measure summed by `keys`."""
     return measured.groupBy(*keys).agg(*named(**{measure: total(measure) for measure in measures_of(measured)}))
+
+
+def monthly_totals(measured: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """`measures` by `keys` and issue month, computed at once, so that the maturity cutoff needs no second scan."""
+    keys = list(dict.fromkeys(["issue_date", *keys]))
+    return checkpoint(totals(measured.select(*keys, *measures), *keys))

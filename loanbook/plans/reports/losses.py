@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanbook.functions.sql import named
 from loanbook.plans.loans import with_maturity
-from loanbook.plans.reports.ledger import AVERAGE_RATE, measures_of, total
+from loanbook.plans.reports.ledger import AVERAGE_RATE, measures_of, monthly_totals, total
 
 # The staged columns that the ledger must have been made from.
 LOSS_COLUMNS = (
@@ -58,7 +58,8 @@ def loss_and_return(measured: DataFrame) -> DataFrame:
 def _by_grade(measured: DataFrame) -> DataFrame:
     overall = {measure: total(measure) for measure in measures_of(measured)}
     matured = {f"matured_{measure}": total(measure, "is_matured") for measure in measures_of(measured)}
-    grades = with_maturity(measured).groupBy("grade").agg(*named(**overall, **matured))
+    months = monthly_totals(measured, ["grade"], measures_of(measured))
+    grades = with_maturity(months).groupBy("grade").agg(*named(**overall, **matured))
     factors = grades.selectExpr(
         "*",
         "try_divide(matured_default_count, matured_loan_count) AS default_rate",

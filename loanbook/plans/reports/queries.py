@@ -2,13 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.operators.statistics import correlations
 from loanbook.plans.loans import read_extract, read_loans
-from loanbook.plans.reports import attributes, curves, defaults, exposure, losses, portfolio
+from loanbook.plans.reports import attributes, curves, defaults, exposure, losses, portfolio, valuation
 from loanbook.plans.reports.ledger import ledger
 
 _OUTCOME = ("issue_date", "loan_status")
 _VOLUME = ("issue_date", "loan_amount", "funded_amount", "interest_rate")
 _BALANCE = ("loan_status", "outstanding_principal")
+_SCHEDULE = ("installment", "interest_rate", "term_months", "last_payment_date")
+_CORRELATED = (
+    "loan_amount",
+    "installment",
+    "interest_rate",
+    "annual_income",
+    "dti",
+    "revolving_balance",
+    "revolving_utilization",
+    "open_accounts",
+    "total_accounts",
+)
 
 
 def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +99,21 @@ def runoff_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.runoff(read_loans(spark, data_dir, *_BALANCE, "grade", "installment", "interest_rate"))
 
 
+def prepayment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast loans are repaid early, by calendar month and grade, as a yearly share of the balance."""
+    return curves.prepayment_speeds(read_loans(spark, data_dir, "grade", "funded_amount", *_OUTCOME, *_SCHEDULE))
+
+
+def value_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open loan's present value and expected loss, allowing for default and early repayment."""
+    return valuation.value_loans(read_loans(spark, data_dir, *losses.LOSS_COLUMNS, *_SCHEDULE))
+
+
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large the open book's credit loss can get when defaults move together."""
+    return valuation.loss_distribution(read_loans(spark, data_dir, *losses.LOSS_COLUMNS))
+
+
 def realized_yield_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed loan's internal rate of return, from what was lent and what came back."""
     return curves.realized_yields(read_loans(spark, data_dir, wide=True))
@@ -108,7 +136,13 @@ def link_repeat_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_borrower_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each likely borrower with several loans, what they still owe and how often they defaulted."""
-    return exposure.repeat_borrowers(read_loans(spark, data_dir, *_BALANCE), link_repeat_borrowers(spark, data_dir))
+    return exposure.repeat_borrowers(read_extract(spark, data_dir), link_repeat_borrowers(spark, data_dir))
+
+
+def attribute_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlation between the numeric loan and borrower attributes."""
+    pairs = correlations(read_loans(spark, data_dir, *_CORRELATED), _CORRELATED)
+    return pairs.toDF("attribute_a", "attribute_b", "loan_count", "pearson", "spearman")
 
 
 def attribute_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
