@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions.risk import KNOWN_STATUS_LABELS
 from loanbook.functions.sql import literal
 from loanbook.operators import joins
-from loanbook.operators.checks import AcceptedValues, Relationship, Unique
+from loanbook.operators.checks import AcceptedValues, Relationship, Unique, orphans
 from loanbook.plans.loans import keyed_loans_where, read_extract, read_loans
-from loanbook.plans.quality import rules
+from loanbook.plans.quality import repair, rules
 from loanbook.plans.quality.declared import run_rules
 from loanbook.running import side_by_side
 from loanbook.sources.scratch import new_folder
@@ -37,14 +37,13 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_funded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans funded with more than was requested."""
-    overfunded = keyed_loans_where(read_extract(spark, data_dir), rules.ROW_RULES["overfunded"])
-    return overfunded.select("loan_id", "loan_amount", "funded_amount")
+    raw = read_extract(spark, data_dir)
+    return keyed_loans_where(raw, rules.ROW_RULES["overfunded"], "loan_amount", "funded_amount")
 
 
 def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose interest rate lies outside 0 to 40 percent."""
-    implausible = keyed_loans_where(read_extract(spark, data_dir), rules.ROW_RULES["rate_out_of_range"])
-    return implausible.select("loan_id", "interest_rate")
+    return keyed_loans_where(read_extract(spark, data_dir), rules.ROW_RULES["rate_out_of_range"], "interest_rate")
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the extract into a clean table and a quarantine, and list the quarantined loans with reasons."""
-    _, quarantined = rules.quarantine(read_extract(spark, data_dir, wide=True), new_folder(spark, "quarantine"))
+    _, quarantined = rules.quarantine(read_extract(spark, data_dir), new_folder(spark, "quarantine"))
     return quarantined.select("row_no", "reasons")
 
 
@@ -76,14 +75,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy fact rows whose dimension keys point to no dimension row."""
-    marts = _read_legacy_marts(spark, data_dir)
-    orphans = (
-        Relationship(key, LEGACY_FACT, key, table, key)
-        .violations(marts)
-        .selectExpr(f"{literal(key)} AS column_name", f"{key} AS from_field", "loan_id")
-        for table, (key, _) in LEGACY_DIMENSIONS.items()
-    )
-    return reduce(DataFrame.union, orphans)
+    checks = [Relationship(key, LEGACY_FACT, key, table, key) for table, (key, _) in LEGACY_DIMENSIONS.items()]
+    found = orphans(_read_legacy_marts(spark, data_dir), checks, "loan_id")
+    return found.withColumnRenamed("check_name", "column_name")
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +94,18 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.join_sizes(marts, "loan_id").where("joined_rows > fact_rows")
 
 
+def repair_legacy_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the legacy marts to a star that joins one to one, and show each fact row with its dimensions."""
+    marts = _read_legacy_marts(spark, data_dir)
+    dimensions = {table.removeprefix("legacy_"): marts[table] for table in LEGACY_DIMENSIONS}
+    stored = repair.repair_star(marts[LEGACY_FACT], dimensions, new_folder(spark, "repaired"))
+    loans, counts = stored[repair.FACT], ("borrower_rows", "profile_rows", "product_rows")
+    for name, count in zip(dimensions, counts, strict=True):
+        loans = loans.join(stored[name].withColumnRenamed("legacy_rows", count), "loan_id", "left")
+    attributes = ("addr_state", "annual_income", "grade", "term_months", "purpose")
+    return loans.select("loan_id", "legacy_loan_id", "issue_date", "loan_amount", *counts, *attributes)
+
+
 def _read_legacy_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = (LEGACY_FACT, *LEGACY_DIMENSIONS)
     return side_by_side(spark, {name: partial(scan_table, spark, data_dir, name) for name in names})

@@ -193,20 +193,29 @@ def odd_marts(rng):
         return [rng.choice([None, *map(str, range(40))]) for _ in range(60)] + list(extra)
 
     def dimension(key, attribute, loan_ids):
-        rows = [{"loan_id": no, key: no and f"k{no}", attribute: rng.choice(["x", "y", None])} for no in loan_ids]
+        rows = [{key: no and f"k{no}", "loan_id": no, attribute: rng.choice(["x", "y", None])} for no in loan_ids]
         return pa.Table.from_pylist(rows)
 
+    def with_cycling(table, name, values):
+        return table.append_column(name, values.take([no % len(values) for no in range(len(table))]))
+
     keys = ("borrower_id", "credit_profile_id", "product_id")
     facts = [
         {"loan_id": no, **{key: rng.choice([f"k{no}"] * 5 + [None]) for key in keys}, "loan_amount": 100.0}
         for no in ids(*["hot"] * 50, *[None] * 40, "wide", "wide")
     ]
-    return {
+    marts = {
         "legacy_facts": pa.Table.from_pylist(facts),
         "legacy_borrowers": dimension("borrower_id", "addr_state", ids("hot", "hot")),
         "legacy_credit_profiles": dimension("credit_profile_id", "grade", ids(*["wide"] * 30)),
         "legacy_products": dimension("product_id", "purpose", ids("hot", *["wide"] * 3, *[None] * 30)),
     }
+    further = {
+        "legacy_facts": ("issue_date", pa.array([datetime(2015, 3, 1), None, datetime(2013, 1, 1)])),
+        "legacy_borrowers": ("annual_income", pa.array([5e4, 5e4, None, 7e4])),
+        "legacy_products": ("term_months", pa.array([36, None], pa.int32())),
+    }
+    return marts | {name: with_cycling(marts[name], *column) for name, column in further.items()}
 
 
 def odd_rules():

@@ -13,13 +13,17 @@ FIXED_ROWS = {
     "table_shape": 1,
     "scorecard_points": 1,
     "default_odds_ratios": 5,
+    "portfolio_loss_distribution": 5,
     "validate_warehouse": 17,
     "rerun_warehouse": 17,
     "cast_failure_audit": 26,
+    "attribute_correlations": 36,
+    "scan_csv_typed": 40,
     "infer_csv_types": 40,
     "publish_raw_table": 40,
     "approx_column_cardinality": 40,
     "null_profile": 42,
+    "profile_csv_files": 42,
 }
 NEED_A_DATED_LOAN = ("load_raw_loans", "refresh_warehouse")
 
