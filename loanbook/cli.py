@@ -7,7 +7,7 @@ and 3 if the job itself failed.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
 
@@ -17,9 +17,12 @@ from loanbook.errors import InputError
 from loanbook.operators.ordered import with_row_numbers
 from loanbook.operators.profiling import text_profile
 from loanbook.operators.regression import Regression
+from loanbook.plans.ingest.inference import INFERENCE_ROWS, scan_typed_csv
 from loanbook.plans.ingest.load import SAMPLE_SIZE, SEED, LoadSettings, load_raw
+from loanbook.plans.ingest.rejects import quarantine_records
 from loanbook.plans.loans import MATURITY_YEARS, numbered_loans
 from loanbook.plans.profiling.explore import explore
+from loanbook.plans.profiling.files import profile_files
 from loanbook.plans.quality.declared import run_rules
 from loanbook.plans.quality.rules import quarantine
 from loanbook.plans.scoring import default_risk, pricing, provision
@@ -30,11 +33,11 @@ from loanbook.plans.warehouse.build import build
 from loanbook.plans.warehouse.dashboard import publish_dashboard
 from loanbook.plans.warehouse.refresh import RETRIES, RETRY_DELAY_SECONDS, refresh
 from loanbook.plans.warehouse.store import RAW_TABLE, Warehouse
-from loanbook.plans.warehouse.validate import validate
+from loanbook.plans.warehouse.validate import list_violations, validate
 from loanbook.session import get_session
 from loanbook.sources import folders
-from loanbook.sources.csv_files import scan_csv, stream_csv
-from loanbook.sources.tables import Destination, publish_table
+from loanbook.sources.csv_files import arriving_files, scan_csv
+from loanbook.sources.tables import Destination, publish_table, replace_table
 from loanbook.streaming import loan_states, monitors
 from loanbook.streaming.files import ingest_files
 from loanbook.streaming.runner import FILES_PER_BATCH, stream_reports
@@ -42,7 +45,7 @@ from loanbook.streaming.runner import FILES_PER_BATCH, stream_reports
 logger = logging.getLogger(__name__)
 
 OK, CHECK_FAILED, BAD_INPUT, JOB_FAILED = range(4)
-SHOWN_ROWS = 50
+SHOWN_ROWS, PROFILE_ROWS = 50, 1_000
 
 QUERY_PACKAGES = (
     "plans.ingest",
@@ -128,6 +131,11 @@ def _validate(args: argparse.Namespace) -> int:
     return _verdict(validate(_warehouse(args), args.report))
 
 
+def _violations(args: argparse.Namespace) -> None:
+    """List the rows and values that fail the standard checks of a stored warehouse."""
+    _show({"violations": list_violations(_warehouse(args), args.output)})
+
+
 def _dashboard(args: argparse.Namespace) -> None:
     """Replace the dashboard tables from a stored warehouse."""
     publish_dashboard(_warehouse(args), args.output)
@@ -150,9 +158,23 @@ def _quarantine(args: argparse.Namespace) -> None:
 
 def _explore(args: argparse.Namespace) -> None:
     """Profile a raw table and store the findings."""
-    for name, finding in explore(_raw(args, numbered=True), args.output).items():
-        print(name)
-        finding.show(SHOWN_ROWS, truncate=False)
+    _show(explore(_raw(args, numbered=True), args.output))
+
+
+def _profile(args: argparse.Namespace) -> None:
+    """Profile loan files, or just their first records, without loading them."""
+    _show(profile_files(get_session(), args.source, args.limit), PROFILE_ROWS)
+
+
+def _convert(args: argparse.Namespace) -> None:
+    """Store CSV files as a table with inferred column types."""
+    folders.require_apart(get_session(), args.source, args.output)
+    replace_table(scan_typed_csv(get_session(), args.source, args.inference_rows), args.output)
+
+
+def _sift(args: argparse.Namespace) -> None:
+    """Split damaged loan files into sound records and rejects, each with its file, line and reason."""
+    _show({"record_counts": quarantine_records(get_session(), args.source, args.output)["record_counts"]})
 
 
 def _train(args: argparse.Namespace) -> None:
@@ -173,15 +195,18 @@ def _score(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Keep tables current from arriving loan files or reports."""
     if args.kind == "files":
-        job = ingest_files(stream_csv(get_session(), args.source, args.files_per_batch), args.output)
+        job = ingest_files(arriving_files(get_session(), args.source, args.files_per_batch), args.output)
     else:
         reports = stream_reports(get_session(), args.source, args.files_per_batch)
         if args.kind in REPORT_STREAMS:
             job = REPORT_STREAMS[args.kind](reports, args.output)
-        elif args.book:
+        elif args.kind == "alerts" and args.book:
             job = loan_states.new_default_alerts(reports, _table(args.book), args.output)
+        elif args.book and args.model:
+            model = Regression.load(get_session(), folders.child(args.model, "model"))
+            job = loan_states.new_loan_scores(reports, _table(args.book), model, args.output)
         else:
-            raise InputError("alerts need the standing book: pass --book")
+            raise InputError("alerts and scores need the standing --book, and scores a default --model too")
     job.start(args.every).awaitTermination()
 
 
@@ -200,6 +225,12 @@ def _queries(args: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__}")
 
 
+def _show(tables: Mapping[str, DataFrame], rows: int = SHOWN_ROWS) -> None:
+    for name, table in tables.items():
+        print(name)
+        table.show(rows, truncate=False)
+
+
 def _verdict(report: DataFrame) -> int:
     outcomes = sorted(report.collect())
     for outcome in outcomes:
@@ -258,7 +289,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse, loading, copying, building, raw, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
     warehouse.add_argument("--database", default=Warehouse.database, help="its name in the Spark catalog")
-    loading.add_argument("--source", required=True, help="a CSV file, folder or glob")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--source", required=True, help="a CSV file, folder or glob")
     loading.add_argument("--maturity-years", type=int, default=MATURITY_YEARS)
     loading.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="0 keeps all matured loans")
     loading.add_argument("--seed", type=int, default=SEED)
@@ -272,18 +304,22 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--csv", action="store_true", help="--raw names CSV files instead")
     output.add_argument("--output", required=True, help="the folder to store to")
 
-    options = command(_refresh, warehouse, loading, copying, building)
+    options = command(_refresh, warehouse, files, loading, copying, building)
     options.add_argument("--retries", type=int, default=RETRIES)
     options.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
-    command(_load, warehouse, loading, copying)
+    command(_load, warehouse, files, loading, copying)
     command(_publish, raw, copying)
     command(_build, warehouse, building).add_argument("--raw", help="by default the warehouse's own raw table")
     command(_validate, warehouse).add_argument("--report", help="by default check_report in the warehouse")
+    command(_violations, warehouse).add_argument("--output", help="by default check_violations in the warehouse")
     command(_dashboard, warehouse).add_argument("--output", help="by default dashboard in the warehouse")
     command(_upsert, raw, output)
     command(_check, raw).add_argument("--rules", required=True, help="the rules table in Parquet")
     command(_quarantine, raw, output)
     command(_explore, raw, output)
+    command(_profile, files).add_argument("--limit", type=int, help="read only so many records")
+    command(_convert, files, output).add_argument("--inference-rows", type=int, default=INFERENCE_ROWS)
+    command(_sift, files, output)
     command(_train, raw, output).add_argument("kind", choices=TRAINERS)
 
     options = command(_score, raw, output)
@@ -291,9 +327,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--model", required=True, help="the folder that `train` stored to")
 
     options = command(_stream, output)
-    options.add_argument("kind", choices=["files", "alerts", *REPORT_STREAMS])
+    options.add_argument("kind", choices=["files", "alerts", "scores", *REPORT_STREAMS])
     options.add_argument("--source", required=True, help="the folder in which files arrive")
-    options.add_argument("--book", help="the raw table of standing loans, for alerts")
+    options.add_argument("--book", help="the raw table of standing loans, for alerts and scores")
+    options.add_argument("--model", help="the folder that `train default` stored to, for scores")
     options.add_argument("--every", help="keep running at this interval, like '1 minute'")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 

@@ -27,10 +27,12 @@ def test_the_exit_status_tells_whether_a_check_failed(run, capsys):
 
 def test_the_stages_run_one_by_one(run, spark, tmp_path):
     assert run("load --source @clean.csv --warehouse @w --publish-to @copy --publish-option compression gzip") == cli.OK
-    for job in ("build", "validate", "dashboard"):
+    for job in ("build", "validate", "violations", "dashboard"):
         assert run(f"{job} --warehouse @w") == cli.OK
     for job in ("quarantine", "explore", "upsert"):
         assert run(f"{job} --raw @w/raw_loans --output @{job}") == cli.OK
+    for job in ("convert --output @typed", "sift --output @sifted", "profile --limit 5"):
+        assert run(f"{job} --source @clean.csv") == cli.OK
     assert spark.read.json(str(tmp_path / "copy" / "*.gz")).count() == 12
 
 
