@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanbook.functions.sql import first_match, literal, named, one_of
-from loanbook.llm.tasks import map_batches, text_of
+from loanbook.llm.tasks import text_of
 from loanbook.llm.turn_repair import (
     ASSISTANT,
     CLOSING,
@@ -31,6 +31,7 @@ from loanbook.llm.turn_repair import (
 )
 from loanbook.operators.joins import join_null_safe
 from loanbook.operators.ordered import number_rows
+from loanbook.shipping import map_batches
 
 # The names that common datasets give each role.
 ROLE_NAMES = {

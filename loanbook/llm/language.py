@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from loanbook.errors import InputError
 from loanbook.llm.arrays import BASE, SPACE, code_points, mix, runs, with_ending
-from loanbook.llm.tasks import batch_udf, map_batches, rebatched, text_of
+from loanbook.llm.tasks import batch_udf, rebatched, text_of
+from loanbook.shipping import map_batches
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import bounds_of, from_binary, ngram_hashes, ranges, runs, to_binary, word_hashes
-from loanbook.llm.tasks import ids_and_texts, ship_library, slices
+from loanbook.llm.tasks import ids_and_texts, slices
 from loanbook.operators.skew import shuffle_width
+from loanbook.shipping import ship_library
 
 BLOCK_BYTES = 8 * 2**20
 

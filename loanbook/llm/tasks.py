@@ -1,10 +1,6 @@
 """Running numpy code inside Spark tasks, on batches of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from loanbook.llm.arrays import bounds_of
-from loanbook.sources import folders
-from loanbook.sources.scratch import new_folder
+from loanbook.shipping import ship_library
 
 # Small enough for numpy's temporary arrays to stay in the processor's cache.
 BATCH_BYTES = 2**18
 BATCH_ROWS = 10_000
 
-_shipping = threading.Lock()
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on all executors, present and future, by way of the shared folder."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _shipping:
-        # A package that is no folder was itself imported from an archive given to `--py-files`.
-        if context.applicationId in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = folders.child(new_folder(spark, "code"), "loanbook-modules.zip")
-        folders.create_file(spark, path, content.getvalue())
-        context.addPyFile(folders.qualified(spark, path))
-        _supplied_applications.add(context.applicationId)
-
 
 def text_of(name: str) -> Column:
     """A column as valid text: null is empty, and broken UTF-8 becomes the replacement character."""
@@ -89,11 +64,3 @@ def batch_udf(
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, result_type)
-
-
-def map_batches(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
-) -> DataFrame:
-    """`mapInArrow` with a function of this package."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(lambda batches: function(batches), schema)

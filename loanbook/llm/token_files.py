@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from loanbook.errors import InputError
 from loanbook.llm import varbyte
 from loanbook.llm.arrays import bounds_of, from_binary, to_binary
-from loanbook.llm.tasks import map_batches, rebatched
+from loanbook.llm.tasks import rebatched
 from loanbook.llm.tokens import ID_TYPE, Vocabulary, map_token_ids
 from loanbook.operators.ordered import running_totals
 from loanbook.operators.skew import shuffle_width
+from loanbook.shipping import map_batches
 from loanbook.sources import folders
 from loanbook.sources.scratch import temporary_table
 

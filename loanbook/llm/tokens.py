@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from loanbook.errors import InputError
 from loanbook.llm.arrays import SPACE, bounds_of, from_binary, ranges, to_binary
-from loanbook.llm.tasks import ids_and_texts, map_batches, rebatched, slices
+from loanbook.llm.tasks import ids_and_texts, rebatched, slices
+from loanbook.shipping import map_batches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = "<u4"
@@ -49,6 +50,10 @@ class Vocabulary:
         """The content of the tokenizer file."""
         return Path(os.environ.get(FOLDER_VARIABLE, ""), self.file).read_text(encoding="utf-8")
 
+    def narrowest_type(self) -> str:
+        """The smallest unsigned numpy type that holds every id."""
+        return np.min_scalar_type(max(self.end_id, *Tokenizer.from_str(self.definition()).get_vocab().values())).str
+
 
 def map_token_ids(
     docs: DataFrame,
