@@ -7,6 +7,8 @@ of the variable-length coding in `varbyte`. Every file can be read alone. Number
     block   = uint32 documents, int64 doc_id of each, numbers (their token counts), numbers (their ranks)
     numbers = uint32 count, uint32 data size, uint32 CRC-32, control bytes, data bytes
 
+A document's ranks are padded with zeros to a multiple of four, so it has control bytes of its own.
+
 Beside the files lies a Parquet table, `manifest`, which Spark commits once all tasks are done. Readers
 follow it, so whatever a failed or repeated task left behind is never read.
 """
@@ -28,9 +30,9 @@ from pyspark.sql import functions as F
 
 from loanbook.errors import InputError
 from loanbook.llm import varbyte
-from loanbook.llm.arrays import bounds_of, from_binary, to_binary
+from loanbook.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from loanbook.llm.tasks import rebatched
-from loanbook.llm.tokens import ID_TYPE, Vocabulary, map_token_ids
+from loanbook.llm.tokens import Vocabulary, map_token_ids
 from loanbook.operators.ordered import running_totals
 from loanbook.operators.skew import shuffle_width
 from loanbook.shipping import map_batches
@@ -39,7 +41,7 @@ from loanbook.sources.scratch import temporary_table
 
 MAGIC = b"SVBTOK01"
 MANIFEST = "manifest"
-BLOCK_TOKENS = 2**17
+BLOCK_BYTES = 2**17
 
 _MANIFEST_SCHEMA = "file_no int, file string, n_documents bigint, n_tokens bigint"
 _BLOCK_HEAD, _NUMBERS_HEAD = struct.Struct("<I"), struct.Struct("<III")
@@ -55,17 +57,21 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str) -> D
     spark = docs.sparkSession
     if folders.exists(spark, folders.child(folder, "*")):
         raise InputError(f"{folder} is not empty")
+    narrow = vocabulary.narrowest_type()
 
     def as_rows(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "ids": to_binary(ids, bounds)})
+        return pa.record_batch({"doc_id": doc_ids, "ids": to_binary(ids.astype(narrow), bounds)})
 
     # Ranks depend on all documents, so the ids are stored to spare a second run of the tokenizer.
-    encoded = map_token_ids(docs.where("doc_id IS NOT NULL"), vocabulary, as_rows, "doc_id bigint, ids binary")
-    encoded = temporary_table(encoded, compression="zstd")
+    tokenized = map_token_ids(docs.where("doc_id IS NOT NULL"), vocabulary, as_rows, "doc_id bigint, ids binary")
+    tokenized = temporary_table(tokenized, compression="zstd")
     # At most one number for each id of the vocabulary.
-    ranking = spark.sparkContext.broadcast(_ids_by_frequency(encoded))
+    ranking = spark.sparkContext.broadcast(_ids_by_frequency(tokenized, narrow))
+    # Documents are coded before they are sorted, so the shuffle is no larger than the files.
+    schema = "doc_id bigint, n_tokens bigint, control binary, data binary"
+    coded = map_batches(tokenized, lambda batches: _code_documents(ranking.value, narrow, batches), schema)
+    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions(*coded.columns)
     location = folders.qualified(spark, folder)
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     manifest = map_batches(ordered, lambda batches: _write_file(location, ranking.value, batches), _MANIFEST_SCHEMA)
     manifest.write.parquet(folders.child(folder, MANIFEST))
     return read_manifest(spark, folder)
@@ -93,27 +99,51 @@ def read_blocks(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     while head := stream.read(_BLOCK_HEAD.size):
         (documents,) = _BLOCK_HEAD.unpack(head)
         doc_ids = np.frombuffer(stream.read(8 * documents), "<i8")
-        bounds = bounds_of(_read_numbers(stream))
-        yield doc_ids, ids_by_rank.take(_read_numbers(stream)), bounds
+        sizes = _read_numbers(stream).astype(np.int64)
+        ranks = _read_numbers(stream)[ranges(4 * _control_bounds(sizes)[:-1], sizes)]
+        yield doc_ids, ids_by_rank.take(ranks), bounds_of(sizes)
+
+
+def _control_bounds(sizes: np.ndarray) -> np.ndarray:
+    return bounds_of(varbyte.control_size(sizes))
 
 
-def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
+def _ids_by_frequency(tokenized: DataFrame, id_type: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, "ids", 16 * 2**20):
-            counts = np.bincount(from_binary(batch["ids"], ID_TYPE)[0])
+        for batch in rebatched(batches, "ids", 2**22):
+            counts = np.bincount(from_binary(batch["ids"], id_type)[0])
             yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counts = map_batches(encoded.select("ids"), count, "id bigint, count bigint")
+    counts = map_batches(tokenized.select("ids"), count, "id bigint, count bigint")
     totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return totals.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy()
 
 
+def _code_documents(
+    ids_by_rank: np.ndarray, id_type: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rank_of = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
+    rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
+    for batch in rebatched(batches, "ids"):
+        ids, bounds = from_binary(batch["ids"], id_type)
+        sizes = np.diff(bounds)
+        control, data = varbyte.encode(np.insert(rank_of.take(ids), np.repeat(bounds[1:], -sizes % 4), 0))
+        control_bounds = _control_bounds(sizes)
+        data_bounds = bounds_of(varbyte.data_sizes(control))[control_bounds]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": sizes,
+                "control": to_binary(np.frombuffer(control, np.uint8), control_bounds),
+                "data": to_binary(np.frombuffer(data, np.uint8), data_bounds),
+            }
+        )
+
+
 def _write_file(folder: str, ids_by_rank: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = rebatched(batches, "ids", 4 * BLOCK_TOKENS)
+    blocks = rebatched(batches, "data", BLOCK_BYTES)
     if (first := next(blocks, None)) is None:
         return
-    rank_of = np.zeros(ids_by_rank.max() + 1, np.uint32)
-    rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
     file_no = TaskContext.get().partitionId()
     # Each attempt has a name of its own, so two attempts at one task never write the same file.
     name = f"tokens-{file_no:06d}-{uuid.uuid4().hex[:8]}.svb"
@@ -123,10 +153,11 @@ def _write_file(folder: str, ids_by_rank: np.ndarray, batches: Iterator[pa.Recor
     with store.open_output_stream(folders.child(path, name)) as stream:
         stream.write(MAGIC + _numbers(ids_by_rank))
         for block in chain([first], blocks):
-            ids, bounds = from_binary(block["ids"], ID_TYPE)
+            sizes = block["n_tokens"].to_numpy()
+            control, data = (from_binary(block[part])[0].tobytes() for part in ("control", "data"))
             stream.write(_BLOCK_HEAD.pack(len(block)) + block["doc_id"].to_numpy().astype("<i8").tobytes())
-            stream.write(_numbers(np.diff(bounds)) + _numbers(rank_of.take(ids)))
-            documents, tokens = documents + len(block), tokens + len(ids)
+            stream.write(_numbers(sizes) + _framed(4 * len(control), control, data))
+            documents, tokens = documents + len(block), tokens + sizes.sum()
     entry = {"file_no": np.int32([file_no]), "file": [name], "n_documents": [documents], "n_tokens": [tokens]}
     yield pa.record_batch(entry)
 
@@ -153,8 +184,11 @@ def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _numbers(values: np.ndarray) -> bytes:
-    control, data = varbyte.encode(values)
-    return _NUMBERS_HEAD.pack(len(values), len(data), zlib.crc32(data, zlib.crc32(control))) + control + data
+    return _framed(len(values), *varbyte.encode(values))
+
+
+def _framed(count: int, control: bytes, data: bytes) -> bytes:
+    return _NUMBERS_HEAD.pack(count, len(data), zlib.crc32(data, zlib.crc32(control))) + control + data
 
 
 def _read_numbers(stream: BinaryIO) -> np.ndarray:

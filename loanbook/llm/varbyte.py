@@ -17,6 +17,11 @@ def control_size(count: int) -> int:
     return -(-count // 4)
 
 
+def data_sizes(control: bytes) -> np.ndarray:
+    """How many data bytes belong to each control byte of four numbers."""
+    return _LENGTHS_BY_CONTROL_BYTE.sum(axis=1).take(np.frombuffer(control, np.uint8))
+
+
 def encode(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """The control bytes and the data bytes. The lowest bits of a control byte are its first number's."""
     padded = np.zeros(4 * control_size(len(numbers)), "<u4")
