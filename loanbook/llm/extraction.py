@@ -43,6 +43,8 @@ MARKED_MAIN, UNMARKED, MARKED_ELSEWHERE, MARKED_BOILERPLATE = 2.5, 0.0, -2.5, -2
 ADJACENCY, SAME_PARENT = 2.0, 1.0
 
 _MAX_TREE_STEPS, _UNITS_PER_NAT = 8, 1000
+# Text counts so many times more in marked content, again in an article, and again next to the title.
+_HINT_FACTOR = 4
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _LIST_TAGS = frozenset("dd dl dt li ol tbody tr ul".split())
@@ -51,7 +53,7 @@ _LIST_TAGS = frozenset("dd dl dt li ol tbody tr ul".split())
 def train_block_classifier(pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 100_000) -> list[float]:
     """Weights for `with_main_text`, from at most `max_blocks` marked blocks of `max_pages` pages.
 
-    The sample goes by a hash of `page_id`. Without marked blocks, the weights are the prior's.
+    The sample goes by a hash of `page_id`. Without marked content, the weights are the prior's.
     """
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
     sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select(text_of("html"))
@@ -94,8 +96,13 @@ def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values()
 def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"features": pa.list_(pa.float64()), "is_content": pa.bool_()})
     for batch in batches:
-        described = (zip(*_describe(html)[1:], strict=True) for html in batch["html"].to_pylist())
-        rows = [{"features": row, "is_content": mark > 0} for page in described for row, mark in page if mark]
+        rows = [
+            {"features": row, "is_content": mark > 0}
+            for _, features, marks in map(_describe, batch["html"].to_pylist())
+            # Pages that mark only their boilerplate would teach that nothing is content.
+            if MARKED_MAIN in marks
+            for row, mark in zip(features, marks, strict=True)
+        ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -179,7 +186,8 @@ def _main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set
     in_article = _with_descendants({box for box in boxes if box.tag == "article"}, boxes)
     density = Counter()
     for block in blocks:
-        amount = len(block.text) * (1 - block.link_share) * 4 ** ((block.box in in_content) + (block.box in in_article))
+        hints = (block.box in in_content) + (block.box in in_article)
+        amount = len(block.text) * (1 - block.link_share) * _HINT_FACTOR**hints
         around = islice(_lineage(block.box), _MAX_TREE_STEPS)
         containers = (box for box in around if box.tag not in _TEXT_TAGS and box.tag not in _LIST_TAGS)
         for container, share in zip(containers, (1.0, 0.5)):
@@ -187,6 +195,8 @@ def _main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set
     if not density:
         return set(), False
 
+    for titled in {block.box.parent for block in blocks if block.box.tag == "h1" and not block.link_share}:
+        density[titled] *= _HINT_FACTOR
     lineage = list(_lineage(max(density, key=density.get)))
     marked = [box for box in lineage if box.tag == "article"] or [box for box in lineage if box.hint == CONTENT]
     top = (marked or lineage)[0]

@@ -42,6 +42,8 @@ HINT_WORDS = {
 }
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes that describe a state or a topic, and not what the element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser raises errors on marked sections and on absurdly long numbers, which browsers pass over.
 _UNPARSABLE = re.compile(r"(?<=<!)\[|&#[0-9]{9,};?")
@@ -86,10 +88,15 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
 @lru_cache(maxsize=4096)
 def _hint(tag: str, names: str) -> str | None:
-    words = set() if tag in ("html", "body") else {word.lower() for word in _WORD.findall(names)}
+    words = set() if tag in ("html", "body") else {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
     return next((hint for hint, known in HINT_WORDS.items() if words & known or tag in HINT_TAGS.get(hint, ())), None)
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -115,7 +122,7 @@ class _Reader(HTMLParser):
         around, named = self._open[-1], dict(attrs)
         names = " ".join(named.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attrs else ""
         element = Element(tag, around.box, around.box, around.depth, named.get("class") or "", _hint(tag, names))
-        is_hidden = "hidden" in named or "style" in named and bool(_HIDING_STYLE.search(named["style"] or ""))
+        is_hidden = bool(attrs) and _is_hidden(named)
         element.is_unread = around.is_unread or is_hidden or tag in UNREAD_TAGS or element.hint == ADVERT and not is_box
         element.is_link = around.is_link or "href" in named or element.hint == BOILERPLATE and not is_box
         if is_box:

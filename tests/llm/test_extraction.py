@@ -1,6 +1,7 @@
 """All pages are made up for the test."""
 
 import random
+import re
 from itertools import product
 
 import pytest
@@ -50,7 +51,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a &amp;amp; b&#33; &lt;i&gt;\n\t c<b>d</b> <i>e</i>&eacute;</p>", "a &amp; b! <i> cd eé"),
         ("<p><b>open<br><p>next</b></i></div><p>cut <a hre", "open\nnext\ncut"),
         ("<p>seen<span hidden>no</span><!-- <p>no</p> --><p style='display: none'>no<p>too", "seen\ntoo"),
-        ("<![odd[ x ]]><p>a&#" + "9" * 5_000 + ";</p>", "a�"),
+        ("<![odd[ x ]]><p>a&#" + "9" * 5_000 + ";</p>", "a\ufffd"),
         ("<p>before <span class=ad>buy</span>after</p><svg><title>icon</title></svg>", "before after"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("", ""),
@@ -61,6 +62,12 @@ def test_text_of_awkward_markup(html, text):
     assert main_text(f"<nav>{LINKS}</nav><article>{html}") == text
 
 
+def test_a_short_article_is_known_by_its_title_among_longer_comments():
+    comments = f"<div><b>ann</b><p>{OTHER}</p></div>" * 5
+    page = f"<div class='text has-comments'><h1>Title</h1><p>{FIRST}</p></div><div>{comments}</div>"
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
 def test_neighbours_decide_about_a_doubtful_block():
     link = "<p><a href=/report>Read the full report here.</a></p>"
     assert "report" in main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")
@@ -82,7 +89,7 @@ def test_the_cut_is_the_cheapest_labelling():
 
 def test_trained_extraction_of_odd_rows(spark):
     long = "<article>" + f"<p>{FIRST}</p>" * 8_000
-    rows = [*enumerate(LAYOUTS.values()), (20, None), (21, ""), (None, "bare text"), (23, long), (0, LAYOUTS["semantic"])]
+    rows = [*enumerate(LAYOUTS.values()), (20, None), (21, ""), (None, "bare text"), (23, long)] * 2
     pages = small_table(spark, rows, PAGES).selectExpr("*", "1 AS text", "2 AS features")
     weights = train_block_classifier(pages)
     extracted = with_main_text(pages, weights)
@@ -92,6 +99,32 @@ def test_trained_extraction_of_odd_rows(spark):
     assert list(PRIOR_WEIGHTS.values()) != weights == train_block_classifier(pages.repartition(5))
 
 
+def random_page(rng, is_marked):
+    """A page and its main text. Its parts are told apart by tags and classes, or by nothing but their shape."""
+
+    def part(tag, name, inner):
+        return f"<{tag} class={name}>{inner}</{tag}>" if is_marked else f"<div>{inner}</div>"
+
+    def paragraph(fewest, most):
+        return f"<p>{prose(rng, rng.randint(fewest, most))}.</p>"
+
+    blocks = [f"<h1>{prose(rng, 5)}</h1>", *(paragraph(1, 70) for _ in range(rng.randint(2, 9)))]
+    comments = "".join(part("div", "comment", f"<b>ann</b>{paragraph(8, 50)}") for _ in range(rng.randint(0, 5)))
+    top = part("header", "top", paragraph(3, 8)) + part("nav", "menu", LINKS) + part("div", "cookie", paragraph(15, 30))
+    bottom = part("aside", "side", LINKS + paragraph(10, 30)) + f"<form>{paragraph(5, 9)}</form>"
+    html = top + part("article", "story", "".join(blocks)) + part("section", "comments", comments) + bottom
+    return html, "\n".join(re.sub("<.*?>", "", block) for block in blocks)
+
+
+@pytest.mark.parametrize("marked_share", [0, 0.5])
+def test_what_marked_pages_teach_holds_on_unmarked_ones(spark, marked_share):
+    rng = random.Random(2)
+    cases = [random_page(rng, rng.random() < marked_share) for _ in range(400)]
+    pages = small_table(spark, [(no, html) for no, (html, _) in enumerate(cases)], PAGES)
+    found = by_id(with_main_text(pages, train_block_classifier(pages, max_pages=100)), "page_id")
+    assert sum(found[no].text == text for no, (_, text) in enumerate(cases)) >= 0.97 * len(cases)
+
+
 def test_an_empty_table(spark):
     pages = small_table(spark, [], PAGES)
     assert train_block_classifier(pages) == list(PRIOR_WEIGHTS.values()) and with_main_text(pages).collect() == []
