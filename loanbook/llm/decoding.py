@@ -46,7 +46,7 @@ _DECOMPRESSORS = {
     "xz": partial(lzma.LZMADecompressor, memlimit=2**27),
 }
 STREAM_HEAD = "|".join(f"(?P<{name}>{head})" for name, head in _STREAM_HEADS.items())
-ANY_ENCODING = "|".join([URL_ESCAPE, UNICODE_ESCAPE, "[A-Za-z0-9+/_-]{16}", STREAM_HEAD])
+ANY_ENCODING = "|".join([URL_ESCAPE, UNICODE_ESCAPE, "[A-Za-z0-9+/_-]{16}"])
 
 _PLAUSIBLE = re.compile(f"[ -~]{{{MIN_READABLE}}}|^(?:{STREAM_HEAD})")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
@@ -86,7 +86,9 @@ def inner_layers(layer: Layer, max_chars: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
     yield from _unescaped(layer, "unicode", UNICODE_ESCAPE, _unicode_character)
     yield from _from_base64(layer)
-    yield from _decompressed(layer, max_chars)
+    # Compressed bytes cannot stand in a text as they are.
+    if layer.encodings:
+        yield from _decompressed(layer, max_chars)
 
 
 def _unicode_character(escape: str) -> str:

@@ -49,7 +49,8 @@ def plain_spans(text):
 
 def test_unencoded_findings_equal_a_plain_search(spark):
     rng = random.Random(1)
-    parts = ["token", "Secret", "API_key", "toKen", "=", "=", ": ", "'", " ", "abc", "0a1b2c3d4e5f", "AKIA", "Z9" * 4, "😀"]
+    parts = ["token", "Secret", "API_key", "to\u212aen", "=", "=", ": ", "'", " ", "abc"]
+    parts += ["0a1b2c3d4e5f", "AKIA", "Z9" * 4, "😀"]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(1_500)] + ["token=token: abcdefgh"]
     found = by_id(with_secrets(documents(spark, texts)))
     for no, text in enumerate(texts):
@@ -76,7 +77,7 @@ def test_compressed_layers(name):
     [
         ("see ?a=b%20c&", "api%5Fkey%3Dnot%2Dreal", "&next"),
         ('{\\"', 'token\\": \\"not-real', '\\"}'),
-        ("", "pass​word ＝ &#110;ot-real", " x"),
+        ("", "pass\u200bword \uff1d &#110;ot-real", " x"),
         ("path/", in_base64(KEY), ""),
     ],
 )
