@@ -6,22 +6,26 @@ that, vectors are rotated onto the candidates' singular vectors, which gathers m
 in the leading components: their partial sum plus the product of the residual lengths bounds the score.
 Only pairs that survive both bounds are multiplied out, on the original components.
 
-Spark meets every block of queries with every block of candidates, so neither side has to be small.
+Spark sorts the candidates into blocks by length. All queries first search the longest block. With the
+score to beat from there, each then goes only to the blocks that are long enough to hold a better one.
+Queries come in blocks too, so neither side has to be small.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from loanbook.functions.sql import named
 from loanbook.llm.arrays import ranges, runs
-from loanbook.operators.ordered import top_per_group
+from loanbook.operators.ordered import number_rows, top_per_group
 from loanbook.operators.skew import shuffle_width
 from loanbook.shipping import map_batches
 from loanbook.sources.scratch import temporary_table
@@ -33,6 +37,7 @@ LEADING_ENERGY = 0.8
 _QUERIES_PER_SCAN, _CANDIDATES_PER_STEP, _COMPONENTS_PER_PRODUCT = 1024, 512, 2**20
 # Bounds are widened by this share, far more than rounding can take from them.
 _SLACK = 1e-9
+_CELL = ("query_block", "block")
 _BIGINT = np.iinfo(np.int64)
 
 
@@ -71,31 +76,55 @@ def top_inner_products(
     # A square matrix of the vectors' width, whatever their number.
     rotation = spark.sparkContext.broadcast(_rotation(candidates, width))
 
-    query_blocks = query_shape.rows * width // block_components + 1
-    candidate_blocks = max(
-        candidate_shape.rows * width // block_components + 1, spark.sparkContext.defaultParallelism // query_blocks
-    )
-
-    def in_cells(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        blocks = {own: f"pmod(xxhash64(vec_id), {own_blocks})", other: f"explode(sequence(0L, {other_blocks - 1}))"}
-        cell = ("query_block", "candidate_block")
-        return side.select("*", *named(**blocks)).repartition(shuffle_width(spark), *cell).groupBy(*cell)
-
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search(_prepare(query_rows, *rotation.value), _prepare(candidate_rows, *rotation.value), k, skip_own)
-
-    cells = in_cells(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
-        in_cells(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    )
-    found = cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    block_rows = block_components // width + 1
+    query_blocks = query_shape.rows // block_rows + 1
+    block_rows = min(block_rows, candidate_shape.rows // spark.sparkContext.defaultParallelism + k + 1)
+    ranked = number_rows(candidates, [], [F.desc("length"), "vec_id"], "place", candidate_shape.rows)
+    blocks = temporary_table(ranked.selectExpr("*", f"(place - 1) DIV {block_rows} AS block"))
+    search = partial(_search_cells, rotation, query_blocks, k, skip_own, number)
+
+    nothing = "double('-Infinity')"
+    first = temporary_table(search(queries.select("*", *named(to_beat=nothing, block="0L")), blocks.where("block = 0")))
+    to_beat = f"if(count(*) = {k:d} AND min(score) != {_BIGINT.min}, double(min(score)), NULL)"
+    bars = first.groupBy(F.col("query_id").alias("vec_id")).agg(*named(to_beat=to_beat))
+    # One entry for each block.
+    later = blocks.where("block > 0").groupBy("block").agg(*named(longest="max(length)"))
+    later = later.selectExpr("collect_list(struct(block, longest))").scalar()
+    promising = f"filter(later, each -> each.longest * length * {(1 + _SLACK) ** 2}D >= to_beat).block"
+    waiting = queries.join(bars, "vec_id", "left")
+    waiting = waiting.withColumns({"to_beat": F.expr(f"coalesce(to_beat, {nothing})"), "later": later})
+    waiting = temporary_table(waiting.selectExpr("vec_id", "embedding", "to_beat", f"array_max({promising}) AS last"))
+    needed = blocks.where(F.col("block").between(1, waiting.selectExpr("max(last)").scalar()))
+    rest = search(waiting.selectExpr("*", "explode(sequence(1L, last)) AS block"), needed)
+
+    best = top_per_group(first.union(rest), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
     finite = typed.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('Infinity'))")
-    return temporary_table(finite.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+    distinct = finite.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    length = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
+    return temporary_table(distinct.select("*", *named(length=length)))
+
+
+def _search_cells(
+    rotation: Broadcast, query_blocks: int, k: int, skip_own: bool, number: str, queries: DataFrame, blocks: DataFrame
+) -> DataFrame:
+    """For each query and the `block` that it names, the best `k` candidates there that may reach `to_beat`."""
+
+    def in_cells(side: DataFrame, query_block: str, *extra: str):
+        placed = side.selectExpr("vec_id", "embedding", *extra, "block", f"{query_block} AS query_block")
+        return placed.repartition(shuffle_width(side.sparkSession), *_CELL).groupBy(*_CELL)
+
+    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        sides = (_prepare(rows, *rotation.value) for rows in (query_rows, candidate_rows))
+        return _search(*sides, query_rows["to_beat"].to_numpy(), k, skip_own)
+
+    asking = in_cells(queries, f"pmod(xxhash64(vec_id), {query_blocks})", "to_beat")
+    cells = asking.cogroup(in_cells(blocks, f"explode(sequence(0L, {query_blocks - 1}))"))
+    return cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -129,16 +158,14 @@ def _prepare(rows: pa.Table, axes: np.ndarray, leading: int) -> _Vectors:
     return _Vectors(rows["vec_id"].to_numpy(), components, lengths * (1 + _SLACK), bounding)
 
 
-def _search(queries: _Vectors, candidates: _Vectors, k: int, skip_own: bool) -> pa.Table:
+def _search(queries: _Vectors, candidates: _Vectors, to_beat: np.ndarray, k: int, skip_own: bool) -> pa.Table:
     candidates = candidates.take(np.argsort(-candidates.lengths))
-    starts = range(0, max(len(queries.ids), 1), _QUERIES_PER_SCAN)
-    groups = (queries.take(slice(start, start + _QUERIES_PER_SCAN)) for start in starts)
-    return pa.concat_tables(_scan(group, candidates, k, skip_own) for group in groups)
+    groups = np.array_split(np.arange(len(to_beat)), len(to_beat) // _QUERIES_PER_SCAN + 1)
+    return pa.concat_tables(_scan(queries.take(rows), candidates, to_beat[rows], k, skip_own) for rows in groups)
 
 
-def _scan(queries: _Vectors, candidates: _Vectors, k: int, skip_own: bool) -> pa.Table:
+def _scan(queries: _Vectors, candidates: _Vectors, to_beat: np.ndarray, k: int, skip_own: bool) -> pa.Table:
     """The best `k` of candidates in order of descending length, for a few queries at once."""
-    to_beat = np.full(len(queries.ids), -np.inf)
     owners, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.components.dtype)
     start = 0
     while start < len(candidates.ids):
@@ -160,7 +187,8 @@ def _scan(queries: _Vectors, candidates: _Vectors, k: int, skip_own: bool) -> pa
         places = ranges(0, np.diff(runs(owners[order])[1]))
         last, kept = order[places == k - 1], order[places < k]
         # A score held at the low end of the range ties with scores that no bound would let through.
-        to_beat[owners[last]] = np.where(scores[last] == _BIGINT.min, -np.inf, scores[last])
+        last = last[scores[last] != _BIGINT.min]
+        to_beat[owners[last]] = np.maximum(to_beat[owners[last]], scores[last])
         owners, ids, scores = owners[kept], ids[kept], scores[kept]
     return pa.table({"query_id": queries.ids[owners], "vec_id": ids, "score": scores})
 

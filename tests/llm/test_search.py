@@ -34,14 +34,23 @@ def test_the_bounds_spare_most_products(monkeypatch):
     matrix = rng.normal(size=(5_000, 16)) * 0.8 ** np.arange(16)
     prepared = search._prepare(pa.table({"vec_id": np.arange(5_000), "embedding": list(matrix)}), np.eye(16), 4)
     monkeypatch.setattr(search, "_inner_products", lambda *args: products.append(len(args[1])) or multiply(*args))
-    assert len(search._search(prepared.take(slice(50)), prepared, 5, False)) == 250
+    assert len(search._search(prepared.take(slice(50)), prepared, np.full(50, -np.inf), 5, False)) == 250
     assert sum(products) < 0.1 * 50 * 5_000
 
 
+def test_blocks_of_short_vectors_are_never_searched(spark, monkeypatch):
+    rows, searched, search_cells = [(no, [1_000 // no, no % 3]) for no in range(1, 801)], [], search._search_cells
+    monkeypatch.setattr(search, "_search_cells", lambda *args: searched.append(args[-1].count()) or search_cells(*args))
+    found = top_inner_products(vectors(spark, rows[:40]), vectors(spark, rows), 5, True)
+    assert_same_rows(found, plain_top(rows[:40], rows, 5))
+    assert searched[0] < len(rows) and searched[1] == 0
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, -1.0, 5.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [9.0])]
-    table = vectors(spark, [*usable, *unusable, usable[0], (2, [0.0])], "double").selectExpr("*", "0 AS score", "0 AS rank")
+    table = vectors(spark, [*usable, *unusable, usable[0], (2, [0.0])], "double")
+    table = table.selectExpr("*", "0 AS length", "0 AS score", "0 AS rank")
     expected = [(*row[:3], float(row[3])) for row in plain_top(usable, usable, 5)]
     assert_same_rows(top_inner_products(table, table, 5, skip_own=True), expected)
     assert top_inner_products(table.limit(0), table, 5).collect() == []
