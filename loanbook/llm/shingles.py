@@ -13,6 +13,7 @@ A shingle held by a third of the corpus reaches its bucket once per block, like
 """
 
 import hashlib
+import math
 from fractions import Fraction
 from itertools import pairwise
 
@@ -27,7 +28,9 @@ from loanbook.llm.tasks import ids_and_texts, slices
 from loanbook.operators.skew import shuffle_width
 from loanbook.shipping import ship_library
 
-BLOCK_BYTES = 8 * 2**20
+# Blocks grow with the square root of the corpus, so that a packed row still holds the shingles of so much text.
+TEXT_BYTES_PER_ROW = 400
+BLOCK_BYTES, MAX_BLOCK_BYTES = 8 * 2**20, 128 * 2**20
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 # A token is a shingle's hash with its rarity class in the bits above, so tokens sort rarest first.
@@ -50,7 +53,8 @@ def rare_first_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFra
     docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     width = shuffle_width(spark)
-    parts = max(size // BLOCK_BYTES + 1, min(2 * width, size // 2**16))
+    block_bytes = min(max(math.isqrt(size * TEXT_BYTES_PER_ROW), BLOCK_BYTES), MAX_BLOCK_BYTES)
+    parts = max(size // block_bytes + 1, min(2 * width, size // 2**16))
 
     def grouped(df: DataFrame, key: str):
         return df.repartition(width, key).groupBy(key)

@@ -46,7 +46,8 @@ def texts():
         made += [edited(rng, original[rng.randint(0, 6) :], rng.randint(0, 4)) for _ in range(12)]
     for _ in range(25):
         made += [chain := edited(rng, chain, 2), words(rng, rng.randint(0, 14)) + passage]
-    found = [*map(" ".join, made), None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 5]
+    found = list(map(" ".join, made))
+    found += [None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 5]
     rng.shuffle(found)
     return found
 

@@ -19,7 +19,8 @@ from loanbook.sources.tables import small_table
 from tests.llm.corpus import documents, prose
 
 PIECES = "doc_id bigint, start bigint, length bigint"
-AWKWARD = [*" ,.\n" * 4, *"asAΣİ1'\t\r\x1c\x85\xa0̸́ 　é字😀<=", "'s", "'ll", "<|endoftext|>", "the"]
+AWKWARD = [*" ,.\n" * 4, *"asAΣİ1'\t\r\x1c\x85\xa0\u0301\u0338\u2003\u3000é字😀<="]
+AWKWARD += ["'s", "'ll", "<|endoftext|>", "the"]
 
 
 def plain_ids(vocabulary, texts):
