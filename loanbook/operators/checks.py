@@ -105,8 +105,8 @@ def orphans(tables: Tables, checks: Sequence[Relationship], *keep: str) -> DataF
 
     keys = rows_of(record(**keyed(check, check.column)) for check in checks)
     children = tables[checks[0].table].selectExpr(keys, *map(quoted, keep)).where("from_field IS NOT NULL")
-    parents = reduce(DataFrame.union, (tables[each.parent].select(*named(**keyed(each, each.field))) for each in checks))
-    return enrich(children, parents.distinct(), ["check_name", "from_field"], "left_anti")
+    parents = (tables[check.parent].select(*named(**keyed(check, check.field))) for check in checks)
+    return enrich(children, reduce(DataFrame.union, parents).distinct(), ["check_name", "from_field"], "left_anti")
 
 
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -143,7 +143,8 @@ def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             case Unique():
                 failures[no] = f"int({count_of(check.table, quoted(check.column))} > 1)"
             case AcceptedValues():
-                failures[no] = f"int({count_of(check.table, f'if({check.rejected}, {quoted(check.column)}, NULL)')} > 0)"
+                rejections = count_of(check.table, f"if({check.rejected}, {quoted(check.column)}, NULL)")
+                failures[no] = f"int({rejections} > 0)"
             case Relationship():
                 parents = count_of(check.parent, quoted(check.field))
                 failures[no] = f"if({parents} = 0, {count_of(check.table, quoted(check.column))}, 0)"

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.sql import quoted
 from loanbook.sources.scratch import checkpoint
+from loanbook.sources.tables import small_table
 
 TASK_ROWS_SETTING = "spark.loanbook.maxGroupRowsPerTask"
 DEFAULT_TASK_ROWS = 200_000
 
 # A table of keys or their hashes is broadcast up to this many rows, and joined like any other beyond.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 # How often a key that is just at the limit appears in the sample.
 _SAMPLED_AT_LIMIT = 100
 
@@ -42,11 +43,11 @@ def sampled_share(spark: SparkSession) -> float:
 
 
 def stored_keys(keys: DataFrame) -> DataFrame | None:
-    """A narrow table of keys, computed once and broadcast if its size allows; None if it is empty."""
-    if keys.isEmpty():
-        return None
-    stored = checkpoint(keys)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    """A narrow table of keys, fixed for repeated use and broadcast if its size allows; None if it is empty."""
+    rows = keys.take(MAX_BROADCAST_KEYS + 1)
+    if len(rows) > MAX_BROADCAST_KEYS:
+        return checkpoint(keys)
+    return F.broadcast(small_table(keys.sparkSession, rows, keys.schema.toDDL())) if rows else None
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame | None:

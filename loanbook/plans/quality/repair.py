@@ -1,7 +1,7 @@
 """Migrating a star schema with colliding and missing keys into one that joins one to one."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -30,8 +30,9 @@ def repair_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], folder: st
     attributes = {name: table.drop(keys[name], "loan_id").columns for name, table in dimensions.items()}
     measures = fact.drop("loan_id", *keys.values()).columns
 
-    summaries = (_agreed_values(table, name, attributes[name]) for name, table in dimensions.items())
-    agreed = reduce(lambda left, right: left.join(right, "loan_id", "left"), summaries, fact.select("loan_id").distinct())
+    agreed = fact.select("loan_id").distinct()
+    for name, table in dimensions.items():
+        agreed = agreed.join(_agreed_values(table, name, attributes[name]), "loan_id", "left")
     agreed = temporary_table(agreed)
     numbered = number_rows(fact.select("loan_id", *measures), ["loan_id"], measures, "copy_no")
     loans = enrich(temporary_table(numbered), agreed, ["loan_id"]).withColumnRenamed("loan_id", "legacy_loan_id")
@@ -46,7 +47,8 @@ def repair_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], folder: st
         reason = first_match([("disagree IS NULL", "'no_fact_row'"), ("disagree", "'disagreement'")])
         judged = judged.select(*dimensions[name].columns, *named(reason=reason))
         tables[f"quarantined_{name}"] = judged.where("reason IS NOT NULL")
-        checks += [Unique(f"unique_{name}_{key}", name, key), Relationship(f"relationships_{key}", FACT, key, name, key)]
+        checks.append(Unique(f"unique_{name}_{key}", name, key))
+        checks.append(Relationship(f"relationships_{key}", FACT, key, name, key))
 
     writes = {name: partial(replace_table, rows, folders.child(folder, name)) for name, rows in tables.items()}
     stored = side_by_side(fact.sparkSession, writes)
@@ -56,4 +58,5 @@ def repair_star(fact: DataFrame, dimensions: Mapping[str, DataFrame], folder: st
 def _agreed_values(dimension: DataFrame, name: str, attributes: list[str]) -> DataFrame:
     values = {column: f"if(min({column}) = max({column}), min({column}), NULL)" for column in attributes}
     disagree = " OR ".join(f"min({column}) IS DISTINCT FROM max({column})" for column in attributes)
-    return dimension.groupBy("loan_id").agg(*named(**{f"{name}_rows": "count(*)", f"{name}_disagree": disagree}, **values))
+    summary = {f"{name}_rows": "count(*)", f"{name}_disagree": disagree}
+    return dimension.groupBy("loan_id").agg(*named(**summary, **values))

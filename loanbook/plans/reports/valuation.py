@@ -48,12 +48,11 @@ def value_loans(
         loss=f"so_far.loss + {loss}",
         value=f"so_far.value + ({receipts}) / pow({growth}, chance.month)",
     )
-    projected = join_null_safe(amortizing_loans(aged), outlooks, ["grade", "life"]).selectExpr(
-        "row_no", "outstanding_principal AS exposure", f"aggregate(chances, {start}, (so_far, chance) -> {month}) AS last"
-    )
+    running = join_null_safe(amortizing_loans(aged), outlooks, ["grade", "life"])
+    projected = running.selectExpr("*", f"aggregate(chances, {start}, (so_far, chance) -> {month}) AS last")
     return projected.selectExpr(
         "row_no",
-        "exposure",
+        "outstanding_principal AS exposure",
         "last.early_loss AS expected_loss_12m",
         "last.loss AS expected_loss",
         f"last.value + last.running * last.balance / pow({growth}, {horizon:d}) AS present_value",

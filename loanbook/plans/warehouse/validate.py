@@ -74,11 +74,11 @@ def list_violations(warehouse: Warehouse, path: str | None = None) -> DataFrame:
     relationships = [check for check in WAREHOUSE_CHECKS if isinstance(check, Relationship)]
     unrelated = orphans(tables, relationships, "loan_id").withColumnRenamed("from_field", "failed_value")
     rows = [unrelated, *(_failing_rows(tables[model], model) for model in _NEVER_NULL)]
-    found = [each.selectExpr("*", "1L AS n_records") for each in rows] + [
-        check.violations(tables).toDF("failed_value", "n_records").selectExpr("*", f"{literal(check.name)} AS check_name")
-        for check in WAREHOUSE_CHECKS
-        if isinstance(check, Unique | AcceptedValues)
-    ]
+    found = [each.selectExpr("*", "1L AS n_records") for each in rows]
+    for check in WAREHOUSE_CHECKS:
+        if isinstance(check, Unique | AcceptedValues):
+            values = check.violations(tables).toDF("failed_value", "n_records")
+            found.append(values.selectExpr("*", f"{literal(check.name)} AS check_name"))
     none = small_table(warehouse.spark, [], VIOLATIONS_SCHEMA)
     violations = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found, none)
     return replace_table(violations, path or warehouse.path(VIOLATIONS_TABLE))

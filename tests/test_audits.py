@@ -55,9 +55,11 @@ def test_declared_rules_give_the_same_outcomes_in_several_passes(spark, data_roo
 
 
 def test_a_repair_quarantines_strays_and_disagreements(spark, tmp_path):
-    fact = small_table(spark, [("a", "k", 2.0), ("a", "k", 1.0), ("b", "k", 3.0)], "loan_id string, id string, x double")
+    facts = [("a", "k", 2.0), ("a", "k", 1.0), ("b", "k", 3.0)]
+    fact = small_table(spark, facts, "loan_id string, id string, x double")
     rows = [("k", "a", "TX"), ("k", "a", None), ("k", "b", "NY"), ("k", "b", "CA"), ("k", "c", "OH"), ("k", None, "OH")]
-    stored = repair_star(fact, {"homes": small_table(spark, rows, "id string, loan_id string, state string")}, str(tmp_path))
+    homes = small_table(spark, rows, "id string, loan_id string, state string")
+    stored = repair_star(fact, {"homes": homes}, str(tmp_path))
     joined = stored["facts"].join(stored["homes"], "id").select("x", "legacy_rows", "state")
     assert_same_rows(joined, [(1.0, 2, "TX"), (2.0, 2, "TX"), (3.0, 2, None)])
     reasons = ["disagreement"] * 2 + ["no_fact_row"] * 2

@@ -17,7 +17,8 @@ from loanbook.streaming.files import ingest_files
 from tests import books
 from tests.support import assert_same_rows, physical_plan
 
-NOTES = [None, "plain", "a, b", 'say "hi"', "\n", 'x\n"\n"y', "\n\nend,\n", '",\n,"', "back\\", "NULL", "a\r\nb", "line\n" * 900]
+NOTES = [None, "plain", "a, b", 'say "hi"', "\n", 'x\n"\n"y', "\n\nend,\n", '",\n,"', "back\\", "NULL"]
+NOTES += ["a\r\nb", "line\n" * 900]
 RECORDS = "record_id bigint, file_name string, record_no bigint, record_text string"
 
 
@@ -111,7 +112,8 @@ def test_rejects_are_reported_with_line_and_reason(spark, tmp_path, either_reade
     (tmp_path / "in.csv").write_text("\n".join(lines))
     for _ in range(2):
         tables = quarantine_records(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
-    rejects = [(4, lines[2], None, "broken_quoting"), (8, "1,2", 2, "too_few_fields"), (9, lines[6], 41, "too_many_fields")]
+    rejects = [(4, lines[2], None, "broken_quoting"), (8, "1,2", 2, "too_few_fields")]
+    rejects.append((9, lines[6], 41, "too_many_fields"))
     assert_same_rows(tables["rejected_records"], [("in.csv", *reject) for reject in rejects])
     assert_same_rows(tables["accepted_records"].select("line_no", "grade"), [(2, "B"), (6, "B"), (11, "B")])
     assert_same_rows(tables["record_counts"], [("in.csv", 3, 3)])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.errors import InputError
-from loanbook.operators import checks, joins, profiling
+from loanbook.operators import checks, joins, profiling, skew
 from loanbook.operators.components import connected_components
 from loanbook.operators.incremental import latest_per_key, upsert_by_key
 from loanbook.operators.joins import enrich, join_sizes, star_join
@@ -48,7 +48,9 @@ def test_hot_keys_are_found_from_a_sample(spark, configure):
     assert hot_keys(rows.where("key > 0"), ["key"]) is None
 
 
-def test_any_number_of_keys_can_be_hot(spark, small_tasks):
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_any_number_of_keys_can_be_hot(spark, small_tasks, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     rows = spark.range(1_500 * 30).selectExpr("id % 1500 AS key", "id DIV 1500 AS value")
     assert hot_keys(rows, ["key"]).count() == 1_500
     assert number_rows(rows, ["key"], ["value"], "no").where("no = value + 1").count() == 45_000
@@ -60,8 +62,9 @@ def test_any_number_of_keys_can_be_hot(spark, small_tasks):
 def largest_cell(tables):
     """The most joined rows that any one cell of any key makes."""
     grids = joins._grids(tables, "key")
-    cells = [joins._in_cells(table, no, grids, "key").selectExpr("(key, _cell) AS cell") for no, table in enumerate(tables)]
-    return join_sizes({f"t{no}": each for no, each in enumerate(cells)}, "cell").agg(F.max("joined_rows")).first()[0]
+    placed = (joins._in_cells(table, no, grids, "key") for no, table in enumerate(tables))
+    cells = {f"t{no}": rows.selectExpr("(key, _cell) AS cell") for no, rows in enumerate(placed)}
+    return join_sizes(cells, "cell").agg(F.max("joined_rows")).first()[0]
 
 
 def test_star_join_splits_a_key_that_is_hot_in_all_tables(spark, small_tasks, configure):
