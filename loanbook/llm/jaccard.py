@@ -37,6 +37,7 @@ TILE_SIDE = 500
 PAIRS_PER_POSTING = 50
 
 _SUFFIX_DEPTH = 2
+_POSTING = "struct(reach, size, doc_id, component)"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,7 @@ def similar_pairs(
     `near_duplicate_groups` avoids that cost. Rows without a `doc_id` are left out.
     """
     index = _build_index(docs, threshold, words)
-    postings = _undecided(_postings(index))
-    links = _verify(_cross_pairs(postings), index).where("jaccard IS NOT NULL")
+    links = _verify(_cross_pairs(_postings(index)), index).where("jaccard IS NOT NULL")
     return links, index.members.select("doc_id", "class_id")
 
 
@@ -73,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
     index = _build_index(docs, threshold, words)
     verdicts = docs.sparkSession.range(0).selectExpr("id AS a", "id AS b", "double(NULL) AS jaccard")
     labels = verdicts.selectExpr("a AS doc_id", "b AS component")
-    postings, open_pairs, by_hubs = _undecided(_postings(index)), float("inf"), True
+    postings, open_pairs, by_hubs = _postings(index), float("inf"), True
     while open_pairs:
         pairs = _hub_pairs(postings) if by_hubs else _cross_pairs(postings)
         found = temporary_table(_verify(pairs.join(verdicts, ["a", "b"], "left_anti"), index))
@@ -83,12 +83,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
         if not by_hubs:
             break
         # A hub has now met all other holders of its shingle.
-        postings = temporary_table(_undecided(_labelled(postings.where("doc_id != hub.doc_id"), labels)))
+        postings = _relabelled(postings.where("doc_id != hub.doc_id"), labels)
         count, left = postings.agg(F.count("*"), F.expr("coalesce(sum(double(outsiders)), 0)")).first()
         by_hubs, open_pairs = PAIRS_PER_POSTING * count < left <= 0.9 * open_pairs, left
 
     lowest = labels.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    lowest = temporary_table(labels.join(lowest, "component").selectExpr("doc_id AS class_id", "lowest"))
+    lowest = labels.join(lowest, "component").selectExpr("doc_id AS class_id", "lowest")
     grouped = index.members.join(lowest, "class_id", "left")
     return grouped.selectExpr("doc_id", "n_shingles", "coalesce(lowest, class_id) AS component_id")
 
@@ -117,13 +117,13 @@ def _build_index(docs: DataFrame, threshold: float, words: int) -> _Index:
     alone, linkable = sets.where("fingerprint IS NULL"), sets.where("fingerprint IS NOT NULL")
     classes = temporary_table(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id")))
     members = linkable.join(classes, "fingerprint").select("doc_id", "n_shingles", "class_id")
-    members = temporary_table(members).union(alone.selectExpr("doc_id", "n_shingles", "doc_id AS class_id"))
+    members = members.union(alone.selectExpr("doc_id", "n_shingles", "doc_id AS class_id"))
     records = linkable.join(classes, F.expr("doc_id = class_id"), "left_semi")
     return _Index(exact, members, temporary_table(records.selectExpr("doc_id", "n_shingles AS size", "shared")))
 
 
 def _postings(index: _Index) -> DataFrame:
-    """A row for each `token` of each prefix. Every document starts as a `component` of its own.
+    """The `_undecided` among the rows for each `token` of each prefix. Each document is its own `component`.
 
     If `token` is the first that two sets share, their overlap is at most what either has from there on.
     `reach` is the size of the largest partner for which that is enough: the positional filter. At the
@@ -133,23 +133,25 @@ def _postings(index: _Index) -> DataFrame:
     prefix = f"slice(shared, 1, int(size(shared) - (size * {over} + {under - 1}) DIV {under} + 1))"
     tokens = index.records.selectExpr("doc_id", "size", "bigint(size(shared)) AS held", f"posexplode({prefix})")
     reach = f"(held - pos) * {over + under} DIV {over} - size AS reach"
-    return tokens.selectExpr("col AS token", "doc_id", "size", reach, "doc_id AS component")
+    postings = tokens.selectExpr("col AS token", "doc_id", "size", reach, "doc_id AS component")
+    return _undecided(postings, postings.select("*", *named(holders="1L", least_size="size", hub=_POSTING)))
 
 
-def _labelled(postings: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabelled(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings that are `_undecided` under new components."""
     joined = postings.select("token", "doc_id", "size", "reach").join(labels, "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+    postings = joined.withColumn("component", F.coalesce("component", "doc_id"))
+    summary = named(holders="count(*)", least_size="min(size)", hub=f"max({_POSTING})")
+    return _undecided(postings, postings.groupBy("token", "component").agg(*summary))
 
 
-def _undecided(postings: DataFrame) -> DataFrame:
-    """The postings that may still pair with one of another component, with facts about their token.
+def _undecided(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Store the postings that may still pair with one of another component, with facts about their token.
 
     These are its number of `holders`, the `largest` component among them, the number of `outsiders` to
     that, and its `hub`: the holder with the most in common with others, as the original of copies has.
+    `parts` summarises the postings by token and component.
     """
-    parts = postings.groupBy("token", "component").agg(
-        *named(holders="count(*)", least_size="min(size)", hub="max(struct(reach, size, doc_id, component))")
-    )
     tokens = parts.groupBy("token").agg(
         *named(
             holders="sum(holders)",
@@ -159,7 +161,8 @@ def _undecided(postings: DataFrame) -> DataFrame:
             hub="max(hub)",
         )
     )
-    return postings.join(tokens.where("outsiders > 0"), "token").where("reach >= least_size AND size <= hub.reach")
+    contested = postings.join(tokens.where("outsiders > 0"), "token")
+    return temporary_table(contested.where("reach >= least_size AND size <= hub.reach"))
 
 
 def _candidates(meetings: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def _cross_pairs(postings: DataFrame) -> DataFrame:
     )
     holders = postings.selectExpr(
         "token",
-        "struct(reach, size, doc_id, component) AS other",
+        f"{_POSTING} AS other",
         f"explode(sequence(0, {rows} - 1)) AS tile_row",
         f"pmod(xxhash64(doc_id), {columns}) AS tile_column",
     )
