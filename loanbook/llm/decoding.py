@@ -22,11 +22,11 @@ import zstandard
 MIN_READABLE = 12
 
 URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
-# Backslash escapes, character references, full-width forms of ASCII, and invisible characters.
+# Backslash escapes, character references, full-width forms of ASCII, invisible characters, and the zeros of UTF-16.
 UNICODE_ESCAPE = (
     r"""\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|[\\/"'nrt])"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|lowbar|percnt|plus|quot|sol);"
-    "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
+    "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff\\x00]"
 )
 # Either alphabet. Lines of 60 or more may continue on the next, as in mail and key files.
 BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -48,7 +48,7 @@ _DECOMPRESSORS = {
 STREAM_HEAD = "|".join(f"(?P<{name}>{head})" for name, head in _STREAM_HEADS.items())
 ANY_ENCODING = "|".join([URL_ESCAPE, UNICODE_ESCAPE, "[A-Za-z0-9+/_-]{16}"])
 
-_PLAUSIBLE = re.compile(f"[ -~]{{{MIN_READABLE}}}|^(?:{STREAM_HEAD})")
+_PLAUSIBLE = re.compile(f"(?:[ -~]\\x00?){{{MIN_READABLE}}}|^(?:{STREAM_HEAD})")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 
 
@@ -93,7 +93,7 @@ def inner_layers(layer: Layer, max_chars: Callable[[], int]) -> Iterator[Layer]:
 
 def _unicode_character(escape: str) -> str:
     if len(escape) == 1:
-        return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
+        return "" if unicodedata.category(escape) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
     if escape[0] == "&":
         return html.unescape(escape)
     if len(escape) == 2:

@@ -91,6 +91,11 @@ def test_a_secret_across_wrapped_lines():
     assert kind == "access" and "\n" in blob[start:end] and end - start < 32
 
 
+def test_utf16_under_base64():
+    ((kind, _, _, encodings),) = find_secrets(in_base64(f"run with {KEY} now".encode("utf-16")))
+    assert (kind, encodings) == ("access", ("base64", "unicode"))
+
+
 def test_a_cycle_ends(monkeypatch):
     def reversed_layer(layer, _):
         yield layer.unwrapped("mirror", layer.text[::-1], np.array([0]), np.array([len(layer.text) - 1]))
