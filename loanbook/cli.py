@@ -252,7 +252,7 @@ def _raw(args: argparse.Namespace, numbered: bool = False) -> DataFrame:
 
 
 def _loans(args: argparse.Namespace) -> DataFrame:
-    return numbered_loans(_raw(args, numbered=True), wide=True)
+    return numbered_loans(_raw(args, numbered=True))
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:

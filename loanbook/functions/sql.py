@@ -55,15 +55,6 @@ def rows_of(records: Iterable[str]) -> str:
     return f"inline(array({', '.join(records)}))"
 
 
-def unfused(expression: str) -> str:
-    """The same value, in a form that keeps its projection out of whole-stage code generation.
-
-    Fused code for dozens of readers is one method, too long for the JVM to compile, and runs half
-    as fast as the many small methods of an unfused projection. Spark never fuses a lambda.
-    """
-    return f"transform(array({expression}), same -> same)[0]"
-
-
 def named(**expressions: str) -> list[Column]:
     """Columns for `select` or `agg`: `named(loan_count="count(*)")`."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -9,7 +9,7 @@ from loanbook.functions import risk
 from loanbook.functions.calendar import years_before
 from loanbook.functions.hashing import LOAN_HASH, key_text, surrogate_key
 from loanbook.functions.parsing import READERS
-from loanbook.functions.sql import named, unfused
+from loanbook.functions.sql import named
 from loanbook.operators.ordered import number_rows, top_per_group
 from loanbook.operators.skew import sampled_share
 from loanbook.schema import LOAN_COLUMNS, NATURAL_KEY, OTHER_COLUMNS, RAW_COLUMNS, require_columns
@@ -22,8 +22,6 @@ MAX_BROADCAST_HASHES = 2_000_000
 
 # Each staged column as an expression over the raw columns.
 STAGED = {column.staged: READERS[column.kind](column.raw) for column in LOAN_COLUMNS}
-# Only projections of the whole record keep the scrubbed member id, so only those are unfused.
-STAGED["member_id"] = unfused("member_id")
 
 # The classifications that each staged column gives rise to, as expressions over it.
 _CLASSIFIED_FROM = {
@@ -139,9 +137,9 @@ def filter_matured(loans: DataFrame, years: int = MATURITY_YEARS) -> DataFrame:
     return loans.where(F.col("issue_date") <= maturity_cutoff(loans, years))
 
 
-def numbered_loans(raw: DataFrame, *only: str, wide: bool = False) -> DataFrame:
-    """Typed and classified loans with their `row_no`. `wide` says that the job parses most columns."""
-    return classify(type_loans(raw, f"{unfused('row_no')} AS row_no" if wide else "row_no", only=only))
+def numbered_loans(raw: DataFrame, *only: str) -> DataFrame:
+    """Typed and classified loans with their `row_no`."""
+    return classify(type_loans(raw, "row_no", only=only))
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +157,6 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "loan_loads")
 
 
-def read_loans(spark: SparkSession, data_dir: str, *only: str, wide: bool = False) -> DataFrame:
+def read_loans(spark: SparkSession, data_dir: str, *only: str) -> DataFrame:
     """The extract as `numbered_loans`, with all staged columns or `only` some."""
-    return numbered_loans(read_extract(spark, data_dir), *only, wide=wide)
+    return numbered_loans(read_extract(spark, data_dir), *only)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanbook.functions.hashing import LOAN_HASH
 from loanbook.functions.risk import employment_bucket, employment_years
-from loanbook.functions.sql import literal, named, unfused
+from loanbook.functions.sql import literal, named
 from loanbook.operators.profiling import describe_by, distinct_values, histogram
 from loanbook.plans.loans import STAGED
 from loanbook.schema import LOAN_COLUMNS
@@ -30,8 +30,8 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     """For each typed column, its null, readable and unreadable values, and the commonest unreadable text."""
     typed = [column for column in LOAN_COLUMNS if column.kind != "text"]
     # A readable value is replaced by one stand-in, so only unreadable texts are counted one by one.
-    first, *others = (f"if({STAGED[column.staged]} IS NULL, concat('!', {column.raw}), 'parsed')" for column in typed)
-    cells = raw.selectExpr(f"array({unfused(first)}, {', '.join(others)}) AS outcomes")
+    outcomes = (f"if({STAGED[column.staged]} IS NULL, concat('!', {column.raw}), 'parsed')" for column in typed)
+    cells = raw.selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
     every_column = raw.sparkSession.range(0, len(typed), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
     # An inner explode would have Catalyst compute the array twice more, to test that it is not empty.
     counts = cells.selectExpr("posexplode_outer(outcomes) AS (place, outcome)").groupBy("place", "outcome").count()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import months_from, year_month
 from loanbook.functions.cashflow import balance_after, months_to_repay, yield_floor, yield_step
-from loanbook.functions.sql import named, unfused
+from loanbook.functions.sql import named
 from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_OPEN, IS_RESOLVED, filter_parsed
 
 HORIZON_MONTHS = 60
@@ -50,7 +50,7 @@ def survival_curves(loans: DataFrame, by: str = "grade") -> DataFrame:
 
 def amortizing_loans(loans: DataFrame) -> DataFrame:
     """The open loans whose installment and rate allow a schedule."""
-    return filter_parsed(loans.where(IS_OPEN), f"installment > 0 AND {HAS_PLAUSIBLE_RATE}")
+    return loans.where(f"{IS_OPEN} AND installment > 0 AND {HAS_PLAUSIBLE_RATE}")
 
 
 def runoff(loans: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -97,10 +97,8 @@ def realized_yields(loans: DataFrame) -> DataFrame:
     is_solvable = f"months BETWEEN 1 AND {MAX_MONTHS_PAID} AND funded_amount > 0 AND installment > 0"
     amounts = ("funded_amount", "installment", "remainder", "months")
     guesses = filter_parsed(flows, f"{is_solvable} AND remainder > 0.005")
-    for step, guess in enumerate([yield_floor(*amounts), *[yield_step("guess", *amounts)] * NEWTON_STEPS]):
-        # The steps are fused in two halves, each short enough for the JVM to compile.
-        row_no = unfused("row_no") if step == NEWTON_STEPS // 2 - 1 else "row_no"
-        guesses = guesses.selectExpr(f"{row_no} AS row_no", *amounts, f"{guess} AS guess")
+    for guess in [yield_floor(*amounts), *[yield_step("guess", *amounts)] * NEWTON_STEPS]:
+        guesses = guesses.selectExpr("row_no", *amounts, f"{guess} AS guess")
     return guesses.selectExpr("row_no", "int(months) AS months_paid", "exp(12 * guess) AS yearly_growth")
 
 

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanbook.functions.sql import first_match, one_of, unfused
+from loanbook.functions.sql import first_match, one_of
 from loanbook.operators.regression import Regression, fit_regression
 from loanbook.operators.statistics import ranking_power
 from loanbook.plans.loans import HAS_PLAUSIBLE_RATE, IS_RESOLVED, filter_matured, filter_parsed, with_maturity
@@ -92,7 +92,7 @@ def backtest(loans: DataFrame, folder: str, years: int = BACKTEST_YEARS) -> Data
         "row_no",
         "test_year",
         f"bigint({trained_on}) AS training_loans",
-        f"{unfused('is_default')} AS is_default",
+        "is_default",
         f"double({prediction}) AS default_probability",
     )
     report_quality(scored, "test_year", folder)

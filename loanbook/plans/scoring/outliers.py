@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.calendar import months_from
-from loanbook.functions.sql import literal, named, record, unfused
+from loanbook.functions.sql import literal, named, record
 from loanbook.operators.ordered import number_rows
 from loanbook.operators.profiling import exact_quantiles
 from loanbook.sources.scratch import checkpoint, temporary_table
@@ -86,7 +86,7 @@ def score_applications(loans: DataFrame) -> DataFrame:
     limits = (TRIM_AT * np.sqrt(np.linalg.inv(precision).diagonal())).tolist()
     scored = compared.select(
         *named(
-            row_no=unfused("row_no"),
+            row_no="row_no",
             anomaly_score=f"sqrt(greatest({squared}, 0))",
             has_extreme_value=f"({' OR '.join(f'abs(known_{no}) > {literal(limits[no])}' for no in numbers)}) IS TRUE",
             worst=f"greatest({misfits})",

@@ -9,12 +9,12 @@ from loanbook.sources.scratch import new_folder
 
 def default_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's probability of default, from what was known at issue."""
-    return default_risk.train_default_model(read_loans(spark, data_dir, wide=True), new_folder(spark, "model"))
+    return default_risk.train_default_model(read_loans(spark, data_dir), new_folder(spark, "model"))
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default model out of time: each of three vintages scored by a model of only earlier ones."""
-    return default_risk.backtest(read_loans(spark, data_dir, wide=True), new_folder(spark, "model"))
+    return default_risk.backtest(read_loans(spark, data_dir), new_folder(spark, "model"))
 
 
 def default_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +24,17 @@ def default_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted share recovered of each charged-off balance."""
-    return provision.train_recovery_model(read_loans(spark, data_dir, wide=True), new_folder(spark, "model"))
+    return provision.train_recovery_model(read_loans(spark, data_dir), new_folder(spark, "model"))
 
 
 def modeled_loss_provision(spark: SparkSession, data_dir: str) -> DataFrame:
     """A provision for every open loan, from learned default probability and learned loss severity."""
-    return provision.provision_loans(read_loans(spark, data_dir, wide=True))
+    return provision.provision_loans(read_loans(spark, data_dir))
 
 
 def interest_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rate of each of the last year's loans departs from earlier pricing."""
-    return pricing.train_rate_model(read_loans(spark, data_dir, wide=True), new_folder(spark, "model"))
+    return pricing.train_rate_model(read_loans(spark, data_dir), new_folder(spark, "model"))
 
 
 def borrower_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def borrower_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's points on a learned scorecard, with the attributes that cost it most."""
-    return scorecard.train_scorecard(read_loans(spark, data_dir, wide=True), new_folder(spark, "model"))
+    return scorecard.train_scorecard(read_loans(spark, data_dir), new_folder(spark, "model"))
 
 
 def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard itself: each attribute's bands with their loans, defaults and points."""
-    examples = default_risk.default_examples(read_loans(spark, data_dir, wide=True), to_score="false")
+    examples = default_risk.default_examples(read_loans(spark, data_dir), to_score="false")
     return scorecard.learn_scorecard(examples).table(spark)
 
 
 def unusual_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loans ranked by how badly their stated income, debts and credit history fit together."""
-    return outliers.review_queue(outliers.score_applications(read_loans(spark, data_dir, wide=True)))
+    return outliers.review_queue(outliers.score_applications(read_loans(spark, data_dir)))

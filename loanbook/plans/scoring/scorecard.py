@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.functions.sql import first_match, literal, named, one_of, record, unfused
+from loanbook.functions.sql import first_match, literal, named, one_of, record
 from loanbook.operators.profiling import exact_quantiles
 from loanbook.operators.regression import fit_regression
 from loanbook.operators.statistics import pool_adjacent_violators
@@ -137,7 +137,7 @@ def _bands(training: DataFrame, cuts: dict[str, list[float]], labels: list[tuple
         conditions[name] = [*(f"{name} = {literal(label)}" for label in common), others]
 
     places = {name: first_match((test, str(no)) for no, test in enumerate(tests)) for name, tests in conditions.items()}
-    placed = training.select(*named(is_default=unfused("is_default"), **places))
+    placed = training.select("is_default", *named(**places))
     cells = placed.unpivot("is_default", list(places), "attribute", "place").groupBy("attribute", "place")
     counts = defaultdict(lambda: (0, 0))
     for name, place, *tally in cells.agg(*named(loans="count(*)", defaults="count_if(is_default)")).collect():

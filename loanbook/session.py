@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM does not compile longer methods, so Spark should not generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A warehouse run generates several hundred classes, which the default cache would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -38,7 +38,7 @@ def stream_new_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan that the extract lacks, scored as its reports arrive by the default model stored beforehand."""
     path = new_folder(spark, "model")
-    learn_default(default_examples(read_loans(spark, data_dir, wide=True), to_score="false")).save(path)
+    learn_default(default_examples(read_loans(spark, data_dir), to_score="false")).save(path)
     book, model = read_extract(spark, data_dir), Regression.load(spark, path)
     return loan_states.new_loan_scores(_reports(spark, data_dir), book, model, new_folder(spark, "stream")).catch_up()
 

@@ -12,7 +12,6 @@ from tests.support import SMALL_TASKS, configured
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
