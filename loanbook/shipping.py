@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook.sources import folders
-from loanbook.sources.scratch import new_folder
+from loanbook.sources.scratch import shared_folder
 
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -28,7 +29,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = folders.child(new_folder(spark, "code"), "loanbook-modules.zip")
+        folder = folders.child(shared_folder(spark), f"loanbook-code-{uuid.uuid4().hex}")
+        folders.make_temporary(spark, folder)
+        path = folders.child(folder, "loanbook-modules.zip")
         folders.create_file(spark, path, content.getvalue())
         context.addPyFile(folders.qualified(spark, path))
         _supplied_applications.add(context.applicationId)

@@ -1,6 +1,7 @@
 """The few file-system calls that the jobs need, on any store that Spark can reach."""
 
 import re
+from collections.abc import Callable
 from contextlib import closing
 from itertools import permutations
 from typing import NamedTuple
@@ -72,12 +73,13 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that does not exist yet, to be removed again when the application ends."""
+def make_temporary(spark: SparkSession, folder: str) -> Callable[[], bool]:
+    """Create a folder that does not exist yet. It goes when the application ends, or the result is called."""
     store, location = _resolve(spark, folder)
     if store.exists(location) or not store.mkdirs(location):
         raise OSError(f"cannot create the new folder {folder}")
     store.deleteOnExit(location)
+    return lambda: store.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

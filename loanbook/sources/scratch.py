@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from loanbook.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -28,9 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It lasts until the application ends."""
+    """A new, empty folder in the shared folder. It lasts until the application or `distilled` ends."""
     folder = folders.child(shared_folder(spark), f"loanbook-{label}-{uuid.uuid4().hex}")
-    folders.make_temporary(spark, folder)
+    remove = folders.make_temporary(spark, folder)
+    if removals := _removals.get():
+        removals.callback(remove)
     return folder
 
 
@@ -47,6 +52,17 @@ def temporary_table(df: DataFrame, partition_by: Sequence[str] = (), compression
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of `compute` as a temporary table. The scratch folders that it made on the way are removed."""
+    with ExitStack() as removals:
+        outer = _removals.set(removals)
+        try:
+            result = compute()
+        finally:
+            _removals.reset(outer)
+        return temporary_table(result)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost partitions are computed again."""

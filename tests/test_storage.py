@@ -112,6 +112,18 @@ def test_scratch_space_lies_in_the_configured_folder(spark, rows, tmp_path, monk
     assert all(str(tmp_path) in path for path in scratch.temporary_table(rows((1, "a"))).inputFiles())
 
 
+def test_distilling_removes_only_the_tables_made_on_the_way(spark, rows):
+    earlier, steps = scratch.temporary_table(rows((1, "a"))), []
+
+    def compute():
+        steps.append(scratch.temporary_table(earlier))
+        return steps[0]
+
+    result = scratch.distilled(compute)
+    assert [folders.exists(spark, table.inputFiles()[0]) for table in (earlier, *steps, result)] == [True, False, True]
+    assert_same_rows(result, earlier)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
