@@ -4,6 +4,7 @@ import atexit
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,11 @@ class Warehouse:
 
     def path(self, *names: str) -> str:
         """The folder of a table."""
-        return folders.child(folders.qualified(self.spark, self.root), *names)
+        return folders.child(self._location, *names)
+
+    @cached_property
+    def _location(self) -> str:
+        return folders.qualified(self.spark, self.root)
 
     def sql_name(self, table: str) -> str:
         """The name of a table or view in the catalog."""

@@ -1,6 +1,6 @@
 """The standard checks on a built warehouse."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ from loanbook.operators.checks import (
 from loanbook.plans.quality.rules import REQUIRED_COLUMNS, ROW_RULES
 from loanbook.plans.warehouse.models import DIMENSION_KEYS
 from loanbook.plans.warehouse.store import FACT_TABLE, STAGED_TABLE, Warehouse
+from loanbook.running import side_by_side
 from loanbook.sources.tables import replace_table, small_table
 
 REPORT_TABLE = "check_report"
@@ -86,7 +87,7 @@ def list_violations(warehouse: Warehouse, path: str | None = None) -> DataFrame:
 
 def _checked_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     stored_as = {"stg_loans": STAGED_TABLE, "fct_loans": FACT_TABLE, **{name: name for name in DIMENSION_KEYS}}
-    return {model: warehouse.read(table) for model, table in stored_as.items()}
+    return side_by_side(warehouse.spark, {model: partial(warehouse.read, table) for model, table in stored_as.items()})
 
 
 def _failing_rows(table: DataFrame, model: str) -> DataFrame:
