@@ -38,8 +38,7 @@ class Unique:
 
     def violations(self, tables: Tables) -> DataFrame:
         """Each repeated value as `unique_field`, with its `n_records`."""
-        values = tables[self.table].selectExpr(f"{quoted(self.column)} AS unique_field").dropna()
-        return values.groupBy("unique_field").agg(*named(n_records="count(*)")).where("n_records > 1")
+        return repeats(tables, [self]).drop("check_name")
 
 
 @dataclass(frozen=True)
@@ -97,6 +96,13 @@ def is_outside(value: str, low: float | None, high: float | None) -> str:
     return f"({value} < {literal(low)} OR {value} > {literal(high)})"
 
 
+def repeats(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
+    """The failures of uniqueness checks, from one shuffle: `check_name`, `unique_field` and `n_records`."""
+    values = (tables[check.table].selectExpr(literal(check.name), quoted(check.column)) for check in checks)
+    known = reduce(DataFrame.union, values).toDF("check_name", "unique_field").where("unique_field IS NOT NULL")
+    return known.groupBy(*known.columns).agg(*named(n_records="count(*)")).where("n_records > 1")
+
+
 def orphans(tables: Tables, checks: Sequence[Relationship], *keep: str) -> DataFrame:
     """The failures of relationship checks on one table, from one join: `check_name`, `from_field` and `keep`."""
 

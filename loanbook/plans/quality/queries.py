@@ -1,13 +1,12 @@
 """Quality checks on the tables of a data folder: the loan extract, and the marts of an older build."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.risk import KNOWN_STATUS_LABELS
-from loanbook.functions.sql import literal
 from loanbook.operators import joins
-from loanbook.operators.checks import AcceptedValues, Relationship, Unique, orphans
+from loanbook.operators.checks import AcceptedValues, Relationship, Unique, orphans, repeats
 from loanbook.plans.loans import keyed_loans_where, read_extract, read_loans
 from loanbook.plans.quality import repair, rules
 from loanbook.plans.quality.declared import run_rules
@@ -66,11 +65,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary key values that repeat in the legacy marts."""
     marts = _read_legacy_marts(spark, data_dir)
     keys = {LEGACY_FACT: "loan_id", **{table: key for table, (key, _) in LEGACY_DIMENSIONS.items()}}
-    repeats = (
-        Unique(table, table, key).violations(marts).selectExpr(f"{literal(table)} AS table_name", "*")
-        for table, key in keys.items()
-    )
-    return reduce(DataFrame.union, repeats)
+    found = repeats(marts, [Unique(table, table, key) for table, key in keys.items()])
+    return found.withColumnRenamed("check_name", "table_name")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,7 @@ class StreamJob:
 
 @contextmanager
 def computed(updates: DataFrame) -> Iterator[None]:
-    """Compute a batch in full and keep it for a block whose steps might skip it or stop early.
-
-    Its size is then known too, so a join broadcasts it exactly when it is small.
-    """
+    """Compute a batch in full, and keep it for a block that reads it several times."""
     with cached(updates):
         updates.count()
         yield
