@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegralType
 
 from loanbook.functions.sql import named
 from loanbook.llm.arrays import ranges, runs
-from loanbook.operators.ordered import number_rows, top_per_group
+from loanbook.operators.ordered import top_per_group
 from loanbook.operators.skew import shuffle_width
 from loanbook.shipping import map_batches
 from loanbook.sources.scratch import temporary_table
@@ -37,6 +37,7 @@ LEADING_ENERGY = 0.8
 _QUERIES_PER_SCAN, _CANDIDATES_PER_STEP, _COMPONENTS_PER_PRODUCT = 1024, 512, 2**20
 # Bounds are widened by this share, far more than rounding can take from them.
 _SLACK = 1e-9
+_NO_SCORE = "double('-Infinity')"
 _CELL = ("query_block", "block")
 _BIGINT = np.iinfo(np.int64)
 
@@ -76,26 +77,17 @@ def top_inner_products(
     # A square matrix of the vectors' width, whatever their number.
     rotation = spark.sparkContext.broadcast(_rotation(candidates, width))
 
-    block_rows = block_components // width + 1
-    query_blocks = query_shape.rows // block_rows + 1
-    block_rows = min(block_rows, candidate_shape.rows // spark.sparkContext.defaultParallelism + k + 1)
-    ranked = number_rows(candidates, [], [F.desc("length"), "vec_id"], "place", candidate_shape.rows)
-    blocks = temporary_table(ranked.selectExpr("*", f"(place - 1) DIV {block_rows} AS block"))
+    query_blocks = query_shape.rows * width // block_components + 1
+    candidate_blocks = max(candidate_shape.rows * width // block_components + 1, shuffle_width(spark))
+    by_length = candidates.repartitionByRange(candidate_blocks, F.desc("length"), "vec_id")
+    blocks = temporary_table(by_length.selectExpr("*", "bigint(spark_partition_id()) AS block"))
     search = partial(_search_cells, rotation, query_blocks, k, skip_own, number)
 
-    nothing = "double('-Infinity')"
-    first = temporary_table(search(queries.select("*", *named(to_beat=nothing, block="0L")), blocks.where("block = 0")))
-    to_beat = f"if(count(*) = {k:d} AND min(score) != {_BIGINT.min}, double(min(score)), NULL)"
-    bars = first.groupBy(F.col("query_id").alias("vec_id")).agg(*named(to_beat=to_beat))
-    # One entry for each block.
-    later = blocks.where("block > 0").groupBy("block").agg(*named(longest="max(length)"))
-    later = later.selectExpr("collect_list(struct(block, longest))").scalar()
-    promising = f"filter(later, each -> each.longest * length * {(1 + _SLACK) ** 2}D >= to_beat).block"
-    waiting = queries.join(bars, "vec_id", "left")
-    waiting = waiting.withColumns({"to_beat": F.expr(f"coalesce(to_beat, {nothing})"), "later": later})
-    waiting = temporary_table(waiting.selectExpr("vec_id", "embedding", "to_beat", f"array_max({promising}) AS last"))
-    needed = blocks.where(F.col("block").between(1, waiting.selectExpr("max(last)").scalar()))
-    rest = search(waiting.selectExpr("*", "explode(sequence(1L, last)) AS block"), needed)
+    starting = queries.select("*", *named(to_beat=_NO_SCORE, block="0L"))
+    first = temporary_table(search(starting, blocks.where("block = 0")))
+    waiting = temporary_table(_prospects(queries, first, blocks.where("block > 0"), k))
+    needed = blocks.where(F.col("block").between(1, waiting.selectExpr("max(last_block)").scalar()))
+    rest = search(waiting.selectExpr("*", "explode(sequence(1L, last_block)) AS block"), needed)
 
     best = top_per_group(first.union(rest), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -109,6 +101,17 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return temporary_table(distinct.select("*", *named(length=length)))
 
 
+def _prospects(queries: DataFrame, found: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Each query with the score `to_beat` among those `found`, and the `last_block` that could reach it, if any."""
+    kth_score = f"if(count(*) = {k:d} AND min(score) != {_BIGINT.min}, double(min(score)), NULL)"
+    scores = found.groupBy(F.col("query_id").alias("vec_id")).agg(*named(to_beat=kth_score))
+    tops = blocks.groupBy("block").agg(*named(longest="max(length)")).selectExpr("collect_list(struct(block, longest))")
+    known = queries.join(scores, "vec_id", "left")
+    known = known.withColumns({"to_beat": F.expr(f"coalesce(to_beat, {_NO_SCORE})"), "tops": tops.scalar()})
+    promising = f"filter(tops, top -> top.longest * length * {(1 + _SLACK) ** 2}D >= to_beat).block"
+    return known.selectExpr("vec_id", "embedding", "to_beat", f"array_max({promising}) AS last_block")
+
+
 def _search_cells(
     rotation: Broadcast, query_blocks: int, k: int, skip_own: bool, number: str, queries: DataFrame, blocks: DataFrame
 ) -> DataFrame:
