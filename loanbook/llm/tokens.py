@@ -136,6 +136,8 @@ class Encoder:
 @lru_cache(maxsize=1)
 def _encoder_of_process(definition: str) -> Encoder:
     """Spark reuses a Python worker for many tasks, and they share what its encoder remembers."""
+    # A task has one core, and the tokenizer's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
