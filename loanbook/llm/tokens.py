@@ -123,6 +123,8 @@ class Encoder:
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._word_ids = pa.concat_arrays([self._word_ids, self._encode(words.take(new))])
+        # Arrow would otherwise keep the memory of every earlier, shorter copy of these two.
+        pa.default_memory_pool().release_unused()
         return self._word_ids.take(places)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
