@@ -3,7 +3,8 @@
 With all sets in one order, rarest shingle first, two similar sets must share a shingle of their short
 prefixes. Documents are joined on those, and a pair has to pass the length, positional and suffix filters
 before its overlap is counted, once. Documents with equal sets form a class, and only the one with the
-smallest id takes part.
+smallest id takes part. Groups are only ever counted, and their counts are stored before they are joined back,
+so that the rows of a huge class, token or component can be split over tasks.
 
 For all functions here: A-Z are lower-cased and ASCII white space separates words. A text with fewer words
 than a shingle is one shingle; a null text or one without words is similar to nothing. Whole texts are
@@ -25,6 +26,7 @@ from loanbook.errors import InputError
 from loanbook.functions.sql import named
 from loanbook.llm.shingles import rare_first_sets
 from loanbook.operators.components import connected_components, union_find
+from loanbook.operators.joins import enrich
 from loanbook.operators.ordered import top_per_group
 from loanbook.shipping import map_batches
 from loanbook.sources.scratch import temporary_table
@@ -87,8 +89,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
         count, left = postings.agg(F.count("*"), F.expr("coalesce(sum(double(outsiders)), 0)")).first()
         by_hubs, open_pairs = PAIRS_PER_POSTING * count < left <= 0.9 * open_pairs, left
 
-    lowest = labels.groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    lowest = labels.join(lowest, "component").selectExpr("doc_id AS class_id", "lowest")
+    lowest = temporary_table(labels.groupBy("component").agg(F.min("doc_id").alias("lowest")))
+    lowest = enrich(labels, lowest, ["component"], "inner").selectExpr("doc_id AS class_id", "lowest")
     grouped = index.members.join(lowest, "class_id", "left")
     return grouped.selectExpr("doc_id", "n_shingles", "coalesce(lowest, class_id) AS component_id")
 
@@ -161,7 +163,8 @@ def _undecided(postings: DataFrame, parts: DataFrame) -> DataFrame:
             hub="max(hub)",
         )
     )
-    contested = postings.join(tokens.where("outsiders > 0"), "token")
+    tokens = temporary_table(tokens.where("outsiders > 0"))
+    contested = enrich(postings, tokens, ["token"], "inner", tokens.agg(F.max("holders")).first()[0] or 0)
     return temporary_table(contested.where("reach >= least_size AND size <= hub.reach"))
 
 
