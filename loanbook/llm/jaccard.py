@@ -29,7 +29,7 @@ from loanbook.operators.components import connected_components, union_find
 from loanbook.operators.joins import enrich
 from loanbook.operators.ordered import top_per_group
 from loanbook.shipping import map_batches
-from loanbook.sources.scratch import temporary_table
+from loanbook.sources.scratch import distilled, temporary_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -72,27 +72,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, words:
     family of near copies in linear time. Only then are the pairs formed that still cross components.
     Rows without a `doc_id` are left out.
     """
-    index = _build_index(docs, threshold, words)
-    verdicts = docs.sparkSession.range(0).selectExpr("id AS a", "id AS b", "double(NULL) AS jaccard")
-    labels = verdicts.selectExpr("a AS doc_id", "b AS component")
-    postings, open_pairs, by_hubs = _postings(index), float("inf"), True
-    while open_pairs:
-        pairs = _hub_pairs(postings) if by_hubs else _cross_pairs(postings)
-        found = temporary_table(_verify(pairs.join(verdicts, ["a", "b"], "left_anti"), index))
-        verdicts = verdicts.unionByName(found)
-        if not found.where("jaccard IS NOT NULL").isEmpty():
-            labels = _components(verdicts.where("jaccard IS NOT NULL"))
-        if not by_hubs:
-            break
-        # A hub has now met all other holders of its shingle.
-        postings = _relabelled(postings.where("doc_id != hub.doc_id"), labels)
-        count, left = postings.agg(F.count("*"), F.expr("coalesce(sum(double(outsiders)), 0)")).first()
-        by_hubs, open_pairs = PAIRS_PER_POSTING * count < left <= 0.9 * open_pairs, left
-
-    lowest = temporary_table(labels.groupBy("component").agg(F.min("doc_id").alias("lowest")))
-    lowest = enrich(labels, lowest, ["component"], "inner").selectExpr("doc_id AS class_id", "lowest")
-    grouped = index.members.join(lowest, "class_id", "left")
-    return grouped.selectExpr("doc_id", "n_shingles", "coalesce(lowest, class_id) AS component_id")
+    return distilled(lambda: _groups(_build_index(docs, threshold, words)))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -124,6 +104,29 @@ def _build_index(docs: DataFrame, threshold: float, words: int) -> _Index:
     return _Index(exact, members, temporary_table(records.selectExpr("doc_id", "n_shingles AS size", "shared")))
 
 
+def _groups(index: _Index) -> DataFrame:
+    verdicts = index.records.sparkSession.range(0).selectExpr("id AS a", "id AS b", "double(NULL) AS jaccard")
+    labels = verdicts.selectExpr("a AS doc_id", "b AS component")
+    postings, open_pairs, by_hubs = _postings(index), float("inf"), True
+    while open_pairs:
+        pairs = _hub_pairs(postings) if by_hubs else _cross_pairs(postings)
+        found = temporary_table(_verify(pairs.join(verdicts, ["a", "b"], "left_anti"), index))
+        verdicts = verdicts.unionByName(found)
+        if not found.where("jaccard IS NOT NULL").isEmpty():
+            labels = _components(verdicts.where("jaccard IS NOT NULL"))
+        if not by_hubs:
+            break
+        # A hub has now met all other holders of its shingle.
+        postings = _relabelled(postings.where("doc_id != hub.doc_id"), labels)
+        count, left = postings.agg(F.count("*"), F.expr("coalesce(sum(double(outsiders)), 0)")).first()
+        by_hubs, open_pairs = PAIRS_PER_POSTING * count < left <= 0.9 * open_pairs, left
+
+    lowest = temporary_table(labels.groupBy("component").agg(F.min("doc_id").alias("lowest")))
+    lowest = enrich(labels, lowest, ["component"], "inner").selectExpr("doc_id AS class_id", "lowest")
+    grouped = index.members.join(lowest, "class_id", "left")
+    return grouped.selectExpr("doc_id", "n_shingles", "coalesce(lowest, class_id) AS component_id")
+
+
 def _postings(index: _Index) -> DataFrame:
     """The `_undecided` among the rows for each `token` of each prefix. Each document is its own `component`.
 
