@@ -45,11 +45,15 @@ class Pattern(NamedTuple):
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """All ids of all documents in sequences of `capacity`: cut, assigned and assembled as described below."""
-    return assemble_sequences(assign_sequences(cut_documents(docs, vocabulary, capacity), capacity), capacity, pad_id)
+    id_type = vocabulary.narrowest_type()
+    placed = assign_sequences(cut_documents(docs, vocabulary, capacity, id_type), capacity)
+    return assemble_sequences(placed, capacity, pad_id, id_type)
 
 
-def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of each row's ids: `doc_id`, `start`, `length`, `doc_tokens`, and `ids` as little-endian uint32.
+def cut_documents(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, id_type: str = ID_TYPE
+) -> DataFrame:
+    """The pieces of each row's ids: `doc_id`, `start`, `length`, `doc_tokens`, and `ids` as bytes of `id_type`.
 
     A document is cut only if it exceeds `capacity`, into full pieces and a rest. A null or empty text
     is one piece, the end id. A row with a null or repeated `doc_id` is a document like any other.
@@ -60,7 +64,7 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPAC
         pieces = -(-sizes // capacity)
         rows, starts = np.repeat(np.arange(len(sizes)), pieces), capacity * ranges(0, pieces)
         cuts = np.append(bounds[rows] + starts, len(ids))
-        columns = [doc_ids.take(rows), starts, np.diff(cuts), sizes[rows], to_binary(ids, cuts)]
+        columns = [doc_ids.take(rows), starts, np.diff(cuts), sizes[rows], to_binary(ids.astype(id_type), cuts)]
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -100,7 +104,9 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0, id_type: str = ID_TYPE
+) -> DataFrame:
     """One row per `sequence_id`, with `input_ids` padded to `capacity` after their `n_tokens` real ones.
 
     `doc_ids`, `starts` and `lengths` describe its pieces in order, for attention masks and position ids.
@@ -109,7 +115,7 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
     sequences = placed.groupBy("sequence_id").agg(
         *named(n_tokens="sum(length)", pieces=f"sort_array(collect_list({piece}))")
     )
-    padded = batch_udf(placed.sparkSession, partial(_padded, capacity, pad_id), "array<int>", 2**22, 256)
+    padded = batch_udf(placed.sparkSession, partial(_padded, capacity, pad_id, id_type), "array<int>", 2**22, 256)
     return sequences.select(
         "sequence_id",
         "n_tokens",
@@ -152,8 +158,8 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += pattern.count
 
 
-def _padded(capacity: int, pad_id: int, sequences: pa.Array) -> pa.Array:
-    ids, bounds = from_binary(sequences, ID_TYPE)
+def _padded(capacity: int, pad_id: int, id_type: str, sequences: pa.Array) -> pa.Array:
+    ids, bounds = from_binary(sequences, id_type)
     starts = capacity * np.arange(len(bounds))
     padded = np.full(starts[-1], pad_id, np.int32)
     padded[ranges(starts[:-1], np.diff(bounds))] = ids
