@@ -10,6 +10,7 @@ name, and an empty table gives an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from loanbook.llm.quality import keep_accepted, train_quality_model
 from loanbook.llm.queries import PACKING_VOCABULARY
 from loanbook.llm.secret_scan import redact_secrets
 from loanbook.session import get_session
-from loanbook.sources.scratch import temporary_table
+from loanbook.sources.scratch import distilled
 from loanbook.sources.tables import scan_table
 
 
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder, and return the packed sequences."""
     docs = scan_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = temporary_table(stage(spark, docs, sf_dir))
+        docs = distilled(partial(stage, spark, docs, sf_dir))
     return docs
 
 
