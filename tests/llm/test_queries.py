@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import inspect
 import random
 import re
 import zlib
@@ -14,8 +15,10 @@ import pytest
 import corpus_pipeline
 from loanbook.llm import queries
 from loanbook.plain_sql import statement
+from loanbook.running import side_by_side
 from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import small_table
+from tests.books import write_tables
 from tests.llm.corpus import by_id, documents, prose
 from tests.llm.test_quality import alternating
 from tests.llm.test_secret_scan import KEY, plain_spans
@@ -130,7 +133,11 @@ def test_each_stage_acts_on_its_own_planted_case(spark, tmp_path):
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(by_id(docs))
 
 
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
-    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    write_side_tables(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+def test_every_query_and_the_pipeline_on_empty_tables(spark, folder, tmp_path):
+    names = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
+    empty = write_tables(tmp_path, {name: pq.read_schema(f"{folder}/{name}.parquet").empty_table() for name in names})
+    functions = inspect.getmembers(queries, inspect.isfunction)
+    jobs = {name: job for name, job in functions if "sf_dir" in job.__annotations__}
+    jobs["pipeline"] = corpus_pipeline.run
+    results = side_by_side(spark, {name: lambda job=job: job(spark, empty).collect() for name, job in jobs.items()})
+    assert list(results.values()) == [[]] * 11
