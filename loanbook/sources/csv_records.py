@@ -44,7 +44,7 @@ _MIDDLE = f'{_INSIDE}(?:",{_OPENING})?'
 
 _PARALLELISM_SETTING = "spark.sql.files.minPartitionNum"
 _OUTCOME = "struct<is_open: boolean, records: bigint, records_after_opening: bigint>"
-_SURVEY = f"block bigint, file string, start bigint, lines bigint, closes boolean, outcomes array<{_OUTCOME}>"
+_SUMMARY = f"block bigint, file string, start bigint, lines bigint, closes boolean, outcomes array<{_OUTCOME}>"
 RECORD_SCHEMA = "file_name string, line_no bigint, row_no bigint, record_text string"
 
 
@@ -77,8 +77,8 @@ def split_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
         spark.conf.set(_PARALLELISM_SETTING, spark.sparkContext.defaultParallelism)
     lines = _read_lines(spark, files)
     # One entry for each input split, of which Spark keeps a list anyway.
-    surveys = map_batches(lines.drop("line"), _survey, _SURVEY).collect()
-    blocks = dict(_settle(files, surveys))
+    summaries = map_batches(lines.drop("line"), _summarise, _SUMMARY).collect()
+    blocks = dict(_settle(files, summaries))
     assemble = partial(_assemble_blocks, spark.sparkContext.broadcast(blocks))
 
     def assembled(rows: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _continuations(kinds: np.ndarray, inside: bool) -> tuple[np.ndarray, int | N
     return continues, opening
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, whether its first event closes a quote, and its outcome from outside and inside one."""
     for _, parts in _by_block(batches):
         first = next(parts)
@@ -169,22 +169,22 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**place, "lines": [len(kinds)], "closes": closes, "outcomes": [outcomes]})
 
 
-def _settle(files: Sequence[CsvFile], surveys: Sequence[Row]) -> Iterator[tuple[int, _Block]]:
+def _settle(files: Sequence[CsvFile], summaries: Sequence[Row]) -> Iterator[tuple[int, _Block]]:
     by_file = defaultdict(list)
-    for survey in sorted(surveys, key=lambda survey: survey.start):
-        by_file[folders.normalised(unquote(survey.file))].append(survey)
+    for summary in sorted(summaries, key=lambda summary: summary.start):
+        by_file[folders.normalised(unquote(summary.file))].append(summary)
     rows = 0
     for file in files:
         own = by_file[folders.normalised(file.path)]
         is_closed_later = [False]
-        for survey in reversed(own[1:]):
-            is_closed_later.append(is_closed_later[-1] if survey.closes is None else survey.closes)
+        for summary in reversed(own[1:]):
+            is_closed_later.append(is_closed_later[-1] if summary.closes is None else summary.closes)
         line_no, records, inside = 1, 0, False
-        for survey, is_closed in zip(own, reversed(is_closed_later), strict=True):
-            outcome = survey.outcomes[inside]
+        for summary, is_closed in zip(own, reversed(is_closed_later), strict=True):
+            outcome = summary.outcomes[inside]
             block = _Block(file, rows, line_no, records, inside, outcome.is_open and is_closed)
-            yield survey.block, block
-            line_no, inside = line_no + survey.lines, block.ends_inside
+            yield summary.block, block
+            line_no, inside = line_no + summary.lines, block.ends_inside
             records += outcome.records - inside * outcome.records_after_opening
         rows += records - 1
 
