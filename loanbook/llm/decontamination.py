@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also when their parts were reordered or lightly edited.
 
 A seed is a run of `min_match` words. The corpus's seeds are hash-joined with the benchmark's inside
-each task, so the corpus is never shuffled. Where the shared seeds could cover enough of an item, greedy
+each task, so no seed is ever shuffled. Where the shared seeds could cover enough of an item, greedy
 string tiling lays non-overlapping matches over it, in any order. The item has leaked into the document
 if the tiles cover at least `min_coverage` of its words.
 
@@ -10,14 +10,14 @@ Words are runs of letters and digits, compared without case.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrays import ngram_hashes, ranges, runs, word_hashes
@@ -39,7 +39,8 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 class LeakSettings:
     """What counts as a leak, and how much benchmark text is broadcast at once.
 
-    A benchmark of more than `shard_bytes` is split by item, and the corpus takes one pass per shard.
+    A benchmark of more than `shard_bytes` is split by item. The texts are then scanned once per shard, and
+    only the leaks are stored in between.
     """
 
     min_match: int = 4
@@ -63,25 +64,41 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 
 
 def _rows_and_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    spark = docs.sparkSession
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(LEAKS_TYPE).alias("leaks"))
-    for no, items in enumerate(_shards(benchmark, settings.shard_bytes)):
-        if no:
-            # Storing the pass before keeps a task from needing two shards at once.
-            rows = temporary_table(rows)
-        index = spark.sparkContext.broadcast(SeedIndex(items, settings))
-        found = batch_udf(spark, partial(_find_leaks, index), LEAKS_TYPE, 2**20)(text_of("row.text"))
-        rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return rows
-
-
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items in groups, each of less than `shard_bytes` plus one item."""
+    spark, text = docs.sparkSession, text_of("row.text")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("digest", F.unhex(F.sha2(text, 256)))
+    *earlier_shards, last_shard = _shards(benchmark, settings.shard_bytes)
+
+    def indexed(shard: DataFrame) -> Broadcast:
+        return spark.sparkContext.broadcast(SeedIndex(shard.toArrow(), settings))
+
+    def leaks_of(index: Broadcast) -> Column:
+        return batch_udf(spark, partial(_find_leaks, index), LEAKS_TYPE, 2**20)(text)
+
+    def stored_leaks(shard: DataFrame) -> DataFrame:
+        index = indexed(shard)
+        try:
+            found = rows.select("digest", leaks_of(index).alias("leaks"))
+            return temporary_table(found.where("size(leaks) > 0").distinct())
+        finally:
+            index.destroy()
+
+    stored = [stored_leaks(shard) for shard in earlier_shards]
+    leaks = leaks_of(indexed(last_shard))
+    if stored:
+        # Equal texts have equal leaks, so a digest has one row per shard however many copies there are.
+        by_text = reduce(DataFrame.union, stored).groupBy("digest")
+        earlier = temporary_table(by_text.agg(F.flatten(F.collect_list("leaks")).alias("earlier")))
+        rows, leaks = rows.join(earlier, "digest", "left"), F.concat(F.coalesce("earlier", F.array()), leaks)
+    return rows.select("row", F.sort_array(leaks).alias("leaks"))
+
+
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The items in one or more groups, each of less than `shard_bytes` plus one item."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text")).distinct()
     items = running_totals(items, [], ["item_id", "text"], {"bytes": "octet_length(text) + 8"})
     items = temporary_table(items.selectExpr("item_id", "text", f"running_bytes DIV {shard_bytes:d} AS shard"))
-    for (shard,) in sorted(items.select("shard").distinct().collect()):
-        yield items.where(F.col("shard") == shard).toArrow()
+    numbers = sorted(row.shard for row in items.select("shard").distinct().collect())
+    return [items.where(F.col("shard") == number) for number in numbers] or [items]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

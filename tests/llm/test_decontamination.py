@@ -3,9 +3,12 @@
 import random
 
 import numpy as np
+import pytest
 
+from loanbook.llm import decontamination
 from loanbook.llm.decontamination import LeakSettings, drop_contaminated, with_leaks
 from loanbook.llm.tiling import greedy_tiles
+from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import small_table
 from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import physical_plan
@@ -74,6 +77,26 @@ def test_reordered_and_edited_items_are_found_among_odd_rows(spark):
     assert sorted(kept.collect()) == docs.collect()[4:] and "Exchange" not in physical_plan(kept)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_a_benchmark_of_several_shards_stores_no_copy_of_the_corpus(spark, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    rng, stored = random.Random(4), []
+    first, second, third = items = [prose(rng, 20, "de") for _ in range(3)]
+    rows = [*[(1, first)] * 50, (1, "clean"), (None, f"{third} {first} {second}"), (None, None), (4, ""), (5, third)]
+    docs = documents(spark, rows, ["digest", "earlier", "row"])
+
+    def recording(df):
+        stored.append(temporary_table(df))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "temporary_table", recording)
+    found = with_leaks(docs, small_table(spark, enumerate(items), BENCHMARK), LeakSettings(shard_bytes=1)).collect()
+    assert len(found) == len(rows) and {row[2:5] for row in found} == {("extra",) * 3}
+    for row in found:
+        assert [leak.item_id for leak in row.leaks] == [no for no, item in enumerate(items) if item in (row.text or "")]
+    assert len(stored) > 2 and max(table.count() for table in stored) == len(items)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b c d"]), small_table(spark, [(1, "a b c d")], BENCHMARK)
     assert with_leaks(docs.limit(0), benchmark).collect() == []
