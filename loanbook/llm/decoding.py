@@ -8,6 +8,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
@@ -22,21 +23,26 @@ import zstandard
 MIN_READABLE = 12
 
 URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
+# A form sends a space as a plus sign. That matters on either side of an escaped colon or equals sign.
+FORM_SPACE = r"\+(?=%3[AaDd])|(?<=%3[AaDd])\+"
 # Backslash escapes, character references, full-width forms of ASCII, invisible characters, and the zeros of UTF-16.
+# The last line has the full-width and invisible characters again, as the UTF-8 bytes of a decoded payload.
 UNICODE_ESCAPE = (
     r"""\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|x[0-9A-Fa-f]{2}|[\\/"'nrt])"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|apos|colon|equals|lowbar|percnt|plus|quot|sol);"
     "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff\\x00]"
+    "|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
-# Either alphabet. Lines of 60 or more may continue on the next, as in mail and key files.
-BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
+# Either alphabet. Lines of 60 or more may continue on the next, as in mail, key files and indented settings.
+BASE64_RUN = r"(?:[A-Za-z0-9+/]{60,}\r?\n[ \t]*)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
 
-# The first bytes of each compressed format.
+# The first bytes of each compressed format. For zip, they are the fixed header of a deflated member.
 _STREAM_HEADS = {
     "gzip": "\x1f\x8b\x08",
     "zlib": "x[\x01\x5e\x9c\xda]",
     "bzip2": "BZh[1-9]1AY&SY",
     "xz": "\xfd7zXZ\x00",
+    "zip": "PK\x03\x04(?s:.{4}\x08\x00.{20})",
     "zstd": "\\(\xb5/\xfd",
 }
 _DECOMPRESSORS = {
@@ -44,12 +50,15 @@ _DECOMPRESSORS = {
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=2**27),
+    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
+    "deflate": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
 STREAM_HEAD = "|".join(f"(?P<{name}>{head})" for name, head in _STREAM_HEADS.items())
 ANY_ENCODING = "|".join([URL_ESCAPE, UNICODE_ESCAPE, "[A-Za-z0-9+/_-]{16}"])
 
 _PLAUSIBLE = re.compile(f"(?:[ -~]\\x00?){{{MIN_READABLE}}}|^(?:{STREAM_HEAD})")
-_STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
+_STEP_BYTES = 4096
+_STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n\t =")
 
 
 @dataclass(frozen=True)
@@ -83,7 +92,9 @@ class Layer:
 
 def inner_layers(layer: Layer, max_chars: Callable[[], int]) -> Iterator[Layer]:
     """All that one step of decoding makes of `layer`. Each decompression stops after `max_chars()`."""
-    yield from _unescaped(layer, "url", URL_ESCAPE, lambda escape: chr(int(escape[1:], 16)))
+    yield from _unescaped(layer, "url", URL_ESCAPE, _url_character)
+    if "%3" in layer.text and re.search(FORM_SPACE, layer.text):
+        yield from _unescaped(layer, "form", f"{URL_ESCAPE}|{FORM_SPACE}", _url_character)
     yield from _unescaped(layer, "unicode", UNICODE_ESCAPE, _unicode_character)
     yield from _from_base64(layer)
     # Compressed bytes cannot stand in a text as they are.
@@ -91,7 +102,13 @@ def inner_layers(layer: Layer, max_chars: Callable[[], int]) -> Iterator[Layer]:
         yield from _decompressed(layer, max_chars)
 
 
+def _url_character(escape: str) -> str:
+    return " " if escape == "+" else chr(int(escape[1:], 16))
+
+
 def _unicode_character(escape: str) -> str:
+    if len(escape) > 1 and not escape.isascii():
+        escape = escape.encode("latin-1").decode()
     if len(escape) == 1:
         return "" if unicodedata.category(escape) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
     if escape[0] == "&":
@@ -125,24 +142,49 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
         for skipped in range(min(4, len(digits) - 15)):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             payload = binascii.a2b_base64(usable + "==").decode("latin-1")
-            if _PLAUSIBLE.search(payload):
+            if _PLAUSIBLE.search(payload) or not skipped and _is_bare_deflate(payload):
                 places = run.start() + np.flatnonzero(np.frombuffer(run[0].encode(), np.uint8) > ord(" "))[skipped:]
                 first_digits = np.arange(len(payload)) * 4 // 3
                 lasts = np.append(places[first_digits[:-1] + 1], run.end() - 1)
                 yield layer.unwrapped("base64", payload, places[first_digits], lasts)
 
 
+def _is_bare_deflate(payload: str) -> bool:
+    """Deflate data has no header of its own, so it is known by starting to inflate to readable text."""
+    try:
+        start = _DECOMPRESSORS["deflate"]().decompress(payload[:_STEP_BYTES].encode("latin-1"), _STEP_BYTES)
+    except zlib.error:
+        return False
+    return bool(_PLAUSIBLE.search(start.decode("latin-1")))
+
+
 def _decompressed(layer: Layer, max_chars: Callable[[], int]) -> Iterator[Layer]:
-    data = None
-    for head in re.finditer(STREAM_HEAD, layer.text):
-        data = data or memoryview(layer.text.encode("latin-1", "replace"))
-        stream, payload, unused = data[head.start() :], b"", b""
-        with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            if head.lastgroup == "zstd":
-                payload = zstandard.ZstdDecompressor().stream_reader(stream).read(max_chars())
-            else:
-                decompressor = _DECOMPRESSORS[head.lastgroup]()
-                payload, unused = decompressor.decompress(stream, max_chars()), decompressor.unused_data
+    heads = [(head.lastgroup, head.start()) for head in re.finditer(STREAM_HEAD, layer.text)]
+    if layer.encodings[-1] == "base64" and _is_bare_deflate(layer.text):
+        heads.append(("deflate", 0))
+    data = memoryview(layer.text.encode("latin-1", "replace")) if heads else b""
+    for name, start in heads:
+        # A zip member's header ends with the lengths of two further fields.
+        header = 30 + sum(struct.unpack_from("<HH", data, start + 26)) if name == "zip" else 0
+        payload, unused = _decompress(name, data[start + header :], max_chars())
         if payload:
-            ends = np.array([head.start()]), np.array([len(data) - len(unused) - 1])
-            yield layer.unwrapped(head.lastgroup, payload.decode("latin-1"), *ends)
+            ends = np.array([start]), np.array([len(data) - unused - 1])
+            yield layer.unwrapped(name, payload.decode("latin-1"), *ends)
+
+
+def _decompress(name: str, stream: memoryview, limit: int, step: int = _STEP_BYTES) -> tuple[bytearray, int]:
+    """Up to `limit` bytes of a stream's content, and the number of bytes that follow the stream's end."""
+    payload, position = bytearray(), 0
+    if name == "zstd":
+        with suppress(zstandard.ZstdError):
+            payload += zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
+        return payload, 0
+    decompressor = _DECOMPRESSORS[name]()
+    try:
+        while position < len(stream) and len(payload) < limit and not decompressor.eof:
+            payload += decompressor.decompress(stream[position : position + step], limit - len(payload))
+            position += step
+    except (zlib.error, lzma.LZMAError, OSError):
+        # Byte by byte, a damaged stream gives up all that precedes the damage, so a wrong checksum hides nothing.
+        return (payload, 0) if step == 1 else _decompress(name, stream, limit, step=1)
+    return payload, len(decompressor.unused_data) + len(stream[position:]) if decompressor.eof else 0

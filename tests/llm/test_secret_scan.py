@@ -3,10 +3,13 @@
 import base64
 import bz2
 import gzip
+import io
 import lzma
 import random
 import re
+import zipfile
 import zlib
+from urllib.parse import quote
 
 import numpy as np
 import pytest
@@ -79,6 +82,8 @@ def test_compressed_layers(name):
         ('{\\"', 'token\\": \\"not-real', '\\"}'),
         ("", "pass\u200bword \uff1d &#110;ot-real", " x"),
         ("path/", in_base64(KEY), ""),
+        ("?note=", "password+%3D+not-real", "&next"),
+        ("?note=", quote("\uff50ass\u200bword=not-real"), "&next"),
     ],
 )
 def test_spans_cover_just_the_encoded_secret(before, secret, after):
@@ -91,6 +96,38 @@ def test_a_secret_across_wrapped_lines():
     assert kind == "access" and "\n" in blob[start:end] and end - start < 32
 
 
+def test_a_secret_across_indented_lines():
+    blob = base64.encodebytes(f"{'x' * 50} {KEY} {'y' * 90}".encode()).decode()
+    assert [finding.kind for finding in find_secrets("data: |\n  " + blob.replace("\n", "\n  "))] == ["access"]
+
+
+def test_each_member_of_a_zip_archive_has_its_own_span():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in {"notes.txt": "nothing here", "a.env": PASSWORD, "b.env": KEY}.items():
+            archive.writestr(name, f"{'some settings ' * 9}{text}")
+    password, key = find_secrets(in_base64(content.getvalue()))
+    assert (password.kind, key.kind, key.encodings) == ("assign", "access", ("base64", "zip"))
+    assert 0 < password.start < key.start < key.end
+
+
+def test_deflate_data_without_a_header():
+    blob = quote(in_base64(zlib.compress(f"{'some settings ' * 9}{KEY}".encode(), wbits=-15)), safe="")
+    assert ("access", "deflate") in [(found.kind, found.encodings[-1]) for found in find_secrets(f"?request={blob}")]
+
+
+@pytest.mark.parametrize("name", ["gzip", "zlib", "xz"])
+def test_a_wrong_checksum_hides_nothing(name):
+    # The stream's last bytes are damaged on purpose.
+    damaged = COMPRESSORS[name](f"{prose(random.Random(4), 5_000)} {KEY} .".encode())[:-4] + b"\xff" * 4
+    assert ("access", ("base64", name)) in [(found.kind, found.encodings) for found in find_secrets(in_base64(damaged))]
+
+
+def test_random_payloads_hold_no_secret():
+    rng = random.Random(5)
+    assert find_secrets(" ".join(in_base64(rng.randbytes(rng.randint(12, 90))) for _ in range(5_000))) == []
+
+
 def test_utf16_under_base64():
     ((kind, _, _, encodings),) = find_secrets(in_base64(f"run with {KEY} now".encode("utf-16")))
     assert (kind, encodings) == ("access", ("base64", "unicode"))
