@@ -10,9 +10,8 @@ learns to pages that have none. Extraction is one pass with no shuffle.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.html_blocks import CONTENT, HEADER, HEADINGS, Block, Element, read_blocks
+from loanbook.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from loanbook.llm.mincut import source_side
+from loanbook.llm.page_regions import MAX_TREE_STEPS, NOTICE, SHORT_TEXT, main_region, marked_boilerplate
 from loanbook.llm.tasks import batch_udf, text_of
 from loanbook.shipping import map_batches
 
@@ -34,6 +34,8 @@ PRIOR_WEIGHTS = {
     "is a paragraph": 0.5,
     "is a heading": 1.0,
     "lies in the main region": 5.0,
+    "is its title": 2.0,
+    "reads like a notice, outside marked content": -7.0,
 }
 # However large the sample, it weighs as this many blocks against the prior, for its labels are only hints.
 SAMPLE_WEIGHT = 10
@@ -42,12 +44,8 @@ MARKED_MAIN, UNMARKED, MARKED_ELSEWHERE, MARKED_BOILERPLATE = 2.5, 0.0, -2.5, -2
 # The cost of cutting between neighbouring siblings, which halves with each further step through the tree.
 ADJACENCY, SAME_PARENT = 2.0, 1.0
 
-_MAX_TREE_STEPS, _UNITS_PER_NAT = 8, 1000
-# Text counts so many times more in marked content, again in an article, and again next to the title.
-_HINT_FACTOR = 4
+_UNITS_PER_NAT = 1000
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-_LIST_TAGS = frozenset("dd dl dt li ol tbody tr ul".split())
 
 
 def train_block_classifier(pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 100_000) -> list[float]:
@@ -109,7 +107,7 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     for no, (first, second) in enumerate(pairwise(blocks)):
         a, b, steps = first.box, second.box, 0
-        while a is not b and steps < _MAX_TREE_STEPS:
+        while a is not b and steps < MAX_TREE_STEPS:
             a, b, steps = (a.parent, b, steps + 1) if a.depth > b.depth else (a, b.parent, steps + 1)
         yield no, no + 1, round(ADJACENCY * _UNITS_PER_NAT) >> max(steps - 2, 0)
     last_child: dict[Element | None, int] = {}
@@ -122,89 +120,19 @@ def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]
 def _describe(html: str) -> tuple[list[Block], list[list[float]], list[float]]:
     """A page's blocks, their features in the order of `PRIOR_WEIGHTS`, and the log-odds of their markup."""
     blocks, boxes = read_blocks(html)
-    boilerplate = _marked_boilerplate(blocks, boxes)
-    region, is_marked = _main_region([block for block in blocks if block.box not in boilerplate], boxes)
+    boilerplate = marked_boilerplate(blocks, boxes)
+    region, is_marked = main_region([block for block in blocks if block.box not in boilerplate], boxes)
     features, marks = [], []
     for block in blocks:
         tag, in_region = block.box.tag, block.box in region and block.box not in boilerplate
+        is_title = tag == "h1" and in_region
+        is_notice = not (is_marked and in_region) and len(block.text) < SHORT_TEXT and bool(NOTICE.search(block.text))
         # A title often links to its own page.
-        link_share = 0.0 if tag == "h1" and in_region else block.link_share
-        flags = block.text.endswith(_SENTENCE_ENDS), tag == "p", tag in HEADINGS, in_region
+        link_share = 0.0 if is_title else block.link_share
+        flags = block.text.endswith(_SENTENCE_ENDS), tag == "p", tag in HEADINGS, in_region, is_title, is_notice
         features.append([1.0, math.log1p(len(block.text)), link_share**2, *map(float, flags)])
         if block.box in boilerplate:
             marks.append(MARKED_BOILERPLATE)
         else:
             marks.append(UNMARKED if not is_marked else MARKED_MAIN if in_region else MARKED_ELSEWHERE)
     return blocks, features, marks
-
-
-def _lineage(box: Element | None) -> Iterator[Element]:
-    while box:
-        yield box
-        box = box.parent
-
-
-def _with_descendants(roots: set[Element], boxes: Sequence[Element]) -> set[Element]:
-    for box in boxes:
-        if box.parent in roots:
-            roots.add(box)
-    return roots
-
-
-def _marked_boilerplate(blocks: Sequence[Block], boxes: Sequence[Element]) -> set[Element]:
-    """The elements within a hint of boilerplate.
-
-    An article's own header is none. Nor is a wrapper like `<div class="has-sidebar">` or a page-wide form,
-    known by holding the `<main>`, or the title and most of the paragraphs.
-    """
-    prose, titles, mains = Counter(), set(), {box for box in boxes if box.tag == "main"}
-    for block in blocks:
-        if block.box.tag == "p":
-            prose[block.box] += len(block.text)
-        elif block.box.tag == "h1":
-            titles.add(block.box)
-    for box in reversed(boxes):
-        if box in prose:
-            prose[box.parent] += prose[box]
-        for holders in (titles, mains):
-            if box in holders:
-                holders.add(box.parent)
-
-    in_article = _with_descendants({box for box in boxes if box.tag == "article"}, boxes)
-
-    def is_boilerplate(box: Element) -> bool:
-        if box in mains or box.hint == HEADER and box in in_article:
-            return False
-        return not (box in titles and 2 * prose[box] > prose[boxes[0]] and box.hint != HEADER)
-
-    return _with_descendants({box for box in boxes if box.hint not in (None, CONTENT) and is_boilerplate(box)}, boxes)
-
-
-def _main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set[Element], bool]:
-    """The elements around the page's densest text, and whether markup calls that place content."""
-    in_content = _with_descendants({box for box in boxes if box.hint == CONTENT}, boxes)
-    in_article = _with_descendants({box for box in boxes if box.tag == "article"}, boxes)
-    density = Counter()
-    for block in blocks:
-        hints = (block.box in in_content) + (block.box in in_article)
-        amount = len(block.text) * (1 - block.link_share) * _HINT_FACTOR**hints
-        around = islice(_lineage(block.box), _MAX_TREE_STEPS)
-        containers = (box for box in around if box.tag not in _TEXT_TAGS and box.tag not in _LIST_TAGS)
-        for container, share in zip(containers, (1.0, 0.5)):
-            density[container] += amount * share
-    if not density:
-        return set(), False
-
-    for titled in {block.box.parent for block in blocks if block.box.tag == "h1" and not block.link_share}:
-        density[titled] *= _HINT_FACTOR
-    lineage = list(_lineage(max(density, key=density.get)))
-    marked = [box for box in lineage if box.tag == "article"] or [box for box in lineage if box.hint == CONTENT]
-    top = (marked or lineage)[0]
-    roots = {top}
-    # One text may be spread over several siblings of the same kind, and its title may stand just before it.
-    if top.tag != "article" and (top.classes or top.tag == "section"):
-        roots |= {box for box in boxes if (box.parent, box.tag, box.classes) == (top.parent, top.tag, top.classes)}
-    region = _with_descendants(roots, boxes)
-    if not any(box.tag == "h1" for box in region):
-        region |= {a.box for a, b in pairwise(blocks) if a.box.tag == "h1" and b.box in region and not a.link_share}
-    return region, bool(marked)

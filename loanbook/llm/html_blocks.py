@@ -41,6 +41,7 @@ HINT_WORDS = {
     CONTENT: frozenset("article content entry main post story".split()),
 }
 
+_TYPED_INPUTS = (None, "email", "password", "search", "text")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe a state or a topic, and not what the element is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
@@ -61,6 +62,7 @@ class Element:
     hint: str | None = None
     is_unread: bool = False
     is_link: bool = False
+    has_field: bool = False
 
 
 @dataclass(slots=True)
@@ -110,6 +112,8 @@ class _Reader(HTMLParser):
         is_box = tag in BLOCK_TAGS
         if is_box and not self._open[-1].is_unread:
             self.end_block()
+        if tag == "textarea" or tag == "input" and dict(attrs).get("type") in _TYPED_INPUTS:
+            self._open[-1].box.has_field = True
         if tag in VOID_TAGS:
             return
         if tag == "a":
@@ -120,6 +124,9 @@ class _Reader(HTMLParser):
             self.handle_endtag(self._open[-1].box.tag)
 
         around, named = self._open[-1], dict(attrs)
+        if tag in HEADINGS:
+            # A heading's id is an anchor made of its words.
+            named.pop("id", None)
         names = " ".join(named.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attrs else ""
         element = Element(tag, around.box, around.box, around.depth, named.get("class") or "", _hint(tag, names))
         is_hidden = bool(attrs) and _is_hidden(named)

@@ -37,6 +37,25 @@ LAYOUTS = {
     "page-wide form": f"<body><form><div>{LINKS}</div><div id=content>{BODY}</div></form>",
     "own header": f"<article><header><h1><a href=/x>Title</a></h1></header><div>{BODY[14:]}</div>{LINKS}</article>",
     "sections": f"<h1>Title</h1><section>{BODY[14:].replace('<h2>', '</section><section><h2>')}</section>{LINKS}",
+    "flat": f"<body><div>This site uses cookies.</div>{LINKS}{BODY}<hr><p>&copy; 2020 someone</p>",
+    "headed comments": f"<div>{BODY}</div><div><h3>30 comments</h3>{f'<div><b>ann</b><p>{OTHER}</p></div>' * 30}</div>",
+    "comments in the article": f"<article>{BODY}<div><h2>Comments (2)</h2></div><p>{OTHER}</p><p>{OTHER}</p></article>",
+    "nested articles": f"<article>{BODY}<section><article><p>{OTHER}</p><footer>ann</footer></article></section>",
+    "insets": (
+        f"<article>{BODY.replace('<h2>', '<div><p>Sponsored</p><p>Boots at half the price.</p></div><h2>')}"
+        f"<div><p>Get our stories by mail.</p><input type=email></div><div><h3>Related stories</h3>{LINKS}</div>"
+    ),
+    "label above the text": f"<article><h1>Title</h1><div><div>Advertisement</div>{BODY[14:]}</div></article>",
+    "header in a post": f"<div class=post><div class=post-header><h1>Title</h1></div><div>{BODY[14:]}</div></div>",
+    "header in main": f"<header>{LINKS}</header><main><header><h1>Title</h1></header>{BODY[14:]}</main>",
+    "byline": f"{LINKS}<div><h1>Title</h1><div class=byline>By Ann</div><div class=entry>{BODY[14:]}</div></div>",
+    "wrapper without h1": (
+        f"<div class='layout sidebar-right'><div class=content>{BODY.replace('h1', 'h2')}</div>"
+        f"<div class=sidebar><h2>More</h2><p>{OTHER}</p></div></div>"
+    ),
+    "form without h1": f"<form><div>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div></form>",
+    "article with a state": f"{LINKS}<article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>",
+    "anchored heading": f"<article>{BODY.replace('<h2>', '<h2 id=the-search-begins>')}</article>",
 }
 
 
@@ -68,6 +87,39 @@ def test_a_short_article_is_known_by_its_title_among_longer_comments():
     assert main_text(page) == f"Title\n{FIRST}"
 
 
+def test_paragraphs_in_wrappers_of_their_own_stay_together():
+    wrapped = "".join(f"<div><div><p>{text}</p></div></div>" for text in (FIRST, SECOND, THIRD))
+    assert main_text(f"{LINKS}<div><h1>Title</h1>{wrapped}</div>") == "\n".join(["Title", FIRST, SECOND, THIRD])
+
+
+def test_an_article_may_use_the_words_of_boilerplate():
+    tagged = [("h1", "Comments"), ("p", FIRST), ("h2", "Related work"), ("p", "Bakers use cookies."), ("p", "© 2020")]
+    page = "<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in tagged)
+    assert main_text(page).split("\n") == [text for _, text in tagged]
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<div>Copyright 2020 someone. All rights reserved.</div>",
+        f"<div class=sidebar><h2>More</h2><p>{OTHER * 3}</p></div>",
+        "<form><h2>Letters</h2><p>Get our stories by mail.</p></form>",
+    ],
+    ids=["notice", "sidebar", "form"],
+)
+def test_a_page_without_an_article_is_empty(rest):
+    assert main_text(f"<div>{LINKS}</div>{rest}") == ""
+
+
+def test_any_soup_of_tags_can_be_read():
+    rng = random.Random(3)
+    tags = "article div footer form h1 h2 h3 header input li main p section textarea".split()
+    parts = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "<div class=post>", "<div class=sidebar>"]
+    parts += ["<br>", "<a href=x>", "Comments", "Advertisement", "&copy;", FIRST]
+    for _ in range(3_000):
+        assert "<" not in main_text("".join(rng.choices(parts, k=rng.randint(1, 20))))
+
+
 def test_neighbours_decide_about_a_doubtful_block():
     link = "<p><a href=/report>Read the full report here.</a></p>"
     assert "report" in main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")
