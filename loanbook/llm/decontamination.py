@@ -5,7 +5,8 @@ each task, so no seed is ever shuffled. Where the shared seeds could cover enoug
 string tiling lays non-overlapping matches over it, in any order. The item has leaked into the document
 if the tiles cover at least `min_coverage` of its words.
 
-Words are runs of letters and digits, compared without case.
+Words are runs of letters and digits, and each Chinese character is one. They are compared without case or
+invisible characters, and in Unicode's compatibility form, so ligatures and wide letters hide nothing.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ LEAKS_TYPE = (
 )
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+# Invisible characters go, other signs beyond ASCII separate words, and Chinese characters stand alone.
+_RESPELLINGS = {r"\p{Cf}": "", r"[^\x00-\x7F\pL\pM\pN]": " ", r"\p{Han}": r" \0 "}
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,10 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
+    texts = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    for pattern, replacement in _RESPELLINGS.items():
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return word_hashes(texts, _SEPARATORS)
 
 
 class SeedIndex:

@@ -1,6 +1,7 @@
 """The benchmark items are made up for the test."""
 
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -77,6 +78,19 @@ def test_reordered_and_edited_items_are_found_among_odd_rows(spark):
     assert sorted(kept.collect()) == docs.collect()[4:] and "Exchange" not in physical_plan(kept)
 
 
+def test_an_item_is_found_in_any_unicode_spelling(spark):
+    french, chinese = "Quel défi a fini à côté du fief où a été fixé le défilé", "下列哪一项是光合作用产生的主要气体"
+    spellings = [
+        unicodedata.normalize("NFD", french),
+        french.replace("fi", "\ufb01"),
+        french.replace("f", "f\u00ad"),
+        french.translate({code: code + 0xFEE0 for code in range(ord("!"), ord("~"))}),
+    ]
+    docs = documents(spark, [*spellings, f"今天的问题是{chinese}请回答", "植物通过光合作用生长"])
+    found = sorted(with_leaks(docs, small_table(spark, [(1, french), (2, chinese)], BENCHMARK)).collect())
+    assert [[leak[:2] for leak in row.leaks] for row in found] == [*[[(1, 1.0)]] * 4, [(2, 1.0)], []]
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
 def test_a_benchmark_of_several_shards_stores_no_copy_of_the_corpus(spark, configure, monkeypatch, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
