@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice
 
 from loanbook.llm.html_blocks import CONTENT, HEADER, HEADINGS, Block, Element
 
@@ -22,7 +22,10 @@ MAX_TREE_STEPS = 8
 
 # Text counts so many times more in marked content, again in an article, and again next to the title.
 _HINT_FACTOR = 4
+# A comment opens with its author's name, and a title stands within a few blocks of its text.
+_NAME_CHARS, _LEAD_BLOCKS = 40, 3
 _TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote"}
+_PAGE_TAGS = ("", "html", "body")
 _LIST_TAGS = frozenset("dd dl dt li ol tbody tr ul".split())
 
 
@@ -35,7 +38,7 @@ def main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set[
     """The elements around the page's densest text, and whether markup calls that place content."""
     in_content = _with_descendants({box for box in boxes if box.hint == CONTENT}, boxes)
     in_article = _with_descendants({box for box in boxes if box.tag == "article"}, boxes)
-    density = Counter()
+    density, openings = Counter(), {}
     for block in blocks:
         hints = (block.box in in_content) + (block.box in in_article)
         amount = len(block.text) * (1 - block.link_share) * _HINT_FACTOR**hints
@@ -43,6 +46,10 @@ def main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set[
         containers = (box for box in around if box.tag not in _TEXT_TAGS and box.tag not in _LIST_TAGS)
         for container, share in zip(containers, (1.0, 0.5)):
             density[container] += amount * share
+            opening = openings.setdefault(container, block)
+            # Signed texts do not add up in their parent, or a long thread would outweigh any article.
+            if len(opening.text) < _NAME_CHARS and opening.box.tag not in HEADINGS:
+                break
     if not density:
         return set(), False
 
@@ -51,9 +58,8 @@ def main_region(blocks: Sequence[Block], boxes: Sequence[Element]) -> tuple[set[
     lineage = list(_lineage(max(density, key=density.get)))
     marked = [box for box in lineage if box.tag == "article"] or [box for box in lineage if box.hint == CONTENT]
     region = _with_descendants(_of_a_kind((marked or lineage)[0], blocks, boxes), boxes)
-    # The title may stand just before the text.
     if not any(box.tag == "h1" for box in region):
-        region |= {a.box for a, b in pairwise(blocks) if a.box.tag == "h1" and b.box in region and not a.link_share}
+        region |= _title_and_lead(blocks, region)
     return (region if marked else region - _above_title(blocks, region)), bool(marked)
 
 
@@ -128,16 +134,26 @@ def _of_a_kind(top: Element, blocks: Sequence[Block], boxes: Sequence[Element])
     if top.classes or top.tag == "section":
         kin |= {box for box in boxes if (box.parent, box.tag, box.classes) == (top.parent, top.tag, top.classes)}
     counts = _totals(((block.box, 1) for block in blocks), boxes)
-    if counts[top] == 1:
-        shapes = {}
-        for block in blocks:
-            wrapper = _outermost_wrapper(block.box, counts)
-            shapes[wrapper] = wrapper.parent, wrapper.tag, wrapper.classes, wrapper.hint, block.box.tag, block.box.depth
-        own_shape = shapes[_outermost_wrapper(top, counts)]
-        kin |= {wrapper for wrapper, shape in shapes.items() if shape == own_shape}
+    own = _outermost_wrapper(top, counts)
+    if counts[top] == 1 and own.parent and own.parent.tag not in _PAGE_TAGS:
+        wrapped = ((_outermost_wrapper(block.box, counts), block.box) for block in blocks)
+        shapes = {box: (box.parent, box.tag, box.classes, inner.tag, inner.depth) for box, inner in wrapped}
+        kin |= {box for box, shape in shapes.items() if shape == shapes[own]}
     return kin
 
 
+def _title_and_lead(blocks: Sequence[Block], region: set[Element]) -> set[Element]:
+    """The elements from a title just before a region up to it. A lead counts only if no heading opens the region."""
+    start = next(no for no, block in enumerate(blocks) if block.box in region)
+    reach = 1 if blocks[start].box.tag in HEADINGS else _LEAD_BLOCKS
+    for no in reversed(range(max(start - reach, 0), start)):
+        if blocks[no].link_share:
+            break
+        if blocks[no].box.tag == "h1":
+            return {block.box for block in blocks[no:start]}
+    return set()
+
+
 def _above_title(blocks: Sequence[Block], region: set[Element]) -> set[Element]:
     """The elements of a region that end before its title, unless they hold most of its text."""
     inside = [block for block in blocks if block.box in region]

@@ -55,6 +55,8 @@ LAYOUTS = {
     ),
     "form without h1": f"<form><div>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div></form>",
     "article with a state": f"{LINKS}<article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>",
+    "long thread": f"<div>{BODY}</div><div>{f'<div><b>ann</b><p>{OTHER}</p></div>' * 80}</div>",
+    "lead apart": f"{LINKS}<div class=hero>{BODY.replace('<p>Yes', '</div><div class=article-body><p>Yes')}</div>",
     "anchored heading": f"<article>{BODY.replace('<h2>', '<h2 id=the-search-begins>')}</article>",
 }
 
@@ -90,6 +92,7 @@ def test_a_short_article_is_known_by_its_title_among_longer_comments():
 def test_paragraphs_in_wrappers_of_their_own_stay_together():
     wrapped = "".join(f"<div><div><p>{text}</p></div></div>" for text in (FIRST, SECOND, THIRD))
     assert main_text(f"{LINKS}<div><h1>Title</h1>{wrapped}</div>") == "\n".join(["Title", FIRST, SECOND, THIRD])
+    assert main_text(f"{LINKS}<div><p>{FIRST}</p></div><div><p>Follow us for more.</p></div>") == FIRST
 
 
 def test_an_article_may_use_the_words_of_boilerplate():
