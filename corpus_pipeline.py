@@ -10,7 +10,6 @@ name, and an empty table gives an empty table.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,11 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, and return the packed sequences."""
-    docs = scan_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distilled(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the `documents` of a data folder, and return the packed sequences.
+
+    A stage's table is removed once the next stage's is stored, so no more than two exist at a time.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return scan_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return distilled(lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":

@@ -16,6 +16,7 @@ import corpus_pipeline
 from loanbook.llm import queries
 from loanbook.plain_sql import statement
 from loanbook.running import side_by_side
+from loanbook.sources import folders
 from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import small_table
 from tests.books import write_tables
@@ -133,6 +134,20 @@ def test_each_stage_acts_on_its_own_planted_case(spark, tmp_path):
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(by_id(docs))
 
 
+def test_a_stage_table_goes_once_the_next_is_stored(spark, folder, monkeypatch):
+    inputs, present = [], []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([folders.exists(spark, file) for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", passing_on)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() == len(column(folder, "documents", "text"))
+    assert present[-1] == [True, False, True]
+    assert [folders.exists(spark, file) for file in inputs] == [True, False, False]
+
+
 def test_every_query_and_the_pipeline_on_empty_tables(spark, folder, tmp_path):
     names = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
     empty = write_tables(tmp_path, {name: pq.read_schema(f"{folder}/{name}.parquet").empty_table() for name in names})
