@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.sql import named, quoted, record
 from loanbook.operators.joins import join_null_safe
 from loanbook.operators.skew import route_by_size, shuffle_width
-from loanbook.sources.scratch import temporary_table
+from loanbook.sources.scratch import distilled, temporary_table
 
 Order = Sequence[str | Column]
 
@@ -31,15 +31,17 @@ def sorted_slices(df: DataFrame, keys: Sequence[str], order_by: Order) -> DataFr
     """Sort rows by key and order across many tasks, adding `_slice` and a `_position` that counts within it.
 
     A range sort cannot separate equal rows, so each row first gets a number of its own. Both steps
-    are stored, because a task that is run again must not hand out different numbers.
+    are stored, because a task that is run again must not hand out different numbers. Only the second is kept.
     """
-    distinct_rows = temporary_table(df.withColumn("_copy", F.monotonically_increasing_id()))
     order = [*keys, *order_by, "_copy"]
-    ranged = distinct_rows.repartitionByRange(shuffle_width(df.sparkSession), *order)
-    ranged = ranged.sortWithinPartitions(*order).drop("_copy")
-    return temporary_table(
-        ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
-    )
+
+    def in_slices() -> DataFrame:
+        distinct_rows = temporary_table(df.withColumn("_copy", F.monotonically_increasing_id()))
+        ranged = distinct_rows.repartitionByRange(shuffle_width(df.sparkSession), *order)
+        ranged = ranged.sortWithinPartitions(*order).drop("_copy")
+        return ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
+
+    return distilled(in_slices)
 
 
 def number_rows(
