@@ -1,6 +1,6 @@
 """From raw text to typed, classified and keyed loans: the ground that every other plan stands on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from loanbook.functions.sql import named
 from loanbook.operators.ordered import number_rows, top_per_group
 from loanbook.operators.skew import sampled_share
 from loanbook.schema import LOAN_COLUMNS, NATURAL_KEY, OTHER_COLUMNS, RAW_COLUMNS, require_columns
+from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import scan_table, small_table
 
 # The longest loan term. A loan this old has had the time to be repaid or to default.
@@ -80,20 +81,43 @@ def filter_parsed(loans: DataFrame, condition: str) -> DataFrame:
     return loans.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
 
 
-def with_loan_keys(raw: DataFrame, within: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
+def with_loan_keys(
+    raw: DataFrame, within: Sequence[str] = (), largest_group: int | None = None, count_first: bool = False
+) -> DataFrame:
     """Add `loan_hash`, `collision_rank` and a `loan_id` that is unique within each group of `within`.
 
     Look-alike loans share a hash, so they are ranked by their other columns and then by `row_no`,
     if there is one. No row is removed, and only exact copies can swap ids when the input is reordered.
-    Knowing the size of the `largest_group` of look-alikes saves a scan.
+    Knowing the size of the `largest_group` of look-alikes saves a scan. `count_first` gives the same ids
+    for more scans and a far smaller shuffle: the hashes are counted, and only the look-alikes move.
     """
     require_columns(raw, RAW_COLUMNS, "the raw loan table")
     order = [*OTHER_COLUMNS, *(["row_no"] if "row_no" in raw.columns else [])]
+
+    def rank(rows: DataFrame, largest: int | None) -> DataFrame:
+        return number_rows(rows, [*within, "loan_hash"], order, "collision_rank", largest)
+
     hashed = raw.selectExpr("*", f"{LOAN_HASH} AS loan_hash")
-    ranked = number_rows(hashed, [*within, "loan_hash"], order, "collision_rank", largest_group)
+    ranked = _rank_look_alikes(hashed, rank) if count_first else rank(hashed, largest_group)
     return ranked.selectExpr("*", f"{surrogate_key('loan_hash', 'collision_rank')} AS loan_id")
 
 
+def _rank_look_alikes(hashed: DataFrame, rank: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Apply `rank` to the loans that share a hash. Any other has rank 1 and stays where it was read.
+
+    Hashes are counted by a 64-bit fingerprint; a loan that shares only that is ranked needlessly, but rightly.
+    If the shared ones are too many to broadcast, the whole table is ranked.
+    """
+    fingerprint = "xxhash64(loan_hash)"
+    shared = temporary_table(hashed.groupBy(*named(_shared=fingerprint)).count().where("count > 1"))
+    groups, largest = shared.selectExpr("count(*)", "coalesce(max(count), 1)").first()
+    if groups > MAX_BROADCAST_HASHES:
+        return rank(hashed, largest)
+    fingerprints, is_shared = F.broadcast(shared.select("_shared")), F.expr(f"{fingerprint} = _shared")
+    alone = hashed.join(fingerprints, is_shared, "left_anti").selectExpr("*", "1L AS collision_rank")
+    return alone.unionByName(rank(hashed.join(fingerprints, is_shared, "left_semi"), largest))
+
+
 def keyed_loans_where(raw: DataFrame, condition: str, *columns: str) -> DataFrame:
     """The staged `columns` of the loans that meet a rare condition on them, after each one's `loan_id`.
 

@@ -18,7 +18,7 @@ def build(warehouse: Warehouse, raw: DataFrame, full_refresh: bool = False) -> N
     stored first, so loans are parsed and ranked once and every table sees the same ids. The build
     can be stopped at any point and run again.
     """
-    staged = models.stg_loans(raw)
+    staged = models.stg_loans(raw, count_first=True)
     warehouse.create_database()
     staged = warehouse.materialize_table(STAGED_TABLE, staged)
 

@@ -1,7 +1,7 @@
 """The models of the star schema.
 
 Three of the dimensions have one row per loan, and their keys derive from the loan's id. So they,
-the intermediate models and the fact are all projections of staging, and a build joins nothing.
+the intermediate models and the fact are all projections of staging, and none needs a join.
 """
 
 from dataclasses import dataclass
@@ -132,13 +132,15 @@ INTERMEDIATE_MODELS = (int_loan_status_flags, int_borrower_employment, int_borro
 LOAN_DIMENSIONS = (dim_borrowers, dim_credit_profile, dim_loan_product)
 
 
-def stg_loans(raw: DataFrame) -> DataFrame:
+def stg_loans(raw: DataFrame, count_first: bool = False) -> DataFrame:
     """Every raw loan with its `loan_id`, its typed columns and the time of its load, if that is known.
 
     Keys come first and typing second, so the one shuffle carries each value only once.
+    With `count_first` it carries only the look-alike loans; see `with_loan_keys`.
     """
     loaded_at = next((name for name in ("_loaded_at", "loaded_at") if name in raw.columns), "NULL")
-    typed = type_loans(with_loan_keys(raw), "loan_id", f"CAST({loaded_at} AS TIMESTAMP_NTZ) AS _loaded_at")
+    keyed = with_loan_keys(raw, count_first=count_first)
+    typed = type_loans(keyed, "loan_id", f"CAST({loaded_at} AS TIMESTAMP_NTZ) AS _loaded_at")
     return typed.selectExpr("* EXCEPT (_loaded_at)", "_loaded_at")
 
 

@@ -15,6 +15,7 @@ from loanbook.plans.warehouse.facts import appended_fact
 from loanbook.plans.warehouse.models import LOAN_DIMENSIONS, STAGING, fct_loans
 from loanbook.sources import folders, scratch
 from loanbook.sources.batches import BatchedTable
+from loanbook.sources.tables import parquet_codec
 
 RAW_TABLE = "raw_loans"
 STAGED_TABLE = "staged_loans"
@@ -77,7 +78,8 @@ class Warehouse:
 
     def materialize_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a named table and return it as stored."""
-        rows.write.saveAsTable(self.sql_name(table), "parquet", "overwrite", path=self.path(table))
+        writer = rows.write.option("compression", parquet_codec(self.spark))
+        writer.saveAsTable(self.sql_name(table), "parquet", "overwrite", path=self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def materialize_view(self, view: str, expressions: Sequence[str], table: str, where: str = "true") -> None:

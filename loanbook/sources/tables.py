@@ -51,10 +51,18 @@ def clustered(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]
     return df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The compression of stored tables: the session's if it names one, else zstd.
+
+    Hex keys make up most of a warehouse. Zstd halves them; Spark's default, Snappy, cannot shorten them.
+    """
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write `df` as the only content of `path`, even where the session overwrites partition by partition."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=parquet_codec(df.sparkSession))
 
 
 def replace_table(

@@ -106,3 +106,16 @@ def assert_matches_sql(result, name, data_dir):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df):
+    """Compute `df`, and count the rows that the shuffles of its plan write."""
+
+    def written(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(no)) for no in range(node.children().size()))
+
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())

@@ -20,7 +20,7 @@ from loanbook.operators.sampling import sample_exact, smallest_rows
 from loanbook.operators.skew import TASK_ROWS_SETTING, by_heat, hot_keys
 from loanbook.operators.statistics import pool_adjacent_violators, ranking_power
 from loanbook.sources.tables import small_table
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, shuffled_rows
 
 
 def skewed_rows(size=400):
@@ -250,6 +250,27 @@ def test_the_report_counts_what_each_check_lists(spark, either_route):
     assert_same_rows(checks.quality_report(tables, list(suite)), expected)
 
 
+def test_a_key_that_several_checks_want_is_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = {name: spark.range(10) for name in "abc"}
+    tables["child"] = spark.range(1000).selectExpr("id", "id AS a", "id AS b", "id AS c")
+    found = checks.orphans(tables, [checks.Relationship(name, "child", name, name, "id") for name in "abc"], "id")
+    assert_same_rows(found, [(name, str(no), no) for name in "abc" for no in range(10, 1000)])
+    assert shuffled_rows(found) <= 1000 + 3 * 10
+
+
+def test_each_key_is_looked_up_only_in_its_own_parent(spark, either_route):
+    parents = {"a": ["x", "x", None], "b": ["x", "y"], "c": []}
+    children = [*product(["x", "y", "", None], repeat=3), *[("y", "y", "x")] * 30]
+    tables = {name: small_table(spark, [(key,) for key in keys], "id string") for name, keys in parents.items()}
+    tables["child"] = small_table(spark, children, "a string, b string, c string")
+    suite = [checks.Relationship(name, "child", name, name, "id") for name in parents]
+    expected = [
+        (name, key, *row) for row in children for name, key in zip(parents, row) if key not in (None, *parents[name])
+    ]
+    assert_same_rows(checks.orphans(tables, suite, *parents), expected)
+
+
 def test_more_row_checks_than_one_bit_pattern_holds(spark):
     suite = [checks.RowCheck(str(no), "t", f"id < {no}") for no in range(70)]
     report = checks.quality_report({"t": spark.range(100)}, suite).drop("status")

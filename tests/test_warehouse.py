@@ -20,14 +20,14 @@ from loanbook.plans.warehouse import facts, models
 from loanbook.plans.warehouse import refresh as refreshing
 from loanbook.plans.warehouse.build import build, read_star
 from loanbook.plans.warehouse.dashboard import publish_dashboard
-from loanbook.plans.warehouse.store import FACT_TABLE, RAW_TABLE, Warehouse
+from loanbook.plans.warehouse.store import FACT_TABLE, RAW_TABLE, STAGED_TABLE, Warehouse
 from loanbook.plans.warehouse.validate import list_violations, validate
 from loanbook.sources import folders
 from loanbook.sources.batches import MARKER
 from loanbook.sources.tables import Destination
 from tests import books
 from tests.books import loan
-from tests.support import QUERIES, assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import QUERIES, assert_matches_sql, assert_same_rows, physical_plan, shuffled_rows
 
 MATURED = [loan(issue_d=month, dti=str(no)) for no, month in enumerate(["Nov-2012", "Dec-2013"] * 20)]
 MATURED += [loan(issue_d="Dec-2013")] * 3
@@ -76,6 +76,38 @@ def test_marts_take_one_shuffle_and_no_join(spark, data_root):
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_a_build_shuffles_only_the_look_alikes_into_staging(spark, warehouse, monkeypatch):
+    tables, store = {}, Warehouse.materialize_table
+
+    def remember(self, table, rows):
+        tables[table] = rows
+        return store(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "materialize_table", remember)
+    build(warehouse, books.extract(spark, [loan(dti=str(no)) for no in (*range(50), 7, 7)]))
+    assert warehouse.read(STAGED_TABLE).select("loan_id").distinct().count() == 52
+    assert shuffled_rows(tables[STAGED_TABLE]) == 3
+
+
+@pytest.mark.parametrize("max_hashes", [1, 100])
+def test_counting_the_hashes_first_changes_no_id(spark, either_route, monkeypatch, max_hashes):
+    monkeypatch.setattr(loans, "MAX_BROADCAST_HASHES", max_hashes)
+    book = [loan(grade=grade) for grade in (None, "", "B", "A") * 8] + [loan(dti=dti) for dti in (None, None, "", "1")]
+    # Different fields, but the same hashed text.
+    book += [loan(emp_title="a-b", title="c"), loan(emp_title="a", title="b-c")]
+    raw = books.extract(spark, book)
+    assert_same_rows(loans.with_loan_keys(raw, count_first=True), loans.with_loan_keys(raw))
+
+
+@pytest.mark.parametrize("codec, expected", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, warehouse, configure, codec, expected):
+    configure({"spark.sql.parquet.compression.codec": codec} if codec else {})
+    build(warehouse, books.extract(spark, [loan(int_rate="61%")]))
+    list_violations(warehouse)
+    files = (pq.read_metadata(path) for path in file_versions(warehouse.root))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {expected}
+
+
 def test_a_report_reads_only_its_columns_and_those_once(spark, data_root, monkeypatch):
     plans, store = [], ledgers.checkpoint
     monkeypatch.setattr(ledgers, "checkpoint", lambda totals: plans.append(physical_plan(totals)) or store(totals))
