stream_default_rate_by_grade: build fewer pandas objects per loan

Symptom: Keeping the live default rates took 4,403 CPU seconds per GB of reports, nearly all of it in Python.
Evidence: On 266,150 reports the stateful step took 74 of 77 task seconds. For every loan PySpark turns four columns into series and joins them, and the job then built a new output frame.
Fix: A report reaches Python as one text beside its key, and loans with the same grade and status share their output row. State is still one entry per loan, and existing checkpoints resume.
Effect: at 1 GB of input CPU 1334 -> 803 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6917 -> 3694 s, shuffle 0.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1471 -> 1059 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,6 +1,7 @@
 """A stream of versions turned into signed changes, with which totals can be revised instead of recounted."""
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -14,21 +15,28 @@ from loanbook.shipping import map_batches
 
 _STATE = "time bigint, serial bigint, values string"
 _CHANGE = "values string, sign int"
+# PySpark builds a pandas series for every column of every key, which costs far more than splitting a text.
+_VERSION = f"concat_ws(' ', coalesce(time, {-(2**63)}), coalesce(serial, {-(2**63)}), values)"
 
 
 def signed_changes(stream: DataFrame, key: str, time: str, serial: str, columns: Sequence[str]) -> DataFrame:
     """Whenever the latest version of a `key` changes in `columns`: the new values with `sign` 1, the old with -1.
 
-    The latest version has the highest `time`, and then the highest `serial`; neither is ever null. It is all
+    The latest version has the highest `time`, and then the highest `serial`; null is the lowest. It is all
     that the state store keeps of a key. A built-in aggregate would keep it too, but not tell what it replaced.
     """
-    values = F.to_json(F.struct(*columns)).alias("values")
+    # Fields are numbered to keep the shuffled rows short. The state of an older job may still name them.
+    numbered = [F.col(name).alias(str(no)) for no, name in enumerate(columns)]
+    fields = stream.select(*numbered, *columns).schema
+    values = F.to_json(F.struct(*numbered)).alias("values")
     micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {quoted(time)})"
     versions = stream.select(*named(key=quoted(key), time=micros, serial=f"bigint({quoted(serial)})"), values)
-    by_key = map_batches(versions, _latest_in_each, versions.schema).groupBy("key")
+    candidates = map_batches(versions, _latest_in_each, versions.schema)
+    by_key = candidates.select("key", *named(version=_VERSION)).groupBy("key")
     changes = by_key.applyInPandasWithState(_revise, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
-    parsed = changes.select(F.from_json("values", stream.select(*columns).schema).alias("values"), "sign")
-    return parsed.select("values.*", "sign")
+    parsed = changes.select(F.from_json("values", fields).alias("values"), "sign")
+    restored = {name: f"coalesce(values.`{no}`, values.{quoted(name)})" for no, name in enumerate(columns)}
+    return parsed.select(*named(**restored), "sign")
 
 
 def _latest_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,11 +47,19 @@ def _latest_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(tuple(version[1:]) for frame in frames for version in frame.to_numpy().tolist())
+    versions = (version.split(" ", 2) for frame in frames for _, version in frame.to_numpy().tolist())
+    latest = max((int(time), int(serial), values) for time, serial, values in versions)
     if not state.exists:
-        yield pd.DataFrame({"values": [latest[-1]], "sign": [1]})
+        yield _change(latest[-1], 1)
     elif latest <= state.get:
         return
     elif latest[-1] != state.get[-1]:
-        yield pd.DataFrame({"values": [latest[-1], state.get[-1]], "sign": [1, -1]})
+        yield _change(latest[-1], 1)
+        yield _change(state.get[-1], -1)
     state.update(latest)
+
+
+@lru_cache(maxsize=1_024)
+def _change(values: str, sign: int) -> pd.DataFrame:
+    """One output row. PySpark only reads it, so keys with the same values share it."""
+    return pd.DataFrame({"values": [values], "sign": [sign]})

@@ -1,14 +1,17 @@
 """The streaming jobs give one result, whatever the order of arrival, the batches and the stops."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanbook.plans.history.states import typed_reports
 from loanbook.plans.loans import classify, read_extract, read_loans, read_reports, type_loans
 from loanbook.plans.scoring.default_risk import default_examples, learn_default
 from loanbook.plans.scoring.predictors import with_predictors
@@ -92,6 +95,69 @@ def test_a_small_batch_after_a_large_one_touches_only_its_own_loans(spark, tmp_p
     assert row.report_id == 2_000 if name == "stream_new_defaults" else row[:3] == ("B", 500, 1)
 
 
+def deliver_reports(landing, load_no, *reports):
+    """Write one load of made-up reports, each a report id, a time and the fields that set the loan apart."""
+    rows = [{"report_id": no, "load_no": load_no, "reported_at": at, **books.loan(**own)} for no, at, own in reports]
+    books.write_tables(landing, {load_no: pa.Table.from_pylist(rows, books.REPORTS_SCHEMA)})
+
+
+def default_rates_job(spark, folder):
+    return loan_states.default_rates(stream_reports(spark, str(folder / "landing")), str(folder / "job"))
+
+
+def test_a_report_reaches_pandas_as_one_column_beside_its_key(spark, tmp_path):
+    deliver_reports(tmp_path / "landing", 1)
+    plan = default_rates_job(spark, tmp_path).updates._jdf.queryExecution().analyzed().toString()
+    (columns,) = re.findall(r"FlatMapGroupsInPandasWithState \w+\((.*?)\)", plan)
+    assert len(columns.split(",")) == 2
+
+
+def test_default_rates_keep_odd_grades_and_order_odd_reports(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    # Grades damaged on purpose for this test.
+    spaced, escaped = " A  B ", 'é"\\\n{}'
+    june, long_ago = datetime(2025, 6, 1), datetime(1960, 1, 1)
+    deliver_reports(
+        tmp_path / "landing",
+        1,
+        *[(9, june, {"dti": "1", "grade": spaced})] * 2,
+        (2**62, june, {"dti": "2", "grade": None}),
+        (-2, long_ago, {"dti": "3", "grade": escaped}),
+        (20, None, {"dti": "4", "grade": "G"}),
+        (None, long_ago, {"dti": "4", "grade": "G"}),
+        (-9, long_ago, {"dti": "4", "grade": ""}),
+        (None, None, {"dti": None, "grade": "F", "loan_status": None}),
+    )
+    expected = [(grade, 1, 0, 0, 0.0) for grade in (spaced, None, escaped, "", "F")]
+    assert_same_rows(default_rates_job(spark, tmp_path).catch_up(), expected)
+    deliver_reports(
+        tmp_path / "landing",
+        2,
+        (10, june, {"dti": "1", "grade": None, "loan_status": "Charged Off"}),
+        (2**62 + 1, june, {"dti": "2", "grade": ""}),
+        (-3, long_ago, {"dti": "3", "grade": "G"}),
+    )
+    expected = [(None, 1, 1, 0, 1.0), (escaped, 1, 0, 0, 0.0), ("", 2, 0, 0, 0.0), ("F", 1, 0, 0, 0.0)]
+    assert_same_rows(default_rates_job(spark, tmp_path).catch_up(), expected)
+
+
+def test_default_rates_resume_from_a_state_that_names_its_fields(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+    def remember(key, frames, state):
+        state.update((0, 0, '{"grade":"B","risk_status":"paid"}'))
+        yield pd.DataFrame({"grade": ["B"], "risk_status": ["paid"], "sign": [1]})
+
+    deliver_reports(tmp_path / "landing", 1, *((no, datetime(2025, 1, 1), {"dti": str(no)}) for no in range(3)))
+    by_loan = typed_reports(stream_reports(spark, str(tmp_path / "landing"))).select("loan_hash").groupBy("loan_hash")
+    schemas = "grade string, risk_status string, sign int", "time bigint, serial bigint, values string"
+    updates = by_loan.applyInPandasWithState(remember, *schemas, "update", "NoTimeout")
+    replace(default_rates_job(spark, tmp_path), updates=updates).catch_up()
+    june = datetime(2025, 6, 1)
+    deliver_reports(tmp_path / "landing", 2, (3, june, {"dti": "0"}), (4, june, {"dti": "1", "grade": "C"}))
+    assert_same_rows(default_rates_job(spark, tmp_path).catch_up(), [("B", 2, 0, 0, 0.0), ("C", 1, 0, 0, 0.0)])
+
+
 def test_new_loans_are_scored_as_in_a_batch_from_their_earliest_report(spark, data_root, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "2"})
     data_dir = str(data_root / "sf0.01")
