@@ -6,6 +6,7 @@ from loanbook.functions.sql import named
 from loanbook.operators.incremental import latest_value, rows_after
 from loanbook.plans.loans import distinct_reports, type_loans, with_loan_keys
 from loanbook.plans.warehouse.models import fct_loans
+from loanbook.sources import folders
 from loanbook.sources.batches import BatchedTable, KeyedTable
 from loanbook.sources.scratch import temporary_table
 from loanbook.sources.tables import replace_table
@@ -57,13 +58,20 @@ def extend_fact(table: BatchedTable, facts: DataFrame) -> None:
     Late loans and restatements of stored months are skipped, so repeating a run writes nothing.
     """
     if table.batches():
-        # Dates rise from batch to batch, so the newest batch holds the latest.
-        facts = rows_after(facts, "issue_date", latest_value(table.read_last(), "issue_date"))
+        facts = rows_after(facts, "issue_date", latest_value(_read_last_year(table), "issue_date"))
         if facts.isEmpty():
             return
     table.append(with_issue_year(facts))
 
 
+def _read_last_year(table: BatchedTable) -> DataFrame:
+    """The last year's partition of the newest batch. Dates rise from batch to batch, so it holds the latest."""
+    pattern = folders.child(table.folder(table.batches()[-1]), "issue_year=[0-9]*")
+    years = [int(path.rpartition("=")[2]) for path in folders.matching(table.spark, pattern)]
+    newest = table.read_last()
+    return newest.where(f"issue_year = {max(years)}") if years else newest
+
+
 def facts_by_load(reports: DataFrame) -> list[DataFrame]:
     """The fact rows of each load, oldest first. Colliding keys are ranked within their load.
 

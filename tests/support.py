@@ -1,6 +1,7 @@
 """Running the library's queries, and comparing results."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -108,6 +109,20 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(spark, job):
+    """Run `job`, and count the rows that its tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for no in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(no).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def shuffled_rows(df):
     """Compute `df`, and count the rows that the shuffles of its plan write."""
 

@@ -27,7 +27,7 @@ from loanbook.sources.batches import MARKER
 from loanbook.sources.tables import Destination
 from tests import books
 from tests.books import loan
-from tests.support import QUERIES, assert_matches_sql, assert_same_rows, physical_plan, shuffled_rows
+from tests.support import QUERIES, assert_matches_sql, assert_same_rows, physical_plan, scanned_rows, shuffled_rows
 
 MATURED = [loan(issue_d=month, dti=str(no)) for no, month in enumerate(["Nov-2012", "Dec-2013"] * 20)]
 MATURED += [loan(issue_d="Dec-2013")] * 3
@@ -216,6 +216,18 @@ def test_a_fact_without_dates_accepts_every_dated_loan(spark, tmp_path):
     assert_same_rows(table.read().select("issue_year"), [(None,), (2001,)])
 
 
+def test_extending_the_fact_reads_only_its_last_year(spark, tmp_path):
+    table = facts.appended_fact(spark, str(tmp_path))
+
+    def extend(*months):
+        raw = books.extract(spark, [loan(issue_d=month) for month in months])
+        facts.extend_fact(table, models.fct_loans(models.stg_loans(raw)))
+
+    extend(*["Dec-0999", "Dec-2012", None] * 10, "Jan-2013", "Feb-2013")
+    assert scanned_rows(spark, lambda: extend("Feb-2013", "Mar-2013", None)) == 2
+    assert_same_rows(table.read_last().select("issue_date"), [(datetime(2013, 3, 1),)])
+
+
 def test_validation_changes_no_table(spark, warehouse, tmp_path):
     build(warehouse, books.extract(spark, [loan(), loan(int_rate="61%"), loan(funded_amnt="10001")]))
     stored = file_versions(warehouse.root)
