@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanbook.functions.risk import KNOWN_STATUS_LABELS
 from loanbook.functions.sql import literal, record, rows_of
@@ -15,7 +16,9 @@ from loanbook.operators.checks import (
     is_missing,
     orphans,
     quality_report,
+    suspects,
 )
+from loanbook.operators.skew import sampled_share
 from loanbook.plans.quality.rules import REQUIRED_COLUMNS, ROW_RULES
 from loanbook.plans.warehouse.models import DIMENSION_KEYS
 from loanbook.plans.warehouse.store import FACT_TABLE, STAGED_TABLE, Warehouse
@@ -72,13 +75,15 @@ def list_violations(warehouse: Warehouse, path: str | None = None) -> DataFrame:
     A repeated or unknown value is one row, with its `n_records`. Any other failure is one row of a model.
     """
     tables = _checked_tables(warehouse)
+    screened = side_by_side(warehouse.spark, {model: partial(_screen, tables[model], model) for model in _NEVER_NULL})
     relationships = [check for check in WAREHOUSE_CHECKS if isinstance(check, Relationship)]
-    unrelated = orphans(tables, relationships, "loan_id").withColumnRenamed("from_field", "failed_value")
-    rows = [unrelated, *(_failing_rows(tables[model], model) for model in _NEVER_NULL)]
+    unrelated = orphans(tables, relationships, "loan_id", max_rows=_most_rows_per_key(screened["fct_loans"]))
+    unrelated = unrelated.withColumnRenamed("from_field", "failed_value")
+    rows = [unrelated, *(_failing_rows(screened[model], model) for model in _NEVER_NULL)]
     found = [each.selectExpr("*", "1L AS n_records") for each in rows]
     for check in WAREHOUSE_CHECKS:
         if isinstance(check, Unique | AcceptedValues):
-            values = check.violations(tables).toDF("failed_value", "n_records")
+            values = check.violations(screened).toDF("failed_value", "n_records")
             found.append(values.selectExpr("*", f"{literal(check.name)} AS check_name"))
     none = small_table(warehouse.spark, [], VIOLATIONS_SCHEMA)
     violations = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found, none)
@@ -90,6 +95,30 @@ def _checked_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return side_by_side(warehouse.spark, {model: partial(warehouse.read, table) for model, table in stored_as.items()})
 
 
+def _screen(table: DataFrame, model: str) -> DataFrame:
+    """The rows of a model that may fail a check within it, and a `_sampled` few that show the hot keys of its joins."""
+    conditions = []
+    for check in (check for check in WAREHOUSE_CHECKS if check.table == model):
+        match check:
+            case RowCheck():
+                conditions.append(check.failing)
+            case AcceptedValues():
+                conditions.append(f"({check.rejected})")
+            case Relationship():
+                conditions.append("_sampled")
+    columns = dict.fromkeys([*_NEVER_NULL[model], *_EVIDENCE])
+    checked = table.selectExpr(*columns, f"rand(0) < {sampled_share(table.sparkSession)} AS _sampled")
+    return suspects(checked, "loan_id", " OR ".join(conditions))
+
+
+def _most_rows_per_key(screened_fact: DataFrame) -> int:
+    """About how many fact rows hold the most common dimension key."""
+    keys = f"explode(array_distinct(array({', '.join(DIMENSION_KEYS.values())}))) AS key"
+    counts = screened_fact.where("_sampled").selectExpr(keys).dropna().groupBy("key").count()
+    most_common = counts.orderBy(F.desc("count")).first()
+    return round(most_common["count"] / sampled_share(screened_fact.sparkSession)) if most_common else 0
+
+
 def _failing_rows(table: DataFrame, model: str) -> DataFrame:
     """The failures of all row checks of one model, from one scan."""
     checks = [check for check in WAREHOUSE_CHECKS if isinstance(check, RowCheck) and check.table == model]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanbook.errors import InputError
+from loanbook.operators import joins
 from loanbook.plans import loans
 from loanbook.plans.ingest.load import LoadSettings, load_raw, stamp_loaded_at
 from loanbook.plans.profiling.explore import explore
@@ -252,6 +253,49 @@ def test_violations_are_the_rows_behind_the_failures(spark, warehouse):
     assert failures(validate(warehouse)) == {name: 1 for name, *_ in expected}
 
 
+def test_listing_violations_reads_the_fact_twice_and_the_other_tables_once(spark, warehouse):
+    book = [loan(dti=str(no)) for no in range(99)] + [loan(loan_amnt=None, loan_status="Issued")]
+    build(warehouse, books.extract(spark, book))
+    assert scanned_rows(spark, lambda: list_violations(warehouse)) == 6 * len(book)
+
+
+def test_violations_of_repeated_and_missing_ids_are_all_listed(spark, warehouse, either_route):
+    build(warehouse, books.extract(spark, []))
+    assert list_violations(warehouse).isEmpty()
+    # Ids damaged on purpose for this test: each loan's title stands in for its id.
+    book = [loan(title="twice"), loan(title="twice", int_rate="61%"), loan(title="", loan_status="")]
+    book += [loan(title="copy", loan_amnt=None)] * 3 + [loan(title=None, loan_status="")] * 2 + [loan(title="sound")]
+    staged = models.stg_loans(books.extract(spark, book))
+    staged = warehouse.materialize_table(STAGED_TABLE, staged.withColumn("loan_id", staged.title))
+    for model in models.LOAN_DIMENSIONS:
+        warehouse.materialize_table(model.name, model(staged.where("loan_id IS DISTINCT FROM 'twice'")))
+    warehouse.fact.replace(facts.with_issue_year(models.fct_loans(staged)))
+
+    expected = [
+        ("accepted_values_stg_loans_loan_status", None, "", 3),
+        ("assert_interest_rate_in_valid_range", "twice", None, 1),
+        *[(f"relationships_fct_loans_{key}", "twice", "md5", 1) for key in models.DIMENSION_KEYS.values()] * 2,
+    ]
+    for model in ("stg_loans", "fct_loans"):
+        expected += [(f"unique_{model}_loan_id", None, "twice", 2), (f"unique_{model}_loan_id", None, "copy", 3)]
+        expected += [(f"not_null_{model}_loan_id", None, None, 1)] * 2
+        expected += [(f"not_null_{model}_loan_amount", "copy", None, 1)] * 3
+    value = "if(failed_value = md5(loan_id), 'md5', failed_value)"
+    assert_same_rows(list_violations(warehouse).selectExpr("check_name", "loan_id", value, "n_records"), expected)
+
+
+def test_a_hot_dimension_key_is_kept_out_of_the_shuffled_join(spark, warehouse, small_tasks, monkeypatch):
+    build(warehouse, books.extract(spark, MATURED))
+    fact = models.fct_loans(warehouse.read(STAGED_TABLE))
+    # A key damaged on purpose for this test: every loan gets the same one.
+    warehouse.fact.replace(facts.with_issue_year(fact.withColumn("product_id", fact.risk_status)))
+    splits, by_heat = [], joins.by_heat
+    monkeypatch.setattr(joins, "by_heat", lambda *args: splits.append(args) or by_heat(*args))
+    listed = list_violations(warehouse).select("check_name", "failed_value")
+    assert_same_rows(listed, [("relationships_fct_loans_product_id", "paid")] * len(MATURED))
+    assert splits
+
+
 @contextmanager
 def stopped_before_the_commit(monkeypatch):
     create_file = folders.create_file
