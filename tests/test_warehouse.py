@@ -237,6 +237,11 @@ def test_validation_changes_no_table(spark, warehouse, tmp_path):
     assert report.count() == 17 and file_versions(warehouse.root) == stored
 
 
+def test_validation_reads_each_of_its_five_tables_once(spark, warehouse):
+    build(warehouse, books.extract(spark, FILE))
+    assert scanned_rows(spark, lambda: validate(warehouse)) == 5 * len(FILE)
+
+
 def test_violations_are_the_rows_behind_the_failures(spark, warehouse):
     build(warehouse, books.extract(spark, [loan(dti="1")]))
     planted = [loan(int_rate="61%", funded_amnt="10001"), loan(loan_status="Issued"), loan(loan_status="Issued")]
